@@ -1 +1,5 @@
-"""Column expressions: each function takes columns and returns a column."""
+"""Scalar functions as Spark SQL text: each takes column names or expressions and returns one.
+
+As text they serve ``selectExpr``, ``where``, ``F.expr`` and whole SQL statements alike, and a
+long formula reaches the JVM in one call instead of one call per operator.
+"""

@@ -5,10 +5,7 @@ split with regular expressions. All repetitions are possessive: they neither bac
 stack, however long a field is.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from heliovine.functions.text import empty_to_null
+from heliovine.functions.text import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -18,18 +15,21 @@ FIELD = f"(?:{QUOTED})?+{BARE}"
 RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> str:
     """A file's records, header first, without byte order mark, line ends and empty lines."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), 1), "")
+    return f"array_remove(regexp_extract_all({text}, {literal(RECORD)}), '')"
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """A record's fields, each still in its quotes if it has any."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return f"regexp_extract_all(concat(',', {record}), {literal(f',({FIELD})')})"
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """The text that a field stands for; null if that is empty."""
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(~is_quoted, empty_to_null(field)).when(field != '""', inside)
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') AND endswith({field}, '"')
+            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""

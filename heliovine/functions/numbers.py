@@ -1,45 +1,43 @@
 """Reading numbers from dirty text, and rounding statistics for reports."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # An optional sign, digits and an optional fraction, with nothing but spaces around them.
 PLAIN_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
-# Eight places absorb the noise that the order of summation leaves in a mean, so that a value
-# on a half cent rounds the same way however the rows were partitioned.
-SETTLED_TYPE = "decimal(30,8)"
-REPORT_TYPE = "decimal(10,2)"
+INFINITY = "double('infinity')"
 
 
-def is_plain_number(text: Column) -> Column:
+def is_plain_number(text: str) -> str:
     """True for text like ``87``, `` +87.5 `` or ``-1``; false for ``NaN``, ``1e3`` or ``$25``."""
-    return text.rlike(PLAIN_NUMBER)
+    return f"rlike({text}, r'{PLAIN_NUMBER}')"
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: str) -> str:
     """The whole part of a plain number; null for other text and beyond 32 bits."""
-    return F.when(is_plain_number(text), F.substring_index(text, ".", 1).try_cast("int"))
+    return f"if({is_plain_number(text)}, try_cast(substring_index({text}, '.', 1) AS int), NULL)"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> str:
     """A plain number as a double; null for other text and beyond the range of doubles."""
-    value = F.when(is_plain_number(text), text.try_cast("double"))
+    value = f"try_cast({text} AS double)"
     # Adding zero turns -0.0 into 0.0.
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    return f"if({is_plain_number(text)}, if(abs({value}) < {INFINITY}, {value} + 0, NULL), NULL)"
+
 
+def settled(value: str) -> str:
+    """Round half up to eight places; null for NaN and on overflow.
 
-def settled(value: Column) -> Column:
-    """Round half up to eight places; null for NaN and on overflow."""
-    return value.try_cast(SETTLED_TYPE)
+    This absorbs the noise that the order of summation leaves in a mean, so that a value on a
+    half cent rounds the same way however the rows were partitioned.
+    """
+    return f"try_cast({value} AS decimal(30, 8))"
 
 
-def round_decimal(value: Column) -> Column:
+def round_decimal(value: str) -> str:
     """Round half up to eight places and then to two; null for NaN and on overflow."""
-    return settled(value).try_cast(REPORT_TYPE)
+    return f"try_cast({settled(value)} AS decimal(10, 2))"
 
 
-def pearson(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+def pearson(covariance: str, x_variance: str, y_variance: str) -> str:
     """The correlation for given second moments, held within -1 to 1; null without variance."""
-    ratio = F.try_divide(covariance, F.sqrt(x_variance) * F.sqrt(y_variance))
-    return F.when(F.abs(ratio) <= 1, ratio).when(~F.isnan(ratio), F.signum(ratio))
+    ratio = f"nanvl(try_divide({covariance}, sqrt({x_variance}) * sqrt({y_variance})), NULL)"
+    return f"if(abs({ratio}) > 1, signum({ratio}), {ratio})"

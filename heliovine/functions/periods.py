@@ -1,18 +1,15 @@
 """Calendar periods in UTC, whatever the session's time zone is."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def utc_period_start(instant: Column, period: str) -> Column:
+def utc_period_start(instant: str, period: str) -> str:
     """The first day of the UTC ``"month"``, ``"quarter"`` or ``"year"`` that holds an instant."""
-    day = F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")
-    return F.trunc(F.date_from_unix_date(day), period)
+    day = f"int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY}))"
+    return f"trunc(date_from_unix_date({day}), '{period}')"
 
 
-def more_than_hours_after(later: Column, earlier: Column, hours: int) -> Column:
+def more_than_hours_after(later: str, earlier: str, hours: int) -> str:
     """Whether strictly more than ``hours`` elapsed between two instants."""
-    return F.unix_micros(later) - F.unix_micros(earlier) > hours * MICROS_PER_HOUR
+    return f"(unix_micros({later}) - unix_micros({earlier}) > {hours * MICROS_PER_HOUR})"

@@ -1,11 +1,6 @@
-"""Place names: geocoder search texts, region labels and spelling-blind forms."""
-
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Place names: geocoder search texts and region labels."""
 
+from heliovine.functions.text import literal
 from heliovine.schemas import LEVELS
 
 # The characters replaced in a search text, each group by one character. Stored geocoder pages
@@ -29,40 +24,22 @@ SEARCH_REPLACEMENTS = {
 }
 
 
-def fold_name(name: Column, replacements: dict[str, str] = SEARCH_REPLACEMENTS) -> Column:
+def fold_name(name: str, replacements: dict[str, str] = SEARCH_REPLACEMENTS) -> str:
     """Replace accents, curly apostrophes and spaces the way search texts spell them."""
     targets = "".join(target * len(group) for group, target in replacements.items())
-    return F.translate(name, "".join(replacements), targets)
+    return f"translate({name}, {literal(''.join(replacements))}, {literal(targets)})"
 
 
-def search_text(*names: Column) -> Column:
+def search_text(*names: str) -> str:
     """What the geocoder is asked: the names that are not null, folded and joined by commas."""
-    return fold_name(F.concat_ws(",", *names))
+    return fold_name(f"concat_ws(',', {', '.join(names)})")
 
 
-def region_search_text() -> Column:
+def region_search_text() -> str:
     """The search text of a row's region: its narrowest level, then its country."""
-    return search_text(F.coalesce("region_2", "region_1", "province"), F.col("country"))
+    return search_text("coalesce(region_2, region_1, province)", "country")
 
 
-def region_label() -> Column:
+def region_label() -> str:
     """A row's levels joined by hyphens. Different regions can share it, so never join on it."""
-    return F.concat_ws("-", *LEVELS)
-
-
-def plain_form(name: Column) -> Column:
-    """A name without outer spaces, accents, capitals or curly apostrophes.
-
-    Spark has no Unicode decomposition, so this runs in Python: apply it to distinct names.
-    """
-
-    def simplify(text: str) -> str:
-        decomposed = unicodedata.normalize("NFD", text.strip(" "))
-        letters = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
-        return letters.lower().replace("’", "'")
-
-    @F.pandas_udf("string")
-    def simplify_all(names: pd.Series) -> pd.Series:
-        return names.map(simplify, na_action="ignore")
-
-    return simplify_all(name)
+    return f"concat_ws('-', {', '.join(LEVELS)})"

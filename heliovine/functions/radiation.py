@@ -1,12 +1,8 @@
 """Expressions over a row's twelve monthly radiation readings."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from heliovine.functions.numbers import INFINITY
 from heliovine.schemas import MONTHS
 
 # Vines grow from April to October in the north and from October to April in the south.
@@ -14,15 +10,16 @@ NORTHERN_SEASON = MONTHS[3:10]
 SOUTHERN_SEASON = (*MONTHS[9:], *MONTHS[:4])
 
 
-def row_mean(columns: Sequence[str]) -> Column:
+def row_mean(columns: Sequence[str]) -> str:
     """The unweighted mean of some columns of one row; null if any of them is."""
-    return reduce(add, map(F.col, columns)) / len(columns)
+    return f"(({' + '.join(columns)}) / {len(columns)})"
 
 
-def annual_mean() -> Column:
+def annual_mean() -> str:
     """The mean of the twelve months; null if one is missing, negative or not finite.
 
     Zero is a true reading in the polar night. NaN fails the upper test, as it sorts last.
     """
-    plausible = (F.least(*MONTHS) >= 0) & (F.greatest(*MONTHS) < float("inf"))
-    return F.when(plausible, row_mean(MONTHS))
+    months = ", ".join(MONTHS)
+    plausible = f"least({months}) >= 0 AND greatest({months}) < {INFINITY}"
+    return f"if({plausible}, {row_mean(MONTHS)}, NULL)"

@@ -6,9 +6,6 @@ straight line between two of them, the *chord*, grows with their great-circle di
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EARTH_RADIUS_KM = 6371.0088
 AXES = ("x", "y", "z")
 
@@ -20,41 +17,43 @@ DISTANCE_DECIMALS = 6
 CHORD_MARGIN = 1e-9
 
 
-def on_globe(lat: Column, lon: Column) -> Column:
+def on_globe(lat: str = "lat", lon: str = "lon") -> str:
     """Whether degrees name a position; false, not null, when one of them is missing."""
-    return F.coalesce((F.abs(lat) <= 90) & (F.abs(lon) <= 180), F.lit(False))
+    return f"coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180, false)"
 
 
-def unit_vector(lat: Column, lon: Column) -> dict[str, Column]:
+def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, str]:
     """A position as a point on the unit sphere, by axis name."""
-    north, east = F.radians(lat), F.radians(lon)
-    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return {
+        "x": f"(cos(radians({lat})) * cos(radians({lon})))",
+        "y": f"(cos(radians({lat})) * sin(radians({lon})))",
+        "z": f"sin(radians({lat}))",
+    }
 
 
-def vector_length(components: Iterable[Column]) -> Column:
-    """The Euclidean length of a vector of three components."""
-    x, y, z = components
-    return F.sqrt(x * x + y * y + z * z)
+def vector_length(components: Iterable[str]) -> str:
+    """The Euclidean length of a vector."""
+    return f"sqrt({' + '.join(f'pow({part}, 2)' for part in components)})"
 
 
-def chord_to_km(chord: Column) -> Column:
+def chord_to_km(chord: str) -> str:
     """The great-circle distance that a chord of the unit sphere spans."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
+    return f"(2D * {EARTH_RADIUS_KM} * asin(least(({chord}) / 2, 1)))"
 
 
-def km_to_chord(km: Column) -> Column:
+def km_to_chord(km: str) -> str:
     """The chord of the unit sphere that spans a great-circle distance."""
-    return 2 * F.sin(km / (2 * EARTH_RADIUS_KM))
+    return f"(2 * sin(({km}) / (2D * {EARTH_RADIUS_KM})))"
 
 
-def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
-    """The haversine distance between two positions given in degrees."""
-    north = F.pow(F.sin(F.radians(other_lat - lat) / 2), 2)
-    east = F.pow(F.sin(F.radians(other_lon - lon) / 2), 2)
-    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(other_lat))
-    return chord_to_km(2 * F.sqrt(north + narrowing * east))
+def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    """The haversine distance between two positions given in degrees, none of them null."""
+    north = f"pow(sin(radians({other_lat} - {lat}) / 2), 2)"
+    east = f"pow(sin(radians({other_lon} - {lon}) / 2), 2)"
+    narrowing = f"cos(radians({lat})) * cos(radians({other_lat}))"
+    return chord_to_km(f"2 * sqrt({north} + {narrowing} * {east})")
 
 
-def comparable_km(km: Column) -> Column:
+def comparable_km(km: str) -> str:
     """A distance rounded so that equal values mean a tie."""
-    return F.round(km, DISTANCE_DECIMALS)
+    return f"round({km}, {DISTANCE_DECIMALS})"

@@ -1,32 +1,33 @@
 """Expressions over free text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # This byte never occurs in UTF-8, so no text can pass for the border between two fields.
-FIELD_BORDER = b"\xff"
+FIELD_BORDER = "string(X'FF')"
 
 # Exactly four digits that read 1900 to 2099.
-YEAR = r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
+YEAR = "(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
+
+
+def literal(text: str) -> str:
+    """A SQL string literal for any text."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> str:
     """Null for the empty string. White space is kept."""
-    return F.when(text != "", text)
+    return f"if({text} = '', NULL, {text})"
 
 
-def digest(*texts: Column) -> Column:
+def digest(*texts: str) -> str:
     """The 32 bytes of SHA-256 over whole texts, to compare them without moving them.
 
     A null and an empty text give the same digest.
     """
-    border, nothing = F.lit(FIELD_BORDER).cast("string"), F.lit("")
-    fields = [F.coalesce(text, nothing) for text in texts]
-    return F.unhex(F.sha2(F.call_function("concat_ws", border, *fields), 256))
+    fields = ", ".join(f"coalesce({text}, '')" for text in texts)
+    return f"unhex(sha2(concat_ws({FIELD_BORDER}, {fields}), 256))"
 
 
-def vintage(title: Column, winery: Column) -> Column:
+def vintage(title: str, winery: str) -> str:
     """The first year in a title, not counting one in the winery's name at its start."""
-    after_winery = F.substr(title, F.length(winery) + 1)
-    rest = F.when(title.startswith(winery), after_winery).otherwise(title)
-    return F.regexp_substr(rest, F.lit(YEAR)).cast("int")
+    rest = f"if(startswith({title}, {winery}), substr({title}, length({winery}) + 1), {title})"
+    return f"int(regexp_substr({rest}, {literal(YEAR)}))"

@@ -6,7 +6,7 @@ changes nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.functions.sphere import comparable_km
@@ -130,13 +130,12 @@ class RegionRadiation:
         return self.table.read()
 
     def _improvements(self, located: DataFrame, new_stations: DataFrame) -> DataFrame:
-        def closeness(prefix: str) -> Column:
-            km = comparable_km(F.col(f"{prefix}distance_km"))
-            return F.struct(km.alias("km"), F.col(f"{prefix}station_id").alias("id"))
-
         points = located.select(*LEVELS, "lat", "lon")
-        offers = enrichment.nearest_stations(points, new_stations, LEVELS).select(*LEVELS, *self.MATCH)
-        stored = self.table.read() if self.table.exists() else offers.where(F.lit(False))
+        nearest = enrichment.nearest_stations(points, new_stations, LEVELS)
+        offers = nearest.select(*LEVELS, *self.MATCH)
+        stored = self.table.read() if self.table.exists() else offers.limit(0)
         old = stored.withColumnsRenamed({name: f"old_{name}" for name in self.MATCH})
-        is_better = F.col("old_station_id").isNull() | (closeness("") < closeness("old_"))
-        return join_null_safe(offers, old, LEVELS, "left").where(is_better)
+        km, old_km = comparable_km("distance_km"), comparable_km("old_distance_km")
+        is_better = f"{km} < {old_km} OR ({km} = {old_km} AND station_id < old_station_id)"
+        compared = join_null_safe(offers, old, LEVELS, "left")
+        return compared.where(f"old_station_id IS NULL OR {is_better}")

@@ -3,74 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.columns import aliased
+from heliovine.operators.grouping import summarise
 from heliovine.operators.kmeans import best_two_way_split, cluster
 from heliovine.operators.ranking import top_k
 from heliovine.schemas import MONTHS
 from heliovine.sources.scratch import checkpoint
 
-SEGMENT_MEASURES = ("points", "log_price", "radiation")
+SEGMENT_MEASURES = {
+    "points": "double(points)",
+    "log_price": "ln(price)",
+    "radiation": "radiation_avg",
+}
 
 
 def score_classes(reviews: DataFrame) -> DataFrame:
     """Split the reviews by points into a lower (0) and a higher (1) class: the best 2-means fit."""
-    points, n = F.col("points"), F.col("count")
-    histogram = checkpoint(reviews.groupBy(points).count())
-    is_higher = F.when(points > best_two_way_split(histogram, "points", "count"), 1).otherwise(0)
-    return (
-        histogram.withColumn("cluster", is_higher)
-        .groupBy("cluster")
-        .agg(
-            (F.sum(n * points) / F.sum(n)).alias("center"),
-            F.sum(n).alias("size"),
-            F.min(points).alias("min_points"),
-            F.max(points).alias("max_points"),
-        )
+    histogram = checkpoint(summarise(reviews, ["points"], n="count(*)"))
+    is_higher = F.col("points") > best_two_way_split(histogram, "points", "n")
+    return summarise(
+        histogram.withColumn("cluster", F.when(is_higher, 1).otherwise(0)),
+        ["cluster"],
+        center="sum(n * points) / sum(n)",
+        size="sum(n)",
+        min_points="min(points)",
+        max_points="max(points)",
     )
 
 
 def review_segments(enriched: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Summarise k segments of priced reviews, found on standardised score, log price and sun."""
-    n = F.col("count")
-    triples = checkpoint(
-        enriched.where(F.col("price") > 0)
-        .select(F.col("points").cast("double"), F.log("price"), "radiation_avg")
-        .toDF(*SEGMENT_MEASURES)
-        .groupBy(*SEGMENT_MEASURES)
-        .count()
-    )
-    scaled = _standardise(triples, SEGMENT_MEASURES, "count")
-    means = [(F.sum(n * F.col(name)) / F.sum(n)).alias(f"{name}_mean") for name in SEGMENT_MEASURES]
-    segments = (
-        cluster(scaled, [f"scaled_{name}" for name in SEGMENT_MEASURES], "count", k, seed)
-        .groupBy("cluster")
-        .agg(F.sum(n).alias("size"), *means)
-    )
+    measured = enriched.where("price > 0").selectExpr(*aliased(**SEGMENT_MEASURES))
+    triples = summarise(measured, list(SEGMENT_MEASURES), n="count(*)")
+    clustered = cluster(triples, list(SEGMENT_MEASURES), k, "n", standardise=True, seed=seed)
+    means = {f"{name}_mean": f"sum(n * {name}) / sum(n)" for name in SEGMENT_MEASURES}
+    segments = summarise(clustered, ["cluster"], size="sum(n)", **means)
     return _renumber(segments, "points_mean", k, "segment").drop("cluster")
 
 
 def climate_zones(stations: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     """Put each usable station into one of k zones by its monthly curve; zone 0 is the dullest."""
-    curves = stations.where("usable").select("station_id", "radiation_avg", *MONTHS)
-    clustered = cluster(curves.withColumn("weight", F.lit(1)), MONTHS, "weight", k, seed)
-    brightness = clustered.groupBy("cluster").agg(F.avg("radiation_avg").alias("brightness"))
+    curves = stations.where("usable").selectExpr("station_id", "radiation_avg", *MONTHS)
+    clustered = cluster(curves, MONTHS, k, seed=seed)
+    brightness = summarise(clustered, ["cluster"], brightness="avg(radiation_avg)")
     zones = F.broadcast(_renumber(brightness, "brightness", k, "zone"))
     return clustered.join(zones, "cluster").select("station_id", "radiation_avg", "zone")
 
 
-def _standardise(rows: DataFrame, columns: tuple[str, ...], weight: str) -> DataFrame:
-    """Add ``scaled_<column>``, in standard deviations; a constant column scales to zero."""
-    w = F.col(weight)
-    # Measuring from one of the rows keeps the squares small, and exactly zero for a constant.
-    origin = rows.first()
-    shifted = {name: F.col(name) - (origin[name] if origin else 0.0) for name in columns}
-    variances = rows.agg(
-        *[F.sum(w * x * x) / F.sum(w) - (F.sum(w * x) / F.sum(w)) ** 2 for x in shifted.values()]
-    ).first()
-    scales = [variance**-0.5 if variance and variance > 0 else 0.0 for variance in variances]
-    return rows.withColumns({f"scaled_{n}": F.col(n) * scale for n, scale in zip(columns, scales)})
-
-
 def _renumber(clusters: DataFrame, by: str, k: int, name: str) -> DataFrame:
     """Number the at most k clusters from 0, in ascending order of a column."""
     ranked = top_k(clusters, [by, "cluster"], k, name)
-    return ranked.select((F.col(name) - 1).cast("int").alias(name), *clusters.columns)
+    return ranked.selectExpr(f"int({name} - 1) AS {name}", *clusters.columns)

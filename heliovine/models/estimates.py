@@ -7,124 +7,108 @@ these means and the numeric inputs. The means stay in tables, so the model grows
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heliovine.models.holdout import Evaluated, evaluate, held_out_rmse, is_held_out
+from heliovine.functions.keys import tuple_hash
+from heliovine.models.holdout import IS_HELD_OUT, Evaluated, evaluate, held_out_rmse
+from heliovine.models.score_curve import TERMS
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import WORD_BYTES, Sized, lookup
 from heliovine.operators.least_squares import fit_line
 from heliovine.schemas import LEVELS
 from heliovine.sources.scratch import checkpoint_and_measure
 
 CATEGORIES = {
-    "variety": ("variety",),
-    "winery": ("winery",),
-    "country": LEVELS[:1],
-    "province": LEVELS[:2],
-    "region": LEVELS,
+    "variety_key": tuple_hash(["variety"]),
+    "winery_key": tuple_hash(["winery"]),
+    "country_key": tuple_hash(LEVELS[:1]),
+    "province_key": tuple_hash(LEVELS[:2]),
+    "region_key": tuple_hash(LEVELS),
 }
 
 # A category's mean is shrunk as if it had this many further rows at the overall mean.
-PRIOR_ROWS = 5.0
+PRIOR_ROWS = 5
 
 
 def predict_points(reviews: DataFrame) -> Evaluated:
     """Predict points from price, variety, winery, origin, ``vintage`` and ``radiation_avg``."""
-    radiation = F.col("radiation_avg")
-    numbers = {
-        "log_price": F.log("price"),
-        "radiation": radiation,
-        "radiation_squared": radiation**2,
-        "year": F.col("vintage"),
-    }
+    numbers = {**TERMS, "year": "vintage"}
     shown = ["row_no", "held_out", "points", "radiation_avg"]
-    points = F.col("points")
-    rows, mean = _estimate(reviews.withColumn("held_out", is_held_out()), shown, points, numbers)
+    estimated = _estimate(derive(reviews, held_out=IS_HELD_OUT), shown, "points", numbers)
     return evaluate(
-        rows.withColumnRenamed("estimate", "predicted_points"),
+        estimated.withColumnRenamed("estimate", "predicted_points"),
         "root mean squared error of points",
-        model=held_out_rmse(points, F.col("predicted_points")),
-        baseline=held_out_rmse(points, F.lit(mean)),
+        model=held_out_rmse("points", "predicted_points"),
+        baseline=held_out_rmse("points", "naive"),
     )
 
 
 def estimate_prices(reviews: DataFrame) -> Evaluated:
     """Estimate every review's price from its points, variety, winery, origin and ``vintage``."""
-    held_out = F.coalesce((F.col("price") > 0) & is_held_out(), F.lit(False))
-    numbers = {"score": F.col("points"), "year": F.col("vintage")}
+    split = derive(reviews, held_out=f"coalesce(price > 0 AND {IS_HELD_OUT}, false)")
     shown = ["row_no", "held_out", "price"]
-    log_price = F.log("price")
-    rows, mean = _estimate(reviews.withColumn("held_out", held_out), shown, log_price, numbers)
+    estimated = _estimate(split, shown, "ln(price)", {"score": "points", "year": "vintage"})
     return evaluate(
-        rows.select(*shown, F.exp("estimate").alias("estimated_price")),
+        estimated.selectExpr(*shown, "exp(estimate) AS estimated_price", "naive"),
         "root mean squared error of log price",
-        model=held_out_rmse(log_price, F.log("estimated_price")),
-        baseline=held_out_rmse(log_price, F.lit(mean)),
+        model=held_out_rmse("ln(price)", "ln(estimated_price)"),
+        baseline=held_out_rmse("ln(price)", "naive"),
     )
 
 
 def _estimate(
-    rows: DataFrame, shown: Sequence[str], target: Column, numbers: Mapping[str, Column]
-) -> tuple[DataFrame, float | None]:
-    """The ``shown`` columns with an ``estimate`` of the target, and the target's training mean.
+    rows: DataFrame, shown: Sequence[str], target: str, numbers: Mapping[str, str]
+) -> DataFrame:
+    """The ``shown`` columns, an ``estimate`` of the target, and its training mean as ``naive``.
 
     Rows that are ``held_out`` or lack a target teach nothing. A missing number counts as average,
     and no estimate leaves the range of the targets seen in training.
     """
-    known = F.col("known")
-    inputs = rows.select(
-        *shown,
-        F.when(~F.col("held_out"), target.cast("double")).alias("known"),
-        *[number.cast("double").alias(name) for name, number in numbers.items()],
-        *[_category_key(columns).alias(f"{name}_key") for name, columns in CATEGORIES.items()],
-    )
+    doubles = {name: f"double({number})" for name, number in numbers.items()}
+    known = f"if(held_out, NULL, double({target}))"
     inputs, seen = checkpoint_and_measure(
-        inputs,
-        mean=F.avg(known),
-        lowest=F.min(known),
-        highest=F.max(known),
-        **{name: F.avg(F.when(known.isNotNull(), F.col(name))) for name in numbers},
+        rows.selectExpr(*shown, *aliased(known=known, **doubles, **CATEGORIES)),
+        mean="avg(known)",
+        lowest="min(known)",
+        highest="max(known)",
+        **{name: f"coalesce(avg(if(known IS NULL, NULL, {name})), 0)" for name in numbers},
     )
     if seen["mean"] is None:
-        return inputs.select(*shown, F.lit(None).cast("double").alias("estimate")), None
+        return inputs.selectExpr(*shown, *aliased(estimate="double(NULL)", naive="double(NULL)"))
 
-    filled = inputs.fillna({name: seen[name] or 0.0 for name in numbers})
-    described = _with_category_totals(filled.withColumn("excess", known - seen["mean"]))
+    mean = f"({seen['mean']}D)"
+    filled = inputs.fillna({name: seen[name] for name in numbers})
+    described = _with_category_totals(derive(filled, excess=f"known - {mean}"))
 
     # A training row is left out of its own categories, or the line would overrate rare ones.
-    others = _category_means(own_excess=F.col("excess"), own_rows=1)
-    training = described.where(known.isNotNull()).withColumns(others)
-    fit = fit_line(training, [*numbers, *others], "known")
-
-    estimate = F.least(F.greatest(fit.predict(), F.lit(seen["lowest"])), F.lit(seen["highest"]))
-    estimated = described.withColumns(_category_means(own_excess=F.lit(0.0), own_rows=0))
-    return estimated.select(*shown, estimate.alias("estimate")), seen["mean"]
+    of_others = _category_means(own_excess="excess", own_rows=1)
+    training = derive(described.where("known IS NOT NULL"), **of_others)
+    fit = fit_line(training, [*numbers, *of_others], "known")
 
-
-def _category_key(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    estimate = f"least(greatest({fit.prediction()}, {seen['lowest']}D), {seen['highest']}D)"
+    estimated = derive(described, **_category_means(own_excess="0", own_rows=0))
+    return estimated.selectExpr(*shown, *aliased(estimate=estimate, naive=mean))
 
 
 def _with_category_totals(rows: DataFrame) -> DataFrame:
     """Add the number of training rows in each of a row's categories, and their total excess."""
-    keys = [f"{name}_key" for name in CATEGORIES]
+    members = rows.where("excess IS NOT NULL").unpivot("excess", list(CATEGORIES), "kind", "key")
     totals, counts = checkpoint_and_measure(
-        rows.where(F.col("excess").isNotNull())
-        .unpivot("excess", keys, "kind", "key")
-        .groupBy("kind", "key")
-        .agg(F.count("*").alias("n"), F.sum("excess").alias("excess")),
-        **{key: F.count(F.when(F.col("kind") == key, 1)) for key in keys},
+        summarise(members, ["kind", "key"], n="count(*)", excess="sum(excess)"),
+        **{key: f"count(if(kind = '{key}', 1, NULL))" for key in CATEGORIES},
     )
-    for name, key in zip(CATEGORIES, keys):
-        of_kind = totals.where(F.col("kind") == key).drop("kind")
-        named = of_kind.toDF(key, f"{name}_rows", f"{name}_excess")
-        rows = lookup(rows, Sized(named, counts[key] * 4 * WORD_BYTES), [key], "left")
+    for key, count in counts.items():
+        of_kind = totals.where(f"kind = '{key}'").selectExpr(
+            f"key AS {key}", f"n AS {key}_rows", f"excess AS {key}_excess"
+        )
+        rows = lookup(rows, Sized(of_kind, count * 4 * WORD_BYTES), [key], "left")
     return rows
 
 
-def _category_means(own_excess: Column, own_rows: int) -> dict[str, Column]:
-    return {
-        f"{name}_mean": (F.zeroifnull(f"{name}_excess") - own_excess)
-        / (F.zeroifnull(f"{name}_rows") - own_rows + PRIOR_ROWS)
-        for name in CATEGORIES
-    }
+def _category_means(own_excess: str, own_rows: int) -> dict[str, str]:
+    def shrunk_mean(key: str) -> str:
+        n_rows = f"zeroifnull({key}_rows) - {own_rows} + {PRIOR_ROWS}"
+        return f"(zeroifnull({key}_excess) - {own_excess}) / ({n_rows})"
+
+    return {f"{key}_mean": shrunk_mean(key) for key in CATEGORIES}

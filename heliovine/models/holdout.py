@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.sources.scratch import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
-HOLD_OUT_EVERY = 5
+# The rows that are kept from training. They are still predicted, like all others.
+IS_HELD_OUT = "row_no % 5 = 0"
 
 
 @dataclass(frozen=True)
@@ -24,27 +24,25 @@ class Evaluated:
     baseline: float | None
 
 
-def is_held_out() -> Column:
-    """Whether a row is kept from training. Such rows are still predicted, like all others."""
-    return F.col("row_no") % HOLD_OUT_EVERY == 0
+def held_out_mean(value: str) -> str:
+    """A SQL aggregate: the mean of a value over the rows whose ``held_out`` is true."""
+    return f"avg(if(held_out, double({value}), NULL))"
 
 
-def held_out_mean(value: Column) -> Column:
-    """The mean of a value over the rows whose ``held_out`` is true."""
-    return F.avg(F.when(F.col("held_out"), value.cast("double")))
+def held_out_rmse(actual: str, predicted: str) -> str:
+    """A SQL aggregate: the root mean squared error over the held-out rows."""
+    return f"sqrt({held_out_mean(f'pow({actual} - {predicted}, 2)')})"
 
 
-def held_out_rmse(actual: Column, predicted: Column) -> Column:
-    """The root mean squared error over the held-out rows."""
-    return F.sqrt(held_out_mean((actual - predicted) ** 2))
+def evaluate(predictions: DataFrame, metric: str, model: str, baseline: str) -> Evaluated:
+    """Compute the predictions once, score them on the way, and log the two scores.
 
-
-def evaluate(predictions: DataFrame, metric: str, model: Column, baseline: Column) -> Evaluated:
-    """Compute the predictions once, score them on the way, and log the two scores."""
+    A ``naive`` column, which the baseline's score may use, is not part of the result.
+    """
     predictions, scores = checkpoint_and_measure(
-        predictions, n_held_out=F.count(F.when(F.col("held_out"), 1)), model=model, baseline=baseline
+        predictions, n_held_out="count(if(held_out, 1, NULL))", model=model, baseline=baseline
     )
-    result = Evaluated(predictions, metric, **scores)
+    result = Evaluated(predictions.drop("naive"), metric, **scores)
     log.info(
         "%s on %d held-out rows: %s, against %s for the naive answer",
         metric,

@@ -2,67 +2,60 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heliovine.models.holdout import Evaluated, evaluate, held_out_mean, is_held_out
+from heliovine.models.holdout import IS_HELD_OUT, Evaluated, evaluate, held_out_mean
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup, sized
 from heliovine.operators.ranking import number_rows
 from heliovine.sources.scratch import checkpoint
 
 ORIGIN = ("country", "province")
 
+# The distinct words of the whole note, and one token each for variety, score band and price band.
+CLUES = r"""array_union(
+    regexp_extract_all(lower(coalesce(description, '')), r'\p{L}+', 0),
+    array(
+        concat_ws('=', 'variety', variety),
+        concat_ws('=', 'points', string(floor(points / 2))),
+        concat_ws('=', 'price', string(floor(ln(price) * 2)))
+    )
+)"""
+
 # The model has one weight per origin and feature. Clues are hashed into as many features as
 # keep it within MAX_WEIGHTS, so its size depends neither on the rows nor on their vocabulary.
-MAX_FEATURES = 1 << 12
+MAX_FEATURES = 1 << 11
 MAX_WEIGHTS = 1 << 23
-SMOOTHING = 0.2
+SMOOTHING = 0.05
 
 
 def predict_origin(reviews: DataFrame) -> Evaluated:
     """Predict the origin of each review that names a province, by multinomial naive Bayes."""
-    rows = checkpoint(
-        reviews.where(F.col("province").isNotNull()).select(
-            "row_no", is_held_out().alias("held_out"), *ORIGIN, _clues().alias("clues")
-        )
-    )
-    training = rows.where(~F.col("held_out"))
-    counts = training.groupBy(*ORIGIN).count()
-    origins = sized(number_rows(counts, "label", [F.desc("count"), *ORIGIN], 0).drop("count"))
-    predicted = [f"predicted_{name}" for name in ORIGIN]
+    split = derive(reviews.where("province IS NOT NULL"), held_out=IS_HELD_OUT, clues=CLUES)
+    rows = checkpoint(split.select("row_no", "held_out", *ORIGIN, "clues"))
 
-    commonest = origins.rows.where(F.col("label") == 0).select(*ORIGIN).first()
-    if commonest is None:
-        labelled = rows.withColumn("label", F.lit(None).cast("bigint"))
-    else:
-        n_features = max(1, min(MAX_FEATURES, MAX_WEIGHTS // origins.rows.count()))
-        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features)
-        model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(
-            hasher.transform(lookup(training, origins, ORIGIN))
-        )
-        scored = model.transform(hasher.transform(rows))
-        labelled = scored.select(*rows.columns, F.col("prediction").cast("bigint").alias("label"))
+    # Label 0 is the commonest origin in training. An origin that training lacks has no label.
+    counts = summarise(rows.where("NOT held_out"), ORIGIN, n="count(*)")
+    origins = sized(number_rows(counts, "label", ["n DESC", *ORIGIN], start=0).drop("n"))
+    scored = _classify(lookup(rows, origins, ORIGIN, "left"), origins.rows.count())
 
-    names = origins.select("label", *[F.col(n).alias(p) for n, p in zip(ORIGIN, predicted)])
+    names = {f"predicted_{name}": name for name in ORIGIN}
+    answers = origins.select(*aliased(prediction="double(label)", **names))
+    answered = lookup(scored.drop("clues", "features"), answers, ["prediction"], "left")
     return evaluate(
-        lookup(labelled.drop("clues"), names, ["label"], "left").drop("label"),
+        answered.selectExpr("row_no", "held_out", *ORIGIN, *names, "label <=> 0 AS naive"),
         "accuracy of country and province",
-        model=_held_out_accuracy(*map(F.col, predicted)),
-        baseline=_held_out_accuracy(*map(F.lit, commonest or (None, None))),
+        model=held_out_mean("country = predicted_country AND province = predicted_province"),
+        baseline=held_out_mean("naive"),
     )
 
 
-def _clues() -> Column:
-    """The distinct words of the whole note, and one token each for variety, score and price."""
-    words = F.regexp_extract_all(F.lower(F.concat_ws("", "description")), F.lit(r"\p{L}+"), 0)
-    facts = {
-        "variety": F.col("variety"),
-        "points": F.floor(F.col("points") / 2),
-        "price": F.floor(F.log("price") * 2),
-    }
-    tokens = [F.concat_ws("=", F.lit(name), fact.cast("string")) for name, fact in facts.items()]
-    return F.array_union(words, F.array(*tokens))
-
-
-def _held_out_accuracy(country: Column, province: Column) -> Column:
-    return held_out_mean((F.col("country") == country) & (F.col("province") == province))
+def _classify(rows: DataFrame, n_labels: int) -> DataFrame:
+    """Learn ``label`` from the ``clues`` of the training rows, and add a ``prediction`` to all."""
+    if not n_labels:
+        return derive(rows, prediction="double(NULL)")
+    n_features = max(1, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
+    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features).transform(rows)
+    learner = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
+    return learner.fit(hashed.where("NOT held_out")).transform(hashed)

@@ -1,11 +1,17 @@
 """One readable model of score on price and radiation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from heliovine.operators.columns import derive
 from heliovine.operators.least_squares import fit_line
 from heliovine.sources.literals import small_table
 
+TERMS = {
+    "log_price": "ln(price)",
+    "radiation": "radiation_avg",
+    "radiation_squared": "pow(radiation_avg, 2)",
+}
+
 
 def score_regression(enriched: DataFrame) -> DataFrame:
     """Regress points on log price, radiation and its square, over reviews with a price.
@@ -13,9 +19,7 @@ def score_regression(enriched: DataFrame) -> DataFrame:
     A negative ``radiation_squared`` means that more sun helps only up to a point. Coefficients
     and ``r_squared`` are null if the reviews do not determine them.
     """
-    radiation = F.col("radiation_avg")
-    terms = {"log_price": F.log("price"), "radiation": radiation, "radiation_squared": radiation**2}
-    fit = fit_line(enriched.where(F.col("price") > 0).withColumns(terms), list(terms), "points")
+    fit = fit_line(derive(enriched.where("price > 0"), **TERMS), list(TERMS), "points")
     rows = [
         (term, *((coefficient, fit.r_squared) if fit.unique else (None, None)), fit.n_rows)
         for term, coefficient in {"intercept": fit.intercept, **fit.slopes}.items()

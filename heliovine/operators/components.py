@@ -8,40 +8,39 @@ long chain takes only logarithmically many passes, each cheaper than the one bef
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup, sized
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Sized:
     """Give every ``node`` on an edge between columns ``a`` and ``b`` the id of its ``component``.
 
-    The id is one of the component's nodes.
+    Nodes are numbers, and a component's id is one of its nodes.
     """
     graph = sized(edges.select("a", "b"))
     merges = []
     while not merges or graph.n_bytes:
         merges.append(_merge_targets(graph.rows, seed=len(merges)))
         renamed = _rename(_rename(graph.rows, "a", merges[-1]), "b", merges[-1])
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        graph = sized(renamed.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        between = renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        graph = sized(between.distinct())
 
     # Going backwards, each pass is joined only once, with a table smaller than its own.
     final = merges.pop()
     for earlier in reversed(merges):
         final = Sized(_rename(earlier.rows, "component", final), earlier.n_bytes)
-    return final.rows
+    return final
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> Sized:
-    def lot(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    lower_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return sized(offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("component")))
+    offers = graph.selectExpr(
+        "explode(array(a, b)) AS node",
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer",
+    )
+    return sized(summarise(offers, ["node"], component=f"min_by(offer, xxhash64({seed}, offer))"))
 
 
 def _rename(rows: DataFrame, column: str, merges: Sized) -> DataFrame:
     """Replace the nodes in a column with what they were merged into, if anything."""
-    targets = merges.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    merged = lookup(rows, targets, [column], "left")
-    return merged.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    merged = lookup(rows, merges.select(f"node AS {column}", "component AS _new"), [column], "left")
+    return merged.withColumn(column, F.coalesce("_new", column)).drop("_new")

@@ -11,11 +11,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import WORD_BYTES, Sized, lookup
-from heliovine.operators.ranking import number_rows
+from heliovine.operators.ranking import number_rows, over
 from heliovine.sources.scratch import checkpoint_and_measure
 
 # No effect is farther than this from the true minimum, relative to the spread of the values.
@@ -32,42 +33,38 @@ def ridge_effects(
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only with a positive penalty")
-    n, total = F.col("n"), F.col("total")
     cells, seen = checkpoint_and_measure(
-        rows.groupBy(*context, key).agg(F.count("*").alias("n"), F.sum(value).alias("total")),
-        mean=F.try_divide(F.sum(total), F.sum(n)),
-        spread=F.stddev_pop(total / n),
+        summarise(rows, [*context, key], n="count(*)", total=f"sum({value})"),
+        mean="coalesce(sum(total) / sum(n), 0)",
+        spread="stddev_pop(total / n)",
     )
-    mean = seen["mean"] or 0.0
-    per_key = cells.groupBy(key).agg(F.sum(n).alias("n_rows"), (F.sum(total) / F.sum(n)).alias("mean"))
+    mean = f"{seen['mean']}D"
+    per_key = summarise(cells, [key], n_rows="sum(n)", mean="sum(total) / sum(n)")
     keys = number_rows(per_key, "index", start=0)
 
-    def in_context(amount: Column) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*context))
-
-    def net_of_context(amount: Column) -> Column:
+    def net_of_context(amount: str) -> str:
         """What is left of a cell's amount once its context's effect has absorbed its share."""
-        return amount - F.col("share") * in_context(amount)
+        return f"{amount} - share * sum({amount}) {over(context)}"
 
     # Cached with its partitioning by context, so that no step shuffles the cells again.
     cells = lookup(cells, keys.select(key, "index"), [key]).drop(key)
-    cells = cells.withColumn("share", n / (in_context(n) + penalty)).persist()
-    try:
-        target, diagonal = _sum_by_index(
-            cells, [net_of_context(total - n * mean), n * (1 - F.col("share"))]
-        )
-        explained = [net_of_context(n * F.col("effect"))]
+    cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)").persist()
 
-        def multiply(effects: np.ndarray) -> np.ndarray:
-            return _sum_by_index(_with_effects(cells, effects), explained)[0] + penalty * effects
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        sums = _sum_per_key(_with_effects(cells, effects), explained=net_of_context("n * effect"))
+        return sums["explained"] + penalty * effects
 
+    try:
+        system = _sum_per_key(
+            cells, target=net_of_context(f"total - n * {mean}"), diagonal="n * (1 - share)"
+        )
         # No eigenvalue is below the penalty, so this bound on the residual bounds the error.
         enough = penalty * TOLERANCE * (seen["spread"] or 1.0)
-        effects = _conjugate_gradients(multiply, target, diagonal + penalty, enough)
+        effects = _solve(multiply, system["target"], system["diagonal"] + penalty, enough)
     finally:
         cells.unpersist()
-    adjusted = (mean + F.col("effect")).alias("adjusted")
-    return _with_effects(keys, effects).select(key, "n_rows", "mean", adjusted)
+    fitted = _with_effects(keys, effects)
+    return fitted.selectExpr(key, "n_rows", "mean", f"{mean} + effect AS adjusted")
 
 
 def _with_effects(rows: DataFrame, effects: np.ndarray) -> DataFrame:
@@ -76,15 +73,14 @@ def _with_effects(rows: DataFrame, effects: np.ndarray) -> DataFrame:
     return lookup(rows, vector, ["index"])
 
 
-def _sum_by_index(cells: DataFrame, amounts: Sequence[Column]) -> list[np.ndarray]:
+def _sum_per_key(cells: DataFrame, **amounts: str) -> dict[str, np.ndarray]:
     """For each amount, the vector of its sums per key."""
-    names = [f"amount_{position}" for position in range(len(amounts))]
-    named = cells.select("index", *[amount.alias(n) for amount, n in zip(amounts, names)])
-    sums = named.groupBy("index").sum(*names).toArrow().sort_by("index")
-    return [column.to_numpy() for column in sums.columns[1:]]
+    sums = cells.selectExpr("index", *aliased(**amounts)).groupBy("index").sum(*amounts)
+    vectors = sums.toArrow().sort_by("index").columns[1:]
+    return {name: vector.to_numpy() for name, vector in zip(amounts, vectors)}
 
 
-def _conjugate_gradients(
+def _solve(
     multiply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,
     diagonal: np.ndarray,

@@ -6,37 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.functions.numbers import round_decimal
+from heliovine.operators.columns import derive, named
 from heliovine.operators.joins import join_null_safe
 
 
-def describe(measures: Sequence[str]) -> list[Column]:
-    """Aggregates named ``<measure>_mean``, ``_stddev``, ``_min`` and ``_max``.
+def describe(measures: Sequence[str]) -> dict[str, str]:
+    """SQL aggregates by name: ``<measure>_mean``, ``_stddev``, ``_min`` and ``_max``.
 
     They skip nulls. The deviation is the sample one, which is null below two values.
     """
-    statistics = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
-    return [
-        statistic(measure).alias(f"{measure}_{name}")
+    statistics = {"mean": "avg", "stddev": "stddev_samp", "min": "min", "max": "max"}
+    return {
+        f"{measure}_{name}": f"{function}({measure})"
         for measure in measures
-        for name, statistic in statistics.items()
-    ]
+        for name, function in statistics.items()
+    }
+
+
+def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per group, with a column for each SQL aggregate. Null is a group too."""
+    return rows.groupBy(*keys).agg(*named(**aggregates))
 
 
 def group_stats(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count: str = "n_rows"
 ) -> DataFrame:
-    """Each group's number of rows and the statistics of :func:`describe`. Null is a group too."""
-    return rows.groupBy(*keys).agg(F.count("*").alias(count), *describe(measures))
+    """Each group's number of rows and the statistics of :func:`describe`."""
+    return summarise(rows, keys, **{count: "count(*)"}, **describe(measures))
 
 
 def round_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the named columns into decimals with two places."""
-    return rows.withColumns({name: round_decimal(F.col(name)) for name in columns})
+    return derive(rows, **{name: round_decimal(name) for name in columns})
 
 
 def keep_supported(groups: DataFrame, count: str, more_than: int) -> DataFrame:
     """The groups whose ``count`` column is strictly above a threshold."""
-    return groups.where(F.col(count) > more_than)
+    return groups.where(f"{count} > {more_than:d}")
 
 
 def keep_extreme(rows: DataFrame, column: str, extreme: Callable[[str], Column]) -> DataFrame:
@@ -46,45 +52,42 @@ def keep_extreme(rows: DataFrame, column: str, extreme: Callable[[str], Column])
 
 def with_overall(rows: DataFrame, key: str) -> DataFrame:
     """Put each row under its own key, unless that is null, and once more under the null key."""
-    own, overall = F.col(key), F.lit(None)
-    keys = F.when(own.isNull(), F.array(own)).otherwise(F.array(own, overall))
-    return rows.withColumn(key, F.explode(keys))
+    return rows.withColumn(key, F.expr(f"explode(array_distinct(array({key}, NULL)))"))
 
 
 def moments(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Like :func:`group_stats`, with the ``<measure>_count`` that :func:`add_moments` needs."""
-    counts = [F.count(measure).alias(f"{measure}_count") for measure in measures]
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *counts, *describe(measures))
+    counts = {f"{measure}_count": f"count({measure})" for measure in measures}
+    return summarise(rows, keys, n_rows="count(*)", **counts, **describe(measures))
 
 
 def add_moments(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """For each group of ``batch``, the :func:`moments` of its rows and the stored ones together.
+    """For each group of ``batch``, the :func:`moments` of its rows and the stored ones together."""
+    both = join_null_safe(batch, stored.selectExpr(*keys, "struct(*) AS old"), keys, "left")
+    merged = {"n_rows": "n_rows + zeroifnull(old.n_rows)"}
+    for measure in measures:
+        merged |= _pooled(measure)
+    return derive(both, **merged).drop("old")
+
+
+def _pooled(measure: str) -> dict[str, str]:
+    """One measure's statistics over a row's own values and those in its ``old`` struct.
 
     Deviations are pooled around the two means (Chan, Golub and LeVeque), which stays accurate
     where a running sum of squares would cancel.
     """
-    earlier = {name: f"_old_{name}" for name in stored.columns if name not in keys}
-    both = join_null_safe(batch, stored.withColumnsRenamed(earlier), keys, "left")
-
-    def pair(name: str) -> list[Column]:
-        return [F.zeroifnull(column) for column in (name, earlier[name])]
-
-    merged = {"n_rows": sum(pair("n_rows"))}
-    for measure in measures:
-        count, mean, stddev, low, high = (
-            f"{measure}_{name}" for name in ("count", "mean", "stddev", "min", "max")
-        )
-        (n_new, n_old), (mean_new, mean_old), (sd_new, sd_old) = map(pair, (count, mean, stddev))
-        n, shift = n_new + n_old, mean_new - mean_old
-        share_new = F.try_divide(n_new, n)
-        squares = (n_new - 1) * sd_new**2 + (n_old - 1) * sd_old**2 + n_old * share_new * shift**2
-        merged |= {
-            count: n,
-            mean: mean_old + share_new * shift,
-            stddev: F.when(n > 1, F.sqrt(F.try_divide(squares, n - 1))),
-            low: F.least(low, earlier[low]),
-            high: F.greatest(high, earlier[high]),
-        }
-    return both.withColumns(merged).select(*batch.columns)
+    names = [f"{measure}_{statistic}" for statistic in ("count", "mean", "stddev")]
+    n_new, mean_new, sd_new = (f"zeroifnull({name})" for name in names)
+    n_old, mean_old, sd_old = (f"zeroifnull(old.{name})" for name in names)
+    n, shift = f"({n_new} + {n_old})", f"({mean_new} - {mean_old})"
+    within = f"({n_new} - 1) * pow({sd_new}, 2) + ({n_old} - 1) * pow({sd_old}, 2)"
+    between = f"{n_new} / {n} * {n_old} * pow({shift}, 2)"
+    return {
+        f"{measure}_count": n,
+        f"{measure}_mean": f"if({n} > 0, {mean_old} + {n_new} / {n} * {shift}, NULL)",
+        f"{measure}_stddev": f"if({n} > 1, sqrt(({within} + {between}) / ({n} - 1)), NULL)",
+        f"{measure}_min": f"least({measure}_min, old.{measure}_min)",
+        f"{measure}_max": f"greatest({measure}_max, old.{measure}_max)",
+    }

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -29,34 +29,32 @@ class Sized:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         return self.n_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
-    def select(self, *columns: Column | str) -> "Sized":
-        """Some of the columns, under the same bound."""
-        return Sized(self.rows.select(*columns), self.n_bytes)
+    def select(self, *columns: str) -> "Sized":
+        """Some of the columns, perhaps renamed with ``AS``, under the same bound."""
+        return Sized(self.rows.selectExpr(*columns), self.n_bytes)
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """An upper bound on the size of each row of a flat table in Spark's memory."""
-    fields = rows.schema.fields
-    if not all(isinstance(field.dataType, AtomicType) for field in fields):
-        raise TypeError(f"can only measure flat rows, not {rows.schema.simpleString()}")
-    varying = [f.name for f in fields if isinstance(f.dataType, (StringType, BinaryType))]
-    fixed = F.lit(WORD_BYTES * (1 + len(fields) + len(varying))).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), fixed)
+def total_bytes(rows: DataFrame) -> str:
+    """A SQL aggregate that bounds the size of a table's rows in Spark's memory."""
+    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]
+    return f"coalesce(sum({WORD_BYTES}L + {' + '.join(sizes)}), 0)"
 
 
 def sized(rows: DataFrame) -> Sized:
     """Checkpoint a table and measure it on the way."""
-    stored, seen = checkpoint_and_measure(rows, n_bytes=F.sum(row_bytes(rows)))
-    return Sized(stored, seen["n_bytes"] or 0)
+    stored, seen = checkpoint_and_measure(rows, n_bytes=total_bytes(rows))
+    return Sized(stored, seen["n_bytes"])
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named columns, in which a null equals a null."""
-    renamed = {name: f"_right_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    """An inner or left (outer, semi, anti) join on equally named columns, nulls being equal."""
+    right_keys = [f"_right_{name}" for name in on]
+    renamed = [f"{name} AS {other}" for name, other in zip(on, right_keys)]
+    equal = " AND ".join(f"{name} <=> {other}" for name, other in zip(on, right_keys))
+    right = right.selectExpr(*renamed, f"* EXCEPT ({', '.join(on)})")
+    return left.join(right, F.expr(equal), how).drop(*right_keys)
 
 
 def lookup(
@@ -81,8 +79,8 @@ def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
     The stored table is usually far larger. It is only scanned, never shuffled, if the batch
     measures small enough to broadcast its keys.
     """
-    batch, seen = checkpoint_and_measure(batch, n_bytes=F.sum(row_bytes(batch.select(*on))))
-    keys = Sized(batch.select(*on), seen["n_bytes"] or 0)
+    batch, seen = checkpoint_and_measure(batch, n_bytes=total_bytes(batch.select(*on)))
+    keys = Sized(batch.select(*on), seen["n_bytes"])
     known = stored.select(*on)
     if keys.fits_broadcast:
         known = F.broadcast(join_null_safe(known, F.broadcast(keys.rows), on, "left_semi"))
@@ -95,7 +93,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     # Salting by position spreads even identical rows. The checkpoint fixes the positions.
     dealt = checkpoint(facts.withColumn("_salt", F.monotonically_increasing_id() % salts))
 
-    # The sketch names at most 2 * salts keys, and misses none that holds more than that share.
+    # The sketch misses no key that fills half a partition, and names at most 2 * salts keys.
     key = F.xxhash64(*on)
     hot_keys = dealt.select(key.alias("key")).freqItems(["key"], 0.5 / salts).first()[0]
     is_hot = key.isin(hot_keys)
@@ -107,3 +105,13 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
         [*on, "_salt"],
         how,
     ).drop("_salt")
+
+
+def _value_bytes(name: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"{2 * WORD_BYTES} + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{3 * WORD_BYTES} + {WORD_BYTES + 1} * coalesce(array_size({name}), 0)"
+    if isinstance(kind, AtomicType):
+        return f"{WORD_BYTES}"
+    raise TypeError(f"cannot measure {name} of type {kind.simpleString()}")

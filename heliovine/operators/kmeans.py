@@ -6,40 +6,57 @@ the starts compete on a small weighted sample that favours remote rows (Bachem,
 Lloyd's steps then run over all rows, each as one aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.ranking import running_totals, top_k
 from heliovine.sources.scratch import checkpoint_and_measure
 
-SEED_SAMPLE_ROWS = 2000
-STARTS = 12
+SEED_SAMPLE_ROWS = 4000
+STARTS = 10
 MAX_STEPS = 100
 
 # The fit ends once a further step would move less than this share of the weight.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.01
 
 
-def cluster(rows: DataFrame, features: Sequence[str], weight: str, k: int, seed: int = 1) -> DataFrame:
-    """Add a ``cluster`` number, from 0 and in no particular order, to rows with finite features.
+def cluster(
+    rows: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    weight: str = "1",
+    standardise: bool = False,
+    seed: int = 1,
+) -> DataFrame:
+    """Add a ``cluster`` number, in no particular order, to rows whose ``columns`` are finite.
 
     There are k clusters, none of them empty, or one per distinct point if there are fewer.
+    ``standardise`` measures each column in its own standard deviations.
     """
-    w = F.col(weight)
     rows, seen = checkpoint_and_measure(
-        rows, total=F.sum(w), mean=F.array(*[F.sum(w * F.col(f)) / F.sum(w) for f in features])
+        rows,
+        mean=_mean(columns, weight),
+        varies=_array(f"min({name}) < max({name})" for name in columns),
     )
-    if not seen["total"]:
-        return rows.withColumn("cluster", F.lit(0))
-    points, weights = _seed_sample(rows, features, w, seen["mean"], seen["total"], seed)
+    centred = zip(columns, seen["mean"], seen["varies"])
+    features = [f"({name} - ({mean}D))" for name, mean, varies in centred if varies]
+    if not features:
+        return derive(rows, cluster="0")
+    variances = rows.selectExpr(_mean([f"pow({name}, 2)" for name in features], weight)).first()[0]
+    if standardise:
+        features = [f"({name} / sqrt({by}D))" for name, by in zip(features, variances)]
+        variances = [1.0] * len(features)
+
+    points, weights = _seed_sample(rows, features, weight, sum(variances), seed)
     generator = np.random.default_rng(seed)
     starts = [_fit_sample(points, weights, k, generator) for _ in range(STARTS)]
-    centres, _ = min(starts, key=lambda start: start[1])
-    centres = _refine(rows, features, w, centres, k)
-    return rows.withColumn("cluster", _nearest(_distances(features, centres)))
+    best, _ = min(starts, key=lambda start: start[1])
+    centres = _refine(rows, features, weight, best, k)
+    return derive(rows, cluster=_nearest(_distances(features, centres)))
 
 
 def best_two_way_split(histogram: DataFrame, value: str, weight: str) -> Column:
@@ -48,36 +65,30 @@ def best_two_way_split(histogram: DataFrame, value: str, weight: str) -> Column:
     In one dimension k-means needs no starting guess: clusters are intervals, and running totals
     over the distinct values score every possible cut. Null below two distinct values.
     """
-    masses = histogram.select(value, F.col(weight).alias("n"), (F.col(weight) * F.col(value)).alias("mass"))
-    n_low, mass_low = F.col("n_so_far").cast("double"), F.col("mass_so_far")
-    n_high, mass_high = F.col("n_total") - n_low, F.col("mass_total") - mass_low
-    separation = n_low * n_high * (mass_high / n_high - mass_low / n_low) ** 2
-    cuts = running_totals(masses, [], value, ["n", "mass"]).where(n_high > 0)
-    return top_k(cuts, [separation.desc(), value], 1).select(value).scalar()
+    masses = histogram.selectExpr(value, *aliased(n=weight, mass=f"double({weight}) * {value}"))
+    cuts = running_totals(masses, [], value, ["n", "mass"]).where("n_so_far < n_total")
+    gap = "(mass_total - mass_so_far) / (n_total - n_so_far) - mass_so_far / n_so_far"
+    separation = f"pow({gap}, 2) * n_so_far * (n_total - n_so_far)"
+    return top_k(cuts, [f"{separation} DESC", value], 1).select(value).scalar()
 
 
 def _refine(
-    rows: DataFrame, features: Sequence[str], w: Column, centres: np.ndarray, k: int
+    rows: DataFrame, features: Sequence[str], weight: str, centres: np.ndarray, k: int
 ) -> np.ndarray:
     """Take Lloyd's steps, and return centres whose clusters hardly change with one more."""
-    nearest_distance = F.array_min("distances")
-    summaries = [
-        F.sum(w).alias("size"),
-        F.sum(F.when(F.col("cluster") != F.col("before"), w).otherwise(0)).alias("moved"),
-        F.array(*[F.sum(w * F.col(name)) / F.sum(w) for name in features]).alias("mean"),
-        F.array(*[F.max_by(name, nearest_distance) for name in features]).alias("outpost"),
-        F.greatest(F.lit(0.0), *[F.max(name) - F.min(name) for name in features]).alias("extent"),
-    ]
     earlier = None
     for _ in range(MAX_STEPS):
-        before = F.lit(-1) if earlier is None else _nearest(_distances(features, earlier))
-        clusters = (
-            rows.withColumns({"distances": _distances(features, centres), "before": before})
-            .withColumn("cluster", _nearest(F.col("distances")))
-            .groupBy("cluster")
-            .agg(*summaries)
-            .collect()
-        )
+        before = "-1" if earlier is None else _nearest(_distances(features, earlier))
+        measured = derive(rows, distances=_distances(features, centres), before=before)
+        clusters = summarise(
+            derive(measured, cluster=_nearest("distances")),
+            ["cluster"],
+            size=f"sum({weight})",
+            moved=f"sum(if(cluster = before, 0, {weight}))",
+            mean=_mean(features, weight),
+            outpost=_array(f"max_by({name}, array_min(distances))" for name in features),
+            extent=f"array_max({_array(f'max({name}) - min({name})' for name in features)})",
+        ).collect()
         if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
             return earlier
         means = [c.mean for c in sorted(clusters)]
@@ -89,31 +100,38 @@ def _refine(
     return centres
 
 
-def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """An array of a row's squared distances to the centres."""
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _mean(features: Sequence[str], weight: str) -> str:
+    return _array(f"sum({weight} * {name}) / sum({weight})" for name in features)
 
-    def squared(centre: list[float]) -> str:
-        return " + ".join(f"pow(`{name}` - ({at!r}D), 2)" for name, at in zip(features, centre))
 
-    return F.expr(f"array({', '.join(map(squared, centres.tolist()))})")
+def _distances(features: Sequence[str], centres: np.ndarray) -> str:
+    """An array of a row's squared distances to the centres."""
+    return _array(
+        " + ".join(f"pow({name} - ({at}D), 2)" for name, at in zip(features, centre))
+        for centre in centres.tolist()
+    )
 
 
-def _nearest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def _seed_sample(
-    rows: DataFrame, features: Sequence[str], w: Column, mean: list[float], total: float, seed: int
+    rows: DataFrame, features: Sequence[str], weight: str, variance: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded priority sample, with weights that make it stand for the whole table."""
-    remoteness = w * _distances(features, np.array([mean]))[0]
-    spread = rows.agg(F.sum(remoteness)).first()[0] or 1.0
-    importance = (w / total + remoteness / spread).alias("importance")
-    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) + 1) / 2.0**53
-    ranked = rows.select((importance / lot).alias("priority"), importance, w, *features)
-    sample = np.array(top_k(ranked, [F.desc("priority")], SEED_SAMPLE_ROWS + 1).collect(), float)
-    cutoff = sample[-1, 0] if len(sample) > SEED_SAMPLE_ROWS else 0.0
-    return sample[:, 3:], sample[:, 2] * np.maximum(1.0, cutoff / sample[:, 1])
+    """A priority sample of bounded size, with weights that make it stand for the whole table."""
+    remoteness = " + ".join(f"pow({name}, 2)" for name in features)
+    importance = f"({weight} * ({variance}D + {remoteness}))"
+    lot = f"(shiftrightunsigned(xxhash64({seed}, *), 11) + 1) / {2**53}D"
+    ranked = rows.selectExpr(f"{importance} / ({lot}) AS priority", importance, weight, *features)
+    sample = np.array(top_k(ranked, ["priority DESC"], SEED_SAMPLE_ROWS + 1).collect(), float)
+    priorities, importances, weights = sample[:, :3].T
+    cutoff = priorities[-1] if len(sample) > SEED_SAMPLE_ROWS else 0.0
+    return sample[:, 3:], weights * np.maximum(1.0, cutoff / importances)
 
 
 def _fit_sample(
@@ -121,17 +139,17 @@ def _fit_sample(
 ) -> tuple[np.ndarray, float]:
     """One k-means++ start on the sample, run to its end: the centres and their cost."""
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
 
     centres, odds = np.empty((0, points.shape[1])), weights
     while len(centres) < k and odds.sum() > 0:
         centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
+        odds = costs(centres)
     for _ in range(MAX_STEPS):
-        nearest = distances(centres).argmin(axis=1)
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
         earlier, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
         if np.array_equal(earlier, centres):
             break
-    return centres, weights @ distances(centres).min(axis=1)
+    return centres, costs(centres).sum()

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Standardised features that leave less variance than this in some direction are collinear.
 COLLINEAR = 1e-12
@@ -21,10 +20,10 @@ class LinearFit:
     r_squared: float | None
     unique: bool
 
-    def predict(self) -> Column:
-        """The fitted value for a row that has the feature columns."""
-        terms = (slope * F.col(name) for name, slope in self.slopes.items())
-        return sum(terms, F.lit(self.intercept))
+    def prediction(self) -> str:
+        """SQL for the fitted value of a row that has the feature columns."""
+        terms = "".join(f" + {slope}D * {name}" for name, slope in self.slopes.items())
+        return f"({self.intercept}D{terms})"
 
 
 def fit_line(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit:
@@ -33,7 +32,7 @@ def fit_line(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit
     Spark computes centred moments, which stay accurate where raw sums of squares would cancel.
     Unlike Spark's own estimator, the fit tells when its coefficients are not unique.
     """
-    names = [f"`{name}`" for name in (*features, target)]
+    names = [*features, target]
     upper = np.triu_indices(len(names))
 
     def array_of(aggregates) -> str:

@@ -11,8 +11,7 @@ levels grows only with the logarithm of the density. Nothing that could win is e
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.sphere import (
     AXES,
@@ -24,8 +23,9 @@ from heliovine.functions.sphere import (
     unit_vector,
     vector_length,
 )
+from heliovine.operators.columns import aliased, named
 from heliovine.operators.joins import WORD_BYTES, Sized, lookup, sized
-from heliovine.operators.ranking import top_k_per_group
+from heliovine.operators.ranking import over, top_k_per_group
 from heliovine.sources.scratch import checkpoint_and_measure
 
 # Three coordinates of 21 bits make one 63-bit cell number.
@@ -39,6 +39,10 @@ LEAF_SITES = 48
 
 LONGEST_CHORD = 2.0
 
+# Chords from a point to a site or witness, and to the nearest spot of a cell's box.
+TO_SITE = vector_length(f"{axis} - _site_{axis}" for axis in AXES)
+TO_BOX = vector_length(f"greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)" for axis in AXES)
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -61,132 +65,102 @@ def nearest_sites(
     Both tables need valid ``lat`` and ``lon`` in degrees and a unique key. The result has the
     point's columns, the site's other columns, ``distance_km`` and ``nearness``, which counts
     from 1. Distances equal to the millimetre tie, and the lower ``site_id`` comes first.
-    A ``tolerance`` lets the search for one site drop more cells, in return for a bounded error.
     """
     if k < 1 or (tolerance and k > 1):
         raise ValueError("k must be at least 1, and exactly 1 with a tolerance")
     leaves = sized(_contenders(sites, site_id, k))
     levels = _cell_levels(leaves.rows, site_id)
 
-    octants = F.array(*[F.lit(octant) for octant in _octants()])
-    search = points.withColumns(
-        {**unit_vector(F.col("lat"), F.col("lon")), "_bound": F.lit(LONGEST_CHORD)}
-    ).withColumn("_parent", F.explode(octants))
-    search = _descend(search, levels, point_key, k, tolerance)
+    octants = f"explode(array({', '.join(f'{octant}L' for octant in _octants())}))"
+    search = points.selectExpr(
+        "*", *aliased(**unit_vector(), _bound=f"{LONGEST_CHORD}D", _parent=octants)
+    )
+    carried = [*points.columns, *AXES]
+    tighter = f"least(_bound, {_kth_smallest('_to_site', k, point_key)}) AS _bound"
+    for cells in levels:
+        search = (
+            lookup(search, cells, ["_parent"])
+            .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
+            .where(_worth_a_look(None))
+            .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
+            .where(_worth_a_look(tolerance))
+        )
 
     site_columns = [name for name in sites.columns if name not in ("lat", "lon")]
     in_cells = leaves.select(
         *site_columns,
-        *[F.col(name).alias(f"_site_{name}") for name in ("lat", "lon", *AXES)],
-        _cell_at(F.col("_cell"), len(levels)).alias("_parent"),
+        *[f"{name} AS _site_{name}" for name in ("lat", "lon", *AXES)],
+        f"{_cell_at(len(levels))} AS _parent",
     )
-    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("_site_lat"), F.col("_site_lon"))
+    distance = great_circle_km("lat", "lon", "_site_lat", "_site_lon")
     pairs = (
         lookup(search, in_cells, ["_parent"])
-        .where(_chord_to_site() <= F.col("_bound") + CHORD_MARGIN)
-        .select(*points.columns, *site_columns, distance.alias("distance_km"))
+        .where(f"{TO_SITE} <= _bound + {CHORD_MARGIN}")
+        .selectExpr(*points.columns, *site_columns, f"{distance} AS distance_km")
     )
-    order = [comparable_km(F.col("distance_km")), site_id]
-    return top_k_per_group(pairs, point_key, order, k, "nearness")
+    return top_k_per_group(pairs, point_key, [comparable_km("distance_km"), site_id], k, "nearness")
 
 
 def _contenders(sites: DataFrame, site_id: str, k: int) -> DataFrame:
     """Sites with their vector and finest cell. At one position only the k lowest ids can win."""
-    position = ["lat", F.when(F.abs("lat") < 90, F.col("lon"))]
-    kept = top_k_per_group(sites, position, [site_id], k)
+    kept = top_k_per_group(sites, ["lat", "if(abs(lat) < 90, lon, 0)"], [site_id], k)
     steps = 1 << AXIS_BITS
-    x, y, z = (F.least(F.floor((F.col(a) + 1) * (steps // 2)), F.lit(steps - 1)) for a in AXES)
-    located = kept.withColumns(unit_vector(F.col("lat"), F.col("lon")))
-    return located.withColumn("_cell", (x * steps + y) * steps + z)
+    vector = unit_vector()
+    x, y, z = (f"least(floor(({part} + 1) * {steps // 2}), {steps - 1})" for part in vector.values())
+    return kept.selectExpr("*", *aliased(**vector, _finest=f"({x} * {steps} + {y}) * {steps} + {z}"))
 
 
 def _cell_levels(leaves: DataFrame, site_id: str) -> list[Sized]:
     """The cells of each level below the octants, as deep as the densest spot requires."""
     depths = range(1, len(LEVEL_BITS))
-    enclosing = F.array(*[_cell_at(F.col("_cell"), depth) for depth in (0, *depths)])
-    cells = (
-        leaves.select(site_id, *AXES, enclosing.alias("_enclosing"))
-        .select("*", F.posexplode("_enclosing").alias("_depth", "_cell"))
-        .where(F.col("_depth") > 0)
-        .groupBy("_depth", "_cell", F.get("_enclosing", F.col("_depth") - 1).alias("_parent"))
-        .agg(
-            F.count("*").alias("_n_sites"),
-            *[F.min(axis).alias(f"_low_{axis}") for axis in AXES],
-            *[F.max(axis).alias(f"_high_{axis}") for axis in AXES],
-            *[F.min_by(axis, site_id).alias(f"_site_{axis}") for axis in AXES],
-        )
+    enclosing = ", ".join(f"({depth}, {_cell_at(depth)}, {_cell_at(depth - 1)})" for depth in depths)
+    members = leaves.selectExpr(
+        site_id, *AXES, f"inline(array({enclosing})) AS (_depth, _cell, _parent)"
+    )
+    summary = named(
+        _n_sites="count(*)",
+        **{f"_low_{axis}": f"min({axis})" for axis in AXES},
+        **{f"_high_{axis}": f"max({axis})" for axis in AXES},
+        **{f"_site_{axis}": f"min_by({axis}, {site_id})" for axis in AXES},
     )
     cells, seen = checkpoint_and_measure(
-        cells,
-        last_crowded=F.max(F.when(F.col("_n_sites") > LEAF_SITES, F.col("_depth"))),
-        **{f"cells_{depth}": F.count(F.when(F.col("_depth") == depth, 1)) for depth in depths},
+        members.groupBy("_depth", "_cell", "_parent").agg(*summary),
+        last_crowded=f"coalesce(max(if(_n_sites > {LEAF_SITES}, _depth, 0)), 0)",
+        n_cells=f"array({', '.join(f'count(if(_depth = {depth}, 1, NULL))' for depth in depths)})",
     )
     cell_bytes = WORD_BYTES * (1 + len(cells.columns))
     return [
-        Sized(cells.where(F.col("_depth") == depth), seen[f"cells_{depth}"] * cell_bytes)
-        for depth in depths[: (seen["last_crowded"] or 0) + 1]
+        Sized(cells.where(f"_depth = {depth}"), n_cells * cell_bytes)
+        for depth, n_cells in zip(depths[: seen["last_crowded"] + 1], seen["n_cells"])
     ]
 
 
-def _descend(
-    search: DataFrame,
-    levels: list[Sized],
-    point_key: Sequence[str],
-    k: int,
-    tolerance: Tolerance | None,
-) -> DataFrame:
-    """Replace each (point, cell) row, level by level, with the child cells still worth a look."""
-    carried = [name for name in search.columns if name != "_parent"]
-    bound, to_box, to_witness = F.col("_bound"), F.col("_to_box"), F.col("_to_witness")
-    chords = [_chord_to_box().alias("_to_box"), _chord_to_site().alias("_to_witness")]
-
-    per_point = Window.partitionBy(*point_key)
+def _kth_smallest(value: str, k: int, group: Sequence[str]) -> str:
+    """The k-th smallest value of a group; null if it has fewer rows."""
     if k == 1:
-        kth_witness = F.min(to_witness).over(per_point)
-    else:
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        by_distance = per_point.orderBy(to_witness).rowsBetween(*whole)
-        kth_witness = F.nth_value(to_witness, k).over(by_distance)
-
-    within_bound = to_box <= bound + CHORD_MARGIN
-    worth_a_look = within_bound
-    if tolerance:
-        # The best witness is good enough unless another cell could beat it by the tolerance.
-        to_beat = km_to_chord((chord_to_km(bound) - tolerance.extra_km) / tolerance.factor)
-        worth_a_look = (to_witness <= bound) | (to_box <= to_beat + CHORD_MARGIN)
+        return f"min({value}) {over(group)}"
+    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"nth_value({value}, {k}) {over(group, [value], whole_group)}"
 
-    for cells in levels:
-        search = (
-            lookup(search, cells, ["_parent"])
-            .select(*carried, "_cell", *chords)
-            .where(within_bound)
-            .withColumn("_bound", F.least(bound, kth_witness))
-            .where(worth_a_look)
-            .select(*carried, F.col("_cell").alias("_parent"))
-        )
-    return search
 
-
-def _chord_to_site() -> Column:
-    return vector_length(F.col(axis) - F.col(f"_site_{axis}") for axis in AXES)
-
-
-def _chord_to_box() -> Column:
-    """The chord to the nearest spot of a cell's box, which none of its sites can undercut."""
-    return vector_length(
-        F.col(axis) - F.greatest(f"_low_{axis}", F.least(f"_high_{axis}", axis)) for axis in AXES
-    )
+def _worth_a_look(tolerance: Tolerance | None) -> str:
+    """Whether a point must still follow a cell, given that enough sites lie within ``_bound``."""
+    if tolerance is None:
+        return f"_to_box <= _bound + {CHORD_MARGIN}"
+    # The best witness is good enough, unless another cell could beat it by the tolerance.
+    to_beat = km_to_chord(f"({chord_to_km('_bound')} - {tolerance.extra_km}) / {tolerance.factor}")
+    return f"_to_site <= _bound + {CHORD_MARGIN} OR _to_box <= {to_beat} + {CHORD_MARGIN}"
 
 
 def _pack(x: int, y: int, z: int) -> int:
     return (x << AXIS_BITS | y) << AXIS_BITS | z
 
 
-def _cell_at(cell: Column, depth: int) -> Column:
-    """The enclosing cell at a level, numbered by its centre so that levels share no number."""
+def _cell_at(depth: int) -> str:
+    """A site's cell at one level, numbered by its centre so that levels share no number."""
     width = 1 << (AXIS_BITS - LEVEL_BITS[depth])
     corner, half = (1 << AXIS_BITS) - width, width // 2
-    return cell.bitwiseAND(_pack(corner, corner, corner)).bitwiseOR(_pack(half, half, half))
+    return f"(_finest & {_pack(corner, corner, corner)}L | {_pack(half, half, half)}L)"
 
 
 def _octants() -> list[int]:

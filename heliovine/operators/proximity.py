@@ -9,9 +9,9 @@ cells are compared point by point, and crowded ones are cut into eighths and ask
 
 import math
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.sphere import (
     AXES,
@@ -22,7 +22,9 @@ from heliovine.functions.sphere import (
     unit_vector,
     vector_length,
 )
+from heliovine.operators.columns import aliased, derive
 from heliovine.operators.components import connected_components
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -36,7 +38,7 @@ DIRECT_COMPARISONS = 1024
 # Cells that were halved this often are far below the precision of a position.
 MAX_HALVINGS = 30
 
-CELL_NUMBER_BITS = 21
+CELLS_PER_AXIS = 1 << 21
 MIN_LINK_KM, MAX_LINK_KM = 0.02, 10_000.0
 
 
@@ -51,96 +53,82 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     width = (chord - CHORD_MARGIN) / math.sqrt(3)
 
     # From here on, x, y and z are measured in cell widths from a corner of the globe's cube.
-    vector = unit_vector(F.col("lat"), F.col("lon"))
-    placed = points.withColumns({axis: (part + 1) / width for axis, part in vector.items()})
-    x, y, z = map(F.floor, AXES)
-    steps = 1 << CELL_NUMBER_BITS
-    placed = checkpoint(placed.withColumn("node", (x * steps + y) * steps + z))
+    placed = derive(points, **{axis: f"({at} + 1) / {width}D" for axis, at in unit_vector().items()})
+    node = f"(floor(x) * {CELLS_PER_AXIS} + floor(y)) * {CELLS_PER_AXIS} + floor(z)"
+    placed = checkpoint(derive(placed, node=node))
 
     positions = placed.select("node", "lat", "lon", *AXES).dropDuplicates(list(AXES))
     links = _cell_links(positions, link_km, reach=(chord + CHORD_MARGIN) / width)
     labelled = lookup(placed, connected_components(links), ["node"], "left")
-    return labelled.select(*points.columns, F.coalesce("component", "node").alias("cluster"))
+    return labelled.selectExpr(*points.columns, "coalesce(component, node) AS cluster")
 
 
 def _cell_links(positions: DataFrame, link_km: float, reach: float) -> DataFrame:
     """The pairs of cells, ``a`` and ``b``, between whose points there is a link."""
-    nodes = [F.col("one.node").alias("a"), F.col("other.node").alias("b")]
-    linked = _is_link("one", "other", link_km)
-    comparisons = F.col("one.n_points").cast("double") * F.col("other.n_points")
+    linked = f"{comparable_km(great_circle_km('a_lat', 'a_lon', 'b_lat', 'b_lon'))} <= {link_km}D"
+    gap = vector_length(f"greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0)" for x in AXES)
 
     links = []
     pairs = _neighbouring_cells(_cells(positions, 0))
     for halvings in range(MAX_HALVINGS + 1):
-        is_small = (comparisons <= DIRECT_COMPARISONS) | F.lit(halvings == MAX_HALVINGS)
-        verdict = F.when(linked, "linked").when(is_small, "compare").otherwise("halve")
+        crowded = f"double(a_size) * b_size > {DIRECT_COMPARISONS} AND {halvings < MAX_HALVINGS}"
+        verdict = f"CASE WHEN {linked} THEN 'linked' WHEN {crowded} THEN 'halve' ELSE 'compare' END"
         judged, seen = checkpoint_and_measure(
-            pairs.where(_gap_between_boxes() <= reach).select(
-                *nodes,
-                F.col("one.cell").alias("one_cell"),
-                F.col("other.cell").alias("other_cell"),
-                verdict.alias("verdict"),
+            pairs.where(f"{gap} <= {reach}D").selectExpr(
+                "a_cell", "b_cell", *aliased(a="a_node", b="b_node", verdict=verdict)
             ),
-            to_halve=F.count(F.when(F.col("verdict") == "halve", 1)),
+            verdicts="collect_set(verdict)",
         )
-        proven = judged.where(F.col("verdict") == "linked").select("a", "b")
-        members = positions.select(_cell_of(halvings).alias("parent"), "lat", "lon")
-        compared = _pair_up(judged.where(F.col("verdict") == "compare"), members).where(linked)
-        links += [proven, compared.select("a", "b")]
-        if not seen["to_halve"]:
+        proven = judged.where("verdict = 'linked'").select("a", "b")
+        links.append(proven)
+        if "compare" in seen["verdicts"]:
+            members = positions.selectExpr(f"{_cell_of(halvings)} AS parent", "lat", "lon")
+            compared = _pair_up(judged.where("verdict = 'compare'"), members)
+            links.append(compared.where(linked).select("a", "b").distinct())
+        if "halve" not in seen["verdicts"]:
             break
-        undecided = judged.where(F.col("verdict") == "halve").join(proven, ["a", "b"], "left_anti")
+        undecided = judged.where("verdict = 'halve'").join(proven, ["a", "b"], "left_anti")
         pairs = _pair_up(undecided, _cells(positions, halvings + 1))
     return reduce(DataFrame.unionByName, links)
 
 
-def _cell_of(halvings: int) -> Column:
-    return F.struct(*[F.floor(F.col(axis) * 2.0**halvings).alias(axis) for axis in AXES])
+def _cell_of(halvings: int) -> str:
+    return f"struct({', '.join(f'floor({x} * {2.0**halvings}D) AS {x}' for x in AXES)})"
 
 
 def _cells(positions: DataFrame, halvings: int) -> DataFrame:
     """Each occupied cell with the box around its points and one of them as a sample."""
-    keys = ["node", _cell_of(halvings).alias("cell"), _cell_of(halvings - 1).alias("parent")]
-    cells = positions.groupBy(*keys).agg(
-        F.count("*").alias("n_points"),
-        F.min(F.struct("lat", "lon")).alias("sample"),
-        *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
-        *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
+    cells = summarise(
+        derive(positions, cell=_cell_of(halvings), parent=_cell_of(halvings - 1)),
+        ["node", "cell", "parent"],
+        size="count(*)",
+        sample="min(struct(lat, lon))",
+        **{f"low_{axis}": f"min({axis})" for axis in AXES},
+        **{f"high_{axis}": f"max({axis})" for axis in AXES},
     )
-    return cells.select("*", "sample.*").drop("sample")
+    return cells.selectExpr("* EXCEPT (sample)", "sample.*")
 
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     """Pair each cell once with the cells of the eight blocks around it, at most 64 per block."""
 
-    def block(axis: str, shift: int) -> Column:
-        return F.floor((F.col(f"cell.{axis}") + shift) / BLOCK_CELLS)
+    def block(shifts: tuple[int, ...]) -> str:
+        parts = (f"floor((cell.{x} + {by}) / {BLOCK_CELLS}) AS {x}" for x, by in zip(AXES, shifts))
+        return f"struct({', '.join(parts)})"
 
-    whole = F.struct(*cells.columns)
-    hosts = cells.select(whole.alias("other"), *[block(axis, 0).alias(axis) for axis in AXES])
-    visitors = cells.select(whole.alias("one"), "cell")
-    for axis in AXES:
-        either = F.array(block(axis, -REACH_CELLS), block(axis, REACH_CELLS))
-        visitors = visitors.withColumn(axis, F.explode(either))
-    return visitors.join(hosts, list(AXES)).where(F.col("one.node") < F.col("other.node"))
+    around = ", ".join(map(block, product((-REACH_CELLS, REACH_CELLS), repeat=len(AXES))))
+    visitors = cells.selectExpr(*_as_side(cells, "a"), f"inline(array({around}))")
+    hosts = cells.selectExpr(*_as_side(cells, "b"), f"inline(array({block((0, 0, 0))}))")
+    return visitors.join(hosts, list(AXES)).where("a_node < b_node")
 
 
 def _pair_up(cell_pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Expand pairs of cells into ``one`` and ``other``: pairs of the parts that they hold."""
-    for side in ("one", "other"):
-        held = parts.select(F.col("parent").alias(f"{side}_cell"), F.struct("*").alias(side))
-        cell_pairs = cell_pairs.join(held, f"{side}_cell")
-    return cell_pairs
+    """Expand pairs of cells into the pairs of points, or of smaller cells, that they hold."""
+    pairs = cell_pairs.selectExpr("a", "b", "a_cell AS a_parent", "b_cell AS b_parent")
+    for side in "ab":
+        pairs = pairs.join(parts.selectExpr(*_as_side(parts, side)), f"{side}_parent")
+    return pairs
 
 
-def _gap_between_boxes() -> Column:
-    def gap(axis: str) -> Column:
-        start = F.greatest(f"one.low_{axis}", f"other.low_{axis}")
-        return start - F.least(f"one.high_{axis}", f"other.high_{axis}", start)
-
-    return vector_length(map(gap, AXES))
-
-
-def _is_link(one: str, other: str, link_km: float) -> Column:
-    ends = [F.col(f"{side}.{name}") for side in (one, other) for name in ("lat", "lon")]
-    return comparable_km(great_circle_km(*ends)) <= link_km
+def _as_side(rows: DataFrame, side: str) -> list[str]:
+    return [f"{name} AS {side}_{name}" for name in rows.columns]

@@ -1,72 +1,76 @@
 """Ordering operators that never send a whole table through one task.
 
-An ``order`` is a list of column names or sort expressions. A bare name sorts ascending with
-nulls first, and text sorts by code point.
+An ``order`` is a list of SQL sort keys, such as ``["points DESC", "variety"]``. Ascending keys
+put nulls first, and text sorts by code point.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.columns import aliased, derive, named
 from heliovine.operators.joins import join_null_safe
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
-Order = Sequence[Column | str]
-
 # monotonically_increasing_id() is documented to hold the partition above its lowest 33 bits, and
 # the position within the partition in them.
 POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
+def sort(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All rows in ``order``."""
+    return rows.orderBy(*map(_sort_key, order))
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> DataFrame:
     """Append consecutive numbers, in ``order`` if one is given. Rows come out by their number.
 
     Each partition numbers its own rows and adds the sizes of the partitions before it. The rows
     are checkpointed with their positions, so a retried task cannot number them differently.
     """
-    ordered = rows.orderBy(*order) if order else rows
-    partition = F.shiftright("_slot", POSITION_BITS).cast("int")
+    ordered = sort(rows, order) if order else rows
+    partition = f"int(shiftright(_slot, {POSITION_BITS}))"
     placed, seen = checkpoint_and_measure(
-        ordered.withColumn("_slot", F.monotonically_increasing_id()), last=F.max(partition)
+        ordered.withColumn("_slot", F.monotonically_increasing_id()), last=f"max({partition})"
     )
     last = seen["last"] or 0
-    sizes = dict(placed.groupBy(partition).count().collect()) if last else {}
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if last else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(last)), initial=start)
-    first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[partition]
-    position = F.col("_slot").bitwiseAND((1 << POSITION_BITS) - 1)
-    return placed.withColumn(name, first + position).drop("_slot")
+    first = f"cast(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)[{partition}]"
+    position = f"_slot % {1 << POSITION_BITS}"
+    return placed.withColumn(name, F.expr(f"{first} + {position}")).drop("_slot")
 
 
-def top_k(rows: DataFrame, order: Order, k: int, name: str | None = None) -> DataFrame:
+def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str | None = None) -> DataFrame:
     """The first ``k`` rows, numbered from 1 if a ``name`` is given. Each task sends at most k."""
-    first = rows.orderBy(*order).limit(k)
+    first = sort(rows, order).limit(k)
     if name is None:
         return first
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return first.withColumn(name, F.expr(f"bigint(row_number() {over([], order)})"))
 
 
 def top_k_per_group(
-    rows: DataFrame, group: Sequence[Column | str], order: Order, k: int, name: str | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], k: int, name: str | None = None
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 if a ``name`` is given.
 
     Spark applies the limit before the shuffle too, so a hot group costs k rows per input task.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    first = rows.withColumn("_position", position).where(F.col("_position") <= k)
-    if name is not None:
-        first = first.withColumn(name, F.col("_position").cast("bigint"))
-    return first.drop("_position")
+    ranked = rows.withColumn("_position", F.expr(f"row_number() {over(group, order)}"))
+    position = [f"bigint(_position) AS {name}"] if name else []
+    return ranked.where(f"_position <= {k}").selectExpr("* EXCEPT (_position)", *position)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``precedence`` columns."""
-    return top_k_per_group(rows, key, [F.desc(column) for column in precedence], 1)
+    return top_k_per_group(rows, key, [f"{column} DESC" for column in precedence], 1)
 
 
-def keep_top_keys(rows: DataFrame, ranking: DataFrame, key: str, order: Order, k: int) -> DataFrame:
+def keep_top_keys(
+    rows: DataFrame, ranking: DataFrame, key: str, order: Sequence[str], k: int
+) -> DataFrame:
     """The rows whose key is among the first ``k`` of a ranking.
 
     A null key can take one of the k places but matches no row. Only the k keys are broadcast.
@@ -79,20 +83,29 @@ def running_totals(
 ) -> DataFrame:
     """Append ``<amount>_so_far``, up to and with each row, and ``<amount>_total`` for its group.
 
-    ``order`` must be unique within a group. A group is cut into ranges that are summed apart,
-    so only one subtotal per range meets in a task, however large the group is.
+    The ``order`` column must be unique within a group. A group is cut into ranges that are summed
+    apart, so only one subtotal per range meets in a task, however large the group is.
     """
     ranges = rows.repartitionByRange(*group, order)
     ranges = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
     range_key = [*group, "_range"]
-    subtotals = ranges.groupBy(*range_key).agg(*[F.sum(name).alias(name) for name in amounts])
-    whole_group = Window.partitionBy(*group)
-    up_to_range = whole_group.orderBy("_range")
-    offsets = subtotals.select(
+    subtotals = ranges.groupBy(*range_key).agg(*named(**{n: f"sum({n})" for n in amounts}))
+    offsets = subtotals.selectExpr(
         *range_key,
-        *[(F.sum(n).over(up_to_range) - F.col(n)).alias(f"{n}_so_far") for n in amounts],
-        *[F.sum(n).over(whole_group).alias(f"{n}_total") for n in amounts],
+        *aliased(**{f"{n}_so_far": f"sum({n}) {over(group, ['_range'])} - {n}" for n in amounts}),
+        *aliased(**{f"{n}_total": f"sum({n}) {over(group)}" for n in amounts}),
     )
-    up_to_row = Window.partitionBy(*range_key).orderBy(order)
-    totals = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(up_to_row) for n in amounts}
-    return join_null_safe(ranges, offsets, range_key).withColumns(totals).drop("_range")
+    totals = {f"{n}_so_far": f"{n}_so_far + sum({n}) {over(range_key, [order])}" for n in amounts}
+    return derive(join_null_safe(ranges, offsets, range_key), **totals).drop("_range")
+
+
+def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A SQL window clause."""
+    partitioning = f"PARTITION BY {', '.join(group)}" if group else ""
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partitioning} {ordering} {frame})"
+
+
+def _sort_key(key: str) -> Column:
+    value = F.expr(key.removesuffix(" DESC"))
+    return value.desc() if key.endswith(" DESC") else value

@@ -10,9 +10,10 @@ what is left of them is cut into pieces again, until every group is small.
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from heliovine.operators.joins import Sized, lookup, row_bytes
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
+from heliovine.operators.joins import Sized, lookup, total_bytes
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
 # A group is compared directly when that takes no more distances than this.
@@ -26,77 +27,62 @@ def closest_texts(queries: DataFrame, candidates: DataFrame, max_edits: int = 2)
     by code point takes a tie. Without one within ``max_edits``, the last two columns are null.
     """
     queries, candidates = checkpoint(queries.toDF("text")), candidates.toDF("text")
-    folded = F.lower("text")
-    length = F.length(folded)
 
     # A group holds candidates of one length, and the queries whose length is near enough.
-    near_lengths = F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits))
-    members = (
-        queries.select("text", F.lit(True).alias("is_query"), near_lengths.alias("length"))
-        .union(candidates.select("text", F.lit(False), length))
-        .withColumns({"group": F.xxhash64("length"), "rest": folded})
-    )
+    length = "length(lower(text))"
+    near = f"explode(sequence(greatest({length} - {max_edits}, 0), {length} + {max_edits}))"
+    members = queries.selectExpr("text", "true AS is_query", f"{near} AS length")
+    members = members.union(candidates.selectExpr("text", "false", length))
+    members = derive(members, group="xxhash64(length)", rest="lower(text)")
+
     pairs = []
     while members is not None:
         small, members = _split_by_size(_regroup_by_piece(members, max_edits), max_edits)
         asking = small.where("is_query").select("group", "text")
-        offered = small.where("NOT is_query").select("group", F.col("text").alias("closest"))
+        offered = small.where("NOT is_query").selectExpr("group", "text AS closest")
         pairs.append(asking.join(offered, "group"))
 
-    edits = F.levenshtein(folded, F.lower("closest"), max_edits).alias("edits")
-    best = (
-        reduce(DataFrame.unionByName, pairs)
-        .select("text", "closest", edits)
-        .where(F.col("edits") >= 0)
-        .groupBy("text")
-        .agg(F.min(F.struct("edits", "closest")).alias("best"))
-    )
+    edits = f"levenshtein(lower(text), lower(closest), {max_edits})"
+    close = derive(reduce(DataFrame.unionByName, pairs), edits=edits).where("edits >= 0")
+    best = summarise(close, ["text"], best="min(struct(edits, closest))")
     return queries.join(best, "text", "left").select("text", "best.closest", "best.edits")
 
 
 def _regroup_by_piece(members: DataFrame, max_edits: int) -> DataFrame:
     """Put each member into a subgroup per piece it may share, and cut that piece from its rest."""
-    length, piece, start, width = map(F.col, ("length", "piece", "start", "width"))
-    first = F.floor(length * piece / (max_edits + 1)).cast("int")
-    last = F.floor(length * (piece + 1) / (max_edits + 1)).cast("int")
-
+    n_pieces = max_edits + 1
     # Some whole piece has no more edits on either side than it has pieces there. A candidate is
     # cut as it is, and a query at every shift that so few edits can cause.
-    surplus = F.length("rest") - length
-    before = F.when(F.col("is_query"), piece).otherwise(0)
-    after = F.when(F.col("is_query"), max_edits - piece).otherwise(0)
-    lowest = F.greatest(first - before, first + surplus - after, F.lit(0))
-    highest = F.least(first + before, first + surplus + after, F.length("rest") - width)
-    return (
-        members.withColumn("piece", F.explode(F.lit(list(range(max_edits + 1)))))
-        .withColumn("width", last - first)
-        .withColumn("start", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
-        .select(
-            "text",
-            "is_query",
-            (length - width).alias("length"),
-            F.xxhash64("group", piece, F.substr("rest", start + 1, width)).alias("group"),
-            F.concat(F.left("rest", start), F.substr("rest", start + width + 1)).alias("rest"),
-        )
+    pieces = derive(
+        derive(members, piece=f"explode(sequence(0, {max_edits}))"),
+        home=f"int(length * piece div {n_pieces})",
+        width=f"int(length * (piece + 1) div {n_pieces} - length * piece div {n_pieces})",
+        surplus="length(rest) - length",
+        before="if(is_query, piece, 0)",
+        after=f"if(is_query, {max_edits} - piece, 0)",
     )
+    lowest = "greatest(home - before, home + surplus - after, 0)"
+    highest = "least(home + before, home + surplus + after, length(rest) - width)"
+    starts = f"explode(if({lowest} <= {highest}, sequence({lowest}, {highest}), NULL))"
+    cut = aliased(
+        length="length - width",
+        group="xxhash64(group, piece, substr(rest, start + 1, width))",
+        rest="concat(left(rest, start), substr(rest, start + width + 1))",
+    )
+    return derive(pieces, start=starts).selectExpr("text", "is_query", *cut)
 
 
 def _split_by_size(members: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of groups to compare now, and those, if any, of groups to cut again."""
     members = checkpoint(members)
-    n_queries, n_members = F.count_if("is_query"), F.count("*")
-    comparisons = n_queries.cast("double") * (n_members - n_queries)
-    # With so few characters left, the alphabet bounds the number of candidates in a group.
-    can_be_cut = F.min("length") > max_edits
-    fate = (
-        F.when((comparisons > GROUP_COMPARISONS) & can_be_cut, "cut")
-        .when((comparisons == 0) & (n_members > GROUP_COMPARISONS), "one_sided")
-        .alias("fate")
-    )
-    large = members.groupBy("group").agg(fate).where(F.col("fate").isNotNull())
-    large, seen = checkpoint_and_measure(
-        large, n_bytes=F.sum(row_bytes(large)), to_cut=F.count(F.when(F.col("fate") == "cut", 1))
-    )
-    marked = lookup(members, Sized(large, seen["n_bytes"] or 0), ["group"], "left")
-    to_cut = marked.where(F.col("fate") == "cut").drop("fate") if seen["to_cut"] else None
-    return marked.where(F.col("fate").isNull()), to_cut
+    comparisons = "double(count_if(is_query)) * count_if(NOT is_query)"
+    # Once no more characters than edits are left, the alphabet bounds a group's candidates.
+    fate = f"""CASE
+        WHEN {comparisons} > {GROUP_COMPARISONS} AND min(length) > {max_edits} THEN 'cut'
+        WHEN {comparisons} = 0 AND count(*) > {GROUP_COMPARISONS} THEN 'nothing to compare'
+    END"""
+    large = summarise(members, ["group"], fate=fate).where("fate IS NOT NULL")
+    large, seen = checkpoint_and_measure(large, n_bytes=total_bytes(large), fates="collect_set(fate)")
+    marked = lookup(members, Sized(large, seen["n_bytes"]), ["group"], "left")
+    to_cut = marked.where("fate = 'cut'").drop("fate") if "cut" in seen["fates"] else None
+    return marked.where("fate IS NULL"), to_cut

@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import is_plain_number
+from heliovine.functions.text import empty_to_null, literal
+from heliovine.operators.columns import derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized
+from heliovine.operators.ranking import sort
 from heliovine.plans.enrichment import attach_by_place
-from heliovine.plans.reviews import IDENTITY, valid_rows, with_text_digest
+from heliovine.plans.reviews import IDENTITY, slim, valid_rows
 from heliovine.schemas import REVIEW_COLUMNS
 
 
@@ -20,19 +23,20 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def source_overlap(base: DataFrame, extended: DataFrame) -> DataFrame:
     """Per country, the reviews that each raw table contributes and the rows that are repeats."""
-    sides = [base.withColumn("is_base", F.lit(True)), extended.withColumn("is_base", F.lit(False))]
-    n_rows, n_base = F.col("n_rows"), F.col("n_base")
-    return (
-        with_text_digest(valid_rows(sides, keep=["is_base"]))
-        .groupBy(*IDENTITY, "country")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_base").alias("n_base"))
-        .groupBy("country")
-        .agg(
-            F.count_if(n_base == n_rows).alias("only_base"),
-            F.count_if(n_base == 0).alias("only_extended"),
-            F.count_if((n_base > 0) & (n_base < n_rows)).alias("in_both"),
-            F.sum(n_rows - 1).alias("repeated_rows"),
-        )
+    rows = valid_rows([derive(base, is_base="true"), derive(extended, is_base="false")], ["is_base"])
+    reviews = summarise(
+        slim(rows, ["country", "is_base"]),
+        [*IDENTITY, "country"],
+        n_rows="count(*)",
+        n_base="count_if(is_base)",
+    )
+    return summarise(
+        reviews,
+        ["country"],
+        only_base="count_if(n_base = n_rows)",
+        only_extended="count_if(n_base = 0)",
+        in_both="count_if(n_base > 0 AND n_base < n_rows)",
+        repeated_rows="sum(n_rows - 1)",
     )
 
 
@@ -40,24 +44,21 @@ def conflicts(reviews: DataFrame) -> DataFrame:
     """Notes of one winery that exist in several versions, and the columns in which they differ."""
     note = ("description", "winery")
 
-    def named_if_differing(name: str) -> Column:
-        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return F.when(partly_null | (F.min(name) != F.max(name)), name)
-
-    differing = [named_if_differing(name) for name in REVIEW_COLUMNS if name not in note]
-    return (
-        reviews.where(F.col("description").isNotNull())
-        .groupBy(*note)
-        .agg(
-            F.count("*").alias("n_versions"),
-            F.min("points").alias("min_points"),
-            F.max("points").alias("max_points"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.concat_ws(",", *differing).alias("differing"),
-        )
-        .where(F.col("n_versions") > 1)
-    )
+    def named_if_differing(name: str) -> str:
+        partly_null = f"count({name}) NOT IN (0, count(*))"
+        return f"if({partly_null} OR min({name}) <> max({name}), '{name}', NULL)"
+
+    differing = ", ".join(named_if_differing(name) for name in REVIEW_COLUMNS if name not in note)
+    return summarise(
+        reviews.where("description IS NOT NULL"),
+        note,
+        n_versions="count(*)",
+        min_points="min(points)",
+        max_points="max(points)",
+        min_price="min(price)",
+        max_price="max(price)",
+        differing=f"concat_ws(',', {differing})",
+    ).where("n_versions > 1")
 
 
 def covered_countries(countries: DataFrame, station_lines: DataFrame) -> DataFrame:
@@ -68,25 +69,20 @@ def covered_countries(countries: DataFrame, station_lines: DataFrame) -> DataFra
 
 def coverage_gaps(reviews: DataFrame, covered: DataFrame) -> DataFrame:
     """The number of reviews of each country that is not covered, largest first."""
-    counts = reviews.groupBy("country").agg(F.count("*").alias("n_reviews"))
-    gaps = _mark_covered(counts, covered).where(~F.col("covered")).drop("covered")
-    return gaps.orderBy(F.desc("n_reviews"), "country")
+    gaps = _count_per_country(reviews, covered).where("NOT covered").drop("covered")
+    return sort(gaps, ["n_reviews DESC", "country"])
 
 
 def data_loss(rows: DataFrame, covered: DataFrame) -> DataFrame:
     """The share of distinct rows that have no country, or one that is not covered."""
-    has_country = F.col("country").isNotNull()
-
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    totals = _mark_covered(rows.groupBy("country").count(), covered).agg(
-        total(F.lit(True)).alias("n_distinct"),
-        total(~has_country).alias("n_no_country"),
-        total(has_country & ~F.col("covered")).alias("n_uncovered"),
+    return summarise(
+        _count_per_country(rows, covered),
+        [],
+        n_distinct="zeroifnull(sum(n_reviews))",
+        n_no_country="zeroifnull(sum(if(country IS NULL, n_reviews, 0)))",
+        n_uncovered="zeroifnull(sum(if(country IS NULL OR covered, 0, n_reviews)))",
+        loss_percent="100 * sum(if(covered, 0, n_reviews)) / sum(n_reviews)",
     )
-    lost = F.col("n_no_country") + F.col("n_uncovered")
-    return totals.withColumn("loss_percent", F.try_divide(100 * lost, "n_distinct"))
 
 
 def enrichment_reach(region_counts: DataFrame, by_place: Sized, countries: DataFrame) -> DataFrame:
@@ -94,54 +90,62 @@ def enrichment_reach(region_counts: DataFrame, by_place: Sized, countries: DataF
 
     ``by_place`` holds each place's nearest station, with that station's ``country_code``.
     """
-    n, distance = F.col("n_reviews"), F.col("distance_km")
-    per_station_country = (
-        attach_by_place(region_counts, by_place, "left")
-        .groupBy("country", F.col("country_code").alias("station_code"))
-        .agg(
-            F.sum(n).alias("n_reviews"),
-            F.sum(F.when(distance.isNotNull(), n).otherwise(0)).alias("n_enriched"),
-            F.sum(n * distance).alias("total_km"),
-            F.max(distance).alias("max_km"),
-        )
+    stations = by_place.select("place", "distance_km", "country_code AS station_code")
+    per_station_country = summarise(
+        attach_by_place(region_counts, stations, "left"),
+        ["country", "station_code"],
+        n="sum(n_reviews)",
+        enriched="sum(if(distance_km IS NULL, 0, n_reviews))",
+        total_km="sum(n_reviews * distance_km)",
+        max_km="max(distance_km)",
     )
-    abroad = F.when(F.col("station_code") != F.col("country_code"), F.col("n_enriched"))
-    return (
-        per_station_country.join(countries, "country", "left")
-        .groupBy("country")
-        .agg(
-            F.sum(n).alias("n_reviews"),
-            F.sum("n_enriched").alias("n_enriched"),
-            F.sum(abroad.otherwise(0)).alias("n_cross_border"),
-            F.try_divide(F.sum("total_km"), F.sum("n_enriched")).alias("mean_distance_km"),
-            F.max("max_km").alias("max_distance_km"),
-        )
+    return summarise(
+        per_station_country.join(countries, "country", "left"),
+        ["country"],
+        n_reviews="sum(n)",
+        n_enriched="sum(enriched)",
+        n_cross_border="sum(if(station_code <> country_code, enriched, 0))",
+        mean_distance_km="try_divide(sum(total_km), sum(enriched))",
+        max_distance_km="max(max_km)",
     )
 
 
-def _mark_covered(per_country: DataFrame, covered: DataFrame) -> DataFrame:
-    """An outer join, as Spark would move an anti join below the count, onto the skewed reviews."""
-    marks = covered.withColumn("covered", F.lit(True))
-    return per_country.join(marks, "country", "left").fillna({"covered": False})
+def funnel(raw_rows: DataFrame, region_counts: DataFrame, by_place: Sized) -> DataFrame:
+    """The number of raw rows, and of the reviews, regions and enriched reviews they give."""
+    kept = summarise(
+        attach_by_place(region_counts, by_place, "left"),
+        [],
+        reviews="zeroifnull(sum(n_reviews))",
+        regions="count(*)",
+        enriched_reviews="zeroifnull(sum(if(station_id IS NULL, 0, n_reviews)))",
+    )
+    raw = summarise(raw_rows, [], raw_rows="count(*)")
+    return raw.unpivot([], None, "stage", "n_rows").union(kept.unpivot([], None, "stage", "n_rows"))
+
+
+def _count_per_country(reviews: DataFrame, covered: DataFrame) -> DataFrame:
+    """Each country with its ``n_reviews`` and whether it is ``covered``.
+
+    This is an outer join, as Spark may move an anti join below the count, onto every review.
+    """
+    counts = summarise(reviews, ["country"], n_reviews="count(*)")
+    return counts.join(derive(covered, covered="true"), "country", "left").fillna(False, "covered")
 
 
 def _profile(table_name: str, table: DataFrame) -> DataFrame:
     columns = [name for name, kind in table.dtypes if kind == "string"]
-    value, n = F.col("value"), F.col("count")
-    values = table.unpivot([], columns, "column_name", "value").groupBy("column_name", value).count()
+    cells = derive(table.unpivot([], columns, "column_name", "value"), value=empty_to_null("value"))
+    values = summarise(cells, ["column_name", "value"], n="count(*)")
     # One weightless row per column gives an empty table its rows too.
-    placeholders = table.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("count")
+    placeholders = table.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode(array({', '.join(map(literal, columns))}))", "NULL", "0"
     )
-    is_set = F.coalesce(value != "", F.lit(False))
-    return (
-        values.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy(F.lit(table_name).alias("source_table"), "column_name")
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(is_set, 0).otherwise(n)).alias("n_missing"),
-            F.count_if(is_set).alias("n_distinct"),
-            F.sum(F.when(is_plain_number(value), n).otherwise(0)).alias("n_numbers"),
-            F.max(F.when(is_set, F.length(value))).alias("max_length"),
-        )
+    return summarise(
+        derive(values.union(placeholders), source_table=literal(table_name)),
+        ["source_table", "column_name"],
+        n_rows="sum(n)",
+        n_missing="sum(if(value IS NULL, n, 0))",
+        n_distinct="count(value)",
+        n_numbers=f"sum(if({is_plain_number('value')}, n, 0))",
+        max_length="max(length(value))",
     )

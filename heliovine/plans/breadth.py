@@ -1,9 +1,10 @@
 """How many different things the reviews cover, and which of them stand out."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heliovine.operators.grouping import with_overall
+from heliovine.functions.keys import tuple_hash
+from heliovine.operators.columns import derive
+from heliovine.operators.grouping import summarise, with_overall
 from heliovine.schemas import LEVELS
 from heliovine.sources.scratch import checkpoint_and_measure
 
@@ -18,17 +19,11 @@ def approximate_counts(rows: DataFrame) -> DataFrame:
 
     Repeats do not move a sketch, so rows need no deduplication and only sketches are shuffled.
     """
-    # Hashing whether each level is set keeps (a, null, b) apart from (a, b, null).
-    region = F.xxhash64(*LEVELS, *map(F.isnull, LEVELS))
-    counted = {"n_varieties": F.col("variety"), "n_wineries": F.col("winery"), "n_regions": region}
-
-    def estimate(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-
-    sketches = rows.groupBy("country").agg(
-        *[F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()]
-    )
-    return with_overall(sketches, "country").groupBy("country").agg(*map(estimate, counted))
+    counted = {"n_varieties": "variety", "n_wineries": "winery", "n_regions": tuple_hash(LEVELS)}
+    sketches = {name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    per_country = summarise(rows, ["country"], **sketches)
+    return summarise(with_overall(per_country, "country"), ["country"], **estimates)
 
 
 def frequent_values(rows: DataFrame, column: str, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
@@ -36,9 +31,6 @@ def frequent_values(rows: DataFrame, column: str, one_in: int = FREQUENT_ONE_IN)
 
     Counts are exact: they are summed within each task before they are shuffled.
     """
-    filled = rows.where(F.col(column).isNotNull())
-    counts, seen = checkpoint_and_measure(
-        filled.groupBy(column).agg(F.count("*").alias("n_estimate")), total=F.sum("n_estimate")
-    )
-    with_total = counts.withColumn("n_total", F.lit(seen["total"]).cast("bigint"))
-    return with_total.where(F.col("n_estimate") * one_in >= F.col("n_total"))
+    counts = summarise(rows.where(f"{column} IS NOT NULL"), [column], n_estimate="count(*)")
+    counts, seen = checkpoint_and_measure(counts, total="coalesce(sum(n_estimate), 0)")
+    return derive(counts, n_total=f"{seen['total']}L").where(f"n_estimate * {one_in:d} >= n_total")

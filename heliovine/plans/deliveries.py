@@ -4,15 +4,15 @@ Each file brings its own header. Any other columns, such as ``file_id``, are pas
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovine.functions.csv_text import field_value, split_fields, split_records
 from heliovine.functions.numbers import is_plain_number
-from heliovine.plans.reviews import raw_rejection_reason
+from heliovine.functions.text import literal
+from heliovine.operators.columns import derive
+from heliovine.operators.grouping import summarise
+from heliovine.plans.reviews import rejection_reason
 from heliovine.schemas import EXTENDED_COLUMNS
 
-MALFORMED = "malformed"
-
 
 def records(files: DataFrame) -> DataFrame:
     """A row per ``record`` with its thirteen raw fields, bound by the names in its file's header.
@@ -20,19 +20,19 @@ def records(files: DataFrame) -> DataFrame:
     A record is ``malformed`` if it has more or fewer fields than the header. A file without
     records keeps one row, in which both are null.
     """
-    names = F.transform("header", field_value)
-    positions = F.transform(F.lit(list(EXTENDED_COLUMNS)), lambda n: F.array_position("names", n))
-    bound = _with_header(files).withColumn("names", names).withColumn("positions", positions)
+    wanted = f"array({', '.join(map(literal, EXTENDED_COLUMNS))})"
+    positions = f"transform({wanted}, name -> int(array_position(header, name)) - 1)"
+    split = _one_row_per_record(derive(_with_header(files), positions=positions))
     values = {
-        name: field_value(F.get("fields", F.col("positions")[index].cast("int") - 1))
+        name: field_value(f"get(fields, positions[{index}])")
         for index, name in enumerate(EXTENDED_COLUMNS)
     }
-    return _one_row_per_record(bound).withColumns(values).drop("header", "names", "positions", "fields")
+    return derive(split, **values).drop("header", "positions", "fields")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The raw review rows among :func:`records`."""
-    return parsed.where(~F.col("malformed")).drop("record", "malformed")
+    return parsed.where("NOT malformed").drop("record", "malformed")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -42,55 +42,50 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 def with_reason(parsed: DataFrame) -> DataFrame:
     """Add the ``reason`` why a record is no valid review; null if it is one."""
-    is_malformed = F.col("malformed")
-    reason = F.when(is_malformed, MALFORMED).when(~is_malformed, raw_rejection_reason())
-    return parsed.withColumn("reason", reason)
+    reason = f"CASE malformed WHEN true THEN 'malformed' WHEN false THEN {rejection_reason()} END"
+    return derive(parsed, reason=reason)
 
 
 def ledger(judged: DataFrame) -> DataFrame:
     """Count each file's records by the outcome of :func:`with_reason`."""
-    reason = F.col("reason")
-    return judged.groupBy("file_id").agg(
-        F.count("record").alias("n_records"),
-        F.count_if(reason == MALFORMED).alias("n_malformed"),
-        F.count_if(reason != MALFORMED).alias("n_invalid"),
-        (F.count("record") - F.count(reason)).alias("n_valid"),
+    return summarise(
+        judged,
+        ["file_id"],
+        n_records="count(malformed)",
+        n_malformed="count_if(malformed)",
+        n_invalid="count_if(NOT malformed AND reason IS NOT NULL)",
+        n_valid="count_if(NOT malformed AND reason IS NULL)",
     )
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns, typed by all the values of its well-formed records."""
-    value = F.col("value")
-    cells = (
-        _one_row_per_record(_with_header(files))
-        .select("file_id", "malformed", "fields", F.posexplode("header").alias("index", "name"))
-        .withColumn("value", field_value(F.when(~F.col("malformed"), F.get("fields", "index"))))
-    )
-    inferred_type = (
-        F.when(~F.coalesce(F.bool_and(is_plain_number(value)), F.lit(False)), "string")
-        .when(F.bool_or(value.contains(".")), "double")
-        .otherwise("integer")
+    cells = _one_row_per_record(_with_header(files)).selectExpr(
+        "file_id",
+        "if(malformed, NULL, fields) AS fields",
+        "posexplode(header) AS (index, column_name)",
     )
-    return (
-        cells.groupBy("file_id", "index", "name")
-        .agg(inferred_type.alias("inferred_type"), F.count(value).alias("n_values"))
-        .withColumns({"index": F.col("index") + 1, "name": field_value(F.col("name"))})
-        .withColumnsRenamed({"index": "position", "name": "column_name"})
+    inferred_type = f"""CASE
+        WHEN bool_and({is_plain_number("value")}) IS NOT TRUE THEN 'string'
+        WHEN bool_or(contains(value, '.')) THEN 'double'
+        ELSE 'integer'
+    END"""
+    return summarise(
+        derive(cells, position="index + 1", value=field_value("get(fields, index)")),
+        ["file_id", "position", "column_name"],
+        inferred_type=inferred_type,
+        n_values="count(value)",
     )
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` with the fields of its ``header`` and the records of its ``body``."""
-    lines = files.withColumn("body", split_records(F.col("csv_text"))).drop("csv_text")
-    return lines.withColumns(
-        {"header": split_fields(F.get("body", 0)), "body": F.slice("body", 2, F.size("body"))}
-    )
+    """Replace ``csv_text`` with the names in its ``header`` and the records of its ``body``."""
+    lines = derive(files, body=split_records("csv_text")).drop("csv_text")
+    names = f"transform({split_fields('get(body, 0)')}, field -> {field_value('field')})"
+    return derive(lines, header=names, body="slice(body, 2, size(body))")
 
 
 def _one_row_per_record(files: DataFrame) -> DataFrame:
-    return (
-        files.withColumn("record", F.explode_outer("body"))
-        .drop("body")
-        .withColumn("fields", split_fields(F.col("record")))
-        .withColumn("malformed", F.array_size("fields") != F.array_size("header"))
-    )
+    rows = derive(files, record="explode_outer(body)").drop("body")
+    split = derive(rows, fields=split_fields("record"))
+    return derive(split, malformed="array_size(fields) <> array_size(header)")

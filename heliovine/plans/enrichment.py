@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup, sized
 from heliovine.operators.nearest import Tolerance, nearest_sites
 from heliovine.operators.ranking import number_rows
@@ -48,12 +48,12 @@ def place_stations(
 
 def place_medians(places: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
     """For every found place, its k nearest ``station_ids`` and the median of their radiation."""
-    nearest = nearest_stations(places.select("place", "lat", "lon"), stations, ["place"], k=k)
-    in_order = F.sort_array(F.collect_list(F.struct("nearness", "station_id")))
-    return nearest.groupBy("place").agg(
-        in_order["station_id"].alias("station_ids"),
-        F.median("radiation_avg").alias("radiation_median"),
-        F.max_by("distance_km", "nearness").alias("farthest_km"),
+    return summarise(
+        nearest_stations(places.select("place", "lat", "lon"), stations, ["place"], k=k),
+        ["place"],
+        station_ids="sort_array(collect_list(struct(nearness, station_id))).station_id",
+        radiation_median="median(radiation_avg)",
+        farthest_km="max_by(distance_km, nearness)",
     )
 
 
@@ -94,5 +94,5 @@ def enrich(
     """
     by_region = attach_radiation(keep_located(regions, coordinates), radiation)
     numbered = number_rows(attach_by_region(reviews, by_region, "left"), "id")
-    enriched = numbered.where(F.col("id_region").isNotNull())
+    enriched = numbered.where("id_region IS NOT NULL")
     return enriched.select("id", "id_region", "radiation_avg", *REVIEW_COLUMNS)

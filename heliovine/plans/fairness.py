@@ -2,12 +2,13 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.columns import derive
 from heliovine.operators.effects import ridge_effects
-from heliovine.operators.grouping import keep_supported
-from heliovine.operators.ranking import top_k_per_group
+from heliovine.operators.grouping import keep_supported, summarise
+from heliovine.operators.ranking import over, top_k_per_group
 from heliovine.plans.rankings import MIN_SUPPORT, TOP_VARIETIES
 from heliovine.schemas import LEVELS
 from heliovine.sources.scratch import checkpoint
@@ -25,28 +26,24 @@ def taster_bias(reviews: DataFrame) -> DataFrame:
     The peers' sum is the total of a country and variety less the taster's own, so reviews are
     never paired and the window sees one row per taster.
     """
-    n, points, peer_mean = F.col("n"), F.col("points"), F.col("peer_mean")
-    same_wines = Window.partitionBy("country", "variety")
-    peers = F.try_divide(F.sum(points).over(same_wines) - points, F.sum(n).over(same_wines) - n)
-    compared = F.sum(F.when(peer_mean.isNotNull(), n).otherwise(0))
-    return (
-        reviews.where(F.col("taster_name").isNotNull())
-        .groupBy("country", "variety", "taster_name")
-        .agg(F.count("*").alias("n"), F.sum(points).alias("points"))
-        .withColumn("peer_mean", peers)
-        .groupBy("taster_name")
-        .agg(
-            F.sum(n).alias("number_tested"),
-            compared.alias("n_compared"),
-            F.try_divide(F.sum(F.when(peer_mean.isNotNull(), points)), compared).alias("own_mean"),
-            F.try_divide(F.sum(n * peer_mean), compared).alias("peer_mean"),
-        )
+    wines = ["country", "variety"]
+    named = reviews.where("taster_name IS NOT NULL")
+    sums = summarise(named, [*wines, "taster_name"], n="count(*)", points="sum(points)")
+    peers = f"try_divide(sum(points) {over(wines)} - points, sum(n) {over(wines)} - n)"
+    compared = "sum(if(peers IS NULL, 0, n))"
+    return summarise(
+        derive(sums, peers=peers),
+        ["taster_name"],
+        number_tested="sum(n)",
+        n_compared=compared,
+        own_mean=f"try_divide(sum(if(peers IS NULL, 0, points)), {compared})",
+        peer_mean=f"try_divide(sum(n * peers), {compared})",
     )
 
 
 def adjusted_variety_scores(reviews: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFrame:
     """Each variety's plain mean, and its score once the effect of its regions is taken out."""
-    named = reviews.where(F.col("variety").isNotNull())
+    named = reviews.where("variety IS NOT NULL")
     fitted = ridge_effects(named, "variety", LEVELS, "points", penalty)
     return fitted.toDF("variety", "number_tested", "points_mean", "adjusted_points")
 
@@ -62,30 +59,24 @@ def rank_stability(
     Drawing a variety's reviews with replacement is one multinomial draw over its distinct
     scores, so a resample costs the same however many reviews there are.
     """
-    n = F.col("count")
-    varieties = (
-        reviews.where(F.col("variety").isNotNull())
-        .groupBy("variety", "points")
-        .count()
-        .groupBy("variety")
-        .agg(
-            F.sum(n).alias("number_tested"),
-            (F.sum(n * F.col("points")) / F.sum(n)).alias("points_mean"),
-            F.sort_array(F.collect_list(F.struct("points", n))).alias("scores"),
-        )
+    counts = summarise(reviews.where("variety IS NOT NULL"), ["variety", "points"], n="count(*)")
+    varieties = summarise(
+        counts,
+        ["variety"],
+        number_tested="sum(n)",
+        points_mean="sum(n * points) / sum(n)",
+        scores="sort_array(collect_list(struct(points, n)))",
     )
     varieties = checkpoint(keep_supported(varieties, "number_tested", min_support))
-    means = _resampled_means(
-        F.xxhash64("variety"), F.col("scores.points"), F.col("scores.count"), resamples
-    )
-    drawn = varieties.select("variety", F.posexplode(means).alias("resample", "mean"))
-    leaders = top_k_per_group(drawn, ["resample"], [F.desc("mean"), "variety"], top)
+    means = _resampled_means(F.xxhash64("variety"), "scores.points", "scores.n", resamples)
+    drawn = varieties.select("variety", F.posexplode_outer(means).alias("resample", "mean"))
+    leaders = top_k_per_group(drawn, ["resample"], ["mean DESC", "variety"], top)
     share = f"top{top}_share"
-    shares = leaders.groupBy("variety").agg((F.count("*") / resamples).alias(share))
+    shares = summarise(leaders, ["variety"], **{share: f"count(*) / {resamples}"})
     return varieties.drop("scores").join(shares, "variety", "left").fillna({share: 0.0})
 
 
-def _resampled_means(seed: Column, values: Column, counts: Column, resamples: int) -> Column:
+def _resampled_means(seed: Column, values: str, counts: str, resamples: int) -> Column:
     """An array of bootstrap means for a histogram. Equal seeds give equal draws."""
 
     def draw(seed: int, values: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,17 +1,13 @@
 """Coordinates for regions, read from stored answers of a place search. No network is used."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import parse_double
 from heliovine.functions.places import search_text
-from heliovine.functions.sphere import (
-    AXES,
-    great_circle_km,
-    on_globe,
-    unit_vector,
-    vector_length,
-)
+from heliovine.functions.sphere import AXES, great_circle_km, on_globe, unit_vector, vector_length
+from heliovine.functions.text import literal
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup
 from heliovine.operators.proximity import chain_clusters
 from heliovine.operators.ranking import top_k_per_group
@@ -22,7 +18,7 @@ from heliovine.sources.scratch import checkpoint
 
 # The page format: candidates follow this marker, best first, each with a quoted lat and lon.
 RESULTS_MARKER = "nominatim_results"
-COORDINATE_FIELD = '"{name}": "([^"]*)"'
+COORDINATE_PATTERNS = {"lat": '"lat": "([^"]*)"', "lon": '"lon": "([^"]*)"'}
 
 # Of several hits for one place, the one that is greatest in these columns counts.
 PAGE_PRECEDENCE = ("fetched_at", "page_id")
@@ -40,17 +36,14 @@ def extract_coordinates(pages: DataFrame) -> DataFrame:
 
     A page without a readable first candidate is no hit, and has zeros that are no position.
     """
-    start = F.instr("html", RESULTS_MARKER)
-    results = pages.withColumn("_results", F.when(start > 0, F.substr("html", start)))
-    names = ("lat", "lon")
-    texts = {n: F.regexp_extract("_results", COORDINATE_FIELD.format(name=n), 1) for n in names}
-    return (
-        results.withColumns(texts)
-        .withColumns({name: parse_double(F.col(name)) for name in names})
-        .withColumn("hit", on_globe(F.col("lat"), F.col("lon")))
-        .withColumns({name: F.when(F.col("hit"), F.col(name)).otherwise(0.0) for name in names})
-        .drop("_results")
-    )
+    after_marker = f"get(split(html, {literal(RESULTS_MARKER)}, 2), 1)"
+    texts = {
+        name: f"regexp_extract({after_marker}, {literal(pattern)})"
+        for name, pattern in COORDINATE_PATTERNS.items()
+    }
+    numbers = derive(derive(pages, **texts), lat=parse_double("lat"), lon=parse_double("lon"))
+    hit = on_globe()
+    return derive(numbers, lat=f"if({hit}, lat, 0)", lon=f"if({hit}, lon, 0)", hit=hit)
 
 
 def found_places(pages: DataFrame) -> DataFrame:
@@ -61,14 +54,10 @@ def found_places(pages: DataFrame) -> DataFrame:
 def latest_hits(extracted: DataFrame) -> DataFrame:
     """:func:`found_places` for pages whose coordinates are already extracted."""
     # Misses are skipped inside the aggregate: a filter would parse each page a second time.
-    hit = F.when(F.col("hit"), F.struct(*PAGE_PRECEDENCE, "lat", "lon"))
-    return (
-        extracted.select(F.col("search_text").alias("place"), hit.alias("hit"))
-        .groupBy("place")
-        .agg(F.max("hit").alias("hit"))
-        .where(F.col("hit").isNotNull())
-        .select("place", "hit.page_id", "hit.fetched_at", "hit.lat", "hit.lon")
-    )
+    hit = f"if(hit, struct({', '.join(PAGE_PRECEDENCE)}, lat, lon), NULL)"
+    latest = summarise(extracted, ["search_text"], hit=f"max({hit})").where("hit IS NOT NULL")
+    shown = ("hit.page_id", "hit.fetched_at", "hit.lat", "hit.lon")
+    return latest.selectExpr("search_text AS place", *shown)
 
 
 def geocode(regions: DataFrame, places: DataFrame | Sized) -> DataFrame:
@@ -76,59 +65,46 @@ def geocode(regions: DataFrame, places: DataFrame | Sized) -> DataFrame:
 
     A region that was not found keeps its row with zeros, which must not be taken as a position.
     """
-    located = lookup(with_place(regions), places.select("place", "lat", "lon"), ["place"], "left")
-    return located.withColumn("matched", F.col("lat").isNotNull()).fillna(0.0, ["lat", "lon"])
+    found = lookup(with_place(regions), places.select("place", "lat", "lon"), ["place"], "left")
+    return derive(found, lat="zeroifnull(lat)", lon="zeroifnull(lon)", matched="lat IS NOT NULL")
 
 
 def geocode_with_fallback(regions: DataFrame, places: DataFrame) -> DataFrame:
     """Locate each region by the narrowest of its levels that was found; nulls if none was."""
-
-    def attempt(level: str) -> Column:
-        names = dict.fromkeys([level, "country"])
-        return F.when(F.col(level).isNotNull(), search_text(*map(F.col, names)))
-
-    attempts = regions.select(
-        *LEVELS, F.posexplode(F.array(*map(attempt, LEVELS))).alias("depth", "place")
-    ).where(F.col("place").isNotNull())
-    answered = lookup(attempts, places.select("place", "lat", "lon"), ["place"], "left")
-    found = F.col("lat").isNotNull()
-    return top_k_per_group(answered, LEVELS, [found.desc(), F.desc("depth")], 1).select(
-        *LEVELS,
-        F.when(found, F.lit(list(LEVELS))[F.col("depth")]).alias("level_name"),
-        F.when(found, F.col("place")).alias("place"),
-        "lat",
-        "lon",
+    texts = {level: search_text(*dict.fromkeys([level, "country"])) for level in LEVELS}
+    tries = ", ".join(
+        f"({depth}, '{level}', if({level} IS NULL, NULL, {text}))"
+        for depth, (level, text) in enumerate(texts.items())
     )
+    attempts = regions.selectExpr(*LEVELS, f"inline(array({tries})) AS (depth, level_name, place)")
+    answered = lookup(
+        attempts.where("place IS NOT NULL"), places.select("place", "lat", "lon"), ["place"], "left"
+    )
+    best = top_k_per_group(answered, LEVELS, ["isnull(lat)", "depth DESC"], 1)
+    if_found = {name: f"if(lat IS NULL, NULL, {name})" for name in ("level_name", "place")}
+    return best.selectExpr(*LEVELS, *aliased(**if_found), "lat", "lon")
 
 
 def backlog(region_counts: DataFrame, pages: DataFrame) -> DataFrame:
     """The places without a hit, with the cause and the regions and ``n_reviews`` at stake."""
-    at_stake = (
-        with_place(region_counts)
-        .groupBy("place")
-        .agg(F.count("*").alias("n_regions"), F.sum("n_reviews").alias("n_reviews"))
-    )
-    asked = (
-        extract_coordinates(pages)
-        .groupBy(F.col("search_text").alias("place"))
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            F.bool_or("hit").alias("found"),
-            F.bool_or(F.col("html").contains(RESULTS_MARKER)).alias("answered"),
-        )
+    at_stake = summarise(
+        with_place(region_counts), ["place"], n_regions="count(*)", n_reviews="sum(n_reviews)"
     )
-    reason = (
-        F.when(F.col("n_pages") == 0, "never_asked")
-        .when(F.col("answered"), "not_found")
-        .otherwise("request_failed")
-    )
-    return (
-        at_stake.join(asked, "place", "left")
-        .fillna({"n_pages": 0, "found": False})
-        .where(~F.col("found"))
-        .select(*at_stake.columns, "n_pages", "last_fetched_at", reason.alias("reason"))
+    asked = summarise(
+        extract_coordinates(pages).withColumnRenamed("search_text", "place"),
+        ["place"],
+        n_pages="count(*)",
+        last_fetched_at="max(fetched_at)",
+        found="bool_or(hit)",
+        answered=f"bool_or(contains(html, {literal(RESULTS_MARKER)}))",
     )
+    reason = """CASE
+        WHEN n_pages IS NULL THEN 'never_asked'
+        WHEN answered THEN 'not_found'
+        ELSE 'request_failed'
+    END"""
+    missed = at_stake.join(asked, "place", "left").where("found IS NOT TRUE")
+    return derive(missed, n_pages="zeroifnull(n_pages)", reason=reason).drop("found", "answered")
 
 
 def suggest_matches(regions: DataFrame, places: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -141,24 +117,18 @@ def suggest_matches(regions: DataFrame, places: DataFrame, max_edits: int = 2) -
 def outliers(located: DataFrame, beyond_km: float = OUTLIER_KM) -> DataFrame:
     """The located regions that lie far from the mean direction of their country's regions."""
     located = checkpoint(located.select(*LEVELS, "lat", "lon"))
-    lat, lon = F.col("lat"), F.col("lon")
-    pulls = [F.sum(part).alias(axis) for axis, part in unit_vector(lat, lon).items()]
+    pulls = {axis: f"sum({part})" for axis, part in unit_vector().items()}
+    centre = aliased(centre_lat="degrees(atan2(z, hypot(x, y)))", centre_lon="degrees(atan2(y, x))")
     centres = (
-        located.groupBy("country")
-        .agg(F.count("*").alias("n_regions"), *pulls)
-        .where(F.col("n_regions") >= CENTRE_MIN_REGIONS)
-        .where(vector_length(map(F.col, AXES)) >= CENTRE_MIN_PULL)
-        .select(
-            "country",
-            F.degrees(F.atan2("z", F.hypot("x", "y"))).alias("centre_lat"),
-            F.degrees(F.atan2("y", "x")).alias("centre_lon"),
-        )
+        summarise(located, ["country"], n_regions="count(*)", **pulls)
+        .where(f"n_regions >= {CENTRE_MIN_REGIONS} AND {vector_length(AXES)} >= {CENTRE_MIN_PULL}")
+        .selectExpr("country", *centre)
     )
-    distance = great_circle_km(lat, lon, F.col("centre_lat"), F.col("centre_lon"))
+    distance = great_circle_km("lat", "lon", "centre_lat", "centre_lon")
     return (
         lookup(located, centres, ["country"])
-        .select(*located.columns, distance.alias("distance_km"))
-        .where(F.col("distance_km") > beyond_km)
+        .selectExpr(*located.columns, f"{distance} AS distance_km")
+        .where(f"distance_km > {beyond_km}D")
     )
 
 
@@ -166,11 +136,14 @@ def growing_areas(
     region_counts: DataFrame, places: DataFrame, link_km: float = AREA_LINK_KM
 ) -> DataFrame:
     """Join the located places that chains of short hops connect. An area bears its first name."""
-    reviewed = with_place(region_counts).groupBy("place").agg(F.sum("n_reviews").alias("n_reviews"))
-    clustered = chain_clusters(reviewed.join(places.select("place", "lat", "lon"), "place"), link_km)
-    areas = clustered.groupBy("cluster").agg(
-        F.min("place").alias("area"),
-        F.count("*").alias("area_places"),
-        F.sum("n_reviews").alias("area_reviews"),
+    reviewed = summarise(with_place(region_counts), ["place"], n_reviews="sum(n_reviews)")
+    located = reviewed.join(places.select("place", "lat", "lon"), "place")
+    clustered = chain_clusters(located, link_km)
+    areas = summarise(
+        clustered,
+        ["cluster"],
+        area="min(place)",
+        area_places="count(*)",
+        area_reviews="sum(n_reviews)",
     )
     return lookup(clustered.select("place", "cluster"), areas, ["cluster"]).drop("cluster")

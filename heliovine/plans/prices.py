@@ -1,12 +1,12 @@
 """How prices go with scores."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import pearson
-from heliovine.operators.grouping import keep_supported, with_overall
+from heliovine.operators.columns import derive
+from heliovine.operators.grouping import keep_supported, summarise, with_overall
 from heliovine.operators.joins import lookup
-from heliovine.operators.ranking import running_totals
+from heliovine.operators.ranking import over, running_totals
 from heliovine.plans.rankings import MIN_SUPPORT
 from heliovine.sources.scratch import checkpoint
 
@@ -23,32 +23,21 @@ def keep_unbeaten(rows: DataFrame) -> DataFrame:
     costs more. Rows are thus compared with one summary row per score, never with each other.
     Repeats change nothing, so they can be removed afterwards, from the few rows that are left.
     """
-    priced = rows.where(F.col("variety").isNotNull() & (F.col("price") > 0))
-    cheapest = priced.groupBy("variety", "points").agg(F.min("price").alias("price"))
-    higher_scores = (
-        Window.partitionBy("variety")
-        .orderBy(F.desc("points"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    frontier = (
-        cheapest.withColumn("rival", F.min("price").over(higher_scores))
-        .where(F.col("rival").isNull() | (F.col("price") < F.col("rival")))
-        .drop("rival")
-    )
+    priced = rows.where("variety IS NOT NULL AND price > 0")
+    cheapest = summarise(priced, ["variety", "points"], price="min(price)")
+    higher = over(["variety"], ["points DESC"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    rivalled = derive(cheapest, rival=f"min(price) {higher}")
+    frontier = rivalled.where("rival IS NULL OR price < rival").drop("rival")
     return lookup(priced, frontier, frontier.columns)
 
 
 def quantiles_by_points(reviews: DataFrame) -> DataFrame:
     """Estimated price quantiles at each score, from sketches that merge across tasks."""
-    estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        reviews.where(F.col("price").isNotNull())
-        .groupBy("points")
-        .agg(
-            F.count("*").alias("n_priced"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
-    )
+    shares = ", ".join(map(str, QUANTILES.values()))
+    estimates = f"percentile_approx(price, array({shares}), {QUANTILE_ACCURACY})"
+    quantiles = {name: f"{estimates}[{index}]" for index, name in enumerate(QUANTILES)}
+    priced = reviews.where("price IS NOT NULL")
+    return summarise(priced, ["points"], n_priced="count(*)", **quantiles)
 
 
 def rank_correlation(reviews: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -57,37 +46,31 @@ def rank_correlation(reviews: DataFrame, min_support: int = MIN_SUPPORT) -> Data
     Equal values share a rank, so ranks come from running counts over distinct values and the
     reviews themselves are never sorted.
     """
-    n = F.col("n")
-    priced = reviews.where(F.col("price").isNotNull()).select("country", "points", "price")
-    cells = checkpoint(
-        with_overall(priced, "country").groupBy(*priced.columns).agg(F.count("*").alias("n"))
-    )
-    scores = cells.groupBy("country", "points").agg(F.sum(n).alias("n"))
-    country = Window.partitionBy("country")
-    score_rank = _centred_rank(F.sum(n).over(country.orderBy("points")), F.sum(n).over(country))
-    score_ranks = scores.select("country", "points", score_rank.alias("rank"))
-
-    prices = (
-        lookup(cells, score_ranks, ["country", "points"])
-        .groupBy("country", "price")
-        .agg(
-            F.sum(n).alias("n"),
-            F.sum(n * F.col("rank")).alias("score_ranks"),
-            F.sum(n * F.col("rank") ** 2).alias("score_squares"),
-        )
-    )
-    price_rank = _centred_rank(F.col("n_so_far"), F.col("n_total"))
-    rho = pearson(
-        F.sum(price_rank * F.col("score_ranks")), F.sum(n * price_rank**2), F.sum("score_squares")
+    cells = summarise(reviews.where("price IS NOT NULL"), ["country", "points", "price"], n="count(*)")
+    cells = with_overall(checkpoint(cells), "country")
+
+    scores = summarise(cells, ["country", "points"], n="sum(n)")
+    rank = _centred_rank(f"sum(n) {over(['country'], ['points'])}", f"sum(n) {over(['country'])}")
+    score_ranks = scores.selectExpr("country", "points", f"{rank} AS score_rank")
+
+    prices = summarise(
+        lookup(cells, score_ranks, ["country", "points"]),
+        ["country", "price"],
+        n="sum(n)",
+        score_ranks="sum(n * score_rank)",
+        score_squares="sum(n * score_rank * score_rank)",
     )
-    countries = (
-        running_totals(prices, ["country"], "price", ["n"])
-        .groupBy("country")
-        .agg(F.sum(n).alias("n_pairs"), rho.alias("spearman_rho"))
+    ranked = running_totals(prices, ["country"], "price", ["n"])
+    rho = pearson("sum(rank * score_ranks)", "sum(n * rank * rank)", "sum(score_squares)")
+    countries = summarise(
+        derive(ranked, rank=_centred_rank("n_so_far", "n_total")),
+        ["country"],
+        n_pairs="sum(n)",
+        spearman_rho=rho,
     )
     return keep_supported(countries, "n_pairs", min_support)
 
 
-def _centred_rank(so_far: Column, total: Column) -> Column:
+def _centred_rank(so_far: str, total: str) -> str:
     """The mean rank of the ``n`` tied values that end at ``so_far``, less the mean of all ranks."""
-    return so_far - (F.col("n") + total) / 2
+    return f"{so_far} - (n + {total}) / 2"

@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heliovine.functions.numbers import REPORT_TYPE, SETTLED_TYPE
-from heliovine.operators.ranking import number_rows, top_k
+from heliovine.functions.numbers import round_decimal, settled
+from heliovine.operators.ranking import number_rows, sort, top_k
 from heliovine.schemas import LEVELS
 
 
@@ -14,21 +13,14 @@ from heliovine.schemas import LEVELS
 class Report:
     """A statement over ``{reviews}``, with the order and length in which its rows are shown.
 
-    Rows come by ``descending`` first, if it is set, and then by ``ascending``. The ``hidden``
-    columns take part in that order but are not shown.
+    The ``hidden`` columns take part in that order but are not shown.
     """
 
     statement: str
-    ascending: tuple[str, ...]
-    descending: str | None = None
+    order: tuple[str, ...]
     hidden: tuple[str, ...] = ()
     limit: int | None = None
 
-    @property
-    def order(self) -> list[Column | str]:
-        """The sort keys of the report."""
-        return [*([F.desc(self.descending)] if self.descending else []), *self.ascending]
-
     def run(self, enriched: DataFrame, position: str | None = None) -> DataFrame:
         """The report in its order, which a ``position`` column, if named, keeps for storage."""
         rows = enriched.sparkSession.sql(self.statement, reviews=enriched)
@@ -37,29 +29,24 @@ class Report:
         elif position is not None:
             rows = number_rows(rows, position, self.order)
         else:
-            rows = rows.orderBy(*self.order)
+            rows = sort(rows, self.order)
         return rows.drop(*self.hidden)
 
 
-def _rounded(expression: str) -> str:
-    """The SQL form of :func:`heliovine.functions.numbers.round_decimal`."""
-    return f"try_cast(try_cast({expression} AS {SETTLED_TYPE}) AS {REPORT_TYPE})"
-
-
-_MEAN_RADIATION = f"{_rounded('avg(radiation_avg)')} AS radiation"
+_MEAN_RADIATION = f"{round_decimal('avg(radiation_avg)')} AS radiation"
 
 _RADIATION_SPREAD = f"""
-    {_rounded('max(radiation_avg)')} AS max_radiation,
-    {_rounded('min(radiation_avg)')} AS min_radiation,
-    {_rounded('stddev_samp(radiation_avg)')} AS stddev_radiation"""
+    {round_decimal('max(radiation_avg)')} AS max_radiation,
+    {round_decimal('min(radiation_avg)')} AS min_radiation,
+    {round_decimal('stddev_samp(radiation_avg)')} AS stddev_radiation"""
 
 _PRICE_AND_SCORE_SPREAD = f"""
     max(price) AS max_price,
     min(price) AS min_price,
     max(points) AS max_points,
     min(points) AS min_points,
-    {_rounded('stddev_samp(points)')} AS stddev_points,
-    {_rounded('stddev_samp(price)')} AS stddev_price"""
+    {round_decimal('stddev_samp(points)')} AS stddev_points,
+    {round_decimal('stddev_samp(price)')} AS stddev_price"""
 
 
 def _priced_reviews_at(extreme: str) -> str:
@@ -71,31 +58,30 @@ def _priced_reviews_at(extreme: str) -> str:
 PRICE_BY_POINTS = Report(
     f"""
     SELECT points, count(*) AS nb_tested, {_MEAN_RADIATION},
-           {_rounded('avg(price)')} AS avg_price,
-           {_rounded('stddev_samp(price)')} AS stddev_price,
+           {round_decimal('avg(price)')} AS avg_price,
+           {round_decimal('stddev_samp(price)')} AS stddev_price,
            max(price) AS max_price, min(price) AS min_price
     FROM {{reviews}} GROUP BY ALL
     """,
-    ascending=("points",),
+    order=("points",),
 )
 
 RADIATION_BY_POINTS = Report(
     f"""
     SELECT points, count(*) AS nb_tested, {_RADIATION_SPREAD},
-           {_rounded('avg(radiation_avg)')} AS avg_radiation
+           {round_decimal('avg(radiation_avg)')} AS avg_radiation
     FROM {{reviews}} GROUP BY ALL
     """,
-    ascending=("points",),
+    order=("points",),
 )
 
 VARIETY_PROFILE = Report(
     f"""
     SELECT variety, {_MEAN_RADIATION}, count(*) AS nb_tested,
-           {_rounded('avg(points)')} AS avg_points, {_RADIATION_SPREAD}, {_PRICE_AND_SCORE_SPREAD}
+           {round_decimal('avg(points)')} AS avg_points, {_RADIATION_SPREAD}, {_PRICE_AND_SCORE_SPREAD}
     FROM {{reviews}} GROUP BY ALL
     """,
-    descending="nb_tested",
-    ascending=("variety",),
+    order=("nb_tested DESC", "variety"),
     limit=30,
 )
 
@@ -105,8 +91,7 @@ WINERY_PROFILE = Report(
            {_RADIATION_SPREAD}, {_PRICE_AND_SCORE_SPREAD}
     FROM {{reviews}} GROUP BY ALL
     """,
-    descending="nb_tested",
-    ascending=(*LEVELS, "variety", "winery"),
+    order=("nb_tested DESC", *LEVELS, "variety", "winery"),
     limit=20,
 )
 
@@ -115,29 +100,27 @@ LOWEST_SCORE_GROUPS = Report(
     SELECT {', '.join(LEVELS)}, {_MEAN_RADIATION}, variety, count(*) AS nb_tested
     FROM {_priced_reviews_at('min')} GROUP BY ALL
     """,
-    descending="nb_tested",
-    ascending=(*LEVELS, "variety"),
+    order=("nb_tested DESC", *LEVELS, "variety"),
     hidden=("region_1", "region_2"),
     limit=20,
 )
 
 TOP_SCORE_ROWS = Report(
     f"""
-    SELECT country, points, province, price, {_rounded('radiation_avg')} AS radiation
+    SELECT country, points, province, price, {round_decimal('radiation_avg')} AS radiation
     FROM {_priced_reviews_at('max')}
     """,
-    ascending=("price", "country", "province", "radiation"),
+    order=("price", "country", "province", "radiation"),
     limit=20,
 )
 
 RADIATION_BY_COUNTRY = Report(
     f"""
     SELECT country, {_MEAN_RADIATION}, count(*) AS nb_tested,
-           try_cast(avg(radiation_avg) AS {SETTLED_TYPE}) AS precise_radiation
+           {settled('avg(radiation_avg)')} AS precise_radiation
     FROM {{reviews}} GROUP BY ALL
     """,
-    descending="precise_radiation",
-    ascending=("country",),
+    order=("precise_radiation DESC", "country"),
     hidden=("precise_radiation",),
 )
 

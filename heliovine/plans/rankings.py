@@ -7,11 +7,18 @@ over the reviews. They rank on the rounded mean that the reader sees, and break
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovine.operators.grouping import describe, group_stats, keep_supported, round_columns
-from heliovine.operators.ranking import keep_top_keys, number_rows, top_k_per_group
+from heliovine.operators.columns import named
+from heliovine.operators.grouping import (
+    describe,
+    group_stats,
+    keep_supported,
+    round_columns,
+    summarise,
+)
+from heliovine.operators.ranking import keep_top_keys, number_rows, sort, top_k_per_group
 from heliovine.sources.scratch import checkpoint
 
 # A group needs more reviews than this before its mean is trusted.
@@ -46,11 +53,9 @@ def score_stats(
 
 def all_score_stats(reviews: DataFrame) -> ScoreStats:
     """Compute the three groupings in a single pass over the reviews."""
-    grouped = reviews.groupingSets([["country"], ["variety"], PAIR], *PAIR).agg(
-        *[(F.grouping(key) == 0).alias(f"has_{key}") for key in PAIR],
-        F.count("*").alias("number_tested"),
-        *describe(MEASURES),
-    )
+    has_key = {f"has_{key}": f"grouping({key}) = 0" for key in PAIR}
+    aggregates = named(**has_key, number_tested="count(*)", **describe(MEASURES))
+    grouped = reviews.groupingSets([["country"], ["variety"], PAIR], *PAIR).agg(*aggregates)
     stats = checkpoint(round_columns(grouped, ROUNDED))
     return ScoreStats(
         by_country=stats.where("NOT has_variety"),
@@ -59,9 +64,9 @@ def all_score_stats(reviews: DataFrame) -> ScoreStats:
     )
 
 
-def best_first(*keys: str) -> list[Column | str]:
+def best_first(*keys: str) -> list[str]:
     """The order by mean score, best first, with ties in name order."""
-    return [F.desc("points_mean"), *keys]
+    return ["points_mean DESC", *keys]
 
 
 def best_varieties(by_variety: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -82,17 +87,17 @@ def best_countries(by_country: DataFrame, min_support: int = MIN_SUPPORT) -> Dat
 
 def country_variety_counts(stats: ScoreStats) -> DataFrame:
     """Every country ranked by its number of distinct varieties."""
-    counts = stats.by_pair.groupBy("country").agg(F.count("variety").alias("count_variety"))
+    counts = summarise(stats.by_pair, ["country"], count_variety="count(variety)")
     shown = stats.by_country.join(counts, "country").select(
         "country", "number_tested", "count_variety", *POINTS, *PRICES
     )
-    return number_rows(shown, "row_number", [F.desc("count_variety"), "country"])
+    return number_rows(shown, "row_number", ["count_variety DESC", "country"])
 
 
 def most_tested_varieties(by_pair: DataFrame) -> DataFrame:
     """Every pair of country and variety ranked by its number of reviews."""
     shown = by_pair.select(*PAIR, "number_tested", *PRICES)
-    return number_rows(shown, "row_number", [F.desc("number_tested"), *PAIR])
+    return number_rows(shown, "row_number", ["number_tested DESC", *PAIR])
 
 
 def best_varieties_in_top_countries(
@@ -117,9 +122,9 @@ def best_countries_for_variety(
 ) -> DataFrame:
     """Countries ranked by their scores for one variety, by default the most reviewed one."""
     if variety is None:
-        named = stats.by_variety.where(F.col("variety").isNotNull())
-        most_tested = [F.desc("number_tested"), "variety"]
-        pairs = keep_top_keys(stats.by_pair, named, "variety", most_tested, 1)
+        varieties = stats.by_variety.where("variety IS NOT NULL")
+        most_tested = ["number_tested DESC", "variety"]
+        pairs = keep_top_keys(stats.by_pair, varieties, "variety", most_tested, 1)
     else:
         pairs = stats.by_pair.where(F.col("variety") == variety)
     return _rank_supported(pairs, PAIR, min_support)
@@ -128,7 +133,7 @@ def best_countries_for_variety(
 def country_variety_profile(reviews: DataFrame) -> DataFrame:
     """Statistics for every pair of country and variety, by unrounded mean score."""
     stats = score_stats(reviews, PAIR, [name for name in ROUNDED if name != "points_mean"])
-    return stats.select(*PAIR, *POINTS, *PRICES, "number_tested").orderBy(*best_first(*PAIR))
+    return sort(stats.select(*PAIR, *POINTS, *PRICES, "number_tested"), best_first(*PAIR))
 
 
 def top_wineries_per_province(reviews: DataFrame, k: int = 3, min_reviews: int = 5) -> DataFrame:
@@ -139,7 +144,7 @@ def top_wineries_per_province(reviews: DataFrame, k: int = 3, min_reviews: int =
         .where(F.col("number_tested") >= min_reviews)
         .select(*keys, "number_tested", "points_mean", "price_mean")
     )
-    order = [F.desc("points_mean"), F.desc("number_tested"), "winery"]
+    order = ["points_mean DESC", "number_tested DESC", "winery"]
     return top_k_per_group(wineries, ["country", "province"], order, k, "row_number")
 
 

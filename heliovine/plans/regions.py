@@ -1,10 +1,15 @@
 """Regions: the distinct combinations of country, province, region_1 and region_2."""
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.functions.numbers import round_decimal
-from heliovine.functions.places import plain_form, region_label, region_search_text
+from heliovine.functions.places import region_label, region_search_text
+from heliovine.operators.columns import derive, named
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import number_rows
 from heliovine.schemas import LEVELS
@@ -28,23 +33,24 @@ def region_dimension(rows: DataFrame) -> DataFrame:
 
 def with_place(rows: DataFrame) -> DataFrame:
     """Add ``place``, the text under which the geocoder knows a row's region."""
-    return rows.withColumn("place", region_search_text())
+    return derive(rows, place=region_search_text())
+
+
+def with_label(rows: DataFrame) -> DataFrame:
+    """Add ``region_key``, a row's levels joined by hyphens."""
+    return derive(rows, region_key=region_label())
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:
     """Each region with its ``n_reviews``."""
-    return reviews.groupBy(*LEVELS).agg(F.count("*").alias("n_reviews"))
+    return summarise(reviews, LEVELS, n_reviews="count(*)")
 
 
 def label_collisions(reviews: DataFrame) -> DataFrame:
     """Hyphen-joined labels that several regions share, and the rows a join on them would add."""
-    return (
-        review_counts(reviews)
-        .groupBy(region_label().alias("region_key"))
-        .agg(F.count("*").alias("n_regions"), F.sum("n_reviews").alias("n_reviews"))
-        .where(F.col("n_regions") > 1)
-        .withColumn("extra_rows", F.col("n_reviews") * (F.col("n_regions") - 1))
-    )
+    labelled = with_label(review_counts(reviews))
+    labels = summarise(labelled, ["region_key"], n_regions="count(*)", n_reviews="sum(n_reviews)")
+    return derive(labels.where("n_regions > 1"), extra_rows="n_reviews * (n_regions - 1)")
 
 
 def spelling_variants(reviews: DataFrame) -> DataFrame:
@@ -52,20 +58,17 @@ def spelling_variants(reviews: DataFrame) -> DataFrame:
 
     ``preferred`` is the spelling with the most reviews, the first by code point on a tie.
     """
-    spellings = checkpoint(
-        reviews.unpivot("country", list(LEVELS[1:]), "level_name", "spelling")
-        .where(F.col("spelling").isNotNull())
-        .groupBy("country", "level_name", "spelling")
-        .agg(F.count("*").alias("n_reviews"))
-        .withColumn("plain", plain_form(F.col("spelling")))
+    names = review_counts(reviews).unpivot(["country", "n_reviews"], None, "level_name", "spelling")
+    spellings = summarise(
+        names.where("spelling IS NOT NULL"),
+        ["country", "level_name", "spelling"],
+        n_reviews="sum(n_reviews)",
     )
+    spellings = checkpoint(spellings.withColumn("plain", _plain_form("spelling")))
     name = ["country", "level_name", "plain"]
-    commonest = F.min_by("spelling", F.struct(-F.col("n_reviews"), "spelling"))
-    split_names = (
-        spellings.groupBy(*name)
-        .agg(commonest.alias("preferred"), F.count("*").alias("n_spellings"))
-        .where(F.col("n_spellings") > 1)
-    )
+    split_names = summarise(
+        spellings, name, preferred="min_by(spelling, (-n_reviews, spelling))", n_spellings="count(*)"
+    ).where("n_spellings > 1")
     return lookup(spellings, split_names, name).drop("plain", "n_spellings")
 
 
@@ -74,17 +77,37 @@ def rollup(reviews: DataFrame) -> DataFrame:
 
     Reviews are first summed per region and variety, so only those sums are expanded five times.
     """
-    sums = reviews.groupBy(*LEVELS, "variety").agg(
-        F.count("*").alias("n"),
-        F.sum("points").alias("points"),
-        F.count("price").alias("n_priced"),
-        F.sum("price").alias("price"),
-    )
-    totals = sums.rollup(*LEVELS).agg(
-        (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("n").alias("number_tested"),
-        F.count_distinct("variety").alias("count_variety"),
-        round_decimal(F.sum("points") / F.sum("n")).alias("points_mean"),
-        round_decimal(F.try_divide(F.sum("price"), F.sum("n_priced"))).alias("price_mean"),
+    sums = summarise(
+        reviews,
+        [*LEVELS, "variety"],
+        n="count(*)",
+        points="sum(points)",
+        n_priced="count(price)",
+        price="sum(price)",
     )
-    return totals.select("depth", *[name for name in totals.columns if name != "depth"])
+    totals = {
+        "number_tested": "sum(n)",
+        "count_variety": "count(DISTINCT variety)",
+        "points_mean": round_decimal("sum(points) / sum(n)"),
+        "price_mean": round_decimal("try_divide(sum(price), sum(n_priced))"),
+    }
+    depth = f"{len(LEVELS)} - bit_count(grouping_id())"
+    return sums.rollup(*LEVELS).agg(*named(depth=depth, **totals)).select("depth", *LEVELS, *totals)
+
+
+def _plain_form(column: str) -> Column:
+    """A name without outer spaces, accents, capitals or curly apostrophes.
+
+    Spark has no Unicode decomposition, so this runs in Python, on distinct names only.
+    """
+
+    def simplify(text: str) -> str:
+        decomposed = unicodedata.normalize("NFD", text.strip(" "))
+        letters = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
+        return letters.lower().replace("’", "'")
+
+    @F.pandas_udf("string")
+    def simplify_all(names: pd.Series) -> pd.Series:
+        return names.map(simplify, na_action="ignore")
+
+    return simplify_all(column)

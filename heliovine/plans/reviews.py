@@ -3,59 +3,50 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation
 
 from heliovine.functions.numbers import parse_double, parse_int
 from heliovine.functions.text import digest, empty_to_null, vintage
+from heliovine.operators.columns import aliased, derive, named
 from heliovine.operators.ranking import top_k_per_group
 from heliovine.schemas import REVIEW_COLUMNS
 
 # A broken line spills a tasting note into the country, so a country this long is none.
 COUNTRY_LENGTH_LIMIT = 30
 
-NUMBER_PARSERS = {"points": parse_int, "price": parse_double}
-TEXT_COLUMNS = tuple(name for name in REVIEW_COLUMNS if name not in NUMBER_PARSERS)
+# How raw text becomes a value: empty text and unreadable numbers are null. Nothing is trimmed.
+NUMBERS = {"points": parse_int("points"), "price": parse_double("price")}
+CONVERSIONS = {name: NUMBERS.get(name, empty_to_null(name)) for name in REVIEW_COLUMNS}
 
-# What tells reviews apart once :func:`with_text_digest` has been applied.
-IDENTITY = ("text_digest", "points", "price")
-
-
-def converted(name: str) -> Column:
-    """A raw column's value: empty text and unreadable numbers are null. Nothing is trimmed."""
-    return NUMBER_PARSERS.get(name, empty_to_null)(F.col(name))
+# The digest stands for all of a review's text, so the identity tells reviews apart in 48 bytes.
+TEXT_DIGEST = digest(*(name for name in REVIEW_COLUMNS if name not in NUMBERS))
+IDENTITY = ("text_digest", *NUMBERS)
 
 
 def convert(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns as they are, then the ten review columns, converted."""
-    return raw.select(*keep, *[converted(name).alias(name) for name in REVIEW_COLUMNS])
+    return raw.selectExpr(*keep, *aliased(**CONVERSIONS))
 
 
 def union_all(sources: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """All rows of several raw tables, converted. Their other columns may differ."""
-    shared = [source.select(*keep, *REVIEW_COLUMNS) for source in sources]
-    return convert(reduce(DataFrame.unionByName, shared), keep)
-
+    return reduce(DataFrame.unionByName, (convert(source, keep) for source in sources))
 
-def rejection_reason(country: Column, points: Column) -> Column:
-    """The first rule that converted values break; null for a valid review."""
-    return (
-        F.when(country.isNull(), "no_country")
-        .when(F.length(country) >= COUNTRY_LENGTH_LIMIT, "long_country")
-        .when(points > 0, None)
-        .when(points.isNull(), "no_points")
-        .otherwise("points_not_positive")
-    )
 
-
-def raw_rejection_reason() -> Column:
-    """:func:`rejection_reason` for a row that is still text."""
-    return rejection_reason(converted("country"), converted("points"))
+def rejection_reason() -> str:
+    """SQL for the first rule of :func:`keep_valid` that a raw row breaks; null if it is valid."""
+    return f"""CASE
+        WHEN {CONVERSIONS["country"]} IS NULL THEN 'no_country'
+        WHEN length(country) >= {COUNTRY_LENGTH_LIMIT} THEN 'long_country'
+        WHEN {CONVERSIONS["points"]} > 0 THEN NULL
+        WHEN {CONVERSIONS["points"]} IS NULL THEN 'no_points'
+        ELSE 'points_not_positive'
+    END"""
 
 
 def keep_valid(rows: DataFrame) -> DataFrame:
     """The converted rows that have a plausible country and a positive score."""
-    return rows.where(rejection_reason(F.col("country"), F.col("points")).isNull())
+    return rows.where(f"length(country) < {COUNTRY_LENGTH_LIMIT} AND points > 0")
 
 
 def valid_rows(sources: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -63,14 +54,9 @@ def valid_rows(sources: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFr
     return keep_valid(union_all(sources, keep))
 
 
-def with_text_digest(rows: DataFrame) -> DataFrame:
-    """Add ``text_digest``, 32 bytes that stand for all of a converted review's text."""
-    return rows.withColumn("text_digest", digest(*map(F.col, TEXT_COLUMNS)))
-
-
 def slim(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Only ``columns``, and the ``IDENTITY`` that still tells the reviews apart."""
-    return with_text_digest(rows).select(*dict.fromkeys([*IDENTITY, *columns]))
+    """Only ``columns`` of converted rows, and the ``IDENTITY`` that still tells reviews apart."""
+    return rows.selectExpr(f"{TEXT_DIGEST} AS text_digest", *dict.fromkeys([*columns, *NUMBERS]))
 
 
 def distinct_reviews(rows: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
@@ -78,9 +64,8 @@ def distinct_reviews(rows: DataFrame, columns: Sequence[str] = REVIEW_COLUMNS) -
 
     Tasting notes are most of the data. Unless they are asked for, only their digest is shuffled.
     """
-    if "description" in columns:
-        return rows.select(*REVIEW_COLUMNS).distinct().select(*columns)
-    return slim(rows, columns).distinct().select(*columns)
+    compared = rows.selectExpr(*REVIEW_COLUMNS) if "description" in columns else slim(rows, columns)
+    return compared.distinct().selectExpr(*columns)
 
 
 def merge(sources: Sequence[DataFrame], columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
@@ -94,21 +79,18 @@ def merge_counting_input(sources: Sequence[DataFrame], observation: Observation)
     The count is taken after the shuffle, where a repeated map task cannot add to it.
     """
     copies = union_all(sources).groupBy(*REVIEW_COLUMNS).count()
-    raw_rows = F.coalesce(F.sum("count"), F.lit(0)).alias("raw_rows")
-    return keep_valid(copies.observe(observation, raw_rows)).drop("count")
+    counted = copies.observe(observation, *named(raw_rows="coalesce(sum(count), 0)"))
+    return keep_valid(counted).drop("count")
 
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The raw rows that are not valid, unchanged, each with its ``reason``."""
-    return raw.withColumn("reason", raw_rejection_reason()).where(F.col("reason").isNotNull())
+    return derive(raw, reason=rejection_reason()).where("reason IS NOT NULL")
 
 
 def with_vintages(extended: DataFrame) -> DataFrame:
     """The first row of each valid review in a newer file, with its taster and vintage."""
-    rows = valid_rows([extended], keep=["row_no", "taster_name", "title"]).select(
-        "row_no",
-        *REVIEW_COLUMNS,
-        empty_to_null(F.col("taster_name")).alias("taster_name"),
-        vintage(F.col("title"), F.col("winery")).alias("vintage"),
-    )
-    return top_k_per_group(with_text_digest(rows), IDENTITY, ["row_no"], 1).drop("text_digest")
+    rows = valid_rows([extended], keep=["row_no", "taster_name", "title"])
+    extras = aliased(taster_name=empty_to_null("taster_name"), vintage=vintage("title", "winery"))
+    identified = slim(rows, ["row_no", *REVIEW_COLUMNS, *extras])
+    return top_k_per_group(identified, IDENTITY, ["row_no"], 1).drop("text_digest")

@@ -1,89 +1,74 @@
 """Weather stations and their solar radiation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovine.functions.radiation import annual_mean
 from heliovine.functions.sphere import on_globe
 from heliovine.functions.text import empty_to_null
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import latest_per_key
 from heliovine.schemas import MONTHS, STATION_FIELDS
 from heliovine.sources.scratch import checkpoint
 
-SUMMARY_COLUMNS = (
-    "station_id",
-    "country_code",
-    "place",
-    "lat",
-    "lon",
-    "radiation_avg",
-    "n_lines",
-    "usable",
-)
-
 YEAR_KEY = ("country_code", "place", "obs_year")
+
+# Of several reports for one station and year, the one that is greatest in these columns counts.
 REPORT_PRECEDENCE = ("reported_at", "report_id")
 
 
 def combine(lines: DataFrame) -> DataFrame:
-    """One row per station, with the ``SUMMARY_COLUMNS`` and its twelve months.
+    """One row per station, with its annual ``radiation_avg`` and, at the end, its twelve months.
 
     Lines equal in every field are one station, whose id is that of its first line. A station is
     ``usable`` if it has a possible position and twelve plausible months.
     """
-    usable = F.col("radiation_avg").isNotNull() & on_globe(F.col("lat"), F.col("lon"))
-    return (
-        _without_empty_names(lines)
-        .groupBy(*STATION_FIELDS)
-        .agg(F.min("line_id").alias("station_id"), F.count("*").alias("n_lines"))
-        .withColumn("radiation_avg", annual_mean())
-        .withColumn("usable", usable)
-        .select(*SUMMARY_COLUMNS, *MONTHS)
+    stations = summarise(
+        _without_empty_names(lines), STATION_FIELDS, station_id="min(line_id)", n_lines="count(*)"
     )
+    usable = f"radiation_avg IS NOT NULL AND {on_globe()} AS usable"
+    described = ("station_id", "country_code", "place", "lat", "lon", "radiation_avg", "n_lines")
+    return derive(stations, radiation_avg=annual_mean()).selectExpr(*described, usable, *MONTHS)
 
 
 def country_means(stations: DataFrame) -> DataFrame:
     """Radiation per country over its stations: ``month_no`` 1 to 12, and 0 for the year."""
-    readings = F.posexplode(F.array("radiation_avg", *MONTHS)).alias("month_no", "radiation")
-    return (
-        stations.where(F.col("radiation_avg").isNotNull())
-        .select("country_code", readings)
-        .groupBy("country_code", "month_no")
-        .agg(
-            F.count("*").alias("n_stations"),
-            F.avg("radiation").alias("radiation_mean"),
-            F.min("radiation").alias("radiation_min"),
-            F.max("radiation").alias("radiation_max"),
-        )
+    by_month = f"posexplode(array(radiation_avg, {', '.join(MONTHS)})) AS (month_no, radiation)"
+    return summarise(
+        stations.where("radiation_avg IS NOT NULL").selectExpr("country_code", by_month),
+        ["country_code", "month_no"],
+        n_stations="count(*)",
+        radiation_mean="avg(radiation)",
+        radiation_min="min(radiation)",
+        radiation_max="max(radiation)",
     )
 
 
 def incoherent_lines(lines: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one, share another station's position or hold bad values."""
     stations = checkpoint(combine(lines))
-    located = on_globe(F.col("lat"), F.col("lon"))
-    repeated = stations.where(F.col("n_lines") > 1).select(*STATION_FIELDS, "station_id")
-    crowded = stations.where(located).groupBy("lat", "lon").count().where(F.col("count") > 1)
+    repeated = stations.where("n_lines > 1").selectExpr(*STATION_FIELDS, "station_id")
+    positions = summarise(stations.where(on_globe()), ["lat", "lon"], n_stations="count(*)")
 
     marked = lookup(_without_empty_names(lines), repeated, list(STATION_FIELDS), "left")
-    marked = lookup(marked, crowded, ["lat", "lon"], "left")
+    marked = lookup(marked, positions.where("n_stations > 1"), ["lat", "lon"], "left")
     flags = {
-        "repeated": F.col("line_id") > F.coalesce("station_id", "line_id"),
-        "bad_coordinates": ~located,
-        "shared_coordinates": F.col("count").isNotNull(),
-        "bad_months": annual_mean().isNull(),
+        "repeated": "coalesce(line_id > station_id, false)",
+        "bad_coordinates": f"NOT {on_globe()}",
+        "shared_coordinates": "n_stations IS NOT NULL",
+        "bad_months": f"{annual_mean()} IS NULL",
     }
-    flagged = marked.withColumns(flags).select("line_id", "source_file", *flags)
-    return flagged.where(F.greatest(*flags))
+    return marked.selectExpr("line_id", "source_file", *aliased(**flags)).where(" OR ".join(flags))
 
 
 def current_years(reports: DataFrame) -> DataFrame:
     """The latest report for each named station and year, with that year's mean radiation."""
-    named = reports.dropna(subset=["country_code", "place"])
-    yearly = named.select(*YEAR_KEY, "report_id", "reported_at", annual_mean().alias("radiation_avg"))
+    yearly = reports.dropna(subset=["country_code", "place"]).selectExpr(
+        *YEAR_KEY, "report_id", "reported_at", f"{annual_mean()} AS radiation_avg"
+    )
     return latest_per_key(yearly, YEAR_KEY, REPORT_PRECEDENCE)
 
 
 def _without_empty_names(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({n: empty_to_null(F.col(n)) for n in ("country_code", "place")})
+    return derive(lines, country_code=empty_to_null("country_code"), place=empty_to_null("place"))

@@ -2,20 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import pearson, round_decimal, settled
 from heliovine.functions.radiation import NORTHERN_SEASON, SOUTHERN_SEASON, row_mean
-from heliovine.operators.grouping import group_stats, keep_supported, with_overall
+from heliovine.functions.text import literal
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.grouping import group_stats, keep_supported, summarise, with_overall
 from heliovine.operators.joins import lookup
-from heliovine.operators.ranking import top_k_per_group
+from heliovine.operators.ranking import over, top_k_per_group
 from heliovine.plans.enrichment import attach_by_place, place_stations
 from heliovine.plans.rankings import MIN_SUPPORT
 from heliovine.schemas import LEVELS
 
 # Radiation values closer than this differ only by the noise of adding up twelve months.
 RADIATION_NOISE = 1e-8
+
+# Gains that are equal to this many places tie.
 GAIN_DECIMALS = 6
 
 
@@ -25,21 +28,18 @@ def correlations(rows: DataFrame, target: str, measures: Mapping[str, str]) -> D
     Each pair uses the rows where both are set, and has a null r if either is constant there.
     """
 
-    def correlation(label: str, column: str) -> Column:
-        x = F.when(F.col(target).isNotNull(), F.col(column))
-        y = F.when(F.col(column).isNotNull(), F.col(target))
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        r = F.when(both_vary, pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
-        n_pairs = F.count(x).alias("n_pairs")
-        return F.struct(F.lit(label).alias("measure"), n_pairs, r.alias("pearson_r"))
+    def correlation(label: str, column: str) -> str:
+        x, y = f"nvl2({target}, {column}, NULL)", f"nvl2({column}, {target}, NULL)"
+        r = f"if({_varies(x)} AND {_varies(y)}, {_pearson_r(x, y)}, NULL)"
+        return f"struct({literal(label)} AS measure, count({x}) AS n_pairs, {r} AS pearson_r)"
 
-    results = F.array(*[correlation(label, column) for label, column in measures.items()])
-    return rows.agg(results.alias("results")).select(F.inline("results"))
+    results = ", ".join(correlation(label, column) for label, column in measures.items())
+    return summarise(rows, [], results=f"array({results})").selectExpr("inline(results)")
 
 
 def bands(enriched: DataFrame) -> DataFrame:
     """Score and price for each whole unit of radiation."""
-    banded = enriched.withColumn("band", F.floor(settled(F.col("radiation_avg"))).try_cast("bigint"))
+    banded = derive(enriched, band=f"try_cast(floor({settled('radiation_avg')}) AS bigint)")
     stats = group_stats(banded, ["band"], ["points", "price"], "nb_tested")
     return stats.select("band", "nb_tested", "points_mean", "points_stddev", "price_mean")
 
@@ -50,51 +50,42 @@ def thresholds(enriched: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame
     This is the split that explains the most variance, among those with enough reviews on both
     sides and lower scores above. The window sees one row per hundredth of radiation, not reviews.
     """
-    steps = enriched.groupBy("variety", "radiation_avg").agg(*_count_and_sum())
-    steps = (
-        with_overall(steps, "variety")
-        .groupBy("variety", round_decimal(F.col("radiation_avg")).alias("threshold"))
-        .agg(F.sum("n").alias("n"), F.sum("points").alias("points"))
-    )
-    whole = Window.partitionBy("variety")
-    low = whole.orderBy(F.asc_nulls_last("threshold"))
-    n_low, n_high, mean_low, mean_high = map(F.col, ("n_low", "n_high", "mean_low", "mean_high"))
-    splits = steps.select(
-        "variety",
-        "threshold",
-        F.sum("n").over(low).alias("n_low"),
-        (F.sum("n").over(whole) - F.sum("n").over(low)).alias("n_high"),
-        F.sum("points").over(low).alias("sum_low"),
-        (F.sum("points").over(whole) - F.sum("points").over(low)).alias("sum_high"),
-    )
-    drops = (
-        splits.withColumn("mean_low", F.try_divide("sum_low", n_low))
-        .withColumn("mean_high", F.try_divide("sum_high", n_high))
-        .where((n_low > min_support) & (n_high > min_support) & (mean_high < mean_low))
-        .drop("sum_low", "sum_high")
+    sums = summarise(enriched, ["variety", "radiation_avg"], n="count(*)", points="sum(points)")
+    rounded = with_overall(derive(sums, threshold=round_decimal("radiation_avg")), "variety")
+    steps = summarise(rounded, ["variety", "threshold"], n="sum(n)", points="sum(points)")
+
+    def low(amount: str) -> str:
+        return f"sum({amount}) {over(['variety'], ['threshold NULLS LAST'])}"
+
+    def high(amount: str) -> str:
+        return f"(sum({amount}) {over(['variety'])} - {low(amount)})"
+
+    sides = aliased(
+        n_low=low("n"),
+        n_high=high("n"),
+        mean_low=f"{low('points')} / {low('n')}",
+        mean_high=f"try_divide({high('points')}, {high('n')})",
     )
-    gain = n_low.cast("double") * n_high / (n_low + n_high) * (mean_low - mean_high) ** 2
-    clearest = [F.round(gain, GAIN_DECIMALS).desc(), "threshold"]
+    splits = steps.selectExpr("variety", "threshold", *sides)
+    drops = splits.where(f"least(n_low, n_high) > {min_support:d} AND mean_high < mean_low")
+    gain = "double(n_low) * n_high / (n_low + n_high) * pow(mean_low - mean_high, 2)"
+    clearest = [f"round({gain}, {GAIN_DECIMALS}) DESC", "threshold"]
     return top_k_per_group(drops, ["variety"], clearest, 1)
 
 
 def variety_response(enriched: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Each variety's least-squares slope of points on radiation, and their correlation."""
-    x, y = F.col("radiation_avg"), F.col("points")
-    sun_varies = F.max(x) - F.min(x) >= RADIATION_NOISE
-    score_varies = F.min(y) < F.max(y)
-    slope = F.when(score_varies, F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
-    r = pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
-    varieties = (
-        enriched.where(F.col("variety").isNotNull())
-        .groupBy("variety")
-        .agg(
-            F.count("*").alias("nb_tested"),
-            F.avg(x).alias("radiation_mean"),
-            F.avg(y).alias("points_mean"),
-            F.when(sun_varies, slope).alias("slope"),
-            F.when(sun_varies & score_varies, r).alias("pearson_r"),
-        )
+    sun_varies = f"max(radiation_avg) - min(radiation_avg) >= {RADIATION_NOISE}"
+    slope = "covar_pop(radiation_avg, points) / var_pop(radiation_avg)"
+    r = _pearson_r("radiation_avg", "points")
+    varieties = summarise(
+        enriched.where("variety IS NOT NULL"),
+        ["variety"],
+        nb_tested="count(*)",
+        radiation_mean="avg(radiation_avg)",
+        points_mean="avg(points)",
+        slope=f"if({sun_varies}, if({_varies('points')}, {slope}, 0), NULL)",
+        pearson_r=f"if({sun_varies} AND {_varies('points')}, {r}, NULL)",
     )
     return keep_supported(varieties, "nb_tested", min_support)
 
@@ -102,17 +93,13 @@ def variety_response(enriched: DataFrame, min_support: int = MIN_SUPPORT) -> Dat
 def growing_season_scores(reviews: DataFrame, places: DataFrame, stations: DataFrame) -> DataFrame:
     """Each region's scores beside its station's radiation in the months when its vines grow."""
     seasons = {"north": row_mean(NORTHERN_SEASON), "south": row_mean(SOUTHERN_SEASON)}
-    by_place = place_stations(places, stations.withColumns(seasons), list(seasons))
-    scores = group_stats(reviews, LEVELS, ["points"], "nb_tested")
-    in_north = F.col("lat") >= 0
-    return attach_by_place(scores, by_place).select(
-        *LEVELS,
-        F.when(in_north, "north").otherwise("south").alias("hemisphere"),
-        F.when(in_north, F.col("north")).otherwise(F.col("south")).alias("season_radiation"),
-        "radiation_avg",
-        "nb_tested",
-        "points_mean",
+    by_place = place_stations(places, derive(stations, **seasons), list(seasons))
+    scores = summarise(reviews, LEVELS, nb_tested="count(*)", points_mean="avg(points)")
+    season = aliased(
+        hemisphere="if(lat >= 0, 'north', 'south')", season_radiation="if(lat >= 0, north, south)"
     )
+    matched = attach_by_place(scores, by_place)
+    return matched.selectExpr(*LEVELS, *season, "radiation_avg", "nb_tested", "points_mean")
 
 
 def vintage_radiation(
@@ -122,27 +109,27 @@ def vintage_radiation(
 
     A review counts only if its own station measured its very year.
     """
-    names = {"station_country": F.col("country_code"), "station_name": F.col("place")}
-    by_place = place_stations(places, stations.withColumns(names), list(names))
-    measured = (
-        years.where(F.col("radiation_avg").isNotNull())
-        .withColumns({**names, "vintage": F.col("obs_year"), "that_year": F.col("radiation_avg")})
-        .select(*names, "vintage", "that_year")
+    names = {"station_country": "country_code", "station_name": "place"}
+    by_place = place_stations(places, derive(stations, **names), list(names))
+    measured = years.where("radiation_avg IS NOT NULL").selectExpr(
+        *aliased(**names, vintage="obs_year", that_year="radiation_avg")
     )
-    dated = vintages.where(F.col("vintage").isNotNull())
-    sums = attach_by_place(dated.groupBy(*LEVELS, "vintage").agg(*_count_and_sum()), by_place)
-    n = F.col("n")
-    return (
-        lookup(sums, measured, [*names, "vintage"])
-        .groupBy("country", "vintage")
-        .agg(
-            F.sum(n).alias("nb_tested"),
-            (F.sum("points") / F.sum(n)).alias("points_mean"),
-            (F.sum(n * F.col("that_year")) / F.sum(n)).alias("year_radiation"),
-            (F.sum(n * F.col("radiation_avg")) / F.sum(n)).alias("usual_radiation"),
-        )
+    dated = vintages.where("vintage IS NOT NULL")
+    sums = summarise(dated, [*LEVELS, "vintage"], n="count(*)", points="sum(points)")
+    return summarise(
+        lookup(attach_by_place(sums, by_place), measured, [*names, "vintage"]),
+        ["country", "vintage"],
+        nb_tested="sum(n)",
+        points_mean="sum(points) / sum(n)",
+        year_radiation="sum(n * that_year) / sum(n)",
+        usual_radiation="sum(n * radiation_avg) / sum(n)",
     )
 
 
-def _count_and_sum() -> list[Column]:
-    return [F.count("*").alias("n"), F.sum("points").alias("points")]
+def _varies(value: str) -> str:
+    """Unlike a variance, which floating point leaves slightly above zero, this test is exact."""
+    return f"min({value}) < max({value})"
+
+
+def _pearson_r(x: str, y: str) -> str:
+    return pearson(f"covar_pop({x}, {y})", f"var_pop({x})", f"var_pop({y})")

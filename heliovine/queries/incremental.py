@@ -73,9 +73,9 @@ def _files_then_feed(inputs: Inputs, table: ReviewTable | RegionTable) -> DataFr
 
 def _by_quarter(rows: DataFrame, column: str) -> dict[str, DataFrame]:
     """Split rows by UTC quarter, with plain time ranges that a scan can use to skip files."""
-    instant = F.col(column)
-    days = sorted(day for (day,) in rows.select(utc_period_start(instant, "quarter")).distinct().collect())
-    reached = [instant >= datetime.combine(day, time(), UTC) for day in days] + [F.lit(False)]
+    quarters = rows.selectExpr(utc_period_start(column, "quarter")).distinct()
+    days = sorted(day for (day,) in quarters.collect())
+    reached = [F.col(column) >= datetime.combine(day, time(), UTC) for day in days] + [F.lit(False)]
     return {str(day): rows.where(reached[i] & ~reached[i + 1]) for i, day in enumerate(days)}
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliovine.functions.places import fold_name, region_label
+from heliovine.functions.places import fold_name
 from heliovine.functions.radiation import annual_mean
 from heliovine.operators import grouping, ranking
-from heliovine.plans import enrichment, geocoding, rankings, regions, reviews
+from heliovine.plans import audits, enrichment, geocoding, rankings, regions, reviews
 from heliovine.plans.rankings import MEASURES, MIN_SUPPORT
 from heliovine.queries.inputs import Inputs
 from heliovine.schemas import LEVELS
@@ -79,7 +79,7 @@ def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all regions by their number of reviews."""
     counts = Inputs(spark, data_dir).region_counts()
-    return ranking.number_rows(counts, "row_number", [F.desc("n_reviews"), *LEVELS])
+    return ranking.number_rows(counts, "row_number", ["n_reviews DESC", *LEVELS])
 
 
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,12 @@ def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all reviews from the best score down, and from the cheapest up within a score."""
     merged = Inputs(spark, data_dir).reviews(*WINE)
-    return merged.orderBy(F.desc("points"), F.asc_nulls_last("price"), *WINE[:4])
+    return ranking.sort(merged, ["points DESC", "isnull(price)", "price", *WINE[:4]])
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred dearest wines."""
-    return ranking.top_k(Inputs(spark, data_dir).reviews(*WINE), [F.desc("price"), *WINE[:5]], 100)
+    return ranking.top_k(Inputs(spark, data_dir).reviews(*WINE), ["price DESC", *WINE[:5]], 100)
 
 
 def semi_join_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +108,13 @@ def semi_join_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each region with its levels joined by hyphens."""
-    return Inputs(spark, data_dir).regions().withColumn("region_key", region_label())
+    return regions.with_label(Inputs(spark, data_dir).regions())
 
 
 def fold_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each distinct name, of any level, as a search text spells it."""
     names = Inputs(spark, data_dir).valid_rows().select(F.explode(F.array(*LEVELS)).alias("name"))
-    return names.dropna().distinct().withColumn("folded", fold_name(F.col("name")))
+    return names.dropna().distinct().selectExpr("name", f"{fold_name('name')} AS folded")
 
 
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean of the twelve months on every line of the station files."""
     lines = read_table(spark, data_dir, "stations")
-    return lines.select("line_id", "source_file", annual_mean().alias("radiation_avg"))
+    return lines.selectExpr("line_id", "source_file", f"{annual_mean()} AS radiation_avg")
 
 
 def join_region_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,16 +152,8 @@ def join_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a run would keep after each step, without storing any dataset."""
     inputs = Inputs(spark, data_dir)
-    n = F.col("n_reviews")
-    totals = {
-        "reviews": F.sum(n),
-        "regions": F.count("*"),
-        "enriched_reviews": F.sum(F.when(F.col("station_id").isNotNull(), n)),
-    }
-    matched = enrichment.attach_by_place(inputs.region_counts(), inputs.place_stations(), "left")
-    kept = matched.agg(*[F.zeroifnull(total).alias(stage) for stage, total in totals.items()])
-    raw = union_all(spark, data_dir).agg(F.count("*").alias("raw_rows"))
-    return raw.unpivot([], None, "stage", "n_rows").union(kept.unpivot([], None, "stage", "n_rows"))
+    raw_rows = reviews.union_all(inputs.raw_reviews())
+    return audits.funnel(raw_rows, inputs.region_counts(), inputs.place_stations())
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from heliovine.operators.ranking import top_k
 from heliovine.plans.radiation_reports import REPORTS as RADIATION_REPORTS
 from heliovine.plans.rankings import POINTS, PRICES
 from heliovine.plans.rankings import REPORTS as RANKED_REPORTS
-from heliovine.plans.stations import SUMMARY_COLUMNS
 from heliovine.queries.inputs import Inputs
-from heliovine.schemas import REVIEW_TABLES
+from heliovine.schemas import MONTHS, REVIEW_TABLES
 from heliovine.sources.literals import small_table
 
 # An overview shows the head of each report. The stored reports are whole.
@@ -51,7 +50,7 @@ def geocode_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the per-country CSV files into one row per station, with its annual mean."""
     study = Inputs(spark, data_dir).as_csv(["stations"]).study("csv")
-    return study.run("station_scan").read("stations").select(*SUMMARY_COLUMNS)
+    return study.run("station_scan").read("stations").drop(*MONTHS)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ class NumberedWrites:
     def _fill(self, write: Write, rows: DataFrame, single_file: bool = False) -> dict:
         """Write the rows, and return the facts that the marker needs."""
         tally = Observation()
-        counted = rows.observe(tally, F.count("*").alias("n_rows"))
+        counted = rows.observe(tally, F.expr("count(*) AS n_rows"))
         if self.file_format == "csv":
             write_csv(counted, write.folder.path, single_file)
         else:

@@ -4,8 +4,9 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from heliovine.operators.columns import named
 from heliovine.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -44,9 +45,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and take the named aggregates over them in the same pass."""
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Checkpoint ``rows`` and take the named SQL aggregates over them in the same pass."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = checkpoint(rows.observe(observation, *named))
+    stored = checkpoint(rows.observe(observation, *named(**aggregates)))
     return stored, observation.get

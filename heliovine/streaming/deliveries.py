@@ -1,7 +1,6 @@
 """A streaming job over delivered CSV files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovine.plans import deliveries, reviews
 from heliovine.sources.datasets import BatchTable
@@ -26,7 +25,7 @@ class IngestFiles(StreamJob):
         return deliveries.with_reason(deliveries.records(files))
 
     def save(self, batch: str, rows: DataFrame) -> None:
-        rejected = rows.where(F.col("reason").isNotNull())
+        rejected = rows.where("reason IS NOT NULL")
         self.valid.append(batch, reviews.valid_rows([deliveries.well_formed(rows)], ["file_id"]))
         self.quarantine.append(batch, rejected.select("file_id", "file_name", "reason", "record"))
         self.ledger.append(batch, deliveries.ledger(rows))

@@ -1,11 +1,13 @@
 """Streaming jobs over the feed of review messages. None drops a message for being late."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovine.functions.periods import more_than_hours_after, utc_period_start
+from heliovine.operators.columns import aliased
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized
 from heliovine.plans import enrichment, rankings, reviews
+from heliovine.schemas import REVIEW_COLUMNS
 from heliovine.sources.datasets import BatchTable, Dataset, KeyedTable
 from heliovine.sources.folders import Location
 from heliovine.streaming.job import StreamJob
@@ -24,7 +26,7 @@ class MergeReviews(StreamJob):
         self.reviews = BatchTable(folder / "reviews")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        identified = reviews.with_text_digest(reviews.valid_rows([stream]))
+        identified = reviews.slim(reviews.valid_rows([stream]), REVIEW_COLUMNS)
         return identified.dropDuplicates(list(reviews.IDENTITY)).drop("text_digest")
 
     def save(self, batch: str, rows: DataFrame) -> None:
@@ -58,21 +60,20 @@ class MonthlyScores(StreamJob):
         self.months = KeyedTable(folder / "months", ["month_start", "country"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        published = F.col("published_at")
-        is_late = more_than_hours_after(F.col("received_at"), published, LATE_AFTER_HOURS)
-        return (
-            reviews.valid_rows([stream], keep=["message_id", "published_at", "received_at"])
-            .where(published.isNotNull())
-            .withColumns({"month_start": utc_period_start(published, "month"), "is_late": is_late})
-            .select("message_id", "month_start", "country", "is_late", "points", "price")
-            .dropDuplicates(["message_id"])
-            .groupBy("month_start", "country")
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count_if("is_late").alias("n_late"),
-                F.avg("points").alias("points_mean"),
-                F.avg("price").alias("price_mean"),
-            )
+        rows = reviews.valid_rows([stream], keep=["message_id", "published_at", "received_at"])
+        timing = aliased(
+            month_start=utc_period_start("published_at", "month"),
+            is_late=more_than_hours_after("received_at", "published_at", LATE_AFTER_HOURS),
+        )
+        dated = rows.where("published_at IS NOT NULL")
+        messages = dated.selectExpr("message_id", "country", "points", "price", *timing)
+        return summarise(
+            messages.dropDuplicates(["message_id"]),
+            ["month_start", "country"],
+            n_messages="count(*)",
+            n_late="count_if(is_late)",
+            points_mean="avg(points)",
+            price_mean="avg(price)",
         )
 
     def save(self, batch: str, rows: DataFrame) -> None:
@@ -97,6 +98,6 @@ class EnrichReviews(StreamJob):
 
     def save(self, batch: str, rows: DataFrame) -> None:
         matched = enrichment.attach_by_place(rows, self.by_place, "left")
-        has_station = F.col("station_id").isNotNull()
-        self.enriched.append(batch, matched.where(has_station))
-        self.unlocated.append(batch, matched.where(~has_station).select(*rows.columns, "place"))
+        self.enriched.append(batch, matched.where("station_id IS NOT NULL"))
+        waiting = matched.where("station_id IS NULL").drop("station_id", "radiation_avg")
+        self.unlocated.append(batch, waiting)
