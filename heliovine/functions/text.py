@@ -8,8 +8,8 @@ YEAR = "(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
 
 
 def literal(text: str) -> str:
-    """A SQL string literal for any text."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A SQL string literal for any text, even one that looks like a ``${setting}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

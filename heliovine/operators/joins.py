@@ -13,7 +13,11 @@ BROADCAST_LIMIT_SETTING = "spark.heliovine.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 WORD_BYTES = 8
-MAX_SALTS = 4096
+
+# A hot key is spread over all partitions, up to a limit. Salts land on partitions by hash, so it
+# takes several per partition to load them evenly.
+MAX_SPREAD = 1024
+SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -88,14 +92,14 @@ def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions, MAX_SALTS)
+    spread = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+    salts = spread * SALTS_PER_PARTITION
     # Salting by position spreads even identical rows. The checkpoint fixes the positions.
     dealt = checkpoint(facts.withColumn("_salt", F.monotonically_increasing_id() % salts))
 
-    # The sketch misses no key that fills half a partition, and names at most 2 * salts keys.
+    # The sketch misses no key above half an even share, and names at most 2 * spread keys.
     key = F.xxhash64(*on)
-    hot_keys = dealt.select(key.alias("key")).freqItems(["key"], 0.5 / salts).first()[0]
+    hot_keys = dealt.select(key.alias("key")).freqItems(["key"], 0.5 / spread).first()[0]
     is_hot = key.isin(hot_keys)
 
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, salts - 1).otherwise(0))

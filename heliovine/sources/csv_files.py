@@ -6,7 +6,7 @@ writer keeps files small enough for one task each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 DIALECT = {
     "header": True,
@@ -16,6 +16,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark calls a first column that has no name.
+UNNAMED_FIRST_COLUMN = "_c0"
+
 ROWS_PER_FILE = 500_000
 MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -32,9 +35,12 @@ def read_csv(
     all files must share, and are text unless ``infer_types`` asks for an extra pass to type them.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True)
-    if schema is None:
-        return reader.csv(path, inferSchema=infer_types, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    if schema is not None:
+        return reader.csv(path, schema=schema)
+    found = reader.csv(path, inferSchema=infer_types).schema
+    # Spark checks each file's header against the schema, which must then be unnamed where it is.
+    as_written = [StructField("", f.dataType) if f.name == UNNAMED_FIRST_COLUMN else f for f in found]
+    return reader.csv(path, StructType(as_written), enforceSchema=False).toDF(*found.names)
 
 
 def write_csv(

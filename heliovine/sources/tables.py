@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from heliovine.operators.ranking import number_rows
 from heliovine.schemas import STATION_FIELDS, TABLES, ddl
-from heliovine.sources.csv_files import read_csv, write_csv
+from heliovine.sources.csv_files import UNNAMED_FIRST_COLUMN, read_csv, write_csv
 from heliovine.sources.folders import Location
 
-# What Spark calls a first column that has no name. Review files keep their line number there.
-UNNAMED_FIRST_COLUMN = "_c0"
-
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where a table lies."""

@@ -1,8 +1,14 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -12,6 +18,7 @@ import pyarrow.parquet as pq
 from heliovine.functions.sphere import EARTH_RADIUS_KM
 from heliovine.queries import sql
 from heliovine.schemas import MONTHS, TABLES, ddl
+from heliovine.sources.datasets import Dataset, Write
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +50,12 @@ def table(spark, name: str, rows: list[dict]):
     return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
+def positions_table(spark, positions, id_column: str):
+    """A list of (lat, lon) as a DataFrame, with their list index as id."""
+    lat, lon = np.array(positions, float).reshape(-1, 2).T
+    return spark.createDataFrame(pa.table({id_column: np.arange(len(lat)), "lat": lat, "lon": lon}))
+
+
 def review(**fields) -> dict:
     """A valid raw review, except for what ``fields`` change."""
     return {"country": "Aria", "description": "Dry.", "points": "88", **fields}
@@ -66,6 +79,38 @@ def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def physical_plan(frame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def csv_records(dataset: Dataset) -> Iterator[dict]:
+    """The records of a CSV dataset as another program reads them: file by file, in name order."""
+    for path in sorted(Path(dataset.current().folder.path).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            yield from csv.DictReader(file)
+
+
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stopping_before_marker(folder_pattern: str) -> Iterator[None]:
+    """Crash a write to a matching folder when its files are there but its marker is not."""
+    finish = Write.finish
+
+    def finish_or_stop(write: Write, facts: dict) -> None:
+        if re.search(folder_pattern, write.folder.path):
+            raise Stopped(write.folder.path)
+        finish(write, facts)
+
+    with patch.object(Write, "finish", finish_or_stop):
+        yield
+
+
 def restated(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """What DuckDB gives for one of the library's plain SQL statements."""
     database = duckdb.connect()
