@@ -24,15 +24,18 @@ SEARCH_REPLACEMENTS = {
 }
 
 
-def fold_name(name: str, replacements: dict[str, str] = SEARCH_REPLACEMENTS) -> str:
+def fold_name(name: str) -> str:
     """Replace accents, curly apostrophes and spaces the way search texts spell them."""
-    targets = "".join(target * len(group) for group, target in replacements.items())
-    return f"translate({name}, {literal(''.join(replacements))}, {literal(targets)})"
+    targets = "".join(target * len(group) for group, target in SEARCH_REPLACEMENTS.items())
+    translated = f"translate({name}, {literal(''.join(SEARCH_REPLACEMENTS))}, {literal(targets)})"
+    # Translating is slow, and the space is the only character that a name in ASCII can lose.
+    spaced = f"replace({name}, ' ', {literal(SEARCH_REPLACEMENTS[' '])})"
+    return f"if(length({name}) = octet_length({name}), {spaced}, {translated})"
 
 
 def search_text(*names: str) -> str:
     """What the geocoder is asked: the names that are not null, folded and joined by commas."""
-    return fold_name(f"concat_ws(',', {', '.join(names)})")
+    return f"concat_ws(',', {', '.join(map(fold_name, names))})"
 
 
 def region_search_text() -> str:

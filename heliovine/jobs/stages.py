@@ -6,7 +6,6 @@ from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from heliovine.operators.joins import sized
 from heliovine.plans import (
@@ -22,6 +21,7 @@ from heliovine.schemas import REVIEW_TABLES
 from heliovine.session import map_concurrently
 from heliovine.sources.datasets import Dataset
 from heliovine.sources.folders import Location
+from heliovine.sources.scratch import checkpoint
 from heliovine.sources.tables import read_table
 
 REPORT_NAMES = (*rankings.REPORTS, *radiation_reports.REPORTS)
@@ -65,7 +65,7 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step, the datasets it ``makes``, the input ``tables`` it reads and the stages it follows."""
+    """A step, with the datasets it makes, the input tables it reads and the stages it follows."""
 
     run: Callable[[Workspace], None]
     makes: tuple[str, ...]
@@ -103,8 +103,8 @@ def geocode_regions(space: Workspace) -> None:
     places = cache(lambda: sized(space.read("places").select("place", "lat", "lon")))
 
     def batch(first: int, end: int) -> DataFrame:
-        ids = F.col("id_region")
-        return geocoding.geocode(stored_regions.read().where((ids >= first) & (ids < end)), places())
+        in_batch = stored_regions.read().where(f"id_region >= {first} AND id_region < {end}")
+        return geocoding.geocode(in_batch, places())
 
     borders = [1 + n_regions * step // GEOCODING_BATCHES for step in range(GEOCODING_BATCHES + 1)]
     batches = {f"ids-{a}-to-{b - 1}": partial(batch, a, b) for a, b in pairwise(borders)}
@@ -137,6 +137,9 @@ def deliver_radiation_reports(space: Workspace) -> None:
     """Store the seven SQL reports, and leave ``enriched_reviews`` as a view for further SQL."""
     enriched = space.read("enriched_reviews")
     enriched.createOrReplaceTempView("enriched_reviews")
+    if space.dataset("enriched_reviews").facts()["format"] == "csv":
+        # A CSV scan cannot skip the tasting notes, so do it once and not for each report.
+        enriched = checkpoint(enriched.drop("description", "designation"))
 
     def deliver(name: str) -> None:
         space.store(name, radiation_reports.REPORTS[name].run(enriched, "position"))

@@ -1,20 +1,19 @@
 """Telling a wine's country and province from its tasting note, variety, score and price."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from heliovine.models.holdout import IS_HELD_OUT, Evaluated, evaluate, held_out_mean
 from heliovine.operators.columns import aliased, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup, sized
+from heliovine.operators.naive_bayes import classify
 from heliovine.operators.ranking import number_rows
 from heliovine.sources.scratch import checkpoint
 
 ORIGIN = ("country", "province")
 
-# The distinct words of the whole note, and one token each for variety, score band and price band.
-CLUES = r"""array_union(
+# The words of the whole note, and one token each for the variety, score band and price band.
+TOKENS = r"""concat(
     regexp_extract_all(lower(coalesce(description, '')), r'\p{L}+', 0),
     array(
         concat_ws('=', 'variety', variety),
@@ -23,39 +22,29 @@ CLUES = r"""array_union(
     )
 )"""
 
-# The model has one weight per origin and feature. Clues are hashed into as many features as
-# keep it within MAX_WEIGHTS, so its size depends neither on the rows nor on their vocabulary.
-MAX_FEATURES = 1 << 11
-MAX_WEIGHTS = 1 << 23
-SMOOTHING = 0.05
-
 
 def predict_origin(reviews: DataFrame) -> Evaluated:
-    """Predict the origin of each review that names a province, by multinomial naive Bayes."""
-    split = derive(reviews.where("province IS NOT NULL"), held_out=IS_HELD_OUT, clues=CLUES)
-    rows = checkpoint(split.select("row_no", "held_out", *ORIGIN, "clues"))
+    """Predict the origin of each review that names a province, by naive Bayes."""
+    inputs = ("description", "variety", "points", "price")
+    placed = reviews.where("province IS NOT NULL")
+    rows = checkpoint(placed.selectExpr("row_no", f"{IS_HELD_OUT} AS held_out", *ORIGIN, *inputs))
 
     # Label 0 is the commonest origin in training. An origin that training lacks has no label.
     counts = summarise(rows.where("NOT held_out"), ORIGIN, n="count(*)")
-    origins = sized(number_rows(counts, "label", ["n DESC", *ORIGIN], start=0).drop("n"))
-    scored = _classify(lookup(rows, origins, ORIGIN, "left"), origins.rows.count())
+    origins = sized(number_rows(counts, "label", ["n DESC", *ORIGIN], start=0))
+    sizes = origins.rows.select("label", "n").toArrow().sort_by("label")["n"].to_numpy()
+    labelled = derive(lookup(rows, origins, ORIGIN, "left"), tokens=TOKENS)
+    if sizes.size:
+        scored = classify(labelled, labelled.where("NOT held_out"), sizes)
+    else:
+        scored = derive(labelled, prediction="bigint(NULL)")
 
     names = {f"predicted_{name}": name for name in ORIGIN}
-    answers = origins.select(*aliased(prediction="double(label)", **names))
-    answered = lookup(scored.drop("clues", "features"), answers, ["prediction"], "left")
+    answers = origins.select(*aliased(prediction="label", **names))
+    scored = scored.selectExpr("row_no", "held_out", *ORIGIN, "prediction", "label <=> 0 AS naive")
     return evaluate(
-        answered.selectExpr("row_no", "held_out", *ORIGIN, *names, "label <=> 0 AS naive"),
+        lookup(scored, answers, ["prediction"], "left").drop("prediction"),
         "accuracy of country and province",
         model=held_out_mean("country = predicted_country AND province = predicted_province"),
         baseline=held_out_mean("naive"),
     )
-
-
-def _classify(rows: DataFrame, n_labels: int) -> DataFrame:
-    """Learn ``label`` from the ``clues`` of the training rows, and add a ``prediction`` to all."""
-    if not n_labels:
-        return derive(rows, prediction="double(NULL)")
-    n_features = max(1, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
-    hashed = HashingTF(inputCol="clues", outputCol="features", numFeatures=n_features).transform(rows)
-    learner = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    return learner.fit(hashed.where("NOT held_out")).transform(hashed)

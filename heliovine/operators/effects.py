@@ -17,7 +17,7 @@ from heliovine.operators.columns import aliased, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import WORD_BYTES, Sized, lookup
 from heliovine.operators.ranking import number_rows, over
-from heliovine.sources.scratch import checkpoint_and_measure
+from heliovine.sources.scratch import cached, checkpoint_and_measure
 
 # No effect is farther than this from the true minimum, relative to the spread of the values.
 TOLERANCE = 1e-8
@@ -46,23 +46,21 @@ def ridge_effects(
         """What is left of a cell's amount once its context's effect has absorbed its share."""
         return f"{amount} - share * sum({amount}) {over(context)}"
 
-    # Cached with its partitioning by context, so that no step shuffles the cells again.
     cells = lookup(cells, keys.select(key, "index"), [key]).drop(key)
-    cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)").persist()
+    cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)")
 
     def multiply(effects: np.ndarray) -> np.ndarray:
         sums = _sum_per_key(_with_effects(cells, effects), explained=net_of_context("n * effect"))
         return sums["explained"] + penalty * effects
 
-    try:
+    # The cache keeps the partitioning by context, so no step shuffles the cells again.
+    with cached(cells):
         system = _sum_per_key(
             cells, target=net_of_context(f"total - n * {mean}"), diagonal="n * (1 - share)"
         )
         # No eigenvalue is below the penalty, so this bound on the residual bounds the error.
         enough = penalty * TOLERANCE * (seen["spread"] or 1.0)
         effects = _solve(multiply, system["target"], system["diagonal"] + penalty, enough)
-    finally:
-        cells.unpersist()
     fitted = _with_effects(keys, effects)
     return fitted.selectExpr(key, "n_rows", "mean", f"{mean} + effect AS adjusted")
 

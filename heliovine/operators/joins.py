@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
+from pyspark.sql import types as T
 
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -40,8 +40,7 @@ class Sized:
 
 def total_bytes(rows: DataFrame) -> str:
     """A SQL aggregate that bounds the size of a table's rows in Spark's memory."""
-    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]
-    return f"coalesce(sum({WORD_BYTES}L + {' + '.join(sizes)}), 0)"
+    return f"coalesce(sum({_row_bytes(rows.schema)}), 0)"
 
 
 def sized(rows: DataFrame) -> Sized:
@@ -111,11 +110,18 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     ).drop("_salt")
 
 
-def _value_bytes(name: str, kind: DataType) -> str:
-    if isinstance(kind, (StringType, BinaryType)):
+def _value_bytes(name: str, kind: T.DataType) -> str:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"{2 * WORD_BYTES} + coalesce(octet_length({name}), 0)"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"{3 * WORD_BYTES} + {WORD_BYTES + 1} * coalesce(array_size({name}), 0)"
-    if isinstance(kind, AtomicType):
+    if isinstance(kind, T.AtomicType):
         return f"{WORD_BYTES}"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"{3 * WORD_BYTES} + {WORD_BYTES + 1} * coalesce(array_size({name}), 0)"
+    if isinstance(kind, T.StructType):
+        return f"{WORD_BYTES} + {_row_bytes(kind, f'{name}.')}"
     raise TypeError(f"cannot measure {name} of type {kind.simpleString()}")
+
+
+def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
+    sizes = [_value_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema]
+    return f"{WORD_BYTES}L + {' + '.join(sizes)}"

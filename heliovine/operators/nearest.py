@@ -35,13 +35,16 @@ AXIS_BITS = 21
 LEVEL_BITS = (1, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20)
 
 # The descent ends at the first level where no cell holds more sites than this.
-LEAF_SITES = 48
+LEAF_SITES = 256
 
 LONGEST_CHORD = 2.0
 
-# Chords from a point to a site or witness, and to the nearest spot of a cell's box.
+# Chords from a point to a site or witness, and to the nearest and farthest spot of a cell's box.
 TO_SITE = vector_length(f"{axis} - _site_{axis}" for axis in AXES)
 TO_BOX = vector_length(f"greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)" for axis in AXES)
+TO_FAR_CORNER = vector_length(f"greatest({a} - _low_{a}, _high_{a} - {a})" for a in AXES)
+
+WITHIN_BOUND = f"_to_box <= _bound + {CHORD_MARGIN}"
 
 
 @dataclass(frozen=True)
@@ -72,18 +75,17 @@ def nearest_sites(
     levels = _cell_levels(leaves.rows, site_id)
 
     octants = f"explode(array({', '.join(f'{octant}L' for octant in _octants())}))"
-    search = points.selectExpr(
-        "*", *aliased(**unit_vector(), _bound=f"{LONGEST_CHORD}D", _parent=octants)
-    )
-    carried = [*points.columns, *AXES]
+    search = _with_first_bound(points, levels, k).repartition(*point_key)
+    search = search.selectExpr("*", f"{octants} AS _parent")
+    carried = [*points.columns, *AXES, "_finest"]
     tighter = f"least(_bound, {_kth_smallest('_to_site', k, point_key)}) AS _bound"
-    for cells in levels:
+    for depth, cells in enumerate(levels, 1):
         search = (
             lookup(search, cells, ["_parent"])
             .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
-            .where(_worth_a_look(None))
+            .where(WITHIN_BOUND)
             .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
-            .where(_worth_a_look(tolerance))
+            .where(_needed_within(tolerance, depth) if tolerance else WITHIN_BOUND)
         )
 
     site_columns = [name for name in sites.columns if name not in ("lat", "lon")]
@@ -104,16 +106,31 @@ def nearest_sites(
 def _contenders(sites: DataFrame, site_id: str, k: int) -> DataFrame:
     """Sites with their vector and finest cell. At one position only the k lowest ids can win."""
     kept = top_k_per_group(sites, ["lat", "if(abs(lat) < 90, lon, 0)"], [site_id], k)
-    steps = 1 << AXIS_BITS
-    vector = unit_vector()
-    x, y, z = (f"least(floor(({part} + 1) * {steps // 2}), {steps - 1})" for part in vector.values())
-    return kept.selectExpr("*", *aliased(**vector, _finest=f"({x} * {steps} + {y}) * {steps} + {z}"))
+    return _with_vector_and_cell(kept)
+
+
+def _with_vector_and_cell(rows: DataFrame) -> DataFrame:
+    steps, vector = 1 << AXIS_BITS, unit_vector()
+    x, y, z = (f"least(floor(({at} + 1) * {steps // 2}), {steps - 1})" for at in vector.values())
+    finest = f"({x} * {steps} + {y}) * {steps} + {z}"
+    return rows.selectExpr("*", *aliased(**vector, _finest=finest))
+
+
+def _with_first_bound(points: DataFrame, levels: list[Sized], k: int) -> DataFrame:
+    """Add a ``_bound`` within which k sites are known to lie.
+
+    Most points have enough sites in their own small cell, and then follow little more than that
+    cell's ancestors through the upper levels.
+    """
+    placed = _with_vector_and_cell(points).selectExpr("*", f"{_cell_at(len(levels))} AS _cell")
+    bound = f"if(_n_sites >= {k}, {TO_FAR_CORNER}, {LONGEST_CHORD}) AS _bound"
+    return lookup(placed, levels[-1], ["_cell"], "left").selectExpr(*placed.columns, bound)
 
 
 def _cell_levels(leaves: DataFrame, site_id: str) -> list[Sized]:
     """The cells of each level below the octants, as deep as the densest spot requires."""
     depths = range(1, len(LEVEL_BITS))
-    enclosing = ", ".join(f"({depth}, {_cell_at(depth)}, {_cell_at(depth - 1)})" for depth in depths)
+    enclosing = ", ".join(f"({at}, {_cell_at(at)}, {_cell_at(at - 1)})" for at in depths)
     members = leaves.selectExpr(
         site_id, *AXES, f"inline(array({enclosing})) AS (_depth, _cell, _parent)"
     )
@@ -143,13 +160,11 @@ def _kth_smallest(value: str, k: int, group: Sequence[str]) -> str:
     return f"nth_value({value}, {k}) {over(group, [value], whole_group)}"
 
 
-def _worth_a_look(tolerance: Tolerance | None) -> str:
-    """Whether a point must still follow a cell, given that enough sites lie within ``_bound``."""
-    if tolerance is None:
-        return f"_to_box <= _bound + {CHORD_MARGIN}"
-    # The best witness is good enough, unless another cell could beat it by the tolerance.
+def _needed_within(tolerance: Tolerance, depth: int) -> str:
+    """Whether a cell may hold the site that set the bound, or one better by the tolerance."""
+    sets_bound = f"_to_site <= _bound + {CHORD_MARGIN} OR _parent = {_cell_at(depth)}"
     to_beat = km_to_chord(f"({chord_to_km('_bound')} - {tolerance.extra_km}) / {tolerance.factor}")
-    return f"_to_site <= _bound + {CHORD_MARGIN} OR _to_box <= {to_beat} + {CHORD_MARGIN}"
+    return f"{sets_bound} OR _to_box <= {to_beat} + {CHORD_MARGIN}"
 
 
 def _pack(x: int, y: int, z: int) -> int:

@@ -41,6 +41,10 @@ MAX_HALVINGS = 30
 CELLS_PER_AXIS = 1 << 21
 MIN_LINK_KM, MAX_LINK_KM = 0.02, 10_000.0
 
+GAP_BETWEEN_BOXES = vector_length(
+    f"greatest(a_low_{axis} - b_high_{axis}, b_low_{axis} - a_high_{axis}, 0)" for axis in AXES
+)
+
 
 def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     """Add a ``cluster`` id to rows with a valid ``lat`` and ``lon``.
@@ -53,9 +57,9 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
     width = (chord - CHORD_MARGIN) / math.sqrt(3)
 
     # From here on, x, y and z are measured in cell widths from a corner of the globe's cube.
-    placed = derive(points, **{axis: f"({at} + 1) / {width}D" for axis, at in unit_vector().items()})
+    in_widths = {axis: f"({part} + 1) / {width}D" for axis, part in unit_vector().items()}
     node = f"(floor(x) * {CELLS_PER_AXIS} + floor(y)) * {CELLS_PER_AXIS} + floor(z)"
-    placed = checkpoint(derive(placed, node=node))
+    placed = checkpoint(derive(derive(points, **in_widths), node=node))
 
     positions = placed.select("node", "lat", "lon", *AXES).dropDuplicates(list(AXES))
     links = _cell_links(positions, link_km, reach=(chord + CHORD_MARGIN) / width)
@@ -66,7 +70,6 @@ def chain_clusters(points: DataFrame, link_km: float) -> DataFrame:
 def _cell_links(positions: DataFrame, link_km: float, reach: float) -> DataFrame:
     """The pairs of cells, ``a`` and ``b``, between whose points there is a link."""
     linked = f"{comparable_km(great_circle_km('a_lat', 'a_lon', 'b_lat', 'b_lon'))} <= {link_km}D"
-    gap = vector_length(f"greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0)" for x in AXES)
 
     links = []
     pairs = _neighbouring_cells(_cells(positions, 0))
@@ -74,7 +77,7 @@ def _cell_links(positions: DataFrame, link_km: float, reach: float) -> DataFrame
         crowded = f"double(a_size) * b_size > {DIRECT_COMPARISONS} AND {halvings < MAX_HALVINGS}"
         verdict = f"CASE WHEN {linked} THEN 'linked' WHEN {crowded} THEN 'halve' ELSE 'compare' END"
         judged, seen = checkpoint_and_measure(
-            pairs.where(f"{gap} <= {reach}D").selectExpr(
+            pairs.where(f"{GAP_BETWEEN_BOXES} <= {reach}D").selectExpr(
                 "a_cell", "b_cell", *aliased(a="a_node", b="b_node", verdict=verdict)
             ),
             verdicts="collect_set(verdict)",
@@ -126,7 +129,7 @@ def _pair_up(cell_pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Expand pairs of cells into the pairs of points, or of smaller cells, that they hold."""
     pairs = cell_pairs.selectExpr("a", "b", "a_cell AS a_parent", "b_cell AS b_parent")
     for side in "ab":
-        pairs = pairs.join(parts.selectExpr(*_as_side(parts, side)), f"{side}_parent")
+        pairs = lookup(parts.selectExpr(*_as_side(parts, side)), pairs, [f"{side}_parent"])
     return pairs
 
 

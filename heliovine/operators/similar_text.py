@@ -82,7 +82,9 @@ def _split_by_size(members: DataFrame, max_edits: int) -> tuple[DataFrame, DataF
         WHEN {comparisons} = 0 AND count(*) > {GROUP_COMPARISONS} THEN 'nothing to compare'
     END"""
     large = summarise(members, ["group"], fate=fate).where("fate IS NOT NULL")
-    large, seen = checkpoint_and_measure(large, n_bytes=total_bytes(large), fates="collect_set(fate)")
+    large, seen = checkpoint_and_measure(
+        large, n_bytes=total_bytes(large), fates="collect_set(fate)"
+    )
     marked = lookup(members, Sized(large, seen["n_bytes"]), ["group"], "left")
     to_cut = marked.where("fate = 'cut'").drop("fate") if "cut" in seen["fates"] else None
     return marked.where("fate IS NULL"), to_cut

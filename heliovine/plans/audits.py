@@ -23,9 +23,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def source_overlap(base: DataFrame, extended: DataFrame) -> DataFrame:
     """Per country, the reviews that each raw table contributes and the rows that are repeats."""
-    rows = valid_rows([derive(base, is_base="true"), derive(extended, is_base="false")], ["is_base"])
+    sides = [derive(base, is_base="true"), derive(extended, is_base="false")]
     reviews = summarise(
-        slim(rows, ["country", "is_base"]),
+        slim(valid_rows(sides, keep=["is_base"]), ["country", "is_base"]),
         [*IDENTITY, "country"],
         n_rows="count(*)",
         n_base="count_if(is_base)",
@@ -45,8 +45,8 @@ def conflicts(reviews: DataFrame) -> DataFrame:
     note = ("description", "winery")
 
     def named_if_differing(name: str) -> str:
-        partly_null = f"count({name}) NOT IN (0, count(*))"
-        return f"if({partly_null} OR min({name}) <> max({name}), '{name}', NULL)"
+        # Hashes give null a value too, and unlike texts they can be aggregated without a sort.
+        return f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)"
 
     differing = ", ".join(named_if_differing(name) for name in REVIEW_COLUMNS if name not in note)
     return summarise(

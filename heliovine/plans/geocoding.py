@@ -110,7 +110,9 @@ def backlog(region_counts: DataFrame, pages: DataFrame) -> DataFrame:
 def suggest_matches(regions: DataFrame, places: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each place that was not found, the found one that is spelled most nearly alike."""
     found = checkpoint(places.select("place"))
-    missed = with_place(regions).select("place").distinct().join(found, "place", "left_anti")
+    # The checkpoint keeps Spark from building search texts for all rows behind the regions.
+    asked = with_place(checkpoint(regions)).select("place").distinct()
+    missed = asked.join(found, "place", "left_anti")
     return closest_texts(missed, found, max_edits).toDF("place", "suggestion", "edits")
 
 

@@ -46,7 +46,8 @@ def rank_correlation(reviews: DataFrame, min_support: int = MIN_SUPPORT) -> Data
     Equal values share a rank, so ranks come from running counts over distinct values and the
     reviews themselves are never sorted.
     """
-    cells = summarise(reviews.where("price IS NOT NULL"), ["country", "points", "price"], n="count(*)")
+    priced = reviews.where("price IS NOT NULL")
+    cells = summarise(priced, ["country", "points", "price"], n="count(*)")
     cells = with_overall(checkpoint(cells), "country")
 
     scores = summarise(cells, ["country", "points"], n="sum(n)")

@@ -78,7 +78,8 @@ RADIATION_BY_POINTS = Report(
 VARIETY_PROFILE = Report(
     f"""
     SELECT variety, {_MEAN_RADIATION}, count(*) AS nb_tested,
-           {round_decimal('avg(points)')} AS avg_points, {_RADIATION_SPREAD}, {_PRICE_AND_SCORE_SPREAD}
+           {round_decimal('avg(points)')} AS avg_points,
+           {_RADIATION_SPREAD}, {_PRICE_AND_SCORE_SPREAD}
     FROM {{reviews}} GROUP BY ALL
     """,
     order=("nb_tested DESC", "variety"),

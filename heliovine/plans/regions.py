@@ -67,7 +67,10 @@ def spelling_variants(reviews: DataFrame) -> DataFrame:
     spellings = checkpoint(spellings.withColumn("plain", _plain_form("spelling")))
     name = ["country", "level_name", "plain"]
     split_names = summarise(
-        spellings, name, preferred="min_by(spelling, (-n_reviews, spelling))", n_spellings="count(*)"
+        spellings,
+        name,
+        preferred="min_by(spelling, (-n_reviews, spelling))",
+        n_spellings="count(*)",
     ).where("n_spellings > 1")
     return lookup(spellings, split_names, name).drop("plain", "n_spellings")
 

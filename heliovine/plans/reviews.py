@@ -30,7 +30,7 @@ def convert(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def union_all(sources: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """All rows of several raw tables, converted. Their other columns may differ."""
-    return reduce(DataFrame.unionByName, (convert(source, keep) for source in sources))
+    return convert(_stack(sources, keep), keep)
 
 
 def rejection_reason() -> str:
@@ -51,7 +51,9 @@ def keep_valid(rows: DataFrame) -> DataFrame:
 
 def valid_rows(sources: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """The valid rows of several raw tables, converted, with their repeats."""
-    return keep_valid(union_all(sources, keep))
+    # This much of the rule can be tested on raw text, so the scan skips what fails it.
+    filled = _stack(sources, keep).where("country <> '' AND points <> ''")
+    return keep_valid(convert(filled, keep))
 
 
 def slim(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,3 +96,8 @@ def with_vintages(extended: DataFrame) -> DataFrame:
     extras = aliased(taster_name=empty_to_null("taster_name"), vintage=vintage("title", "winery"))
     identified = slim(rows, ["row_no", *REVIEW_COLUMNS, *extras])
     return top_k_per_group(identified, IDENTITY, ["row_no"], 1).drop("text_digest")
+
+
+def _stack(sources: Sequence[DataFrame], keep: Sequence[str]) -> DataFrame:
+    shared = (source.selectExpr(*keep, *REVIEW_COLUMNS) for source in sources)
+    return reduce(DataFrame.unionByName, shared)

@@ -10,7 +10,8 @@ from heliovine.sources.tables import read_table
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how complete and how varied each column of the two raw review files is."""
-    return audits.column_profile({name: read_table(spark, data_dir, name) for name in REVIEW_TABLES})
+    tables = {name: read_table(spark, data_dir, name) for name in REVIEW_TABLES}
+    return audits.column_profile(tables)
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("source_table", "row_no", "reason", "country", "points")
 
 
-def sorted_review_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
+def sorted_review_export(
+    spark: SparkSession, data_dir: str, single_file: bool = False
+) -> DataFrame:
     """Export all reviews as CSV in one reproducible order, with a running number."""
     merged = Inputs(spark, data_dir).reviews()
     return files.export_sorted(merged, scratch_folder(spark), single_file).read()

@@ -42,7 +42,8 @@ def refresh_variety_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current report per station and year, taking the reports in two batches."""
-    reports, years = read_table(spark, data_dir, "station_years"), StationYears(scratch_folder(spark))
+    reports = read_table(spark, data_dir, "station_years")
+    years = StationYears(scratch_folder(spark))
     middle = reports.agg(F.percentile_approx("report_id", 0.5, 100)).first()[0]
     years.apply("earlier", reports.where(F.col("report_id") <= middle))
     years.apply("later", reports.where(F.col("report_id") > middle))

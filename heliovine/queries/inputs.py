@@ -78,5 +78,6 @@ class Inputs:
     def as_csv(self, names: Sequence[str]) -> "Inputs":
         """The named tables, row for row, as CSV files in a fresh data folder."""
         spark, folder = self.spark, scratch_folder(self.spark).path
-        map_concurrently(spark, lambda name: export_as_csv(spark, self.data_dir, name, folder), names)
+        export = partial(export_as_csv, spark, self.data_dir, target_dir=folder)
+        map_concurrently(spark, export, names)
         return Inputs(spark, folder)

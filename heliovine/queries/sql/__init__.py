@@ -1,7 +1,7 @@
 """Each query's result restated in plain DuckDB SQL, as a second opinion for the tests.
 
 The statements favour obviousness over speed: they compare all pairs and sort whole tables. They
-expect the input tables as views. A first line like ``-- uses: merge_reviews`` names other files
+expect the input tables as views. A line like ``-- uses: merge_reviews`` names other files
 of this folder that the statement reads as tables.
 """
 
@@ -24,6 +24,6 @@ def statement(name: str) -> str:
 
 def _with_used(name: str) -> dict[str, str]:
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
-    used = first_line.removeprefix(USES).split() if first_line.startswith(USES) else []
+    declared = (line.removeprefix(USES) for line in text.splitlines() if line.startswith(USES))
+    used = " ".join(declared).split()
     return {part: sql for other in used for part, sql in _with_used(other).items()} | {name: text}

@@ -1,4 +1,5 @@
--- uses: price_by_points radiation_by_points variety_profile winery_profile lowest_score_positions top_score_rows country_radiation_positions
+-- uses: price_by_points radiation_by_points variety_profile winery_profile
+-- uses: lowest_score_positions top_score_rows country_radiation_positions
 SELECT report, position, points, country, province, variety, winery, price, nb_tested,
        coalesce(radiation, avg_radiation) AS radiation
 FROM (

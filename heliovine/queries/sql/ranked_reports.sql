@@ -1,4 +1,5 @@
--- uses: best_varieties country_variety_counts best_countries best_varieties_in_top_countries most_tested_varieties countries_for_top_varieties
+-- uses: best_varieties country_variety_counts best_countries best_varieties_in_top_countries
+-- uses: most_tested_varieties countries_for_top_varieties
 SELECT report, row_number, country, variety, number_tested, count_variety,
        points_mean, points_stddev, price_mean, price_min, price_max, price_stddev
 FROM (

@@ -28,9 +28,8 @@ def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach radiation to each arriving message, setting aside those that cannot be located."""
     job = EnrichReviews(scratch_folder(spark), Inputs(spark, data_dir).place_stations())
     job.catch_up(replay_table(spark, data_dir, "review_feed"))
-    return job.enriched.read().select(
-        "message_id", "country", "variety", "points", "price", "place", "station_id", "radiation_avg"
-    )
+    review = ("message_id", "country", "variety", "points", "price")
+    return job.enriched.read().select(*review, "place", "station_id", "radiation_avg")
 
 
 def stream_best_varieties(spark: SparkSession, data_dir: str) -> DataFrame:

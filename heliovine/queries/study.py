@@ -66,7 +66,8 @@ def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the six ranked reports, and show the first hundred rows of each in one table."""
     study = Inputs(spark, data_dir).study().run("ranked_reports")
-    heads = {name: top_k(study.read(name), ["row_number"], OVERVIEW_ROWS) for name in RANKED_REPORTS}
+    reports = {name: study.read(name) for name in RANKED_REPORTS}
+    heads = {name: top_k(rows, ["row_number"], OVERVIEW_ROWS) for name, rows in reports.items()}
     shown = ("row_number", "country", "variety", "number_tested", "count_variety", *POINTS, *PRICES)
     return _stack(heads).select("report", *shown)
 
@@ -91,7 +92,9 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, list(counts.items()), "stage string, n_rows bigint")
 
 
-def sql_over_view(spark: SparkSession, data_dir: str, statement: str = COUNTRY_OVERVIEW) -> DataFrame:
+def sql_over_view(
+    spark: SparkSession, data_dir: str, statement: str = COUNTRY_OVERVIEW
+) -> DataFrame:
     """Run SQL on the stored datasets; by default, how sunny each country is beside all stations."""
     return Inputs(spark, data_dir).study().run("enrich_reviews").sql(statement)
 

@@ -39,7 +39,10 @@ def read_csv(
         return reader.csv(path, schema=schema)
     found = reader.csv(path, inferSchema=infer_types).schema
     # Spark checks each file's header against the schema, which must then be unnamed where it is.
-    as_written = [StructField("", f.dataType) if f.name == UNNAMED_FIRST_COLUMN else f for f in found]
+    as_written = [
+        StructField("", field.dataType) if field.name == UNNAMED_FIRST_COLUMN else field
+        for field in found
+    ]
     return reader.csv(path, StructType(as_written), enforceSchema=False).toDF(*found.names)
 
 

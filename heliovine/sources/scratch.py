@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -50,3 +52,12 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataF
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *named(**aggregates)))
     return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several actions. What an executor loses is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

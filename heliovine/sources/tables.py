@@ -67,5 +67,5 @@ def _bind_by_name(text: DataFrame, fields: dict[str, str]) -> DataFrame:
     """Pick and type the declared columns. Only the line number may be unnamed or absent."""
     if "row_no" in fields and "row_no" not in text.columns:
         is_numbered = UNNAMED_FIRST_COLUMN in text.columns
-        text = text.withColumn("row_no", F.col(UNNAMED_FIRST_COLUMN) if is_numbered else F.lit(None))
+        text = text.withColumn("row_no", F.expr(UNNAMED_FIRST_COLUMN if is_numbered else "NULL"))
     return text.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in fields.items()])

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame
 from heliovine.plans import deliveries, reviews
 from heliovine.sources.datasets import BatchTable
 from heliovine.sources.folders import Location
+from heliovine.sources.scratch import cached
 from heliovine.streaming.job import StreamJob
 
+FILE = ("file_id", "file_name")
+
 
 class IngestFiles(StreamJob):
     """Sorts each file's records into ``valid`` and ``quarantine``, and counts them in ``ledger``.
@@ -21,11 +24,13 @@ class IngestFiles(StreamJob):
         self.ledger = BatchTable(folder / "ledger")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        files = stream.select("file_id", "file_name", "csv_text")
+        files = stream.select(*FILE, "csv_text")
         return deliveries.with_reason(deliveries.records(files))
 
     def save(self, batch: str, rows: DataFrame) -> None:
-        rejected = rows.where("reason IS NOT NULL")
-        self.valid.append(batch, reviews.valid_rows([deliveries.well_formed(rows)], ["file_id"]))
-        self.quarantine.append(batch, rejected.select("file_id", "file_name", "reason", "record"))
-        self.ledger.append(batch, deliveries.ledger(rows))
+        with cached(rows):
+            valid = rows.where("NOT malformed AND reason IS NULL")
+            rejected = rows.where("reason IS NOT NULL")
+            self.valid.append(batch, reviews.convert(valid, keep=["file_id"]))
+            self.quarantine.append(batch, rejected.select(*FILE, "reason", "record"))
+            self.ledger.append(batch, deliveries.ledger(rows))

@@ -10,7 +10,9 @@ from heliovine.plans import enrichment, rankings, reviews
 from heliovine.schemas import REVIEW_COLUMNS
 from heliovine.sources.datasets import BatchTable, Dataset, KeyedTable
 from heliovine.sources.folders import Location
+from heliovine.sources.scratch import cached
 from heliovine.streaming.job import StreamJob
+from heliovine.streaming.repeats import first_arrivals
 
 LATE_AFTER_HOURS = 24
 
@@ -27,11 +29,14 @@ class MergeReviews(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         identified = reviews.slim(reviews.valid_rows([stream]), REVIEW_COLUMNS)
-        return identified.dropDuplicates(list(reviews.IDENTITY)).drop("text_digest")
+        return first_arrivals(identified, reviews.IDENTITY).drop("text_digest")
 
     def save(self, batch: str, rows: DataFrame) -> None:
         self.reviews.append(batch, rows)
 
+    def is_saved(self, batch: str) -> bool:
+        return self.reviews.find(batch) is not None
+
 
 class BestVarieties(StreamJob):
     """Replaces ``ranking`` after each batch, from running statistics over distinct reviews."""
@@ -44,10 +49,11 @@ class BestVarieties(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         slim = reviews.slim(reviews.valid_rows([stream]), ["variety"])
-        return rankings.score_stats(slim.dropDuplicates(list(reviews.IDENTITY)), ["variety"])
+        return rankings.score_stats(first_arrivals(slim, reviews.IDENTITY), ["variety"])
 
     def save(self, batch: str, rows: DataFrame) -> None:
-        self.ranking.replace(rankings.best_varieties(rows))
+        with cached(rows):
+            self.ranking.replace(rankings.best_varieties(rows))
 
 
 class MonthlyScores(StreamJob):
@@ -68,7 +74,7 @@ class MonthlyScores(StreamJob):
         dated = rows.where("published_at IS NOT NULL")
         messages = dated.selectExpr("message_id", "country", "points", "price", *timing)
         return summarise(
-            messages.dropDuplicates(["message_id"]),
+            first_arrivals(messages, ["message_id"]),
             ["month_start", "country"],
             n_messages="count(*)",
             n_late="count_if(is_late)",
@@ -79,6 +85,9 @@ class MonthlyScores(StreamJob):
     def save(self, batch: str, rows: DataFrame) -> None:
         self.months.upsert(batch, rows)
 
+    def is_saved(self, batch: str) -> bool:
+        return self.months.find(batch) is not None
+
 
 class EnrichReviews(StreamJob):
     """Appends each valid message once: to ``enriched`` with its station, or else to ``unlocated``.
@@ -94,10 +103,13 @@ class EnrichReviews(StreamJob):
         self.unlocated = BatchTable(folder / "unlocated")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return reviews.valid_rows([stream], keep=["message_id"]).dropDuplicates(["message_id"])
+        return first_arrivals(reviews.valid_rows([stream], keep=["message_id"]), ["message_id"])
 
     def save(self, batch: str, rows: DataFrame) -> None:
-        matched = enrichment.attach_by_place(rows, self.by_place, "left")
-        self.enriched.append(batch, matched.where("station_id IS NOT NULL"))
-        waiting = matched.where("station_id IS NULL").drop("station_id", "radiation_avg")
-        self.unlocated.append(batch, waiting)
+        with cached(enrichment.attach_by_place(rows, self.by_place, "left")) as matched:
+            waiting = matched.where("station_id IS NULL").drop("station_id", "radiation_avg")
+            self.enriched.append(batch, matched.where("station_id IS NOT NULL"))
+            self.unlocated.append(batch, waiting)
+
+    def is_saved(self, batch: str) -> bool:
+        return self.unlocated.find(batch) is not None

@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,8 +40,12 @@ class StreamJob(ABC):
     def save(self, batch: str, rows: DataFrame) -> None:
         """Store what :meth:`transform` gave for one batch."""
 
+    def is_saved(self, batch: str) -> bool:
+        """Whether :meth:`save` would skip a batch unread. A job that keeps state must tell."""
+        return False
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job, to run ``every`` interval such as "1 minute", or until it has caught up."""
+        """Start the job, to run ``every`` interval, like "1 minute", or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -57,13 +62,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # State advances only as rows are read, so read them even if no table needs them.
+        batch = f"batch-{batch_id}"
+        if self.is_saved(batch):
+            # State advances only as rows are read, so read them although no table needs them.
             rows.write.format("noop").mode("append").save()
-            self.save(f"batch-{batch_id}", rows)
-        finally:
-            rows.unpersist()
+        else:
+            self.save(batch, rows)
 
 
 @contextmanager

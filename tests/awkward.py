@@ -37,7 +37,8 @@ TITLES = ["{} 2010 Red", "{} NV", "Not {} 2011", "{} 12010 1899 2100 2011", "{}2
 # Both sides of the date line, both poles, and spots a few kilometres apart.
 POSITIONS = [
     *[(0.0, 0.0), (0.0, 0.04), (0.0, 0.08), (0.0, 0.2), (45.0, 7.0), (45.02, 7.0), (44.0, 8.0)],
-    *[(-40.0, 179.99), (-40.0, -179.99), (-41.0, 180.0), (90.0, 10.0), (90.0, -170.0), (-89.9, 3.0)],
+    *[(-40.0, 179.99), (-40.0, -179.99), (-41.0, 180.0)],
+    *[(90.0, 10.0), (90.0, -170.0), (-89.9, 3.0)],
 ]
 BROKEN_PAGES = [
     None,
@@ -63,7 +64,7 @@ def tables() -> dict[str, list[dict]]:
     return {
         "reviews_base": draw.choices(wines, k=1500),
         "reviews_extended": draw.choices(wines, k=900),
-        "review_feed": _feed(draw, wines + [_review(draw, [("New", *NAMES[:3])]) for _ in range(20)]),
+        "review_feed": _feed(draw, wines),
         "review_files": _files(draw, wines),
         "geocoder_pages": _pages(draw, regions),
         "stations": lines,
@@ -93,8 +94,9 @@ def _review(draw: random.Random, regions: list[tuple]) -> dict:
 
 
 def _feed(draw: random.Random, wines: list[dict]) -> list[dict]:
+    from_new_region = [_review(draw, [("New", *NAMES[:3])]) for _ in range(20)]
     messages = []
-    for message_id, wine in enumerate(draw.choices(wines, k=600) + wines[-20:]):
+    for message_id, wine in enumerate(draw.choices(wines, k=600) + from_new_region):
         received = NEW_YEAR + timedelta(days=draw.choice([0, 31, 90, 90, 200, 364]))
         delay = draw.choice([0, 1, 86_400, 86_400.000001, 5_000_000, None])
         published = None if delay is None else received - timedelta(seconds=delay)

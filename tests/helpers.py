@@ -64,7 +64,8 @@ def review(**fields) -> dict:
 def station(lat, lon, radiation=10.0, **fields) -> dict:
     """A line of a station file with the same radiation in every month."""
     months = dict.fromkeys(MONTHS, radiation)
-    return {"source_file": "a.csv", "country_code": "AA", "lat": lat, "lon": lon, **months, **fields}
+    origin = {"source_file": "a.csv", "country_code": "AA"}
+    return {**origin, "lat": lat, "lon": lon, **months, **fields}
 
 
 def page_html(lat, lon) -> str:
@@ -121,7 +122,8 @@ def restated(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 
 def assert_same_rows(actual, expected) -> None:
     """Compare rows in any order, with repeats, allowing for floating-point noise."""
-    actual, expected = (sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected))
+    actual = sorted(map(_comparable, actual), key=_sort_key)
+    expected = sorted(map(_comparable, expected), key=_sort_key)
     assert len(actual) == len(expected)
     for one, other in zip(actual, expected):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} != {other}"

@@ -52,7 +52,8 @@ def test_saved_batches_are_kept_only_for_the_same_sources(spark, folder, state,
     def batch(name: str, number: int):
         return lambda: made.append(name) or spark.range(number, number + 1)
 
-    dataset, batches = Dataset(folder, "csv"), {name: batch(name, n) for n, name in enumerate("abc")}
+    dataset = Dataset(folder, "csv")
+    batches = {name: batch(name, number) for number, name in enumerate("abc")}
     with stopping_before_marker("-b$"), pytest.raises(Stopped):
         dataset.replace_in_batches(batches, {"table": "same"})
     assert not dataset.exists()
@@ -69,7 +70,8 @@ def test_a_batch_is_appended_exactly_once(spark, folder):
     assert ids(table.read()) == [0, 1]
     for _ in range(2):
         table.append("second", spark.range(2, 4))
-    assert (ids(table.read()), ids(table.read("second")), table.count()) == ([0, 1, 2, 3], [2, 3], 4)
+    assert (ids(table.read()), table.count()) == ([0, 1, 2, 3], 4)
+    assert ids(table.read("second")) == [2, 3]
 
 
 def test_a_batch_name_cannot_lead_out_of_the_table(spark, folder):

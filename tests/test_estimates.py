@@ -78,7 +78,8 @@ def test_adjusted_scores_solve_the_penalised_least_squares(spark, data_dir, revi
 def test_top_shares_agree_with_drawing_the_reviews_themselves(spark, spread_out, data_dir, reviews):
     draw = np.random.default_rng(1)
     scores = {name: p.to_numpy() for name, p in reviews.groupby("variety").points if len(p) > 20}
-    means = pd.DataFrame({name: draw.choice(p, (2000, len(p))).mean(1) for name, p in scores.items()})
+    drawn = {name: draw.choice(points, (2000, len(points))) for name, points in scores.items()}
+    means = pd.DataFrame({name: resamples.mean(axis=1) for name, resamples in drawn.items()})
     shares = (means.rank(axis=1, ascending=False, method="first") <= 20).mean()
     expected = [
         (name, len(p), pytest.approx(p.mean()), pytest.approx(shares[name], abs=0.07))

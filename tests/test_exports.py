@@ -32,5 +32,8 @@ def test_the_quarantine_keeps_every_raw_column_unchanged(spark, folder):
     assert set(quarantine.columns) == {"source_table", "reason", *newer.columns}
     assert_same_rows(
         rows_of(quarantine.select("source_table", "reason", "country", "points", "title")),
-        [("older", "no_country", "", "x", None), ("newer", "points_not_positive", "Aria", "0.9", "Kept")],
+        [
+            ("older", "no_country", "", "x", None),
+            ("newer", "points_not_positive", "Aria", "0.9", "Kept"),
+        ],
     )

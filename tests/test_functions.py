@@ -39,7 +39,7 @@ def test_negative_zero_is_zero(spark):
 
 
 def test_rounding_is_half_up_despite_summation_noise(spark):
-    rounded = {1.005: "1.01", 2.675: "2.68", 2.6749999999: "2.68", 2.674999: "2.67", -1.005: "-1.01"}
+    rounded = {1.005: "1.01", 2.6749999999: "2.68", 2.674999: "2.67", -2.675: "-2.68"}
     cases = {value: Decimal(digits) for value, digits in rounded.items()}
     cases |= dict.fromkeys([1e8, 1e300, float("inf"), float("nan"), None])
     check(spark, numbers.round_decimal("v"), "v double", cases)
@@ -77,6 +77,7 @@ def test_vintage_skips_numbers_that_are_no_year_and_a_leading_winery(spark):
 @pytest.mark.parametrize("expression", [f"hex({text.digest('a', 'b')})", tuple_hash("ab")])
 def test_keys_tell_where_one_field_ends(spark, expression):
     pairs = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("aÿ", None), ("a", "ÿ")]
+    pairs += [("a\N{REPLACEMENT CHARACTER}", None), ("a", "\N{REPLACEMENT CHARACTER}")]
     assert len(set(evaluate(spark, expression, "a string, b string", pairs).values())) == len(pairs)
 
 

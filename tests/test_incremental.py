@@ -81,7 +81,8 @@ def test_the_latest_report_wins_in_any_order_even_with_gaps(spark, folder, arriv
 def test_a_region_moves_only_to_a_nearer_station_or_an_equal_one_with_lower_id(spark, folder):
     lons = {"tie": 0.0, "nearer": 50.0, "stays": 100.0}
     schema = ", ".join([*(f"{level} string" for level in LEVELS), "lat double", "lon double"])
-    located = spark.createDataFrame([(n, None, None, None, 0.0, x) for n, x in lons.items()], schema)
+    regions = [(name, None, None, None, 0.0, lon) for name, lon in lons.items()]
+    located = spark.createDataFrame(regions, schema)
     lines = [station(0.0, lon) for lon in (-1.0, 1.0, 53.0, 101.0, 51.0, 99.0)]
     stations = combine(table(spark, "stations", lines))
     first, second = (stations.where(f"{n} station_id IN (1, 2, 3)") for n in ("", "NOT"))
@@ -90,7 +91,8 @@ def test_a_region_moves_only_to_a_nearer_station_or_an_equal_one_with_lower_id(s
     radiation.apply("first", located, first)
     with stopping_before_marker("radiation/.*second"), pytest.raises(Stopped):
         radiation.apply("second", located, second)
-    moved = radiation.apply("second", located, second).select("country", "old_station_id", "station_id")
+    changes = radiation.apply("second", located, second)
+    moved = changes.select("country", "old_station_id", "station_id")
     assert_same_rows(rows_of(moved), [("tie", 1, 0), ("nearer", 2, 4)])
     assert radiation.apply("renamed", located, second).isEmpty()
     current = rows_of(radiation.read().select("country", "station_id"))

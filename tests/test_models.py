@@ -63,7 +63,10 @@ def test_score_classes_are_the_best_split(spark, sample_dir):
     points = restated("merge_reviews", sample_dir).df().points
     splits = [(points[points <= cut], points[points > cut]) for cut in sorted(set(points))[:-1]]
     best = min(splits, key=lambda parts: sum(part.var(ddof=0) * len(part) for part in parts))
-    expected = [(n, float(p.mean()), len(p), int(p.min()), int(p.max())) for n, p in enumerate(best)]
+    expected = [
+        (number, float(part.mean()), len(part), int(part.min()), int(part.max()))
+        for number, part in enumerate(best)
+    ]
     assert_same_rows(rows_of(kmeans_scores(spark, sample_dir)), expected)
 
 
@@ -174,7 +177,8 @@ def test_predictions_are_null_only_without_training_rows(vintages, name):
 
 def test_every_awkward_review_gets_a_finite_prediction(spark, awkward_dir):
     expected = restated("review_vintages", awkward_dir).df()
-    expected = expected.merge(restated("join_measure", awkward_dir).df(), "left").sort_values("row_no")
+    radiation = restated("join_measure", awkward_dir).df()
+    expected = expected.merge(radiation, "left").sort_values("row_no")
     points = models.predict_points(spark, awkward_dir).toPandas().sort_values("row_no")
     shown = ["row_no", "points", "radiation_avg"]
     assert points[shown].to_numpy() == pytest.approx(expected[shown].to_numpy(), nan_ok=True)

@@ -11,13 +11,14 @@ def scatter(seed: int, n: int) -> list[tuple[float, float]]:
     """Dense clusters, one on the date line and one at a pole, and a few positions anywhere."""
     draw = np.random.default_rng(seed)
     spots = [(45, 7, 0.3), (45, 7, 0.02), (-40, 180, 1), (89.8, 0, 100)]
-    clusters = [draw.normal((lat, lon), (min(width, 1), width), (n, 2)) for lat, lon, width in spots]
+    clusters = [draw.normal(centre, (min(width, 1), width), (n, 2)) for *centre, width in spots]
     lat, lon = np.vstack([*clusters, draw.uniform((-90, -180), (90, 180), (n // 20, 2))]).T
-    return list(zip(lat.clip(-90, 90).round(2).tolist(), ((lon + 180) % 360 - 180).round(2).tolist()))
+    lat, lon = lat.clip(-90, 90), (lon + 180) % 360 - 180
+    return list(zip(lat.round(2).tolist(), lon.round(2).tolist()))
 
 
-SITES = [*scatter(1, 300), *[(45.0, 7.0)] * 500, (1.0, 0.0), (-1.0, 0.0), (-40.0, 180.0)]
-POINTS = [*scatter(2, 100), (0.0, 0.0), (90.0, 33.0), (-90.0, 0.0), (-40.0, -180.0), (-45.0, -173.0)]
+SITES = [*scatter(1, 1500), *[(45.0, 7.0)] * 500, (1.0, 0.0), (-1.0, 0.0), (-40.0, 180.0)]
+POINTS = [*scatter(2, 100), (0, 0), (90, 33), (-90, 0), (-40, -180), (-45, -173)]
 
 
 def search(spark, points, sites, **options) -> list[tuple]:

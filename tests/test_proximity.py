@@ -65,8 +65,9 @@ def test_crowded_cells_are_linked_only_by_a_true_link(spark, gap_km, n_clusters)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_growing_areas_bear_their_first_name_and_count_their_reviews(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    regions = restated("geocode_regions", data_dir).df().merge(restated("region_counts", data_dir).df())
-    places = regions[regions.matched].groupby(["place", "lat", "lon"], as_index=False).n_reviews.sum()
+    counts = restated("region_counts", data_dir).df()
+    regions = restated("geocode_regions", data_dir).filter("matched").df().merge(counts)
+    places = regions.groupby(["place", "lat", "lon"], as_index=False).n_reviews.sum()
     areas = [places.loc[list(members)] for members in flood(places[["lat", "lon"]], 5.0)]
     expected = [
         (place, area.place.min(), len(area), int(area.n_reviews.sum()))

@@ -15,8 +15,10 @@ def test_numbers_have_no_gaps_even_with_empty_partitions(either_way):
 
 
 def test_numbers_follow_the_order_with_nulls_first_and_text_by_code_point(either_way):
-    ordered = [(2, None), (2, "Z"), (2, "a"), (2, "Ｚ"), (2, "𝒵"), *[(1, f"{n:03}") for n in range(99)]]
-    rows = either_way.createDataFrame(random.Random(1).sample(ordered, len(ordered)), "a int, b string")
+    ordered = [(2, text) for text in (None, "Z", "a", "Ｚ", "𝒵")]
+    ordered += [(1, f"{number:03}") for number in range(99)]
+    shuffled = random.Random(1).sample(ordered, len(ordered))
+    rows = either_way.createDataFrame(shuffled, "a int, b string")
     expected = [(*row, n) for n, row in enumerate(ordered, 1)]
     assert rows_of(number_rows(rows, "n", ["a DESC", "b"])) == expected
 

@@ -8,8 +8,8 @@ from tests.helpers import rows_of
 
 
 def stats_of(spark, *groups: tuple) -> rankings.ScoreStats:
-    """Statistics over groups that are each given as (country, variety, points, number of reviews)."""
-    rows = [(country, variety, points, None) for country, variety, points, n in groups for _ in range(n)]
+    """Statistics over groups given as (country, variety, points, number of reviews)."""
+    rows = [(*values, None) for *values, n_reviews in groups for _ in range(n_reviews)]
     schema = "country string, variety string, points int, price double"
     return rankings.all_score_stats(spark.createDataFrame(rows, schema))
 
@@ -22,7 +22,8 @@ def test_varieties_need_more_than_twenty_reviews_and_tie_on_the_rounded_mean(spa
 
 
 def test_a_small_country_leaves_a_gap_in_the_ranks_but_takes_no_top_place(spark):
-    stats = stats_of(spark, *[(c, "v", 95 - i, n) for i, (c, n) in enumerate(zip("ABCD", (21, 5, 21, 21)))])
+    countries = [("A", "v", 95, 21), ("B", "v", 94, 5), ("C", "v", 93, 21), ("D", "v", 92, 21)]
+    stats = stats_of(spark, *countries)
     ranking = rankings.best_countries(stats.by_country)
     assert rows_of(ranking.select("country", "row_number")) == [("A", 1), ("C", 3), ("D", 4)]
     within_top = rankings.best_varieties_in_top_countries(stats, n_countries=2)
@@ -42,8 +43,8 @@ def test_the_runner_up_does_not_step_in_for_an_unpriced_top_score(spark):
 
 
 def test_a_constant_side_has_no_correlation(spark):
-    rows = spark.range(300).selectExpr("id AS points", "0.1D AS flat", "if(id < 9, -id, NULL) AS few")
-    found = sunshine.correlations(rows, "points", {"flat": "flat", "few": "few"})
+    rows = spark.range(300).selectExpr("id", "0.1D AS flat", "if(id < 9, -id, NULL) AS few")
+    found = sunshine.correlations(rows, "id", {"flat": "flat", "few": "few"})
     assert rows_of(found) == [("flat", 300, None), ("few", 9, pytest.approx(-1))]
 
 

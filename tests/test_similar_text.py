@@ -29,7 +29,7 @@ def compare_all(queries, candidates, max_edits: int = 2) -> list[tuple]:
 
 
 def join(spark, queries, candidates, max_edits: int = 2) -> list[tuple]:
-    sides = (spark.createDataFrame([(t,) for t in side], "t string") for side in (queries, candidates))
+    sides = (spark.createDataFrame(list(texts), "string") for texts in (queries, candidates))
     return rows_of(similar_text.closest_texts(*sides, max_edits))
 
 

@@ -22,7 +22,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     def text() -> str | None:
         return "".join(draw.choices(pieces, k=draw.randint(0, 5))) or None
 
-    rows = [(text(), number, draw.random() * 10.0 ** (number % 30), text()) for number in range(5000)]
+    rows = [(text(), n, draw.random() * 10.0 ** (n % 30), text()) for n in range(5000)]
     frame = spark.createDataFrame(rows, "first string, n int, x double, last string")
     write_csv(frame, str(tmp_path / "out"))
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"), frame.schema)), rows)
@@ -50,7 +50,8 @@ def test_review_files_bind_by_name_and_take_an_unnamed_column_as_line_number(spa
 def test_published_station_files_get_their_lines_numbered(spark, tmp_path):
     header, months = '"Country (code)",Name,North,East' + ",Month" * 12, ",1.5" * 12
     (tmp_path / "stations.csv").mkdir()
-    (tmp_path / "stations.csv" / "b.csv").write_text(f"{header}\nBB,Z,1,2{months}\nBB,A,3,?{months}")
+    second = f"{header}\nBB,Z,1,2{months}\nBB,A,3,?{months}"
+    (tmp_path / "stations.csv" / "b.csv").write_text(second)
     (tmp_path / "stations.csv" / "a.csv").write_text(f'{header}\nAA,"X, Y",5,6{months}\n')
     lines = read_table(spark, str(tmp_path), "stations")
     assert rows_of(lines.select("line_id", "source_file", "place", "lon", "m12")) == [

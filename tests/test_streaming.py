@@ -63,7 +63,8 @@ def test_each_valid_message_is_either_enriched_or_set_aside(spark, awkward_dir,
     with stopping_before_marker("unlocated/.*batch-1"), pytest.raises(StreamingQueryException):
         job.catch_up(stream)
     job.catch_up(stream)
-    enriched, waiting = (rows_of(t.read().select("message_id")) for t in (job.enriched, job.unlocated))
+    enriched = rows_of(job.enriched.read().select("message_id"))
+    waiting = rows_of(job.unlocated.read().select("message_id"))
     assert enriched and waiting
     valid = restated("feed_messages", awkward_dir).select("message_id").fetchall()
     assert_same_rows(enriched + waiting, valid)
