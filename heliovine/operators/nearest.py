@@ -124,7 +124,8 @@ def _with_first_bound(points: DataFrame, levels: list[Sized], k: int) -> DataFra
     """
     placed = _with_vector_and_cell(points).selectExpr("*", f"{_cell_at(len(levels))} AS _cell")
     bound = f"if(_n_sites >= {k}, {TO_FAR_CORNER}, {LONGEST_CHORD}) AS _bound"
-    return lookup(placed, levels[-1], ["_cell"], "left").selectExpr(*placed.columns, bound)
+    in_own_cell = lookup(placed, levels[-1], ["_cell"], "left")
+    return in_own_cell.selectExpr(*points.columns, *AXES, "_finest", bound)
 
 
 def _cell_levels(leaves: DataFrame, site_id: str) -> list[Sized]:

@@ -28,4 +28,4 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int =
         rows_per_file = math.ceil(rows.count() / n_batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
         n_files = sum(entry.endswith(".parquet") for entry in folder.names())
-    return watch_table(spark, folder.path, name, math.ceil(n_files / n_batches))
+    return watch_table(spark, folder.path, name, max(1, n_files // n_batches))
