@@ -10,7 +10,7 @@ EARTH_RADIUS_KM = 6371.0088
 AXES = ("x", "y", "z")
 
 # Distances that are equal to the millimetre count as equal.
-DISTANCE_DECIMALS = 6
+MM_PER_KM = 1_000_000
 
 # A chord of some six millimetres: more than that rounding and all floating-point error, so a
 # search that widens its bounds by this much cannot lose a tie.
@@ -55,5 +55,5 @@ def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
 
 
 def comparable_km(km: str) -> str:
-    """A distance rounded so that equal values mean a tie."""
-    return f"round({km}, {DISTANCE_DECIMALS})"
+    """A distance rounded so that equal values mean a tie, without the cost of a decimal."""
+    return f"(floor({km} * {MM_PER_KM} + 0.5) / {MM_PER_KM})"

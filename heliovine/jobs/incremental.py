@@ -13,6 +13,7 @@ from heliovine.functions.sphere import comparable_km
 from heliovine.operators.grouping import add_moments, moments, round_columns
 from heliovine.operators.joins import join_null_safe, missing_from
 from heliovine.plans import enrichment, regions, reviews, stations
+from heliovine.plans.enrichment import MATCH_COLUMNS
 from heliovine.plans.rankings import INPUT_COLUMNS, MEASURES, PAIR, POINTS, PRICES, ROUNDED
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS
 from heliovine.sources.datasets import BatchTable, KeyedTable
@@ -31,7 +32,7 @@ class ReviewTable:
 
         Reviews are stored with their digest, so the comparison never reads a stored note.
         """
-        if not self.table.find(batch):
+        if not self.table.has(batch):
             arrived = reviews.slim(reviews.valid_rows(raw), self.columns).distinct()
             if self.table.exists():
                 arrived = missing_from(arrived, self.table.read(), reviews.IDENTITY)
@@ -51,7 +52,7 @@ class RegionTable:
 
     def apply(self, batch: str, raw: Sequence[DataFrame]) -> None:
         """Add the regions of the valid rows of raw tables."""
-        if self.table.find(batch):
+        if self.table.has(batch):
             return
         arrived, last_id = regions.distinct_regions(reviews.valid_rows(raw)), 0
         if self.table.exists():
@@ -77,7 +78,7 @@ class VarietyStats:
         The batch's new reviews are stored first, so after a stop between the two writes the
         repeated batch finds them again.
         """
-        if self.table.find(batch):
+        if self.table.has(batch):
             return
         touched = moments(self.counted.apply(batch, raw), PAIR, MEASURES)
         if self.table.exists():
@@ -108,8 +109,6 @@ class StationYears:
 class RegionRadiation:
     """Each region's nearest station, kept current as more stations are loaded."""
 
-    MATCH = ("station_id", "distance_km", "radiation_avg")
-
     def __init__(self, folder: Location):
         self.table = KeyedTable(folder / "radiation", LEVELS)
         self.changes = BatchTable(folder / "changes")
@@ -119,10 +118,10 @@ class RegionRadiation:
 
         Only the new stations are searched: the best of them must beat the stored match.
         """
-        if not self.changes.find(batch):
+        if not self.changes.has(batch):
             self.changes.append(batch, self._improvements(located, new_stations))
         changes = self.changes.read(batch)
-        self.table.upsert(batch, changes.select(*LEVELS, *self.MATCH))
+        self.table.upsert(batch, changes.select(*LEVELS, *MATCH_COLUMNS))
         return changes
 
     def read(self) -> DataFrame:
@@ -130,11 +129,9 @@ class RegionRadiation:
         return self.table.read()
 
     def _improvements(self, located: DataFrame, new_stations: DataFrame) -> DataFrame:
-        points = located.select(*LEVELS, "lat", "lon")
-        nearest = enrichment.nearest_stations(points, new_stations, LEVELS)
-        offers = nearest.select(*LEVELS, *self.MATCH)
+        offers = enrichment.attach_station(located, new_stations).select(*LEVELS, *MATCH_COLUMNS)
         stored = self.table.read() if self.table.exists() else offers.limit(0)
-        old = stored.withColumnsRenamed({name: f"old_{name}" for name in self.MATCH})
+        old = stored.withColumnsRenamed({name: f"old_{name}" for name in MATCH_COLUMNS})
         km, old_km = comparable_km("distance_km"), comparable_km("old_distance_km")
         is_better = f"{km} < {old_km} OR ({km} = {old_km} AND station_id < old_station_id)"
         compared = join_null_safe(offers, old, LEVELS, "left")

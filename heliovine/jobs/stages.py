@@ -168,7 +168,9 @@ WAVES: tuple[dict[str, Stage], ...] = (
     },
     {
         "enrich_reviews": Stage(
-            enrich_reviews, ("enriched_reviews",), after=("merge_reviews", "nearest_station")
+            enrich_reviews,
+            ("enriched_reviews",),
+            after=("merge_reviews", "region_dimension", "geocode_regions", "nearest_station"),
         ),
     },
     {

@@ -2,7 +2,8 @@
 
 import dataclasses
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,26 +34,24 @@ class Study:
     def run(self, *goals: str) -> "Study":
         """Run what is not done yet of the named stages and those before them; by default of all."""
         wanted = _with_earlier_stages(goals or STAGES)
+        stamps = self._stamp_tables(wanted)
         for wave in WAVES:
-            due = [name for name in wave if name in wanted and not self.is_done(name)]
-            map_concurrently(self.space.spark, self._execute, due)
+            due = [name for name in wave if name in wanted and not self._is_done(name, stamps)]
+            map_concurrently(self.space.spark, partial(self._execute, stamps=stamps), due)
         return self
 
     def run_stage(self, name: str) -> "Study":
         """Run one stage, even if it is done, on the stored output of those before it."""
-        earlier = _with_earlier_stages([name]) - {name}
-        if missing := [stage for stage in STAGES if stage in earlier and not self.is_done(stage)]:
+        stamps = self._stamp_tables([name])
+        earlier = [stage for stage in _with_earlier_stages([name]) if stage != name]
+        if missing := [stage for stage in earlier if not self._is_done(stage, stamps)]:
             raise StaleInputError(f"run {', '.join(missing)} before {name}")
-        self._execute(name)
+        self._execute(name, stamps)
         return self
 
     def is_done(self, name: str) -> bool:
         """Whether a stage's datasets are finished and stem from the present input tables."""
-        writes = [self.space.dataset(made).current() for made in STAGES[name].makes]
-        if None in writes:
-            return False
-        sources = self._sources(name)
-        return all(write.facts["sources"] == sources for write in writes)
+        return self._is_done(name, self._stamp_tables([name]))
 
     def read(self, name: str) -> DataFrame:
         """A stored dataset or report."""
@@ -60,10 +59,9 @@ class Study:
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which every stored dataset, such as ``reviews`` or ``regions``, is a view."""
-        for stage in STAGES.values():
-            for name in set(stage.makes).difference(REPORT_NAMES):
-                if self.space.dataset(name).exists():
-                    self.read(name).createOrReplaceTempView(name)
+        for name in _datasets_of(STAGES):
+            if name not in REPORT_NAMES and self.space.dataset(name).exists():
+                self.read(name).createOrReplaceTempView(name)
         return self.space.spark.sql(statement)
 
     def row_counts(self) -> dict[str, int]:
@@ -82,24 +80,40 @@ class Study:
     def _facts(self, name: str) -> dict:
         return self.space.dataset(name).facts()
 
-    def _sources(self, name: str) -> dict[str, str]:
-        space = self.space
-        tables = {table for stage in _with_earlier_stages([name]) for table in STAGES[stage].tables}
-        return {table: find_table(space.spark, space.input_dir, table).stamp() for table in tables}
+    def _stamp_tables(self, stages: Iterable[str]) -> dict[str, str]:
+        spark, input_dir = self.space.spark, self.space.input_dir
+        return {name: find_table(spark, input_dir, name).stamp() for name in _tables_behind(stages)}
 
-    def _execute(self, name: str) -> None:
+    def _is_done(self, name: str, stamps: Mapping[str, str]) -> bool:
+        sources = {table: stamps[table] for table in _tables_behind([name])}
+        return all(self.space.dataset(made).stems_from(sources) for made in STAGES[name].makes)
+
+    def _execute(self, name: str, stamps: Mapping[str, str]) -> None:
         stage = STAGES[name]
-        stage.run(dataclasses.replace(self.space, sources=self._sources(name)))
-        for made in stage.makes:
-            facts = self._facts(made)
-            origin = f" from {facts['raw_rows']} raw rows" if "raw_rows" in facts else ""
-            log.info("%s stored %s: %d rows%s", name, made, facts["n_rows"], origin)
+        sources = {table: stamps[table] for table in _tables_behind([name])}
+        stage.run(dataclasses.replace(self.space, sources=sources))
+        touched = [*_datasets_of(stage.after), *stage.makes]
+        log.info("%s is done; rows in %s", name, ", ".join(map(self._describe, touched)))
+
+    def _describe(self, name: str) -> str:
+        facts = self._facts(name)
+        before = f" of {facts['raw_rows']} before cleaning" if "raw_rows" in facts else ""
+        return f"{name}: {facts['n_rows']}{before}"
 
 
-def _with_earlier_stages(names: Iterable[str]) -> set[str]:
+def _with_earlier_stages(names: Iterable[str]) -> list[str]:
+    """The named stages and all that they build on, in running order."""
     found = set()
     for name in names:
         if name not in STAGES:
             raise ValueError(f"unknown stage {name!r}; the stages are {', '.join(STAGES)}")
         found |= {name, *_with_earlier_stages(STAGES[name].after)}
-    return found
+    return [name for name in STAGES if name in found]
+
+
+def _tables_behind(stages: Iterable[str]) -> set[str]:
+    return {table for name in _with_earlier_stages(stages) for table in STAGES[name].tables}
+
+
+def _datasets_of(stages: Iterable[str]) -> list[str]:
+    return [dataset for name in stages for dataset in STAGES[name].makes]

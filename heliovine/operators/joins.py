@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heliovine.session import shuffle_partitions
 from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.heliovine.broadcastLimitBytes"
@@ -91,7 +92,7 @@ def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    spread = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+    spread = min(shuffle_partitions(facts.sparkSession), MAX_SPREAD)
     salts = spread * SALTS_PER_PARTITION
     # Salting by position spreads even identical rows. The checkpoint fixes the positions.
     dealt = checkpoint(facts.withColumn("_salt", F.monotonically_increasing_id() % salts))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from heliovine.functions.keys import tuple_hash
 from heliovine.functions.sphere import (
     AXES,
     CHORD_MARGIN,
@@ -23,9 +24,10 @@ from heliovine.functions.sphere import (
     unit_vector,
     vector_length,
 )
-from heliovine.operators.columns import aliased, named
+from heliovine.operators.columns import aliased, derive, named
 from heliovine.operators.joins import WORD_BYTES, Sized, lookup, sized
 from heliovine.operators.ranking import over, top_k_per_group
+from heliovine.session import shuffle_partitions
 from heliovine.sources.scratch import checkpoint_and_measure
 
 # Three coordinates of 21 bits make one 63-bit cell number.
@@ -74,19 +76,13 @@ def nearest_sites(
     leaves = sized(_contenders(sites, site_id, k))
     levels = _cell_levels(leaves.rows, site_id)
 
-    octants = f"explode(array({', '.join(f'{octant}L' for octant in _octants())}))"
-    search = _with_first_bound(points, levels, k).repartition(*point_key)
-    search = search.selectExpr("*", f"{octants} AS _parent")
-    carried = [*points.columns, *AXES, "_finest"]
-    tighter = f"least(_bound, {_kth_smallest('_to_site', k, point_key)}) AS _bound"
-    for depth, cells in enumerate(levels, 1):
-        search = (
-            lookup(search, cells, ["_parent"])
-            .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
-            .where(WITHIN_BOUND)
-            .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
-            .where(_needed_within(tolerance, depth) if tolerance else WITHIN_BOUND)
-        )
+    # A point is few bytes and much work, so its partitions must not be merged by size. Spark
+    # respects their number only if the shuffle is on a column that no earlier one used.
+    same_point = ["_lot", *point_key]
+    dealt = derive(points, _lot=tuple_hash(point_key))
+    dealt = dealt.repartition(shuffle_partitions(points.sparkSession), "_lot")
+    kth_witness = _kth_smallest("_to_site", k, same_point)
+    search = _descend(_with_first_bound(dealt, levels, k), levels, kth_witness, tolerance)
 
     site_columns = [name for name in sites.columns if name not in ("lat", "lon")]
     in_cells = leaves.select(
@@ -98,9 +94,10 @@ def nearest_sites(
     pairs = (
         lookup(search, in_cells, ["_parent"])
         .where(f"{TO_SITE} <= _bound + {CHORD_MARGIN}")
-        .selectExpr(*points.columns, *site_columns, f"{distance} AS distance_km")
+        .selectExpr(*dealt.columns, *site_columns, f"{distance} AS distance_km")
     )
-    return top_k_per_group(pairs, point_key, [comparable_km("distance_km"), site_id], k, "nearness")
+    order = [comparable_km("distance_km"), site_id]
+    return top_k_per_group(pairs, same_point, order, k, "nearness").drop("_lot")
 
 
 def _contenders(sites: DataFrame, site_id: str, k: int) -> DataFrame:
@@ -153,6 +150,25 @@ def _cell_levels(leaves: DataFrame, site_id: str) -> list[Sized]:
     ]
 
 
+def _descend(
+    points: DataFrame, levels: list[Sized], kth_witness: str, tolerance: Tolerance | None
+) -> DataFrame:
+    """A row for each point and each deepest cell, ``_parent``, that it has to look into."""
+    carried = [name for name in points.columns if name != "_bound"]
+    tighter = f"least(_bound, {kth_witness}) AS _bound"
+    octants = ", ".join(f"{octant}L" for octant in _octants())
+    search = points.selectExpr("*", f"explode(array({octants})) AS _parent")
+    for depth, cells in enumerate(levels, 1):
+        search = (
+            lookup(search, cells, ["_parent"])
+            .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
+            .where(WITHIN_BOUND)
+            .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
+            .where(_needed_within(tolerance, depth) if tolerance else WITHIN_BOUND)
+        )
+    return search
+
+
 def _kth_smallest(value: str, k: int, group: Sequence[str]) -> str:
     """The k-th smallest value of a group; null if it has fewer rows."""
     if k == 1:

@@ -11,6 +11,8 @@ from heliovine.operators.ranking import number_rows
 from heliovine.plans.regions import with_place
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS
 
+MATCH_COLUMNS = ("station_id", "distance_km", "radiation_avg")
+
 
 def nearest_stations(
     located: DataFrame,
@@ -57,6 +59,13 @@ def place_medians(places: DataFrame, stations: DataFrame, k: int = 3) -> DataFra
     )
 
 
+def attach_station(located: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the nearest station to rows with ``lat`` and ``lon``, searching once per position."""
+    position = ["lat", "lon"]
+    nearest = nearest_stations(located.select(*position).distinct(), stations, position)
+    return lookup(located, nearest.select(*position, *MATCH_COLUMNS), position)
+
+
 def attach_by_place(rows: DataFrame, by_place: DataFrame | Sized, how: str = "inner") -> DataFrame:
     """Join reviews or regions to a table that has one row per ``place``."""
     return lookup(with_place(rows), by_place, ["place"], how)
@@ -79,9 +88,8 @@ def attach_radiation(regions: DataFrame, region_radiation: DataFrame) -> DataFra
 
 def region_radiation(coordinates: DataFrame, stations: DataFrame) -> DataFrame:
     """Each matched, numbered region with its nearest station and that station's radiation."""
-    located = coordinates.where("matched").select("id_region", *LEVELS, "lat", "lon")
-    nearest = nearest_stations(located, stations, ["id_region"])
-    return nearest.select("id_region", *LEVELS, "station_id", "distance_km", "radiation_avg")
+    matched = attach_station(coordinates.where("matched"), stations)
+    return matched.select("id_region", *LEVELS, *MATCH_COLUMNS)
 
 
 def enrich(

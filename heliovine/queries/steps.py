@@ -89,8 +89,10 @@ def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all reviews from the best score down, and from the cheapest up within a score."""
-    merged = Inputs(spark, data_dir).reviews(*WINE)
-    return ranking.sort(merged, ["points DESC", "isnull(price)", "price", *WINE[:4]])
+    merged = reviews.slim(Inputs(spark, data_dir).valid_rows(), WINE).distinct()
+    # The digest breaks ties, so even a long run of equal rows can be split between tasks.
+    order = ["points DESC", "isnull(price)", "price", "text_digest"]
+    return ranking.sort(merged, order).drop("text_digest")
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ def write_csv(
 ) -> None:
     """Write to a folder that must not exist yet; files in name order keep the order of the rows.
 
+    Spark pads part numbers to five digits, so beyond 100,000 files compare them as numbers.
     ``single_file`` sends every row through one task and is meant for small results. ``split_by``
     moves a column into the names of subfolders, one for each of its values.
     """

@@ -28,6 +28,9 @@ SUBFOLDER_NAME = re.compile(r"([0-9]{6,})-([\w.-]+)")
 class NothingStoredError(FileNotFoundError):
     """A dataset was read before any write to it was finished."""
 
+    def __init__(self, folder: Location):
+        super().__init__(f"nothing finished is stored in {folder.path}")
+
 
 @dataclass
 class Write:
@@ -37,13 +40,9 @@ class Write:
     label: str
     folder: Location
 
-    def is_finished(self) -> bool:
-        """Whether all its rows were written."""
-        return (self.folder / MARKER).exists()
-
     @cached_property
     def facts(self) -> dict:
-        """What the marker records: ``n_rows``, ``schema`` and whatever the writer added."""
+        """What the marker records: ``n_rows``, ``format``, and whatever the writer added."""
         return json.loads((self.folder / MARKER).read_text())
 
     def finish(self, facts: dict) -> None:
@@ -52,7 +51,7 @@ class Write:
 
 
 class NumberedWrites:
-    """What all kinds of dataset share: a folder of numbered writes in one file format."""
+    """What all kinds of dataset share: a folder of numbered writes."""
 
     def __init__(self, folder: Location, file_format: str = "parquet"):
         if file_format not in FILE_FORMATS:
@@ -60,14 +59,25 @@ class NumberedWrites:
         self.folder = folder
         self.file_format = file_format
 
-    def _writes(self) -> list[Write]:
-        """All writes, finished or not, newest first."""
-        names = filter(None, map(SUBFOLDER_NAME.fullmatch, self.folder.names()))
+    def exists(self) -> bool:
+        """Whether any write was finished."""
+        return bool(self._finished())
+
+    def _begun(self) -> list[Write]:
+        """All writes, newest first."""
+        return self._as_writes(self.folder.glob("*"))
+
+    def _finished(self) -> list[Write]:
+        """The writes that count, newest first."""
+        return self._as_writes([path.split("/")[0] for path in self.folder.glob(f"*/{MARKER}")])
+
+    def _as_writes(self, subfolders: list[str]) -> list[Write]:
+        names = filter(None, map(SUBFOLDER_NAME.fullmatch, subfolders))
         writes = [Write(int(name[1]), name[2], self.folder / name[0]) for name in names]
-        return sorted(writes, key=lambda write: -write.number)
+        return sorted(writes, key=lambda write: write.number, reverse=True)
 
     def _begin(self, label: str) -> Write:
-        number = 1 + max((write.number for write in self._writes()), default=0)
+        number = 1 + max((write.number for write in self._begun()), default=0)
         name = f"{number:06d}-{label}"
         if not SUBFOLDER_NAME.fullmatch(name):
             raise ValueError(f"use only letters, digits, '_', '.' and '-' in a label: {label!r}")
@@ -85,32 +95,36 @@ class NumberedWrites:
 
     def _load(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
-            raise NothingStoredError(self.folder.path)
+            raise NothingStoredError(self.folder)
         schema = StructType.fromJson(writes[0].facts["schema"])
         paths = [write.folder.path for write in writes]
         if writes[0].facts["format"] == "csv":
             return read_csv(self.folder.spark, paths, schema)
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
-    def exists(self) -> bool:
-        """Whether any write was finished."""
-        return any(write.is_finished() for write in self._writes())
-
 
 class Dataset(NumberedWrites):
     """A result that each run replaces as a whole: readers see the newest finished write."""
 
-    def current(self) -> Write | None:
-        """The write that readers see, if there is one."""
-        return next((write for write in self._writes() if write.is_finished()), None)
+    def current(self) -> Write:
+        """The write that readers see."""
+        finished = self._finished()
+        if not finished:
+            raise NothingStoredError(self.folder)
+        return finished[0]
 
     def facts(self) -> dict:
         """What was recorded with the current rows, such as their number, ``n_rows``."""
-        return self._required().facts
+        return self.current().facts
+
+    def stems_from(self, sources: Mapping[str, str]) -> bool:
+        """Whether there are current rows, in the wanted format, made from just these sources."""
+        facts = self.facts() if self.exists() else {}
+        return facts.get("sources") == sources and facts["format"] == self.file_format
 
     def read(self) -> DataFrame:
         """The current rows, with the schema they were written with."""
-        current = self._required()
+        current = self.current()
         if current.facts.get("in_batches"):
             return BatchTable(current.folder).read()
         return self._load([current])
@@ -121,7 +135,7 @@ class Dataset(NumberedWrites):
         sources: Mapping[str, str] | None = None,
         single_file: bool = False,
         observation: Observation | None = None,
-    ) -> Write:
+    ) -> None:
         """Store ``rows`` in place of the current ones.
 
         The marker records ``sources``, the state of whatever the rows were made from, and the
@@ -130,60 +144,51 @@ class Dataset(NumberedWrites):
         write = self._begin("version")
         facts = self._fill(write, rows, single_file)
         write.finish({**facts, **(observation.get if observation else {}), "sources": sources})
-        return write
 
     def replace_in_batches(
         self, batches: Mapping[str, Callable[[], DataFrame]], sources: Mapping[str, str]
-    ) -> Write:
+    ) -> None:
         """Like :meth:`replace`, but save each named batch as soon as it is done.
 
         After a stop, a call with the same batch names and ``sources`` keeps the saved batches.
         """
-        plan = json.dumps([sorted(batches), sources], sort_keys=True)
+        plan = json.dumps([sorted(batches), sources, self.file_format], sort_keys=True)
         label = f"version-{hashlib.sha256(plan.encode()).hexdigest()[:16]}"
-        write = next(iter(self._writes()), None)
-        if write is None or write.label != label or write.is_finished():
+        write = next(iter(self._begun()), None)
+        if write is None or write.label != label or write in self._finished():
             write = self._begin(label)
         table = BatchTable(write.folder, self.file_format)
-        saved = [table.find(name) or table.append(name, make()) for name, make in batches.items()]
-        n_rows = sum(batch.facts["n_rows"] for batch in saved)
-        write.finish({"n_rows": n_rows, "in_batches": True, "sources": sources})
-        return write
-
-    def _required(self) -> Write:
-        current = self.current()
-        if current is None:
-            raise NothingStoredError(self.folder.path)
-        return current
+        for name, make_rows in batches.items():
+            if not table.has(name):
+                table.append(name, make_rows())
+        facts = {"n_rows": table.count(), "format": self.file_format, "in_batches": True}
+        write.finish({**facts, "sources": sources})
 
 
 class NamedBatches(NumberedWrites):
     """A table built from batches. A batch whose name was applied before is ignored."""
 
-    def find(self, batch: str) -> Write | None:
-        """The write that applied a batch, if it was applied."""
-        return next((w for w in self._writes() if w.label == batch and w.is_finished()), None)
+    def has(self, batch: str) -> bool:
+        """Whether a batch was applied."""
+        return any(write.label == batch for write in self._finished())
 
 
 class BatchTable(NamedBatches):
     """A table that only grows."""
 
-    def append(self, batch: str, rows: DataFrame) -> Write:
+    def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows of a batch, exactly once."""
-        write = self.find(batch)
-        if write is None:
+        if not self.has(batch):
             write = self._begin(batch)
             write.finish(self._fill(write, rows))
-        return write
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those that one batch added."""
-        wanted = (write for write in self._writes() if batch in (None, write.label))
-        return self._load([write for write in wanted if write.is_finished()])
+        return self._load([write for write in self._finished() if batch in (None, write.label)])
 
     def count(self) -> int:
         """The number of rows, without reading them."""
-        return sum(write.facts["n_rows"] for write in self._writes() if write.is_finished())
+        return sum(write.facts["n_rows"] for write in self._finished())
 
 
 class KeyedTable(NamedBatches):
@@ -212,7 +217,7 @@ class KeyedTable(NamedBatches):
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Apply a batch that has at most one row per key, exactly once."""
-        if self.find(batch) is None:
+        if not self.has(batch):
             self._add(batch, rows)
         if len(self._pieces()) > self.compact_after:
             self._add(self.COMPACTED, self.read())
@@ -232,7 +237,7 @@ class KeyedTable(NamedBatches):
     def _pieces(self) -> list[Write]:
         """The finished writes back to the last compaction."""
         pieces = []
-        for write in filter(Write.is_finished, self._writes()):
+        for write in self._finished():
             pieces.append(write)
             if write.label == self.COMPACTED:
                 break

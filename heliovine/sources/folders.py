@@ -20,12 +20,17 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below a folder that match a pattern, relative to the folder."""
+        system, path = (self / pattern)._resolve()
+        statuses = system.globStatus(path)
+        if statuses is None:
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        # Joined in the JVM, as fetching the matches one by one would take a call for each.
+        matches = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.collection.mutable.ArraySeq").make(matches).mkString("\n")
+        depth = pattern.count("/") + 1
+        return ["/".join(match.split("/")[-depth:]) for match in listing.splitlines()]
 
     def stamp(self) -> str:
         """A text that changes when files here are added, removed, resized or all written anew."""
@@ -64,5 +69,8 @@ class Location:
         system.deleteOnExit(path)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

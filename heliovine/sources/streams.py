@@ -27,5 +27,5 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int =
         folder = scratch_folder(spark) / name
         rows_per_file = math.ceil(rows.count() / n_batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-        n_files = sum(entry.endswith(".parquet") for entry in folder.names())
+        n_files = len(folder.glob("*.parquet"))
     return watch_table(spark, folder.path, name, max(1, n_files // n_batches))

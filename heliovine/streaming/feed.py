@@ -35,7 +35,7 @@ class MergeReviews(StreamJob):
         self.reviews.append(batch, rows)
 
     def is_saved(self, batch: str) -> bool:
-        return self.reviews.find(batch) is not None
+        return self.reviews.has(batch)
 
 
 class BestVarieties(StreamJob):
@@ -86,7 +86,7 @@ class MonthlyScores(StreamJob):
         self.months.upsert(batch, rows)
 
     def is_saved(self, batch: str) -> bool:
-        return self.months.find(batch) is not None
+        return self.months.has(batch)
 
 
 class EnrichReviews(StreamJob):
@@ -112,4 +112,4 @@ class EnrichReviews(StreamJob):
             self.unlocated.append(batch, waiting)
 
     def is_saved(self, batch: str) -> bool:
-        return self.unlocated.find(batch) is not None
+        return self.unlocated.has(batch)

@@ -62,7 +62,7 @@ def test_a_stop_between_counting_and_summing_loses_and_doubles_nothing(spark, fo
     shown = stats.read().select("variety", "number_tested", "points_stddev", "price_mean")
     expected = [(None, 2, Decimal("7.07"), Decimal("10.00")), ("Untouched", 1, None, None)]
     assert_same_rows(rows_of(shown), expected)
-    assert stats.table.find("later").facts["n_rows"] == 1
+    assert spark.read.parquet(f"{folder.path}/statistics/000003-later").count() == 1
 
 
 @pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 1, 0)])

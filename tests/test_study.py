@@ -95,6 +95,15 @@ def test_a_changed_table_outdates_just_what_stems_from_it(spark, awkward_dir, tm
     assert study.run_stage("geocode_regions").is_done("geocode_regions")
 
 
+def test_a_stage_reports_the_rows_it_read_and_stored(finished, caplog):
+    counts = finished.row_counts()
+    with caplog.at_level("INFO", "heliovine"):
+        finished.run_stage("enrich_reviews")
+    assert f" reviews: {counts['reviews']} of {counts['raw_rows']} before cleaning" in caplog.text
+    for name in ("regions", "enriched_reviews"):
+        assert f" {name}: {counts[name]}" in caplog.text
+
+
 def test_an_unknown_stage_is_refused(finished):
     with pytest.raises(ValueError, match="the stages are merge_reviews"):
         finished.run("bottling")
