@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 
 def tuple_hash(columns: Sequence[str]) -> str:
-    """A 64-bit hash for estimates, where a rare collision does no harm.
+    """A 64-bit hash, for uses in which a rare collision does no harm.
 
     Spark's hash skips nulls, so which columns are null is hashed too: that keeps (a, null, b)
     apart from (a, b, null).

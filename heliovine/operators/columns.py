@@ -1,9 +1,16 @@
-"""Naming SQL expressions, for use with the DataFrame API."""
+"""Putting SQL expressions together, for use with the DataFrame API."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def array_of(elements: Iterable[str]) -> str:
+    """An array of expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def aliased(**expressions: str) -> list[str]:
     """Expressions under the names of their keywords, ready for ``selectExpr``."""
     return [f"{expression} AS `{name}`" for name, expression in expressions.items()]

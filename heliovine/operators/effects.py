@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from heliovine.operators.columns import aliased, derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import WORD_BYTES, Sized, lookup
+from heliovine.operators.joins import WORD_BYTES, Sized, lookup, total_bytes
 from heliovine.operators.ranking import number_rows, over
+from heliovine.session import partitions_for
 from heliovine.sources.scratch import cached, checkpoint_and_measure
 
 # No effect is farther than this from the true minimum, relative to the spread of the values.
@@ -33,8 +34,10 @@ def ridge_effects(
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only with a positive penalty")
+    cells = summarise(rows, [*context, key], n="count(*)", total=f"sum({value})")
     cells, seen = checkpoint_and_measure(
-        summarise(rows, [*context, key], n="count(*)", total=f"sum({value})"),
+        cells,
+        n_bytes=total_bytes(cells),
         mean="coalesce(sum(total) / sum(n), 0)",
         spread="stddev_pop(total / n)",
     )
@@ -47,6 +50,7 @@ def ridge_effects(
         return f"{amount} - share * sum({amount}) {over(context)}"
 
     cells = lookup(cells, keys.select(key, "index"), [key]).drop(key)
+    cells = cells.repartition(partitions_for(rows.sparkSession, seen["n_bytes"]), *context)
     cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)")
 
     def multiply(effects: np.ndarray) -> np.ndarray:

@@ -6,12 +6,12 @@ the starts compete on a small weighted sample that favours remote rows (Bachem,
 Lloyd's steps then run over all rows, each as one aggregation.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.ranking import running_totals, top_k
 from heliovine.sources.scratch import checkpoint_and_measure
@@ -40,7 +40,7 @@ def cluster(
     rows, seen = checkpoint_and_measure(
         rows,
         mean=_mean(columns, weight),
-        varies=_array(f"min({name}) < max({name})" for name in columns),
+        varies=array_of(f"min({name}) < max({name})" for name in columns),
     )
     centred = zip(columns, seen["mean"], seen["varies"])
     features = [f"({name} - ({mean}D))" for name, mean, varies in centred if varies]
@@ -65,8 +65,8 @@ def best_two_way_split(histogram: DataFrame, value: str, weight: str) -> Column:
     In one dimension k-means needs no starting guess: clusters are intervals, and running totals
     over the distinct values score every possible cut. Null below two distinct values.
     """
-    masses = histogram.selectExpr(value, *aliased(n=weight, mass=f"double({weight}) * {value}"))
-    cuts = running_totals(masses, [], value, ["n", "mass"]).where("n_so_far < n_total")
+    masses = derive(histogram, one_group="true", n=weight, mass=f"double({weight}) * {value}")
+    cuts = running_totals(masses, ["one_group"], value, ["n", "mass"]).where("n_so_far < n_total")
     gap = "(mass_total - mass_so_far) / (n_total - n_so_far) - mass_so_far / n_so_far"
     separation = f"pow({gap}, 2) * n_so_far * (n_total - n_so_far)"
     return top_k(cuts, [f"{separation} DESC", value], 1).select(value).scalar()
@@ -75,7 +75,10 @@ def best_two_way_split(histogram: DataFrame, value: str, weight: str) -> Column:
 def _refine(
     rows: DataFrame, features: Sequence[str], weight: str, centres: np.ndarray, k: int
 ) -> np.ndarray:
-    """Take Lloyd's steps, and return centres whose clusters hardly change with one more."""
+    """Take Lloyd's steps, and return centres whose clusters hardly change with one more.
+
+    While there are fewer than k clusters, the farthest row of the widest one founds another.
+    """
     earlier = None
     for _ in range(MAX_STEPS):
         before = "-1" if earlier is None else _nearest(_distances(features, earlier))
@@ -86,8 +89,8 @@ def _refine(
             size=f"sum({weight})",
             moved=f"sum(if(cluster = before, 0, {weight}))",
             mean=_mean(features, weight),
-            outpost=_array(f"max_by({name}, array_min(distances))" for name in features),
-            extent=f"array_max({_array(f'max({name}) - min({name})' for name in features)})",
+            outpost=array_of(f"max_by({name}, array_min(distances))" for name in features),
+            extent=f"array_max({array_of(f'max({name}) - min({name})' for name in features)})",
         ).collect()
         if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
             return earlier
@@ -100,17 +103,13 @@ def _refine(
     return centres
 
 
-def _array(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
-
-
 def _mean(features: Sequence[str], weight: str) -> str:
-    return _array(f"sum({weight} * {name}) / sum({weight})" for name in features)
+    return array_of(f"sum({weight} * {name}) / sum({weight})" for name in features)
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> str:
     """An array of a row's squared distances to the centres."""
-    return _array(
+    return array_of(
         " + ".join(f"pow({name} - ({at}D), 2)" for name, at in zip(features, centre))
         for centre in centres.tolist()
     )

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from heliovine.operators.columns import array_of
+
 # Standardised features that leave less variance than this in some direction are collinear.
 COLLINEAR = 1e-12
 
@@ -34,10 +36,6 @@ def fit_line(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit
     """
     names = [*features, target]
     upper = np.triu_indices(len(names))
-
-    def array_of(aggregates) -> str:
-        return f"array({', '.join(aggregates)})"
-
     n_rows, means, varies, products = rows.selectExpr(
         "count(*)",
         array_of(f"avg({name})" for name in names),

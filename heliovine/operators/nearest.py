@@ -1,11 +1,10 @@
 """The nearest sites to each point on the globe, when both tables are large.
 
-Sites are grouped into nested cubic cells over their unit vectors. A cell records the box around
-its sites and one of them as a witness. All points descend through the cells together, one
-equi-join per level: a witness proves that a site lies within some distance of the point, and
-cells whose box is farther away than that are dropped. A point thus follows a handful of cells
-per level, whether it lies inside a dense network or an ocean away from it, and the number of
-levels grows only with the logarithm of the density. Nothing that could win is ever dropped.
+Sites are grouped into nested cells. All points descend through them together, one equi-join per
+level: a cell's witness proves that a site lies within some distance of the point, and cells whose
+box is farther away than that are dropped. A point thus follows a handful of cells per level,
+whether it lies inside a dense network or an ocean away from it, and the number of levels grows
+only with the logarithm of the density. Nothing that could win is ever dropped.
 """
 
 from collections.abc import Sequence
@@ -24,29 +23,21 @@ from heliovine.functions.sphere import (
     unit_vector,
     vector_length,
 )
-from heliovine.operators.columns import aliased, derive, named
-from heliovine.operators.joins import WORD_BYTES, Sized, lookup, sized
+from heliovine.operators.columns import aliased, derive
+from heliovine.operators.joins import Sized, lookup
 from heliovine.operators.ranking import over, top_k_per_group
-from heliovine.session import shuffle_partitions
-from heliovine.sources.scratch import checkpoint_and_measure
-
-# Three coordinates of 21 bits make one 63-bit cell number.
-AXIS_BITS = 21
-
-# Bits per axis at each level: the eight octants, then cells from 3,200 km down to 12 m wide.
-LEVEL_BITS = (1, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20)
-
-# The descent ends at the first level where no cell holds more sites than this.
-LEAF_SITES = 256
+from heliovine.operators.site_cells import cell_at, group_into_cells, octants
+from heliovine.session import partitions_for
 
 LONGEST_CHORD = 2.0
 
 # Chords from a point to a site or witness, and to the nearest and farthest spot of a cell's box.
-TO_SITE = vector_length(f"{axis} - _site_{axis}" for axis in AXES)
-TO_BOX = vector_length(f"greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)" for axis in AXES)
-TO_FAR_CORNER = vector_length(f"greatest({a} - _low_{a}, _high_{a} - {a})" for a in AXES)
+TO_SITE = vector_length(f"{x} - _site_{x}" for x in AXES)
+TO_BOX = vector_length(f"greatest(_low_{x} - {x}, {x} - _high_{x}, 0)" for x in AXES)
+TO_FAR_CORNER = vector_length(f"greatest({x} - _low_{x}, _high_{x} - {x})" for x in AXES)
 
-WITHIN_BOUND = f"_to_box <= _bound + {CHORD_MARGIN}"
+# A point's _bound is a chord within which enough sites are known to lie.
+REACH = f"_bound + {CHORD_MARGIN}"
 
 
 @dataclass(frozen=True)
@@ -73,81 +64,37 @@ def nearest_sites(
     """
     if k < 1 or (tolerance and k > 1):
         raise ValueError("k must be at least 1, and exactly 1 with a tolerance")
-    leaves = sized(_contenders(sites, site_id, k))
-    levels = _cell_levels(leaves.rows, site_id)
+    cells = group_into_cells(sites, site_id, per_position=k)
 
     # A point is few bytes and much work, so its partitions must not be merged by size. Spark
     # respects their number only if the shuffle is on a column that no earlier one used.
     same_point = ["_lot", *point_key]
-    dealt = derive(points, _lot=tuple_hash(point_key))
-    dealt = dealt.repartition(shuffle_partitions(points.sparkSession), "_lot")
-    kth_witness = _kth_smallest("_to_site", k, same_point)
-    search = _descend(_with_first_bound(dealt, levels, k), levels, kth_witness, tolerance)
+    dealt = derive(points, _lot=tuple_hash(point_key), **unit_vector())
+    dealt = dealt.repartition(partitions_for(points.sparkSession, cells.sites.n_bytes), "_lot")
+
+    bounded = _with_first_bound(dealt, cells.levels, k)
+    search = _descend(bounded, cells.levels, _kth_smallest("_to_site", k, same_point), tolerance)
 
     site_columns = [name for name in sites.columns if name not in ("lat", "lon")]
-    in_cells = leaves.select(
-        *site_columns,
-        *[f"{name} AS _site_{name}" for name in ("lat", "lon", *AXES)],
-        f"{_cell_at(len(levels))} AS _parent",
-    )
     distance = great_circle_km("lat", "lon", "_site_lat", "_site_lon")
     pairs = (
-        lookup(search, in_cells, ["_parent"])
-        .where(f"{TO_SITE} <= _bound + {CHORD_MARGIN}")
-        .selectExpr(*dealt.columns, *site_columns, f"{distance} AS distance_km")
+        lookup(search, cells.sites, ["_parent"])
+        .where(f"{TO_SITE} <= {REACH}")
+        .selectExpr("_lot", *points.columns, *site_columns, f"{distance} AS distance_km")
     )
     order = [comparable_km("distance_km"), site_id]
     return top_k_per_group(pairs, same_point, order, k, "nearness").drop("_lot")
 
 
-def _contenders(sites: DataFrame, site_id: str, k: int) -> DataFrame:
-    """Sites with their vector and finest cell. At one position only the k lowest ids can win."""
-    kept = top_k_per_group(sites, ["lat", "if(abs(lat) < 90, lon, 0)"], [site_id], k)
-    return _with_vector_and_cell(kept)
-
-
-def _with_vector_and_cell(rows: DataFrame) -> DataFrame:
-    steps, vector = 1 << AXIS_BITS, unit_vector()
-    x, y, z = (f"least(floor(({at} + 1) * {steps // 2}), {steps - 1})" for at in vector.values())
-    finest = f"({x} * {steps} + {y}) * {steps} + {z}"
-    return rows.selectExpr("*", *aliased(**vector, _finest=finest))
-
-
 def _with_first_bound(points: DataFrame, levels: list[Sized], k: int) -> DataFrame:
-    """Add a ``_bound`` within which k sites are known to lie.
+    """Take a first ``_bound`` from each point's own deepest cell.
 
-    Most points have enough sites in their own small cell, and then follow little more than that
-    cell's ancestors through the upper levels.
+    Most points find enough sites there, and then follow little more than that cell's ancestors
+    through the upper levels.
     """
-    placed = _with_vector_and_cell(points).selectExpr("*", f"{_cell_at(len(levels))} AS _cell")
-    bound = f"if(_n_sites >= {k}, {TO_FAR_CORNER}, {LONGEST_CHORD}) AS _bound"
-    in_own_cell = lookup(placed, levels[-1], ["_cell"], "left")
-    return in_own_cell.selectExpr(*points.columns, *AXES, "_finest", bound)
-
-
-def _cell_levels(leaves: DataFrame, site_id: str) -> list[Sized]:
-    """The cells of each level below the octants, as deep as the densest spot requires."""
-    depths = range(1, len(LEVEL_BITS))
-    enclosing = ", ".join(f"({at}, {_cell_at(at)}, {_cell_at(at - 1)})" for at in depths)
-    members = leaves.selectExpr(
-        site_id, *AXES, f"inline(array({enclosing})) AS (_depth, _cell, _parent)"
-    )
-    summary = named(
-        _n_sites="count(*)",
-        **{f"_low_{axis}": f"min({axis})" for axis in AXES},
-        **{f"_high_{axis}": f"max({axis})" for axis in AXES},
-        **{f"_site_{axis}": f"min_by({axis}, {site_id})" for axis in AXES},
-    )
-    cells, seen = checkpoint_and_measure(
-        members.groupBy("_depth", "_cell", "_parent").agg(*summary),
-        last_crowded=f"coalesce(max(if(_n_sites > {LEAF_SITES}, _depth, 0)), 0)",
-        n_cells=f"array({', '.join(f'count(if(_depth = {depth}, 1, NULL))' for depth in depths)})",
-    )
-    cell_bytes = WORD_BYTES * (1 + len(cells.columns))
-    return [
-        Sized(cells.where(f"_depth = {depth}"), n_cells * cell_bytes)
-        for depth, n_cells in zip(depths[: seen["last_crowded"] + 1], seen["n_cells"])
-    ]
+    in_own_cell = lookup(derive(points, _cell=cell_at(len(levels))), levels[-1], ["_cell"], "left")
+    bound = f"if(_n_sites >= {k}, {TO_FAR_CORNER}, {LONGEST_CHORD})"
+    return in_own_cell.selectExpr(*points.columns, f"{bound} AS _bound")
 
 
 def _descend(
@@ -156,15 +103,15 @@ def _descend(
     """A row for each point and each deepest cell, ``_parent``, that it has to look into."""
     carried = [name for name in points.columns if name != "_bound"]
     tighter = f"least(_bound, {kth_witness}) AS _bound"
-    octants = ", ".join(f"{octant}L" for octant in _octants())
-    search = points.selectExpr("*", f"explode(array({octants})) AS _parent")
+    within_reach = f"_to_box <= {REACH}"
+    search = derive(points, _parent=f"explode({octants()})")
     for depth, cells in enumerate(levels, 1):
         search = (
             lookup(search, cells, ["_parent"])
             .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
-            .where(WITHIN_BOUND)
+            .where(within_reach)
             .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
-            .where(_needed_within(tolerance, depth) if tolerance else WITHIN_BOUND)
+            .where(_needed_within(tolerance, depth) if tolerance else within_reach)
         )
     return search
 
@@ -179,22 +126,6 @@ def _kth_smallest(value: str, k: int, group: Sequence[str]) -> str:
 
 def _needed_within(tolerance: Tolerance, depth: int) -> str:
     """Whether a cell may hold the site that set the bound, or one better by the tolerance."""
-    sets_bound = f"_to_site <= _bound + {CHORD_MARGIN} OR _parent = {_cell_at(depth)}"
+    sets_bound = f"_to_site <= {REACH} OR _parent = {cell_at(depth)}"
     to_beat = km_to_chord(f"({chord_to_km('_bound')} - {tolerance.extra_km}) / {tolerance.factor}")
     return f"{sets_bound} OR _to_box <= {to_beat} + {CHORD_MARGIN}"
-
-
-def _pack(x: int, y: int, z: int) -> int:
-    return (x << AXIS_BITS | y) << AXIS_BITS | z
-
-
-def _cell_at(depth: int) -> str:
-    """A site's cell at one level, numbered by its centre so that levels share no number."""
-    width = 1 << (AXIS_BITS - LEVEL_BITS[depth])
-    corner, half = (1 << AXIS_BITS) - width, width // 2
-    return f"(_finest & {_pack(corner, corner, corner)}L | {_pack(half, half, half)}L)"
-
-
-def _octants() -> list[int]:
-    centres = (1 << (AXIS_BITS - 2), 3 << (AXIS_BITS - 2))
-    return [_pack(x, y, z) for x in centres for y in centres for z in centres]

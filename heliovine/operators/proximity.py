@@ -22,7 +22,7 @@ from heliovine.functions.sphere import (
     unit_vector,
     vector_length,
 )
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.components import connected_components
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
@@ -119,8 +119,8 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
         parts = (f"floor((cell.{x} + {by}) / {BLOCK_CELLS}) AS {x}" for x, by in zip(AXES, shifts))
         return f"struct({', '.join(parts)})"
 
-    around = ", ".join(map(block, product((-REACH_CELLS, REACH_CELLS), repeat=len(AXES))))
-    visitors = cells.selectExpr(*_as_side(cells, "a"), f"inline(array({around}))")
+    around = array_of(map(block, product((-REACH_CELLS, REACH_CELLS), repeat=len(AXES))))
+    visitors = cells.selectExpr(*_as_side(cells, "a"), f"inline({around})")
     hosts = cells.selectExpr(*_as_side(cells, "b"), f"inline(array({block((0, 0, 0))}))")
     return visitors.join(hosts, list(AXES)).where("a_node < b_node")
 

@@ -46,9 +46,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
 def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str | None = None) -> DataFrame:
     """The first ``k`` rows, numbered from 1 if a ``name`` is given. Each task sends at most k."""
     first = sort(rows, order).limit(k)
-    if name is None:
-        return first
-    return first.withColumn(name, F.expr(f"bigint(row_number() {over([], order)})"))
+    return first if name is None else number_rows(first, name, order)
 
 
 def top_k_per_group(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import is_plain_number
 from heliovine.functions.text import empty_to_null, literal
-from heliovine.operators.columns import derive
+from heliovine.operators.columns import array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized
 from heliovine.operators.ranking import sort
@@ -138,7 +138,7 @@ def _profile(table_name: str, table: DataFrame) -> DataFrame:
     values = summarise(cells, ["column_name", "value"], n="count(*)")
     # One weightless row per column gives an empty table its rows too.
     placeholders = table.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(array({', '.join(map(literal, columns))}))", "NULL", "0"
+        f"explode({array_of(map(literal, columns))})", "NULL", "0"
     )
     return summarise(
         derive(values.union(placeholders), source_table=literal(table_name)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from heliovine.functions.csv_text import field_value, split_fields, split_records
 from heliovine.functions.numbers import is_plain_number
 from heliovine.functions.text import literal
-from heliovine.operators.columns import derive
+from heliovine.operators.columns import array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.plans.reviews import rejection_reason
 from heliovine.schemas import EXTENDED_COLUMNS
@@ -20,7 +20,7 @@ def records(files: DataFrame) -> DataFrame:
     A record is ``malformed`` if it has more or fewer fields than the header. A file without
     records keeps one row, in which both are null.
     """
-    wanted = f"array({', '.join(map(literal, EXTENDED_COLUMNS))})"
+    wanted = array_of(map(literal, EXTENDED_COLUMNS))
     positions = f"transform({wanted}, name -> int(array_position(header, name)) - 1)"
     split = _one_row_per_record(derive(_with_header(files), positions=positions))
     values = {

@@ -6,7 +6,7 @@ from heliovine.functions.numbers import parse_double
 from heliovine.functions.places import search_text
 from heliovine.functions.sphere import AXES, great_circle_km, on_globe, unit_vector, vector_length
 from heliovine.functions.text import literal
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup
 from heliovine.operators.proximity import chain_clusters
@@ -72,11 +72,11 @@ def geocode(regions: DataFrame, places: DataFrame | Sized) -> DataFrame:
 def geocode_with_fallback(regions: DataFrame, places: DataFrame) -> DataFrame:
     """Locate each region by the narrowest of its levels that was found; nulls if none was."""
     texts = {level: search_text(*dict.fromkeys([level, "country"])) for level in LEVELS}
-    tries = ", ".join(
+    tries = array_of(
         f"({depth}, '{level}', if({level} IS NULL, NULL, {text}))"
         for depth, (level, text) in enumerate(texts.items())
     )
-    attempts = regions.selectExpr(*LEVELS, f"inline(array({tries})) AS (depth, level_name, place)")
+    attempts = regions.selectExpr(*LEVELS, f"inline({tries}) AS (depth, level_name, place)")
     answered = lookup(
         attempts.where("place IS NOT NULL"), places.select("place", "lat", "lon"), ["place"], "left"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import pearson
-from heliovine.operators.columns import derive
+from heliovine.operators.columns import array_of, derive
 from heliovine.operators.grouping import keep_supported, summarise, with_overall
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import over, running_totals
@@ -33,8 +33,8 @@ def keep_unbeaten(rows: DataFrame) -> DataFrame:
 
 def quantiles_by_points(reviews: DataFrame) -> DataFrame:
     """Estimated price quantiles at each score, from sketches that merge across tasks."""
-    shares = ", ".join(map(str, QUANTILES.values()))
-    estimates = f"percentile_approx(price, array({shares}), {QUANTILE_ACCURACY})"
+    shares = array_of(map(str, QUANTILES.values()))
+    estimates = f"percentile_approx(price, {shares}, {QUANTILE_ACCURACY})"
     quantiles = {name: f"{estimates}[{index}]" for index, name in enumerate(QUANTILES)}
     priced = reviews.where("price IS NOT NULL")
     return summarise(priced, ["points"], n_priced="count(*)", **quantiles)

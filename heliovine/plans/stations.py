@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from heliovine.functions.radiation import annual_mean
 from heliovine.functions.sphere import on_globe
 from heliovine.functions.text import empty_to_null
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import latest_per_key
@@ -34,7 +34,7 @@ def combine(lines: DataFrame) -> DataFrame:
 
 def country_means(stations: DataFrame) -> DataFrame:
     """Radiation per country over its stations: ``month_no`` 1 to 12, and 0 for the year."""
-    by_month = f"posexplode(array(radiation_avg, {', '.join(MONTHS)})) AS (month_no, radiation)"
+    by_month = f"posexplode({array_of(['radiation_avg', *MONTHS])}) AS (month_no, radiation)"
     return summarise(
         stations.where("radiation_avg IS NOT NULL").selectExpr("country_code", by_month),
         ["country_code", "month_no"],

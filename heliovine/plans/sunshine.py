@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heliovine.functions.numbers import pearson, round_decimal, settled
 from heliovine.functions.radiation import NORTHERN_SEASON, SOUTHERN_SEASON, row_mean
 from heliovine.functions.text import literal
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import group_stats, keep_supported, summarise, with_overall
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import over, top_k_per_group
@@ -33,8 +33,8 @@ def correlations(rows: DataFrame, target: str, measures: Mapping[str, str]) -> D
         r = f"if({_varies(x)} AND {_varies(y)}, {_pearson_r(x, y)}, NULL)"
         return f"struct({literal(label)} AS measure, count({x}) AS n_pairs, {r} AS pearson_r)"
 
-    results = ", ".join(correlation(label, column) for label, column in measures.items())
-    return summarise(rows, [], results=f"array({results})").selectExpr("inline(results)")
+    results = array_of(correlation(label, column) for label, column in measures.items())
+    return summarise(rows, [], results=results).selectExpr("inline(results)")
 
 
 def bands(enriched: DataFrame) -> DataFrame:

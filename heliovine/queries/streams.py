@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliovine.queries.inputs import Inputs
 from heliovine.sources.scratch import scratch_folder
-from heliovine.sources.streams import replay_table
 from heliovine.streaming.deliveries import IngestFiles
 from heliovine.streaming.feed import BestVarieties, EnrichReviews, MergeReviews, MonthlyScores
 from heliovine.streaming.places import PlaceCoordinates
@@ -13,21 +12,21 @@ from heliovine.streaming.places import PlaceCoordinates
 def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest review CSV files as they arrive, and keep a ledger of what each one held."""
     job = IngestFiles(scratch_folder(spark))
-    job.catch_up(replay_table(spark, data_dir, "review_files"))
+    job.replay(data_dir, "review_files")
     return job.ledger.read()
 
 
 def stream_merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and deduplicate reviews as they arrive."""
     job = MergeReviews(scratch_folder(spark))
-    job.catch_up(replay_table(spark, data_dir, "review_feed"))
+    job.replay(data_dir, "review_feed")
     return job.reviews.read()
 
 
 def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach radiation to each arriving message, setting aside those that cannot be located."""
     job = EnrichReviews(scratch_folder(spark), Inputs(spark, data_dir).place_stations())
-    job.catch_up(replay_table(spark, data_dir, "review_feed"))
+    job.replay(data_dir, "review_feed")
     review = ("message_id", "country", "variety", "points", "price")
     return job.enriched.read().select(*review, "place", "station_id", "radiation_avg")
 
@@ -35,19 +34,19 @@ def stream_enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_varieties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranking of the best varieties current as reviews arrive."""
     job = BestVarieties(scratch_folder(spark))
-    job.catch_up(replay_table(spark, data_dir, "review_feed"))
+    job.replay(data_dir, "review_feed")
     return job.ranking.read()
 
 
 def stream_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track volume, score and price by country and month of publication, late messages too."""
     job = MonthlyScores(scratch_folder(spark))
-    job.catch_up(replay_table(spark, data_dir, "review_feed"))
+    job.replay(data_dir, "review_feed")
     return job.months.read()
 
 
 def stream_place_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current coordinates of each place as geocoder answers come in."""
     job = PlaceCoordinates(scratch_folder(spark))
-    job.catch_up(replay_table(spark, data_dir, "geocoder_pages"))
+    job.replay(data_dir, "geocoder_pages")
     return job.places.read().withColumnRenamed("place", "search_text")

@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+PARTITION_BYTES = 16 * 1024 * 1024
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +37,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """A number of partitions for a shuffle that Spark will not adapt to the size of its data.
+
+    It occupies every core and grows with the data, up to what the session wants.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, n_bytes // PARTITION_BYTES)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -32,6 +32,11 @@ class Location:
         depth = pattern.count("/") + 1
         return ["/".join(match.split("/")[-depth:]) for match in listing.splitlines()]
 
+    def n_bytes(self) -> int:
+        """The size of the files here."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def stamp(self) -> str:
         """A text that changes when files here are added, removed, resized or all written anew."""
         system, path = self._resolve()

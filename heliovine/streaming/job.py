@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from heliovine.session import partitions_for
 from heliovine.sources.folders import Location
+from heliovine.sources.streams import replay_table
+from heliovine.sources.tables import find_table
 
 # A repeat must be recognised however late it comes, so no watermark may ever trim the state.
 # RocksDB keeps such state off the heap. These apply unless the session chooses otherwise.
@@ -44,8 +47,17 @@ class StreamJob(ABC):
         """Whether :meth:`save` would skip a batch unread. A job that keeps state must tell."""
         return False
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job, to run ``every`` interval, like "1 minute", or until it has caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job, to run ``every`` interval, like "1 minute", or until it has caught up.
+
+        The first start fixes the number of ``partitions`` of the state, by default the session's.
+        """
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -54,12 +66,18 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process)
         )
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _settings(spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
+
+    def replay(self, data_dir: str, table: str) -> None:
+        """Process a whole stored input table in several batches, with the state sized to it."""
+        spark = self.folder.spark
+        partitions = partitions_for(spark, find_table(spark, data_dir, table).n_bytes())
+        self.catch_up(replay_table(spark, data_dir, table), partitions)
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
@@ -71,13 +89,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A stream keeps a copy of those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps a copy of those that it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from heliovine.operators.nearest import Tolerance, nearest_sites
+from heliovine.operators.site_cells import LEAF_SITES, group_into_cells
 from tests.helpers import distances_km, positions_table, rows_of
 
 
@@ -55,6 +56,15 @@ def test_a_tolerance_bounds_the_error_of_every_point(spark):
     assert (sites[: len(POINTS)] == sites[len(POINTS) :]).all()
 
 
+def test_a_swarm_of_sites_within_metres_is_divided_into_small_cells(spark):
+    swarm = np.random.default_rng(4).normal((45, 7), 1e-5, (2000, 2)).tolist()
+    cells = group_into_cells(positions_table(spark, swarm, "site"), "site", per_position=1)
+    assert max(n for (n,) in rows_of(cells.levels[-1].rows.select("_n_sites"))) <= LEAF_SITES
+    points = [*swarm[:5], (45, 7), (46, 8)]
+    nearest = distances_km(points, swarm).round(6).argmin(axis=1).tolist()
+    assert [site for _, _, site, _ in search(spark, points, swarm)] == nearest
+
+
 def test_all_sites_are_taken_if_there_are_fewer_than_k_even_at_the_antipode(spark):
     found = search(spark, [(10.0, 20.0)], [(-10.0, -160.0), (11.0, 20.0)], k=3)
     assert [site for _, _, site, _ in found] == [1, 0]
