@@ -62,19 +62,26 @@ def join_null_safe(
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame | Sized, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame | Sized,
+    on: Sequence[str],
+    how: str = "inner",
+    unshuffled: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be very uneven, to a dimension with few rows per key.
 
     A dimension that measures small enough is broadcast, and the facts stay where they are.
     Otherwise both are shuffled, and the facts of each hot key are dealt out over many tasks,
     each of which gets a copy of that key's dimension rows. Nulls match nulls.
+
+    Dealing needs facts that can be read twice and that a retried task sees in the same order. So
+    they are checkpointed first, unless they come ``unshuffled`` from files or a checkpoint.
     """
     if not isinstance(dimension, Sized):
         dimension = sized(dimension)
     if dimension.fits_broadcast:
         return join_null_safe(facts, F.broadcast(dimension.rows), on, how)
-    return _salted_join(facts, dimension.rows, on, how)
+    return _salted_join(facts if unshuffled else checkpoint(facts), dimension.rows, on, how)
 
 
 def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -94,17 +101,17 @@ def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     spread = min(shuffle_partitions(facts.sparkSession), MAX_SPREAD)
     salts = spread * SALTS_PER_PARTITION
-    # Salting by position spreads even identical rows. The checkpoint fixes the positions.
-    dealt = checkpoint(facts.withColumn("_salt", F.monotonically_increasing_id() % salts))
 
     # The sketch misses no key above half an even share, and names at most 2 * spread keys.
     key = F.xxhash64(*on)
-    hot_keys = dealt.select(key.alias("key")).freqItems(["key"], 0.5 / spread).first()[0]
+    hot_keys = facts.select(key.alias("key")).freqItems(["key"], 0.5 / spread).first()[0]
     is_hot = key.isin(hot_keys)
 
+    # Salting by position spreads even identical rows.
+    own_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, salts - 1).otherwise(0))
     return join_null_safe(
-        dealt.withColumn("_salt", F.when(is_hot, F.col("_salt")).otherwise(0)),
+        facts.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0)),
         dimension.withColumn("_salt", F.explode(every_salt)).hint("merge"),
         [*on, "_salt"],
         how,

@@ -1,4 +1,4 @@
-"""Ordinary least squares on a few columns, from one aggregation over the rows."""
+"""Ordinary least squares on a few columns, from their means and covariances."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heliovine.operators.columns import array_of
+from heliovine.sources.scratch import checkpoint_and_measure
 
 # Standardised features that leave less variance than this in some direction are collinear.
 COLLINEAR = 1e-12
@@ -31,22 +32,25 @@ class LinearFit:
 def fit_line(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit:
     """Fit ``target`` on ``features`` and an intercept. None of the columns may hold nulls.
 
-    Spark computes centred moments, which stay accurate where raw sums of squares would cancel.
-    Unlike Spark's own estimator, the fit tells when its coefficients are not unique.
+    One pass takes the means and a second the products around them, which stay accurate where raw
+    sums of squares would cancel. Unlike Spark's own estimator, the fit tells if it is not unique.
     """
     names = [*features, target]
-    upper = np.triu_indices(len(names))
-    n_rows, means, varies, products = rows.selectExpr(
-        "count(*)",
-        array_of(f"avg({name})" for name in names),
-        array_of(f"min({name}) < max({name})" for name in names),
-        array_of(f"covar_pop({names[i]}, {names[j]})" for i, j in zip(*upper)),
-    ).first()
+    rows, seen = checkpoint_and_measure(
+        rows.selectExpr(*names),
+        n_rows="count(*)",
+        means=array_of(f"avg({name})" for name in names),
+        varies=array_of(f"min({name}) < max({name})" for name in names),
+    )
+    n_rows, means, varies = seen["n_rows"], seen["means"], seen["varies"]
     if not n_rows:
         return LinearFit(0, 0.0, dict.fromkeys(features, 0.0), None, False)
 
+    centred = [f"({name} - ({mean}D))" for name, mean in zip(names, means)]
+    upper = np.triu_indices(len(names))
+    products = array_of(f"sum({centred[i]} * {centred[j]}) / {n_rows}" for i, j in zip(*upper))
     covariance = np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = products
+    covariance[upper] = covariance.T[upper] = rows.selectExpr(products).first()[0]
     covariance *= np.outer(varies, varies)
     spread = np.sqrt(np.where(covariance.diagonal() > 0, covariance.diagonal(), 1.0))
     correlation = covariance / np.outer(spread, spread)

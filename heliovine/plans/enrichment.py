@@ -71,11 +71,6 @@ def attach_by_place(rows: DataFrame, by_place: DataFrame | Sized, how: str = "in
     return lookup(with_place(rows), by_place, ["place"], how)
 
 
-def attach_by_region(rows: DataFrame, by_region: DataFrame, how: str = "inner") -> DataFrame:
-    """Join reviews to a table that has one row per region, comparing level by level."""
-    return lookup(rows, by_region, LEVELS, how)
-
-
 def keep_located(regions: DataFrame, coordinates: DataFrame) -> DataFrame:
     """The numbered regions that have a matched row of coordinates. Repeats there add nothing."""
     return regions.join(coordinates.where("matched"), "id_region", "left_semi")
@@ -93,14 +88,15 @@ def region_radiation(coordinates: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def enrich(
-    reviews: DataFrame, regions: DataFrame, coordinates: DataFrame, radiation: DataFrame
+    stored_reviews: DataFrame, regions: DataFrame, coordinates: DataFrame, radiation: DataFrame
 ) -> DataFrame:
     """Number all reviews, then keep those whose region has radiation. Rows come by ``id``.
 
-    The three region tables are joined first, so that the reviews meet only one join. Numbering
-    after it, in whatever order the rows then lie, makes them ordered by id without a sort.
+    The reviews must be read straight from storage. The three region tables are joined first, so
+    that the reviews meet only one join. Numbering after it, in whatever order the rows then lie,
+    makes them ordered by id without a sort.
     """
     by_region = attach_radiation(keep_located(regions, coordinates), radiation)
-    numbered = number_rows(attach_by_region(reviews, by_region, "left"), "id")
-    enriched = numbered.where("id_region IS NOT NULL")
+    joined = lookup(stored_reviews, by_region, LEVELS, "left", unshuffled=True)
+    enriched = number_rows(joined, "id").where("id_region IS NOT NULL")
     return enriched.select("id", "id_region", "radiation_avg", *REVIEW_COLUMNS)

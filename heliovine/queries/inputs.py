@@ -69,7 +69,8 @@ class Inputs:
     def enriched(self, *columns: str) -> DataFrame:
         """The named columns of the reviews that have a ``radiation_avg``, and that value."""
         rows = reviews.slim(regions.with_place(self.valid_rows()), ["place", *columns])
-        matched = lookup(rows, self.place_stations().select("place", "radiation_avg"), ["place"])
+        radiation = self.place_stations().select("place", "radiation_avg")
+        matched = lookup(rows, radiation, ["place"], unshuffled=True)
         return matched.drop("place").distinct().select("radiation_avg", *columns)
 
     def study(self, file_format: str = "parquet") -> Study:

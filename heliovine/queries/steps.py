@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heliovine.functions.places import fold_name
 from heliovine.functions.radiation import annual_mean
-from heliovine.operators import grouping, ranking
+from heliovine.operators import grouping, joins, ranking
 from heliovine.plans import audits, enrichment, geocoding, rankings, regions, reviews
 from heliovine.plans.rankings import MEASURES, MIN_SUPPORT
 from heliovine.queries.inputs import Inputs
@@ -135,7 +135,7 @@ def join_region_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its region's id to every review, with null levels matching each other."""
     inputs = Inputs(spark, data_dir)
     merged = inputs.reviews(*LEVELS, "variety", "winery", *MEASURES)
-    return enrichment.attach_by_region(merged, regions.region_dimension(inputs.valid_rows()))
+    return joins.lookup(merged, regions.region_dimension(inputs.valid_rows()), LEVELS)
 
 
 def join_located(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ from heliovine.schemas import TABLES, ddl
 from heliovine.sources.scratch import scratch_folder
 from heliovine.sources.tables import find_table, read_table
 
+# A batch is spread over the cores, but not in files smaller than this.
+MIN_FILE_BYTES = 1024 * 1024
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with a table's declared schema."""
@@ -24,8 +27,10 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int =
     folder = find_table(spark, data_dir, name)
     n_files = len(rows.inputFiles())
     if n_files < n_batches or not folder.path.endswith(".parquet"):
+        worthwhile = 1 + folder.n_bytes() // (n_batches * MIN_FILE_BYTES)
+        files_per_batch = min(worthwhile, spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(rows.count() / (n_batches * files_per_batch))
         folder = scratch_folder(spark) / name
-        rows_per_file = math.ceil(rows.count() / n_batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
         n_files = len(folder.glob("*.parquet"))
     return watch_table(spark, folder.path, name, max(1, n_files // n_batches))

@@ -57,7 +57,7 @@ def test_every_value_takes_part_in_typing_its_column(spark, data_dir):
 def test_the_ledger_accounts_for_every_record_of_every_file(spark, data_dir):
     def is_valid(fields: dict) -> bool:
         points = NUMBER.fullmatch(fields.get("points", ""))
-        return 0 < len(fields["country"]) < 30 and bool(points) and int(points[1]) > 0
+        return 0 < len(fields["country"]) < 30 and bool(points) and 0 < int(points[1]) < 2**31
 
     expected = []
     for file_id, header, records, n_malformed in parsed_files(data_dir):

@@ -24,9 +24,10 @@ def test_nulls_match_nulls_and_no_row_is_lost_or_doubled(either_way, how):
     assert_same_rows(rows_of(joined), expected)
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spread_out):
+@pytest.mark.parametrize("unshuffled", [False, True])
+def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spread_out, unshuffled):
     facts = spread_out.range(40_000).selectExpr("if(id % 4 = 0, id, -1) AS key")
-    joined = lookup(facts, spread_out.range(-1, 40_000).toDF("key"), ["key"])
+    joined = lookup(facts, spread_out.range(-1, 40_000).toDF("key"), ["key"], unshuffled=unshuffled)
     sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 40_000
     assert max(sizes) < 10_000
