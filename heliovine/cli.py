@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from heliovine.jobs.stages import STAGES
 from heliovine.jobs.study import StaleInputError, Study
@@ -29,6 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--input", required=True, help="folder of input tables")
+    reading.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     storing = argparse.ArgumentParser(add_help=False)
     storing.add_argument("--output", required=True, help="folder of the study's datasets")
     writing = argparse.ArgumentParser(add_help=False)
@@ -55,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(args: argparse.Namespace) -> None:
     """Run or resume the study."""
-    study = Study(build_session(), args.input, args.output, args.format)
+    study = Study(_session(args), args.input, args.output, args.format)
     if args.stage:
         study.run_stage(args.stage)
         return
@@ -65,12 +68,12 @@ def _study(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL on the datasets that the study has stored."""
-    _deliver(Study(build_session(), args.input, args.output).sql(args.statement), args)
+    _deliver(Study(_session(args), args.input, args.output).sql(args.statement), args)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run one ready-made query."""
-    _deliver(QUERIES[args.name](build_session(), args.input), args)
+    _deliver(QUERIES[args.name](_session(args), args.input), args)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -79,6 +82,11 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:<34}{query.__doc__}")
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    settings = (setting.partition("=") for setting in args.conf)
+    return build_session({key: value for key, _, value in settings})
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save is None:
         rows.show(args.rows, truncate=False)

@@ -32,12 +32,8 @@ def predict_origin(reviews: DataFrame) -> Evaluated:
     # Label 0 is the commonest origin in training. An origin that training lacks has no label.
     counts = summarise(rows.where("NOT held_out"), ORIGIN, n="count(*)")
     origins = sized(number_rows(counts, "label", ["n DESC", *ORIGIN], start=0))
-    sizes = origins.rows.select("label", "n").toArrow().sort_by("label")["n"].to_numpy()
     labelled = derive(lookup(rows, origins, ORIGIN, "left"), tokens=TOKENS)
-    if sizes.size:
-        scored = classify(labelled, labelled.where("NOT held_out"), sizes)
-    else:
-        scored = derive(labelled, prediction="bigint(NULL)")
+    scored = classify(labelled, labelled.where("NOT held_out"), origins.rows)
 
     names = {f"predicted_{name}": name for name in ORIGIN}
     answers = origins.select(*aliased(prediction="label", **names))

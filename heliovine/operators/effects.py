@@ -1,22 +1,20 @@
 """A two-way additive model with a ridge penalty, solved by conjugate gradients.
 
 The model is ``value = mean + effect of the key + effect of the context``. Given the key effects,
-each context's effect follows from its own rows, so contexts drop out of the equations and may be
-as many as the rows. What remains is one equation per key. Spark multiplies by its matrix without
-ever forming it, one pass over the (context, key) counts per step; as in Spark's own linear
-models, only the vector of coefficients leaves the cluster.
+each context's effect follows from its own rows, so contexts drop out and one equation per key
+remains. Spark multiplies by the matrix of these equations without ever forming it, in one pass
+over the counts per context and key. The vectors are columns of a table with a row per key, and
+only a few sums per step leave the cluster.
 """
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliovine.operators.columns import aliased, derive
+from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import WORD_BYTES, Sized, lookup, total_bytes
-from heliovine.operators.ranking import number_rows, over
+from heliovine.operators.joins import Sized, lookup, sized, total_bytes
+from heliovine.operators.ranking import over
 from heliovine.session import partitions_for
 from heliovine.sources.scratch import cached, checkpoint_and_measure
 
@@ -42,61 +40,70 @@ def ridge_effects(
         spread="stddev_pop(total / n)",
     )
     mean = f"{seen['mean']}D"
-    per_key = summarise(cells, [key], n_rows="sum(n)", mean="sum(total) / sum(n)")
-    keys = number_rows(per_key, "index", start=0)
+    cells = cells.repartition(partitions_for(rows.sparkSession, seen["n_bytes"]), *context)
+    cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)")
 
     def net_of_context(amount: str) -> str:
         """What is left of a cell's amount once its context's effect has absorbed its share."""
         return f"{amount} - share * sum({amount}) {over(context)}"
 
-    cells = lookup(cells, keys.select(key, "index"), [key]).drop(key)
-    cells = cells.repartition(partitions_for(rows.sparkSession, seen["n_bytes"]), *context)
-    cells = derive(cells, share=f"n / (sum(n) {over(context)} + {penalty}D)")
-
-    def multiply(effects: np.ndarray) -> np.ndarray:
-        sums = _sum_per_key(_with_effects(cells, effects), explained=net_of_context("n * effect"))
-        return sums["explained"] + penalty * effects
-
     # The cache keeps the partitioning by context, so no step shuffles the cells again.
     with cached(cells):
-        system = _sum_per_key(
-            cells, target=net_of_context(f"total - n * {mean}"), diagonal="n * (1 - share)"
+        equations = sized(
+            summarise(
+                derive(cells, excess=net_of_context(f"total - n * {mean}")),
+                [key],
+                n_rows="sum(n)",
+                mean="sum(total) / sum(n)",
+                residual="sum(excess)",
+                diagonal=f"sum(n * (1 - share)) + {penalty}D",
+            )
         )
-        # No eigenvalue is below the penalty, so this bound on the residual bounds the error.
-        enough = penalty * TOLERANCE * (seen["spread"] or 1.0)
-        effects = _solve(multiply, system["target"], system["diagonal"] + penalty, enough)
-    fitted = _with_effects(keys, effects)
-    return fitted.selectExpr(key, "n_rows", "mean", f"{mean} + effect AS adjusted")
 
+        def with_product(vectors: DataFrame) -> DataFrame:
+            tried = lookup(cells, Sized(vectors.select(key, "trial"), equations.n_bytes), [key])
+            from_cells = tried.selectExpr(key, f"{net_of_context('n * trial')} AS product")
+            from_penalty = derive(vectors, product=f"{penalty}D * trial")
+            terms = from_penalty.unionByName(from_cells, allowMissingColumns=True)
+            carried = {name: f"max({name})" for name in vectors.columns if name != key}
+            return summarise(terms, [key], **carried, product="sum(product)")
 
-def _with_effects(rows: DataFrame, effects: np.ndarray) -> DataFrame:
-    table = pa.table({"index": np.arange(len(effects)), "effect": effects})
-    vector = Sized(rows.sparkSession.createDataFrame(table), 3 * WORD_BYTES * len(effects))
-    return lookup(rows, vector, ["index"])
-
-
-def _sum_per_key(cells: DataFrame, **amounts: str) -> dict[str, np.ndarray]:
-    """For each amount, the vector of its sums per key."""
-    sums = cells.selectExpr("index", *aliased(**amounts)).groupBy("index").sum(*amounts)
-    vectors = sums.toArrow().sort_by("index").columns[1:]
-    return {name: vector.to_numpy() for name, vector in zip(amounts, vectors)}
+        # No eigenvalue is below the penalty, so this bound on the residual bounds the error.
+        enough = penalty * TOLERANCE * (seen["spread"] or 1.0)
+        solved = _solve(equations.rows, with_product, enough)
+    return solved.selectExpr(key, "n_rows", "mean", f"{mean} + solution AS adjusted")
 
 
 def _solve(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    enough: float,
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` for a positive definite matrix with the given diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
+    equations: DataFrame, with_product: Callable[[DataFrame], DataFrame], enough: float
+) -> DataFrame:
+    """Add the ``solution`` of a positive definite system, until the residual is short ``enough``.
+
+    Each equation has its right-hand side in ``residual`` and the matrix's ``diagonal``.
+    ``with_product`` adds the ``product`` of the matrix and the column ``trial``. This form of the
+    method (Chronopoulos and Gear, 1989) takes all its sums at one point, so a step is one query.
+    """
+    vectors = derive(equations, solution="0D", direction="0D", image="0D")
+    earlier_progress, stride = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        if np.linalg.norm(residual) <= enough:
-            return solution
-        product = multiply(direction)
-        progress = residual @ (residual / diagonal)
-        step = progress / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        direction = residual / diagonal + residual @ (residual / diagonal) / progress * direction
+        vectors, seen = checkpoint_and_measure(
+            with_product(derive(vectors, trial="residual / diagonal")),
+            error="coalesce(sqrt(sum(residual * residual)), 0)",
+            progress="sum(residual * trial)",
+            curvature="sum(product * trial)",
+        )
+        if seen["error"] <= enough:
+            return vectors
+        progress = seen["progress"]
+        momentum = progress / earlier_progress
+        stride = progress / (seen["curvature"] - momentum * progress / stride)
+        direction, image = f"(trial + {momentum}D * direction)", f"(product + {momentum}D * image)"
+        vectors = derive(
+            vectors,
+            direction=direction,
+            image=image,
+            solution=f"solution + {stride}D * {direction}",
+            residual=f"residual - {stride}D * {image}",
+        ).drop("product")
+        earlier_progress = progress
     raise ArithmeticError(f"the effects did not settle within {MAX_STEPS} steps")

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
 
 # The model has one weight per class and slot. Tokens are hashed into as many slots as keep it
@@ -20,14 +21,20 @@ MAX_WEIGHTS = 1 << 23
 PRIOR_ROWS = 100
 
 
-def classify(rows: DataFrame, training: DataFrame, class_sizes: np.ndarray) -> DataFrame:
+def classify(rows: DataFrame, training: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the likeliest class, as ``prediction``, to rows that have an array of ``tokens``.
 
-    ``training`` has ``tokens`` too, and a ``label`` that indexes the counts in ``class_sizes``.
+    ``training`` has ``tokens`` too, and a ``label`` that counts from 0. ``classes`` has each label
+    with its number of training rows, ``n``. Without any, the predictions are null.
     """
-    n_slots = MAX_WEIGHTS // len(class_sizes)
-    if not n_slots:
+    n_classes = classes.count()
+    if not n_classes:
+        return derive(rows, prediction="bigint(NULL)")
+    if n_classes > MAX_WEIGHTS:
         raise ValueError(f"a model cannot have more than {MAX_WEIGHTS} classes")
+    class_sizes = classes.select("label", "n").toArrow().sort_by("label")["n"].to_numpy()
+
+    n_slots = MAX_WEIGHTS // n_classes
     slots = f"array_distinct(transform(tokens, token -> int(pmod(xxhash64(token), {n_slots}))))"
     occurrences = training.selectExpr("label", f"explode({slots}) AS slot")
     counts = summarise(occurrences, ["slot", "label"], n="count(*)").toArrow()
