@@ -17,9 +17,11 @@ from heliovine.operators.ranking import running_totals, top_k
 from heliovine.sources.scratch import checkpoint_and_measure
 
 SEED_SAMPLE_ROWS = 4000
-STARTS = 10
 MAX_STEPS = 100
 
+# Few points have more local optima and cost less, so they get more starts.
+MIN_STARTS, MAX_STARTS = 10, 200
+
 # The fit ends once a further step would move less than this share of the weight.
 SETTLED_SHARE = 0.01
 
@@ -53,7 +55,8 @@ def cluster(
 
     points, weights = _seed_sample(rows, features, weight, sum(variances), seed)
     generator = np.random.default_rng(seed)
-    starts = [_fit_sample(points, weights, k, generator) for _ in range(STARTS)]
+    n_starts = min(MAX_STARTS, MIN_STARTS * max(1, SEED_SAMPLE_ROWS // len(points)))
+    starts = [_fit_sample(points, weights, k, generator) for _ in range(n_starts)]
     best, _ = min(starts, key=lambda start: start[1])
     centres = _refine(rows, features, weight, best, k)
     return derive(rows, cluster=_nearest(_distances(features, centres)))

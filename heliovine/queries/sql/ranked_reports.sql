@@ -15,4 +15,4 @@ FROM (
     UNION ALL BY NAME
     SELECT 'countries_for_top_varieties' AS report, * FROM countries_for_top_varieties
 )
-WHERE row_number <= 100
+QUALIFY row_number() OVER (PARTITION BY report ORDER BY row_number) <= 100

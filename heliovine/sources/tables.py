@@ -7,6 +7,7 @@ Either way it is read with the columns and types that :mod:`heliovine.schemas` d
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliovine.operators.columns import derive
 from heliovine.operators.ranking import number_rows
 from heliovine.schemas import STATION_FIELDS, TABLES, ddl
 from heliovine.sources.csv_files import UNNAMED_FIRST_COLUMN, read_csv, write_csv
@@ -35,22 +36,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
     """Read per-country station files, binding columns by position.
 
-    Files as published hold country code, place, latitude, longitude and twelve months, under any
-    header; their lines are numbered here, by file name and position. Files that
+    Files as published hold country code, place, latitude, longitude and twelve months, however
+    named; their lines are numbered here, by file name and position. Files that
     :func:`export_as_csv` wrote start with ``line_id`` and ``source_file``, and keep them.
     """
     header = spark.read.text(path, recursiveFileLookup=True).first()
     if header is None or header.value.startswith("line_id,"):
         return read_csv(spark, path, ddl(TABLES["stations"]))
-    # A file is read by one task from start to end, so this id rises along its lines.
-    lines = read_csv(spark, path, ddl(STATION_FIELDS)).select(
-        "*",
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_path").alias("source_path"),
-        F.monotonically_increasing_id().alias("position"),
+    as_named = read_csv(spark, path).schema
+    lines = derive(
+        read_csv(spark, path, as_named).toDF(*STATION_FIELDS),
+        source_file="_metadata.file_name",
+        source_path="_metadata.file_path",
+        # A file is read by one task from start to end, so this id rises along its lines.
+        position="monotonically_increasing_id()",
     )
     numbered = number_rows(lines, "line_id", ["source_path", "position"])
-    return numbered.select(*TABLES["stations"])
+    return _bind_by_name(numbered, TABLES["stations"])
 
 
 def export_as_csv(spark: SparkSession, data_dir: str, name: str, target_dir: str) -> None:

@@ -7,10 +7,10 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from importlib import import_module
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -112,9 +112,10 @@ def stopping_before_marker(folder_pattern: str) -> Iterator[None]:
         yield
 
 
-def restated(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """What DuckDB gives for one of the library's plain SQL statements."""
-    database = duckdb.connect()
+def restated(name: str, data_dir: str):
+    """What DuckDB gives for one of the library's plain SQL statements, as a relation."""
+    # Stream callbacks keep this module alive at exit, when DuckDB reports a global as a leak.
+    database = import_module("duckdb").connect()
     for view in TABLES:
         database.read_parquet(f"{data_dir}/{view}.parquet").create_view(view)
     return database.sql(sql.statement(name))

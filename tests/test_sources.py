@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, rows_of
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
+    # Garbled texts, made up for this test from all that a CSV parser could trip over.
     draw = random.Random(1)
     pieces = [*' "\\,\n\r\t#\0\'aé🍷\x85\u2028\ufeff', "\r\n", '""', "null", "NaN"]
 
