@@ -12,6 +12,7 @@ from heliovine.schemas import EXTENDED_COLUMNS, LEVELS, REVIEW_COLUMNS
 from heliovine.sources.datasets import Dataset
 from heliovine.sources.deliveries import read_deliveries
 from heliovine.sources.folders import Location
+from heliovine.sources.scratch import cached
 
 EXPORT_ORDER = (*LEVELS, *(name for name in REVIEW_COLUMNS if name not in LEVELS))
 
@@ -23,10 +24,10 @@ def scan_deliveries(files: DataFrame | str, output: Location) -> Dataset:
     """
     if isinstance(files, str):
         files = read_deliveries(output.spark, files)
-    parsed = deliveries.records(files.select("file_id", "file_name", "csv_text"))
-    Dataset(output / "malformed_records").replace(deliveries.malformed(parsed))
     raw = Dataset(output / "raw_reviews")
-    raw.replace(deliveries.well_formed(parsed).select("file_id", *EXTENDED_COLUMNS))
+    with cached(deliveries.records(files.select("file_id", "file_name", "csv_text"))) as parsed:
+        Dataset(output / "malformed_records").replace(deliveries.malformed(parsed))
+        raw.replace(deliveries.well_formed(parsed).select("file_id", *EXTENDED_COLUMNS))
     return raw
 
 

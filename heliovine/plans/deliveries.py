@@ -13,6 +13,9 @@ from heliovine.operators.grouping import summarise
 from heliovine.plans.reviews import rejection_reason
 from heliovine.schemas import EXTENDED_COLUMNS
 
+# One task has to find where a file's records end. Those of a larger file are then dealt out.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 
 def records(files: DataFrame) -> DataFrame:
     """A row per ``record`` with its thirteen raw fields, bound by the names in its file's header.
@@ -22,7 +25,7 @@ def records(files: DataFrame) -> DataFrame:
     """
     wanted = array_of(map(literal, EXTENDED_COLUMNS))
     positions = f"transform({wanted}, name -> int(array_position(header, name)) - 1)"
-    split = _one_row_per_record(derive(_with_header(files), positions=positions))
+    split = _split(files, positions=positions)
     values = {
         name: field_value(f"get(fields, positions[{index}])")
         for index, name in enumerate(EXTENDED_COLUMNS)
@@ -60,10 +63,11 @@ def ledger(judged: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns, typed by all the values of its well-formed records."""
-    cells = _one_row_per_record(_with_header(files)).selectExpr(
+    cells = _split(files).selectExpr(
         "file_id",
         "if(malformed, NULL, fields) AS fields",
-        "posexplode(header) AS (index, column_name)",
+        # For an inner explode, Spark would parse each file again to see if it has a header.
+        "posexplode_outer(header) AS (index, column_name)",
     )
     inferred_type = f"""CASE
         WHEN bool_and({is_plain_number("value")}) IS NOT TRUE THEN 'string'
@@ -75,17 +79,24 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         ["file_id", "position", "column_name"],
         inferred_type=inferred_type,
         n_values="count(value)",
-    )
+    ).where("position IS NOT NULL")
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` with the names in its ``header`` and the records of its ``body``."""
-    lines = derive(files, body=split_records("csv_text")).drop("csv_text")
-    names = f"transform({split_fields('get(body, 0)')}, field -> {field_value('field')})"
-    return derive(lines, header=names, body="slice(body, 2, size(body))")
+def _split(files: DataFrame, **per_file: str) -> DataFrame:
+    """A row per ``record``, with its ``fields`` and the names in its file's ``header``.
+
+    The ``per_file`` expressions may use the header, and are evaluated once for each file.
+    """
 
+    def exploded(some: DataFrame) -> DataFrame:
+        lines = derive(some, body=split_records("csv_text")).drop("csv_text")
+        names = f"transform({split_fields('get(body, 0)')}, field -> {field_value('field')})"
+        return derive(derive(lines, header=names), **per_file).selectExpr(
+            "* EXCEPT (body)", "posexplode_outer(slice(body, 2, size(body))) AS (line, record)"
+        )
 
-def _one_row_per_record(files: DataFrame) -> DataFrame:
-    rows = derive(files, record="explode_outer(body)").drop("body")
+    ordinary = exploded(files.where(f"octet_length(csv_text) <= {LARGE_FILE_BYTES}"))
+    large = exploded(files.where(f"octet_length(csv_text) > {LARGE_FILE_BYTES}"))
+    rows = ordinary.unionByName(large.repartition("line")).drop("line")
     split = derive(rows, fields=split_fields("record"))
     return derive(split, malformed="array_size(fields) <> array_size(header)")

@@ -3,11 +3,13 @@
 import csv
 import io
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from heliovine.jobs.files import scan_deliveries
+from heliovine.plans import deliveries
 from heliovine.queries.files import csv_scan, infer_file_schemas
 from heliovine.queries.streams import stream_review_files
 from heliovine.schemas import EXTENDED_COLUMNS
@@ -85,3 +87,11 @@ def test_huge_fields_are_read_whole_and_broken_files_harm_no_other(spark, folder
     files = table(spark, "review_files", [{"csv_text": text} for text in texts])
     first = scan_deliveries(files, folder).read().where("file_id = 0")
     assert rows_of(first.select("country", "description")) == [("A", note.replace('""', '"'))]
+
+
+def test_the_records_of_a_large_file_are_spread_over_tasks(spread_out):
+    text = "country,description\n" + "".join(f"{n},{'x' * 999}\n" for n in range(5000))
+    parsed = deliveries.records(table(spread_out, "review_files", [{"csv_text": text}]))
+    countries, tasks = zip(*rows_of(parsed.selectExpr("int(country)", "spark_partition_id()")))
+    assert sorted(countries) == list(range(5000))
+    assert max(Counter(tasks).values()) < 1000
