@@ -38,11 +38,13 @@ def closest_texts(queries: DataFrame, candidates: DataFrame, max_edits: int = 2)
     pairs = []
     while members is not None:
         small, members = _split_by_size(_regroup_by_piece(members, max_edits), max_edits)
-        asking = small.where("is_query").select("group", "text")
-        offered = small.where("NOT is_query").selectExpr("group", "text AS closest")
-        pairs.append(asking.join(offered, "group"))
+        asking = small.where("is_query").selectExpr("group", "text", "lower(text) AS asked")
+        offering = small.where("NOT is_query").selectExpr(
+            "group", "text AS closest", "lower(text) AS offered"
+        )
+        pairs.append(asking.join(offering, "group"))
 
-    edits = f"levenshtein(lower(text), lower(closest), {max_edits})"
+    edits = f"levenshtein(asked, offered, {max_edits})"
     close = derive(reduce(DataFrame.unionByName, pairs), edits=edits).where("edits >= 0")
     best = summarise(close, ["text"], best="min(struct(edits, closest))")
     return queries.join(best, "text", "left").select("text", "best.closest", "best.edits")
