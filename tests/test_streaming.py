@@ -82,6 +82,21 @@ def test_the_ranking_is_current_after_each_arrival(spark, folder, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_running_job_drops_a_flood_of_copies_that_arrives_later(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = MergeReviews(folder)
+    running = job.start(watch_table(spark, str(inbox), "review_feed", 1), every="1 second")
+    try:
+        for number, messages in enumerate([[review()], [review(), review(price="9")] * 15_000]):
+            pq.write_table(arrow_table("review_feed", messages), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(rows_of(job.reviews.read().select("price")), [(None,), (9.0,)])
+
+
 def test_files_dropped_into_a_folder_are_sorted_and_counted(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
