@@ -47,6 +47,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in a scratch folder.
+
+    Unlike a checkpoint, the table is compressed and readers fetch only the columns they need.
+    """
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and take the named SQL aggregates over them in the same pass."""
     observation = Observation()
