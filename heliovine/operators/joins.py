@@ -121,10 +121,13 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how:
 def _value_bytes(name: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"{2 * WORD_BYTES} + coalesce(octet_length({name}), 0)"
-    if isinstance(kind, T.AtomicType):
+    if isinstance(kind, (T.AtomicType, T.NullType)):
         return f"{WORD_BYTES}"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"{3 * WORD_BYTES} + {WORD_BYTES + 1} * coalesce(array_size({name}), 0)"
+    if isinstance(kind, T.ArrayType):
+        add_element = f"(n, element) -> n + 1 + {_value_bytes('element', kind.elementType)}"
+        return f"{3 * WORD_BYTES} + coalesce(aggregate({name}, 0L, {add_element}), 0)"
     if isinstance(kind, T.StructType):
         return f"{WORD_BYTES} + {_row_bytes(kind, f'{name}.')}"
     raise TypeError(f"cannot measure {name} of type {kind.simpleString()}")

@@ -66,6 +66,13 @@ class Location:
         if not system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def rename(self, name: str) -> None:
+        """Give a file another name within its folder. Nothing may have that name yet."""
+        system, path = self._resolve()
+        target = self._java("org.apache.hadoop.fs.Path")(path.getParent(), name)
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def create_temporary_folder(self) -> None:
         """Create a folder that must not exist yet, and that goes when the application ends."""
         system, path = self._resolve()

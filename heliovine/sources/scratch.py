@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from heliovine.operators.columns import named
+from heliovine.session import setting
 from heliovine.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _first_use = threading.Lock()
 
@@ -50,11 +52,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in a scratch folder.
 
-    Unlike a checkpoint, the table is compressed and readers fetch only the columns they need.
+    Unlike a checkpoint, the table is compressed and readers fetch only the columns they need. The
+    shuffle files behind it are freed at once, so a chain of such steps needs disk for one of them.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = (scratch_folder(spark) / "rows").path
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
