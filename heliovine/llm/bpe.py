@@ -1,7 +1,7 @@
 """Byte-level BPE as Spark column functions, with the results of the ``tokenizers`` library.
 
-Encoding needs no shuffle. Each slice of a batch is cut into words, and each distinct word is encoded
-once, by speculation and verification (see :mod:`heliovine.llm.bpe_merges`).
+Encoding needs no shuffle. Each slice of a batch is cut into words, and each distinct word is
+encoded once, by speculation and verification (see :mod:`heliovine.llm.bpe_merges`).
 
 A null text is empty and has no tokens. Special tokens are never added, but the spelling of one in a
 text becomes that token. Decoding reads a null list as empty, skips null and unknown ids, and puts

@@ -2,8 +2,8 @@
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every token encodes to itself and
 every two neighbours encode to themselves (Berglund and van der Merwe, 2023). So any guess can be
-checked pair by pair. The guess is the greedy longest match; guessing and checking run over all words
-at once, and only the words that fail are merged step by step.
+checked pair by pair. The guess is the greedy longest match; guessing and checking run over all
+words at once, and only the words that fail are merged step by step.
 """
 
 import heapq

@@ -2,7 +2,7 @@
 
 The cuts are those of the usual pattern, found for a whole batch by comparing neighbours:
 
-    's|'t|'re|'ve|'m|'ll|'d| ?letters| ?numbers| ?other signs|white space not before a word|white space
+    's|'t|'re|'ve|'m|'ll|'d| ?letters| ?numbers| ?other signs|blanks not before a word|blanks
 """
 
 import re

@@ -3,11 +3,12 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token.
-Every training word is counted exactly and gets a class by exchange clustering. A frequent word moves
-between classes by itself. A rarer one, whose few neighbours would only fit noise, moves with the
-others that end in the same letters. Each such ending also stands for its unseen words, which get
-the weight of those seen once, plus one. Transitions are smoothed toward the classes' frequencies.
-So every text has a finite score, and the probabilities of all next tokens add up to one.
+Every training word is counted exactly and gets a class by exchange clustering. A frequent word
+moves between classes by itself. A rarer one, whose few neighbours would only fit noise, moves with
+the others that end in the same letters. Each such ending also stands for its unseen words, which
+get the weight of those seen once, plus one. Transitions are smoothed toward the classes'
+frequencies. So every text has a finite score, and the probabilities of all next tokens add up to
+one.
 
 The counts are a table of any size. Tasks carry its most frequent rows and look up the other words
 by a join, which therefore has no frequent key.

@@ -83,7 +83,11 @@ def cluster(counted: DataFrame, n_classes: int, max_steps: int) -> Clustering:
 
 
 def exchange_gains(
-    transitions: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+    transitions: np.ndarray,
+    own: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    loops: np.ndarray,
 ) -> np.ndarray:
     """By unit and class, the log-likelihood of putting it there, up to a constant for the unit.
 
@@ -156,7 +160,8 @@ def _contexts(batches: Batches, classes: np.ndarray, n_classes: int):
             keys, counts = _unpack(batch[index : index + 1])
             unit, neighbour = keys >> (UNIT_BITS + 1), keys & (MAX_UNITS - 1)
             line = unit // N_BLOCKS * 2 + (keys >> UNIT_BITS & 1)
-            cell = line * (n_classes + 1) + np.where(unit == neighbour, n_classes, classes[neighbour])
+            column = np.where(unit == neighbour, n_classes, classes[neighbour])
+            cell = line * (n_classes + 1) + column
             sums = np.bincount(cell, counts, BLOCK_UNITS * 2 * (n_classes + 1))
             sums = sums.reshape(BLOCK_UNITS, 2, n_classes + 1)
             seen = np.flatnonzero(sums.any(axis=(1, 2)))

@@ -26,7 +26,7 @@ class Tries(NamedTuple):
 
 
 def build_tries(values: np.ndarray, firsts: np.ndarray) -> Tries:
-    """One trie for each run of distinct, sorted int64 ``values`` that starts at one of ``firsts``."""
+    """One trie for each run of distinct, sorted int64 ``values`` from one of ``firsts`` on."""
     values = values.view(np.uint64)
     first, size, root = firsts, np.diff(firsts, append=len(values)), np.arange(len(firsts))
     levels, n_nodes = [], 0

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.operators.components import connected_components
+from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 
 
 class Forest:
-    """Union-find over the rows of one task. However many links it takes, it gives fewer than rows."""
+    """Union-find over the rows of one task, which turns any number of links into one per row."""
 
     def __init__(self, n_rows: int):
         self.roots = np.arange(n_rows)
@@ -30,7 +31,7 @@ def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``component`` tells groups apart even if ids are null or repeat.
     """
     found = lookup(nodes, connected_components(edges), ["node"], "left", unshuffled=True)
-    smallest = found.where("component IS NOT NULL").groupBy("component").agg(F.expr("min(id) AS least"))
+    smallest = summarise(found.where("component IS NOT NULL"), ["component"], least="min(id)")
     grouped = found.withColumn("component", F.coalesce("component", "node"))
     labelled = lookup(grouped, smallest, ["component"], "left")
     return labelled.withColumn("component_id", F.coalesce("least", "id")).drop("least")

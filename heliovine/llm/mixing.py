@@ -65,7 +65,11 @@ def count_words(text: Column | str) -> Column:
 
 
 def mix_sources(
-    documents: DataFrame, source: Column, key: Column, tokens: Column, goal: MixingGoal = MixingGoal()
+    documents: DataFrame,
+    source: Column,
+    key: Column,
+    tokens: Column,
+    goal: MixingGoal = MixingGoal(),
 ) -> Mixture:
     """Repeat and leave out documents so that each source gets its weight of the budget.
 

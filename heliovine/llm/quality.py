@@ -82,7 +82,9 @@ def fit_classifier(
         for features in _measure(batches):
             yield list_array(features.ravel(), np.arange(len(features) + 1) * len(FEATURES))
 
-    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("y"))
+    given = labels.select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("y")
+    )
     known = summarise(given.where("id IS NOT NULL AND y IN (0, 1)"), ["id"], y="avg(y)")
     sample = F.broadcast(top_k(known, ["xxhash64(id)", "id"], max_training_rows))
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))

@@ -52,7 +52,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = assign_shards(store(measured), N_SHARDS, F.col("size"), F.col("digest"))
     return number_slots(sharded.drop("digest"), ["doc_id", "text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -93,7 +99,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, learnt from the labels. Its source is the host, its language the path."""
+    """Each document's quality, with its source as the host and its language as the path."""
     documents = read_corpus_table(spark, data_dir, "documents")
     classifier = fit_classifier(documents, read_corpus_table(spark, data_dir, "labels"))
     scored = score_quality(documents, classifier, F.col("source"), F.col("lang"))
@@ -113,7 +119,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A training order with flattened source weights: a row for each time that a document is read."""
+    """A training order with flattened source weights: one row per reading of a document."""
     counted = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", "source", count_words("text").cast("long").alias("n_tokens")
     )

@@ -1,10 +1,11 @@
 """Shards of nearly equal size, by the largest differencing method of Karmarkar and Karp.
 
-Rows of one group are never parted. The groups are dealt to buckets that fit a task, and differencing
-turns each bucket into one bundle per shard. The bundles are the items of the next level, until few
-enough are left to be differenced into the shards themselves. A group too heavy for its bucket ends
-up alone in a bundle, so it is weighed against the whole corpus. Each level also sets a few buckets
-of items aside for the last one, as small change to even out what whole bundles cannot.
+Rows of one group are never parted. The groups are dealt to buckets that fit a task, and
+differencing turns each bucket into one bundle per shard. The bundles are the items of the next
+level, until few enough are left to be differenced into the shards themselves. A group too heavy for
+its bucket ends up alone in a bundle, so it is weighed against the whole corpus. Each level also
+sets a few buckets of items aside for the last one, as small change to even out what whole bundles
+cannot.
 
 A null size is zero. Null is a group like any other, and repeated rows are in the same group. With
 fewer groups than shards, the last shards stay empty. The result does not depend on partitioning.
@@ -56,7 +57,9 @@ def number_slots(sharded: DataFrame, order: Sequence[str]) -> DataFrame:
     No shard passes through one task. Nulls come first, and ties in any order.
     """
     keys = {f"key_{index}": F.col(name) for index, name in enumerate(order)}
-    rows = store(enclose(sharded, shard=F.col("shard"), **keys, tie=F.monotonically_increasing_id()))
+    rows = store(
+        enclose(sharded, shard=F.col("shard"), **keys, tie=F.monotonically_increasing_id())
+    )
     sizes = dict(rows.groupBy("shard").count().collect())
     firsts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     numbered = number_rows(rows, "position", ["shard", *keys, "tie"], start=0)
@@ -64,7 +67,7 @@ def number_slots(sharded: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard as a Parquet folder ``shard=<number>`` below a path that is not there yet."""
+    """Write each shard as a Parquet folder ``shard=<number>`` below a new path."""
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 

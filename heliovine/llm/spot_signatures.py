@@ -1,14 +1,14 @@
 """SpotSigs fingerprints (Theobald, Siddharth and Paepcke, 2008), in built-in functions only.
 
 Common words mark running prose, and are rare in menus and advertisements. A spot signature is such
-an anchor with the chain of content words that follows it, and a fingerprint is a text's set of them.
-Two fingerprints can only be alike if their lengths are, so they are partitioned by length, and the
-Jaccard index is only worked out for the pairs that no bound has ruled out.
+an anchor with the chain of content words that follows it, and a fingerprint is a text's set of
+them. Two fingerprints can only be alike if their lengths are, so they are partitioned by length,
+and the Jaccard index is only worked out for the pairs that no bound has ruled out.
 
 Words are lower-cased runs of letters and digits. A null text is empty. In a text without any spot,
 every word is an anchor, and a text without words is its own single signature. So no fingerprint is
-empty, and equal texts have likeness 1. Every row gets a result, also a repeated one. A null id links
-its group but cannot name it.
+empty, and equal texts have likeness 1. Every row gets a result, also a repeated one. A null id
+links its group but cannot name it.
 """
 
 import math
@@ -83,12 +83,12 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def length_partition(length: Column, min_likeness: float = MIN_LIKENESS) -> Column:
-    """Partitions widen geometrically, so alike fingerprints are in the same one or in neighbours."""
+    """Partitions widen geometrically, so alike fingerprints are at most one apart."""
     return F.floor(F.ln(length) / -math.log(min_likeness - ROUNDING_MARGIN))
 
 
 def are_alike(one: Column | str, other: Column | str, min_likeness: float = MIN_LIKENESS) -> Column:
-    """Whether the likeness reaches a threshold. Sets are compared only if their lengths allow it."""
+    """Whether the likeness reaches a threshold. Sets are compared only if their lengths fit."""
     lengths = F.size(one), F.size(other)
     possible = F.least(*lengths) >= (min_likeness - ROUNDING_MARGIN) * F.greatest(*lengths)
     return F.when(possible, likeness(one, other) >= min_likeness).otherwise(False)
@@ -103,10 +103,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each document's id, ``n_signatures`` and ``component_id``, the smallest id in its group.
 
-    The groups are exactly those that comparing all pairs would give. Equal fingerprints are compared
-    once. Within a list of the inverted index, everyone is first compared with its shortest member,
-    which joins up a large group of near copies in linear work. After that, only members of different
-    groups are compared.
+    The groups are exactly those that comparing all pairs would give. Equal fingerprints are
+    compared once. Within a list of the inverted index, everyone is first compared with its shortest
+    member, which joins up a large group of near copies in linear work. After that, only members of
+    different groups are compared.
     """
     if not ROUNDING_MARGIN < min_likeness <= 1:
         raise ValueError("the likeness must be above 0 and at most 1")
@@ -139,10 +139,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _index_entries(nodes: DataFrame, min_likeness: float) -> DataFrame:
     """The rarest signatures of each fingerprint, listed by signature and length partition.
 
-    With signatures ordered from rare to frequent, ``rest`` counts those from this one on. If this is
-    the first that two fingerprints share, they share no more than the smaller rest. A fingerprint is
-    listed in its own partition and the one below. It ``is_short_side`` where it could be the shorter
-    of an alike pair, which takes a larger rest.
+    With signatures ordered from rare to frequent, ``rest`` counts those from this one on. If this
+    is the first that two fingerprints share, they share no more than the smaller rest. A
+    fingerprint is listed in its own partition and the one below. It ``is_short_side`` where it
+    could be the shorter of an alike pair, which takes a larger rest.
     """
     loose = min_likeness - ROUNDING_MARGIN
     members = nodes.selectExpr("node", "n", "explode(signatures) AS signature")
@@ -151,7 +151,8 @@ def _index_entries(nodes: DataFrame, min_likeness: float) -> DataFrame:
         lookup(members, shared, ["signature"], unshuffled=True),
         rest=f"row_number() {over(['node'], ['frequency DESC', 'signature'])}",
     ).withColumn("own", length_partition(F.col("n"), min_likeness))
-    listed = ranked.where(f"rest >= {loose}D * n").selectExpr("*", "explode(array(own, own - 1)) part")
+    rarest = ranked.where(f"rest >= {loose}D * n")
+    listed = derive(rarest, part="explode(array(own, own - 1))")
     is_short_side = f"part = own AND rest >= {2 * loose / (1 + loose)}D * n AS is_short_side"
     return listed.selectExpr("signature", "part", "node", "n", "rest", is_short_side)
 
@@ -159,7 +160,8 @@ def _index_entries(nodes: DataFrame, min_likeness: float) -> DataFrame:
 def _pairs_with_leaders(entries: DataFrame, min_likeness: float) -> DataFrame:
     short_sides = entries.where("is_short_side")
     leaders = summarise(short_sides, ["signature", "part"], short="min(struct(n, node, rest))")
-    return _promising(lookup(entries, leaders, ["signature", "part"], unshuffled=True), min_likeness)
+    met = lookup(entries, leaders, ["signature", "part"], unshuffled=True)
+    return _promising(met, min_likeness)
 
 
 def _pairs_across_groups(entries: DataFrame, min_likeness: float) -> DataFrame:

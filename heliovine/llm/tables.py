@@ -18,4 +18,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The byte-level tokenizer in a local folder, by default the one that TOKENIZER_DIR names."""
-    return BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec.from_file(Path(folder, TOKENIZER_FILE))

@@ -220,7 +220,7 @@ def _decode(records: DataFrame) -> DataFrame:
 
 
 def _capture_name(page: str) -> Column:
-    """What a record's id is derived from, so that a retried task and a revisit both arrive at it."""
+    """What a record's id is derived from, so that a retried task and a revisit arrive at it."""
     return F.concat("digest", F.to_json(page))
 
 

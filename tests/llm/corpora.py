@@ -21,7 +21,9 @@ def prose(seed: int, n_words: int) -> str:
     """Invented words with function words among them."""
     draw = random.Random(seed)
     return " ".join(
-        draw.choice(FUNCTION_WORDS) if draw.random() < 0.3 else "".join(draw.choices(SYLLABLES, k=3))
+        draw.choice(FUNCTION_WORDS)
+        if draw.random() < 0.3
+        else "".join(draw.choices(SYLLABLES, k=3))
         for _ in range(n_words)
     )
 
@@ -47,7 +49,9 @@ def odd_documents() -> list[tuple]:
         f"{prose(3, 30_000)} {passage} {prose(3, 400)}",
     ]
     rows = [(7 * index - 20, text) for index, text in enumerate(texts)]
-    return [*rows, rows[2], rows[2], (rows[3][0], prose(4, 80)), (None, story), (None, prose(5, 50))]
+    return [
+        *rows, rows[2], rows[2], (rows[3][0], prose(4, 80)), (None, story), (None, prose(5, 50))
+    ]
 
 
 def frame(spark, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:
@@ -76,8 +80,9 @@ def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def write_corpus(folder, documents=(), labels=(), pages=(), embeddings=()) -> str:
     """A data folder with the four tables that the operators read."""
     long, text = pa.int64(), pa.string()
+    document = dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)
     tables = {
-        "documents": (documents, dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)),
+        "documents": (documents, document),
         "labels": (labels, dict(doc_id=long, quality=pa.int32())),
         "pages": (pages, dict(page_id=long, url=text, html=text)),
         "embeddings": (embeddings, dict(vec_id=long, embedding=pa.list_(pa.float32()))),

@@ -40,14 +40,18 @@ def expected_ids(library, texts):
 
 def plain_merging(word, merges):
     tokens = [bytes([value]) for value in word]
-    while ranked := [(merges.index(p), i) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges]:
+    while ranked := [
+        (merges.index(p), i) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges
+    ]:
         _, place = min(ranked)
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return tokens
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(), max_size=8))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(), max_size=8)
+)
 def test_awkward_texts_encode_as_in_the_library(codec, library, texts):
     ids = codec.encode_batch(pa.array(texts, pa.string()))
     assert ids.to_pylist() == expected_ids(library, texts)

@@ -47,7 +47,8 @@ def test_each_source_spends_its_quota_evenly_over_its_documents_and_the_run(spar
     rows = [(i, name, draw.randint(0, 100)) for i, name in enumerate(names)]
     goal = MixingGoal(token_budget=200_000, block_documents=8)
     mixture = mix(spark, [*rows, (-1, "blank", None), (-2, "blank", -5)], goal)
-    mixed, quotas = mixture.rows.collect(), dict(mixture.sources.select("source", "quota").collect())
+    mixed = mixture.rows.collect()
+    quotas = dict(mixture.sources.select("source", "quota").collect())
 
     assert 0 < mixture.exponent < 1 and sum(quotas.values()) == pytest.approx(200_000, abs=2)
     assert {row.source for row in mixed} == set(quotas) == set(sizes)

@@ -33,7 +33,9 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_dir):
     good = [row for row in rows if labels.get(row[0]) == 1 and len(row[1]) > 4000]
     # Planted for the test: a copy, a near copy, a quotation, junk, and rows without a text.
     passage, backwards = good[1][1][500:1000], " ".join(reversed(good[2][1].split(" ")))
-    texts = [good[0][1], good[0][1] + " More.", f"{backwards} {passage}", "BUY!! NOW!! " * 80, None, ""]
+    texts = [
+        good[0][1], good[0][1] + " More.", f"{backwards} {passage}", "BUY!! NOW!! " * 80, None, ""
+    ]
     rows += [(10**6 + i, text, None, None, None) for i, text in enumerate(texts)] + [good[3]]
 
     docs, outputs = frame(spark, rows, COLUMNS), []
@@ -62,7 +64,9 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_dir):
 
 
 def test_a_run_over_odd_documents(spark, tmp_path):
-    rows = [(i, text, None, "ab"[len(text) % 2] if text else None, None) for i, text in odd_documents()]
+    rows = [
+        (i, text, None, "ab"[len(text) % 2] if text else None, None) for i, text in odd_documents()
+    ]
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
     assert encoded.count() > 0 and encoded.where(F.size("token_ids") == 0).count() == 0
 

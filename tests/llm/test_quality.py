@@ -79,11 +79,15 @@ def test_shrunk_priors_are_closer_to_the_truth_than_either_extreme(spark):
     assert error(lambda row: row.path_prior) < 0.7 * min(unshrunk, pooled)
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (8, None), (None, 0), (15, 7), (10**6, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 1), (1, 1), (8, None), (None, 0), (15, 7), (10**6, 0)]]
+)
 def test_without_both_kinds_of_example_every_text_with_words_is_kept(spark, labels):
     documents = frame(spark, odd_documents()).withColumn("quality", F.lit("mine"))
     classifier = fit_classifier(documents, frame(spark, labels, "doc_id long, quality int"))
     kept = filter_quality(documents, classifier, F.col("doc_id") % 2, F.lit(None)).collect()
-    assert bag(kept, "doc_id", "text") == Counter(r for r in odd_documents() if (r[1] or "").strip())
+    assert bag(kept, "doc_id", "text") == Counter(
+        r for r in odd_documents() if (r[1] or "").strip()
+    )
     assert {row.quality for row in kept} == {"mine"}
     assert_extras_untouched(kept)

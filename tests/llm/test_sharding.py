@@ -39,7 +39,8 @@ def test_differencing_gives_the_sums_of_the_plain_method(n_parts, n_items):
 
 
 def test_differencing_beats_giving_the_largest_item_to_the_lightest_part():
-    assert np.bincount(largest_differencing([8, 7, 6, 5, 4], 2), [8, 7, 6, 5, 4]).tolist() == [16, 14]
+    sizes = [8, 7, 6, 5, 4]
+    assert np.bincount(largest_differencing(sizes, 2), sizes).tolist() == [16, 14]
 
 
 def test_levels_make_up_for_a_group_that_nearly_fills_a_shard(spark, spread_out):

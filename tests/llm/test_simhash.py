@@ -31,7 +31,9 @@ def plain_fingerprint(text):
 
 
 def plain_groups(fingerprints, distance=4):
-    return groups_by_all_pairs(fingerprints, lambda one, other: (one ^ other).bit_count() <= distance)
+    return groups_by_all_pairs(
+        fingerprints, lambda one, other: (one ^ other).bit_count() <= distance
+    )
 
 
 def signed(value):
@@ -67,7 +69,9 @@ def test_tries_yield_each_close_pair_once(distance, monkeypatch):
 @pytest.mark.parametrize("max_subtrie_size", [20_000, 40])
 def test_groups_are_exact_whether_or_not_subtries_are_split(spark, max_subtrie_size):
     values = clouds(1, 150, 22, 11) + clouds(30, 8, 64, 5) + [0, 0, 2**64 - 1]
-    prints = spark.createDataFrame(list(enumerate(map(signed, values))), "id long, fingerprint long")
+    prints = spark.createDataFrame(
+        list(enumerate(map(signed, values))), "id long, fingerprint long"
+    )
     grouped = group_fingerprints(prints, max_subtrie_size=max_subtrie_size)
     assert bag(grouped, "id", "component_id") == Counter(enumerate(plain_groups(values)))
 
@@ -92,7 +96,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_the_query_on_a_generated_corpus(spark, sample_dir):
     ids, texts = zip(*read_rows(sample_dir, "documents", "doc_id", "text"))
     values = list(map(plain_fingerprint, texts))
-    expected = zip(ids, (f"{value:016x}" for value in values), smallest_ids(ids, plain_groups(values)))
+    expected = zip(
+        ids, (f"{value:016x}" for value in values), smallest_ids(ids, plain_groups(values))
+    )
     assert Counter(map(tuple, queries.simhash_duplicates(spark, sample_dir).collect())) == Counter(
         expected
     )

@@ -55,7 +55,8 @@ def test_likeness_is_that_of_the_spelled_out_signatures(spark, spots):
 
 def test_a_menu_does_not_change_a_fingerprint(spark):
     story = prose(1, 80)
-    same = spot_signatures(F.lit(f"Home | Shop | Contact\n{story}")) == spot_signatures(F.lit(story))
+    page = f"Home | Shop | Contact\n{story}"
+    same = spot_signatures(F.lit(page)) == spot_signatures(F.lit(story))
     assert spark.range(1).select(same).first()[0]
 
 
