@@ -18,6 +18,11 @@ def empty_to_null(text: str) -> str:
     return f"if({text} = '', NULL, {text})"
 
 
+def lower_case(text: str) -> str:
+    """Lower case by the rules of Unicode, whatever the locale of the machine."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
 def digest(*texts: str) -> str:
     """The 32 bytes of SHA-256 over whole texts, to compare them without moving them.
 

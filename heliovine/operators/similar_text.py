@@ -4,13 +4,16 @@ Cut a candidate into ``max_edits + 1`` pieces: the edits must leave one piece wh
 its place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only texts that share a piece form a
 group to compare. Some pieces, like a country's name, are shared by a great many texts. Such a
 group is not compared: the piece is cut out of its members, which keeps close texts close, and
-what is left of them is cut into pieces again, until every group is small.
+what is left of them is cut into pieces again, until every group is small or has too few characters
+left to cut. The candidates of such a last group differ in just those characters, so a query need
+only meet the first of them for each way in which those characters can match its own.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from heliovine.functions.text import lower_case
 from heliovine.operators.columns import aliased, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup, total_bytes
@@ -29,20 +32,20 @@ def closest_texts(queries: DataFrame, candidates: DataFrame, max_edits: int = 2)
     queries, candidates = checkpoint(queries.toDF("text")), candidates.toDF("text")
 
     # A group holds candidates of one length, and the queries whose length is near enough.
-    length = "length(lower(text))"
+    lowered = lower_case("text")
+    length = f"length({lowered})"
     near = f"explode(sequence(greatest({length} - {max_edits}, 0), {length} + {max_edits}))"
     members = queries.selectExpr("text", "true AS is_query", f"{near} AS length")
     members = members.union(candidates.selectExpr("text", "false", length))
-    members = derive(members, group="xxhash64(length)", rest="lower(text)")
+    members = derive(members, group="xxhash64(length)", rest=lowered)
 
     pairs = []
     while members is not None:
-        small, members = _split_by_size(_regroup_by_piece(members, max_edits), max_edits)
-        asking = small.where("is_query").selectExpr("group", "text", "lower(text) AS asked")
-        offering = small.where("NOT is_query").selectExpr(
-            "group", "text AS closest", "lower(text) AS offered"
-        )
-        pairs.append(asking.join(offering, "group"))
+        small, by_fate = _split_by_size(_regroup_by_piece(members, max_edits), max_edits)
+        pairs.append(_asking(small).join(_offering(small), "group"))
+        if "too short to cut" in by_fate:
+            pairs.append(_pair_with_firsts(by_fate["too short to cut"], max_edits))
+        members = by_fate.get("cut")
 
     edits = f"levenshtein(asked, offered, {max_edits})"
     close = derive(reduce(DataFrame.unionByName, pairs), edits=edits).where("edits >= 0")
@@ -74,19 +77,44 @@ def _regroup_by_piece(members: DataFrame, max_edits: int) -> DataFrame:
     return derive(pieces, start=starts).selectExpr("text", "is_query", *cut)
 
 
-def _split_by_size(members: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame | None]:
-    """The members of groups to compare now, and those, if any, of groups to cut again."""
+def _split_by_size(members: DataFrame, max_edits: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The members of the groups that are small enough to compare, and the others by their fate."""
     members = checkpoint(members)
     comparisons = "double(count_if(is_query)) * count_if(NOT is_query)"
-    # Once no more characters than edits are left, the alphabet bounds a group's candidates.
     fate = f"""CASE
-        WHEN {comparisons} > {GROUP_COMPARISONS} AND min(length) > {max_edits} THEN 'cut'
+        WHEN {comparisons} > {GROUP_COMPARISONS}
+            THEN if(min(length) > {max_edits}, 'cut', 'too short to cut')
         WHEN {comparisons} = 0 AND count(*) > {GROUP_COMPARISONS} THEN 'nothing to compare'
     END"""
     large = summarise(members, ["group"], fate=fate).where("fate IS NOT NULL")
     large, seen = checkpoint_and_measure(
         large, n_bytes=total_bytes(large), fates="collect_set(fate)"
     )
-    marked = lookup(members, Sized(large, seen["n_bytes"]), ["group"], "left")
-    to_cut = marked.where("fate = 'cut'").drop("fate") if "cut" in seen["fates"] else None
-    return marked.where("fate IS NULL"), to_cut
+    marked = lookup(members, Sized(large, seen["n_bytes"]), ["group"], "left", unshuffled=True)
+    by_fate = {fate: marked.where(f"fate = '{fate}'").drop("fate") for fate in seen["fates"]}
+    return marked.where("fate IS NULL"), by_fate
+
+
+def _pair_with_firsts(members: DataFrame, max_edits: int) -> DataFrame:
+    """Pair each query with one candidate per subgroup, however crowded its group is.
+
+    Each character left of a candidate either matches one of the query's or is edited, and then it
+    does not matter which it is. So a subgroup fixes each of them or leaves it open, and its first
+    candidate is as close as any that matches in this way.
+    """
+    for index in range(max_edits):
+        own = f"array(substr(rest, {index + 1}, 1))"
+        offered = f"if(is_query, regexp_extract_all(rest, '(?s).', 0), {own})"
+        fixed = derive(members, fixed=f"explode(array_union({offered}, array('')))")
+        members = derive(fixed, group="xxhash64(group, length(fixed), fixed)")
+    firsts = summarise(members.where("NOT is_query"), ["group", "is_query"], text="min(text)")
+    return lookup(_asking(members), _offering(firsts), ["group"])
+
+
+def _asking(members: DataFrame) -> DataFrame:
+    return members.where("is_query").selectExpr("group", "text", f"{lower_case('text')} AS asked")
+
+
+def _offering(members: DataFrame) -> DataFrame:
+    offers = aliased(closest="text", offered=lower_case("text"))
+    return members.where("NOT is_query").selectExpr("group", *offers)

@@ -62,3 +62,35 @@ def test_every_missed_place_gets_its_closest_found_one(request, spark, tables):
     missed = set(restated("geocode_regions", data_dir).filter("NOT matched").df().place)
     found = set(restated("found_places", data_dir).df().place)
     assert_same_rows(rows_of(suggest_place_matches(spark, data_dir)), compare_all(missed, found))
+
+
+def test_case_is_ignored_alike_under_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        found = join(spark, ["ÅLIVIRI,Italy"], ["åliviri,italy"])
+    finally:
+        locale.setDefault(usual)
+    assert found == [("ÅLIVIRI,Italy", "åliviri,italy", 0)]
+
+
+def test_short_names_from_a_large_alphabet_meet_one_candidate_per_key(spark, monkeypatch):
+    draw, pair_up, paired = random.Random(2), similar_text._pair_with_firsts, []
+    signs = [chr(0x4E00 + index) for index in range(900)]
+
+    def names(n: int, lengths: list[int]) -> set[str]:
+        return {"".join(draw.choices(signs, k=draw.choice(lengths))) + ",C" for _ in range(n)}
+
+    def recording(members, max_edits):
+        paired.append(pair_up(members, max_edits))
+        return paired[-1]
+
+    monkeypatch.setattr(similar_text, "_pair_with_firsts", recording)
+    candidates = names(400, [2])
+    queries = names(300, [1, 2, 2, 3, 4]) | set(sorted(candidates)[::40])
+    assert_same_rows(join(spark, queries, candidates), compare_all(queries, candidates))
+    assert paired
+    for pairs in paired:
+        met = rows_of(pairs.select("group", "closest").distinct())
+        assert len(met) == len(dict(met))
