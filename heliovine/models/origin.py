@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from heliovine.functions.text import lower_case
 from heliovine.models.holdout import IS_HELD_OUT, Evaluated, evaluate, held_out_mean
 from heliovine.operators.columns import aliased, derive
 from heliovine.operators.grouping import summarise
@@ -13,8 +14,8 @@ from heliovine.sources.scratch import checkpoint
 ORIGIN = ("country", "province")
 
 # The words of the whole note, and one token each for the variety, score band and price band.
-TOKENS = r"""concat(
-    regexp_extract_all(lower(coalesce(description, '')), r'\p{L}+', 0),
+TOKENS = rf"""concat(
+    regexp_extract_all(coalesce({lower_case("description")}, ''), r'\p{{L}}+', 0),
     array(
         concat_ws('=', 'variety', variety),
         concat_ws('=', 'points', string(floor(points / 2))),
@@ -32,12 +33,14 @@ def predict_origin(reviews: DataFrame) -> Evaluated:
     # Label 0 is the commonest origin in training. An origin that training lacks has no label.
     counts = summarise(rows.where("NOT held_out"), ORIGIN, n="count(*)")
     origins = sized(number_rows(counts, "label", ["n DESC", *ORIGIN], start=0))
-    labelled = derive(lookup(rows, origins, ORIGIN, "left"), tokens=TOKENS)
-    scored = classify(labelled, labelled.where("NOT held_out"), origins.rows)
+    labelled = derive(lookup(rows, origins, ORIGIN, "left", unshuffled=True), tokens=TOKENS)
+    training = labelled.where("NOT held_out")
+    predicted = classify(derive(rows, tokens=TOKENS), training, origins, "row_no")
 
     names = {f"predicted_{name}": name for name in ORIGIN}
     answers = origins.select(*aliased(prediction="label", **names))
-    scored = scored.selectExpr("row_no", "held_out", *ORIGIN, "prediction", "label <=> 0 AS naive")
+    known = labelled.selectExpr("row_no", "held_out", *ORIGIN, "label <=> 0 AS naive")
+    scored = known.join(predicted, "row_no")
     return evaluate(
         lookup(scored, answers, ["prediction"], "left").drop("prediction"),
         "accuracy of country and province",

@@ -1,31 +1,33 @@
 """Weighted k-means that is reproducible and does not hang on one lucky start.
 
-A single start can end in a poor local optimum, and many starts over a large table are dear. So
-the starts compete on a small weighted sample that favours remote rows (Bachem, Lucic and Krause,
-"Scalable k-Means Clustering via Lightweight Coresets", 2018). The winner only seeds the fit:
-Lloyd's steps then run over all rows, each as one aggregation.
+A single start can end in a poor local optimum, so many run side by side, and every pass over the
+rows serves them all. Each start draws its centres from all rows by k-means++ and then takes Lloyd's
+steps until it settles. The settled start with the lowest cost over all rows wins. Only centres and
+sums per cluster ever leave the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from heliovine.operators.columns import array_of, derive
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.ranking import running_totals, top_k
 from heliovine.sources.scratch import checkpoint_and_measure
 
-SEED_SAMPLE_ROWS = 4000
+N_STARTS = 32
 MAX_STEPS = 100
 
-# Few points have more local optima and cost less, so they get more starts.
-MIN_STARTS, MAX_STARTS = 10, 200
-
-# The fit ends once a further step would move less than this share of the weight.
+# A start has settled once a further step would move less than this share of the weight.
 SETTLED_SHARE = 0.01
 
 
+class UnsettledError(RuntimeError):
+    """No start of a k-means fit settled within ``MAX_STEPS``."""
+
+
 def cluster(
     rows: DataFrame,
     columns: Sequence[str],
@@ -48,17 +50,15 @@ def cluster(
     features = [f"({name} - ({mean}D))" for name, mean, varies in centred if varies]
     if not features:
         return derive(rows, cluster="0")
-    variances = rows.selectExpr(_mean([f"pow({name}, 2)" for name in features], weight)).first()[0]
     if standardise:
+        variances = rows.selectExpr(_mean([f"pow({x}, 2)" for x in features], weight)).first()[0]
         features = [f"({name} / sqrt({by}D))" for name, by in zip(features, variances)]
-        variances = [1.0] * len(features)
-
-    points, weights = _seed_sample(rows, features, weight, sum(variances), seed)
-    generator = np.random.default_rng(seed)
-    n_starts = min(MAX_STARTS, MIN_STARTS * max(1, SEED_SAMPLE_ROWS // len(points)))
-    starts = [_fit_sample(points, weights, k, generator) for _ in range(n_starts)]
-    best, _ = min(starts, key=lambda start: start[1])
-    centres = _refine(rows, features, weight, best, k)
+
+    lot = f"xxhash64({seed}, {', '.join(columns)})"
+    points = rows.selectExpr(
+        *aliased(point=array_of(features), weight=f"double({weight})", lot=lot)
+    )
+    centres = _best_settled(points, _draw_centres(points, k, len(features)))
     return derive(rows, cluster=_nearest(_distances(features, centres)))
 
 
@@ -75,37 +75,79 @@ def best_two_way_split(histogram: DataFrame, value: str, weight: str) -> Column:
     return top_k(cuts, [f"{separation} DESC", value], 1).select(value).scalar()
 
 
-def _refine(
-    rows: DataFrame, features: Sequence[str], weight: str, centres: np.ndarray, k: int
-) -> np.ndarray:
-    """Take Lloyd's steps, and return centres whose clusters hardly change with one more.
+def _draw_centres(points: DataFrame, k: int, n_features: int) -> np.ndarray:
+    """By start, up to k distinct points, each drawn by weight and squared distance to the others.
 
-    While there are fewer than k clusters, the farthest row of the widest one founds another.
+    A draw is a race: every point takes an exponential time at the rate of its odds, and the first
+    one wins. The times come from hashes, so partitioning changes nothing.
     """
-    earlier = None
-    for _ in range(MAX_STEPS):
-        before = "-1" if earlier is None else _nearest(_distances(features, earlier))
-        measured = derive(rows, distances=_distances(features, centres), before=before)
-        clusters = summarise(
-            derive(measured, cluster=_nearest("distances")),
-            ["cluster"],
-            size=f"sum({weight})",
-            moved=f"sum(if(cluster = before, 0, {weight}))",
-            mean=_mean(features, weight),
-            outpost=array_of(f"max_by({name}, array_min(distances))" for name in features),
-            extent=f"array_max({array_of(f'max({name}) - min({name})' for name in features)})",
-        ).collect()
-        if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
-            return earlier
-        means = [c.mean for c in sorted(clusters)]
-        widest = max(clusters, key=lambda c: c.extent)
-        if len(clusters) < k and widest.extent > 0:
-            earlier, centres = None, np.array([*means, widest.outpost])
-        else:
-            earlier, centres = centres, np.array(means)
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            places = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            lots, times, winners = batch["lot"].to_numpy().view(np.uint64), [], []
+            for chosen, multiplier in zip(centres, multipliers):
+                gaps = [((places - centre) ** 2).sum(axis=1) for centre in chosen]
+                odds = batch["weight"].to_numpy() * (np.min(gaps, axis=0) if gaps else 1)
+                waits = -np.log(((lots * multiplier >> 11) + 1) / 2**53)
+                time = np.divide(waits, odds, out=np.full(len(odds), np.inf), where=odds > 0)
+                times.append(time.min())
+                winners.append(places[time.argmin()])
+            yield pa.record_batch({"start": range(len(times)), "time": times, "point": winners})
+
+    centres, random = np.empty((N_STARTS, 0, n_features)), np.random.default_rng(0)
+    for multipliers in random.integers(2**64, size=(k, N_STARTS), dtype=np.uint64) | 1:
+        raced = points.mapInArrow(race, "start long, time double, point array<double>")
+        finished = raced.where("time < double('infinity')")
+        drawn = sorted(summarise(finished, ["start"], point="min_by(point, time)").collect())
+        if len(drawn) < N_STARTS:
+            break
+        centres = np.concatenate([centres, [[row.point] for row in drawn]], axis=1)
     return centres
 
 
+def _best_settled(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The cheapest centres whose clusters hardly change with one more of Lloyd's steps.
+
+    A start that loses a cluster is given up.
+    """
+    earlier, settled = None, []
+    for _ in range(MAX_STEPS):
+        totals = _lloyd_step(points, centres, earlier)
+        size, moved, cost, sums = totals[..., 0], totals[..., 1], totals[..., 2], totals[..., 3:]
+        is_settled = moved.sum(axis=1) <= SETTLED_SHARE * size.sum(axis=1)
+        settled += [(cost[start].sum(), earlier[start]) for start in np.flatnonzero(is_settled)]
+        goes_on = ~is_settled & (size > 0).all(axis=1)
+        earlier, centres = centres[goes_on], sums[goes_on] / size[goes_on, :, None]
+        if not len(centres):
+            break
+    if not settled:
+        raise UnsettledError(f"k-means did not settle within {MAX_STEPS} steps")
+    return min(settled, key=lambda fit: fit[0])[1]
+
+
+def _lloyd_step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
+    """By start and cluster: the weight, how much of it was elsewhere before, the cost, the sums."""
+    n_starts, k, n_features = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_starts, k, 3 + n_features))
+        for batch in filter(len, batches):
+            places = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            for start in range(n_starts):
+                gaps = ((places - centres[start, :, None]) ** 2).sum(axis=2)
+                nearest, before = gaps.argmin(axis=0), -1
+                if earlier is not None:
+                    before = ((places - earlier[start, :, None]) ** 2).sum(axis=2).argmin(axis=0)
+                members = (nearest == np.arange(k)[:, None]) * batch["weight"].to_numpy()
+                terms = [np.ones(len(places)), nearest != before, gaps.min(axis=0), places]
+                totals[start] += members @ np.column_stack(terms)
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    cells = points.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(n_starts, k, -1)
+
+
 def _mean(features: Sequence[str], weight: str) -> str:
     return array_of(f"sum({weight} * {name}) / sum({weight})" for name in features)
 
@@ -120,38 +162,3 @@ def _distances(features: Sequence[str], centres: np.ndarray) -> str:
 
 def _nearest(distances: str) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
-
-
-def _seed_sample(
-    rows: DataFrame, features: Sequence[str], weight: str, variance: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of bounded size, with weights that make it stand for the whole table."""
-    remoteness = " + ".join(f"pow({name}, 2)" for name in features)
-    importance = f"({weight} * ({variance}D + {remoteness}))"
-    lot = f"(shiftrightunsigned(xxhash64({seed}, *), 11) + 1) / {2**53}D"
-    ranked = rows.selectExpr(f"{importance} / ({lot}) AS priority", importance, weight, *features)
-    sample = np.array(top_k(ranked, ["priority DESC"], SEED_SAMPLE_ROWS + 1).collect(), float)
-    priorities, importances, weights = sample[:, :3].T
-    cutoff = priorities[-1] if len(sample) > SEED_SAMPLE_ROWS else 0.0
-    return sample[:, 3:], weights * np.maximum(1.0, cutoff / importances)
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """One k-means++ start on the sample, run to its end: the centres and their cost."""
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-        odds = costs(centres)
-    for _ in range(MAX_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        earlier, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(earlier, centres):
-            break
-    return centres, costs(centres).sum()

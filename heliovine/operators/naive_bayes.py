@@ -1,68 +1,74 @@
-"""A naive Bayes classifier over sets of tokens, for hundreds of uneven classes.
+"""A sparse naive Bayes classifier over sets of tokens, for any number of uneven classes.
 
-Spark counts how often each hashed token occurs in each class. A class's rate for a token is then
-shrunk towards the token's overall rate. Spark's own classifier shrinks towards one rate for all
-tokens, which makes small classes look unlike everything, common words included.
+A class has the overall rate for every token, except where its rows show clearly that the rate is
+higher. Only those exceptions have a weight. So the model is a table that grows with what there is
+to learn: a common word, or a class seen once, adds nothing to it. Scoring is a join and a sum.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
-
-# The model has one weight per class and slot. Tokens are hashed into as many slots as keep it
-# within MAX_WEIGHTS, so its size depends neither on the rows nor on their vocabulary.
-MAX_WEIGHTS = 1 << 23
+from heliovine.operators.joins import Sized, lookup, sized
 
 # A class's rates are shrunk as if it had this many further rows like those of all classes.
-PRIOR_ROWS = 100
+PRIOR_ROWS = 20
 
+# An exception needs this many rows, this ratio to the overall rate, and this log-likelihood ratio.
+MIN_ROWS = 3
+MIN_LIFT = 1.25
+MIN_EVIDENCE = 4.0
 
-def classify(rows: DataFrame, training: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add the likeliest class, as ``prediction``, to rows that have an array of ``tokens``.
 
-    ``training`` has ``tokens`` too, and a ``label`` that counts from 0. ``classes`` has each label
-    with its number of training rows, ``n``. Without any, the predictions are null.
-    """
-    n_classes = classes.count()
-    if not n_classes:
-        return derive(rows, prediction="bigint(NULL)")
-    if n_classes > MAX_WEIGHTS:
-        raise ValueError(f"a model cannot have more than {MAX_WEIGHTS} classes")
-    class_sizes = classes.select("label", "n").toArrow().sort_by("label")["n"].to_numpy()
+def classify(rows: DataFrame, training: DataFrame, classes: Sized, key: str) -> DataFrame:
+    """The likeliest class, as ``prediction``, for each ``key`` of rows with an array of ``tokens``.
 
-    n_slots = MAX_WEIGHTS // n_classes
-    slots = f"array_distinct(transform(tokens, token -> int(pmod(xxhash64(token), {n_slots}))))"
-    occurrences = training.selectExpr("label", f"explode({slots}) AS slot")
-    counts = summarise(occurrences, ["slot", "label"], n="count(*)").toArrow()
-    fitted = _log_weights(*(column.to_numpy() for column in counts.columns), class_sizes, n_slots)
-    model = rows.sparkSession.sparkContext.broadcast(fitted)
+    ``training`` has ``tokens`` too, and a ``label``. ``classes`` has each label with its number of
+    training rows, ``n``. The lowest label takes a tie. Without any, the predictions are null.
+    """
+    weights = sized(_weights(training, classes))
+    absent = summarise(weights.rows, ["label"], expected="sum(extra_rate)")
+    priors = classes.rows.join(absent, "label", "left")
+    priors = sized(priors.selectExpr("label", f"{_exact('ln(n) - zeroifnull(expected)')} AS prior"))
+    default = priors.rows.selectExpr("max(struct(prior, -label AS precedence))").first()[0]
+    if default is None:
+        return rows.selectExpr(key, "bigint(NULL) AS prediction")
 
-    @F.pandas_udf("bigint")
-    def likeliest(slots_of_rows: pd.Series) -> pd.Series:
-        prior, weights, line_of_slot = model.value
-        scores = (prior + weights[line_of_slot[row]].sum(axis=0) for row in slots_of_rows)
-        return pd.Series([score.argmax() for score in scores], dtype="int64")
+    # Rows that are partitioned by key can add up their weights without a further shuffle.
+    tokens = rows.repartition(key).selectExpr(key, "explode(array_distinct(tokens)) AS token")
+    matches = lookup(tokens, weights.select("token", "label", "weight"), ["token"])
+    scores = lookup(summarise(matches, [key, "label"], evidence="sum(weight)"), priors, ["label"])
+    to_beat = f"({default.prior}L, {default.precedence}L)"
+    winners = summarise(
+        scores.where(f"(prior + evidence, -label) > {to_beat}"),
+        [key],
+        label="max_by(label, struct(prior + evidence, -label))",
+    )
+    prediction = f"coalesce(label, {-default.precedence}L) AS prediction"
+    return rows.select(key).join(winners, key, "left").selectExpr(key, prediction)
 
-    return rows.withColumn("prediction", likeliest(F.expr(slots)))
 
+def _weights(training: DataFrame, classes: Sized) -> DataFrame:
+    """The tokens that are clearly more frequent in a class: their log lift and their extra rate."""
+    n_rows = classes.rows.selectExpr("coalesce(sum(n), 1)").first()[0]
+    occurrences = training.selectExpr("label", "explode(array_distinct(tokens)) AS token")
+    counts = sized(summarise(occurrences, ["token", "label"], seen="count(*)")).rows
+    overall = summarise(counts, ["token"], overall=f"sum(seen) / {n_rows}L", most="max(seen)")
+    repeated = counts.where(f"seen >= {MIN_ROWS}")
+    rates = lookup(repeated, overall.where(f"most >= {MIN_ROWS}"), ["token"], unshuffled=True)
+    rates = derive(
+        lookup(rates, classes.select("label", "n"), ["label"]),
+        rate=f"(seen + {PRIOR_ROWS} * overall) / (n + {PRIOR_ROWS})",
+        evidence="seen * ln(seen / (n * overall)) - (seen - n * overall)",
+    )
+    return rates.where(f"rate >= {MIN_LIFT} * overall AND evidence >= {MIN_EVIDENCE}").selectExpr(
+        "token",
+        "label",
+        f"{_exact('ln(rate / overall)')} AS weight",
+        "rate - overall AS extra_rate",
+    )
 
-def _log_weights(
-    slots: np.ndarray, labels: np.ndarray, n: np.ndarray, class_sizes: np.ndarray, n_slots: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log prior, a line of log rates for each slot that was seen, and each slot's line.
 
-    Slots that were never seen share a last line, which favours no class.
-    """
-    seen, lines = np.unique(slots, return_inverse=True)
-    counts = np.zeros((len(seen), len(class_sizes)))
-    counts[lines, labels] = n
-    overall = counts.sum(axis=1, keepdims=True) / class_sizes.sum()
-    rates = (counts + PRIOR_ROWS * overall) / (class_sizes + PRIOR_ROWS)
-    weights = np.vstack([np.log(rates), np.zeros(len(class_sizes))]).astype(np.float32)
-    line_of_slot = np.full(n_slots, len(seen), np.int32)
-    line_of_slot[seen] = np.arange(len(seen))
-    return np.log(class_sizes), weights, line_of_slot
+def _exact(log_value: str) -> str:
+    """Whole millionths, whose sum does not depend on the order of adding them."""
+    return f"bigint(1e6 * ({log_value}))"

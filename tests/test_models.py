@@ -1,5 +1,7 @@
 """Regressions against NumPy, predictors on held-out rows, clusterings against many restarts."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -114,12 +116,17 @@ def test_there_is_one_segment_per_distinct_triple_if_there_are_few(spark):
     assert rows_of(shown) == [(0, 1, 80.0), (1, 1, 85.0), (2, 30, 90.0)]
 
 
-def test_points_that_the_seed_sample_misses_still_fill_every_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_ROWS", 5)
+def test_two_rare_points_still_get_clusters_of_their_own(spark):
     rows = spark.range(2002).selectExpr("id", "if(id < 2, 4D + id, 10D * (id % 2)) AS x")
     assert len(set(rows_of(kmeans.cluster(rows, ["x"], 4).select("cluster")))) == 4
 
 
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(kmeans.UnsettledError):
+        kmeans.cluster(spark.range(99).selectExpr("double(id) AS x"), ["x"], 2)
+
+
 PREDICTORS = {
     "points": (estimates.predict_points, "points", "1"),
     "price": (estimates.estimate_prices, "price", "price * 1000"),
@@ -188,3 +195,19 @@ def test_every_awkward_review_gets_a_finite_prediction(spark, awkward_dir):
     assert (prices.held_out == ((prices.price > 0) & (prices.row_no % 5 == 0))).all()
     origins = models.predict_region(spark, awkward_dir).dropna()
     assert origins.count() == expected.province.count()
+
+
+def test_a_long_tail_of_origins_seen_once_does_not_spoil_the_model(vintages, fitted):
+    copies = vintages.where("row_no % 5 > 0").selectExpr("*", "explode(sequence(1, 8)) AS copy")
+    misspelt = {"row_no": "row_no + copy * 5000000000", "province": "concat(row_no, '/', copy)"}
+    tail = copies.withColumns({name: F.expr(value) for name, value in misspelt.items()})
+    result = origin.predict_origin(vintages.unionByName(tail.drop("copy")))
+    assert result.n_held_out == fitted["origin"].n_held_out
+    assert result.model >= result.baseline + 0.05
+
+
+@pytest.mark.parametrize("query", ["predict_region", "predict_points", "estimate_missing_prices"])
+def test_a_predictor_logs_its_held_out_score(spark, awkward_dir, caplog, query):
+    with caplog.at_level("INFO", "heliovine"):
+        n_held_out = getattr(models, query)(spark, awkward_dir).where("held_out").count()
+    assert re.search(rf"on {n_held_out} held-out rows: [\d.]+, against [\d.]+", caplog.text)
