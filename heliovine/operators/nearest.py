@@ -9,6 +9,7 @@ only with the logarithm of the density. Nothing that could win is ever dropped.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,13 +25,20 @@ from heliovine.functions.sphere import (
     vector_length,
 )
 from heliovine.operators.columns import aliased, derive
-from heliovine.operators.joins import Sized, lookup
+from heliovine.operators.joins import Sized, lookup, sized
 from heliovine.operators.ranking import over, top_k_per_group
-from heliovine.operators.site_cells import cell_at, group_into_cells, octants
-from heliovine.session import partitions_for
+from heliovine.operators.site_cells import LEAF_SITES, SiteCells, cell_at, group_into_cells, octants
+from heliovine.session import map_concurrently, partitions_for
 
 LONGEST_CHORD = 2.0
 
+# About how many cells or sites a point is measured against in one step.
+ROWS_PER_POINT = 32
+
+# With a tolerance, a point stops at the first level whose witness will do. Deeper cells then cost
+# little, and spare the points that go on from measuring many sites.
+TOLERANT_LEAF_SITES = 32
+
 # Chords from a point to a site or witness, and to the nearest and farthest spot of a cell's box.
 TO_SITE = vector_length(f"{x} - _site_{x}" for x in AXES)
 TO_BOX = vector_length(f"greatest(_low_{x} - {x}, {x} - _high_{x}, 0)" for x in AXES)
@@ -64,26 +72,42 @@ def nearest_sites(
     """
     if k < 1 or (tolerance and k > 1):
         raise ValueError("k must be at least 1, and exactly 1 with a tolerance")
-    cells = group_into_cells(sites, site_id, per_position=k)
-
-    # A point is few bytes and much work, so its partitions must not be merged by size. Spark
-    # respects their number only if the shuffle is on a column that no earlier one used.
-    same_point = ["_lot", *point_key]
-    dealt = derive(points, _lot=tuple_hash(point_key), **unit_vector())
-    dealt = dealt.repartition(partitions_for(points.sparkSession, cells.sites.n_bytes), "_lot")
-
-    bounded = _with_first_bound(dealt, cells.levels, k)
-    search = _descend(bounded, cells.levels, _kth_smallest("_to_site", k, same_point), tolerance)
-
     site_columns = [name for name in sites.columns if name not in ("lat", "lon")]
     distance = great_circle_km("lat", "lon", "_site_lat", "_site_lon")
     pairs = (
-        lookup(search, cells.sites, ["_parent"])
+        candidates(points, sites, point_key, site_id, k, tolerance)
         .where(f"{TO_SITE} <= {REACH}")
         .selectExpr("_lot", *points.columns, *site_columns, f"{distance} AS distance_km")
     )
     order = [comparable_km("distance_km"), site_id]
-    return top_k_per_group(pairs, same_point, order, k, "nearness").drop("_lot")
+    return top_k_per_group(pairs, ["_lot", *point_key], order, k, "nearness").drop("_lot")
+
+
+def candidates(
+    points: DataFrame,
+    sites: DataFrame,
+    point_key: Sequence[str],
+    site_id: str,
+    k: int = 1,
+    tolerance: Tolerance | None = None,
+) -> DataFrame:
+    """A row for each point and each site that the search has to measure it against."""
+    leaf_sites = TOLERANT_LEAF_SITES if tolerance else LEAF_SITES
+    steps = [partial(group_into_cells, sites, site_id, k, leaf_sites), partial(sized, points)]
+    cells, points = map_concurrently(points.sparkSession, lambda step: step(), steps)
+
+    # A point is few bytes and much work, so its partitions must not be merged by size. Spark
+    # respects their number only if the shuffle is on a column that no earlier one used.
+    same_point = ["_lot", *point_key]
+    dealt = derive(points.rows, _lot=tuple_hash(point_key), **unit_vector())
+    n_partitions = partitions_for(dealt.sparkSession, ROWS_PER_POINT * points.n_bytes)
+    dealt = dealt.repartition(n_partitions, "_lot")
+
+    if tolerance:
+        return _near_enough(dealt, cells, same_point, tolerance)
+    bounded = _with_first_bound(dealt, cells.levels, k)
+    search = _descend(bounded, cells.levels, _kth_smallest("_to_site", k, same_point))
+    return lookup(search, cells.sites, ["_parent"])
 
 
 def _with_first_bound(points: DataFrame, levels: list[Sized], k: int) -> DataFrame:
@@ -97,21 +121,19 @@ def _with_first_bound(points: DataFrame, levels: list[Sized], k: int) -> DataFra
     return in_own_cell.selectExpr(*points.columns, f"{bound} AS _bound")
 
 
-def _descend(
-    points: DataFrame, levels: list[Sized], kth_witness: str, tolerance: Tolerance | None
-) -> DataFrame:
+def _descend(points: DataFrame, levels: list[Sized], kth_witness: str) -> DataFrame:
     """A row for each point and each deepest cell, ``_parent``, that it has to look into."""
     carried = [name for name in points.columns if name != "_bound"]
     tighter = f"least(_bound, {kth_witness}) AS _bound"
     within_reach = f"_to_box <= {REACH}"
     search = derive(points, _parent=f"explode({octants()})")
-    for depth, cells in enumerate(levels, 1):
+    for cells in levels:
         search = (
             lookup(search, cells, ["_parent"])
             .selectExpr(*carried, "_bound", "_cell", *aliased(_to_box=TO_BOX, _to_site=TO_SITE))
             .where(within_reach)
             .selectExpr(*carried, tighter, "_to_box", "_to_site", "_cell AS _parent")
-            .where(_needed_within(tolerance, depth) if tolerance else within_reach)
+            .where(within_reach)
         )
     return search
 
@@ -124,8 +146,33 @@ def _kth_smallest(value: str, k: int, group: Sequence[str]) -> str:
     return f"nth_value({value}, {k}) {over(group, [value], whole_group)}"
 
 
-def _needed_within(tolerance: Tolerance, depth: int) -> str:
-    """Whether a cell may hold the site that set the bound, or one better by the tolerance."""
-    sets_bound = f"_to_site <= {REACH} OR _parent = {cell_at(depth)}"
-    to_beat = km_to_chord(f"({chord_to_km('_bound')} - {tolerance.extra_km}) / {tolerance.factor}")
-    return f"{sets_bound} OR _to_box <= {to_beat} + {CHORD_MARGIN}"
+def _near_enough(
+    points: DataFrame, cells: SiteCells, same_point: Sequence[str], tolerance: Tolerance
+) -> DataFrame:
+    """Like :func:`_descend`, but open only cells that could beat the best witness by the tolerance.
+
+    Each point keeps one row without a cell, which remembers that witness and in the end fetches it.
+    """
+    position = f"xxhash64({', '.join(f'_site_{x}' for x in AXES)})"
+    witness = f"struct(coalesce({TO_SITE}, {2 * LONGEST_CHORD}D) AS chord, {position} AS site)"
+    best_km = chord_to_km(f"least(_best.chord, {LONGEST_CHORD}D)")
+    to_beat = km_to_chord(f"({best_km} - {tolerance.extra_km}) / {tolerance.factor}")
+
+    own_cell = derive(points, _cell=cell_at(len(cells.levels)))
+    search = lookup(own_cell, cells.levels[-1], ["_cell"], "left").selectExpr(
+        *points.columns, f"{witness} AS _best"
+    )
+    first_cells = f"if({to_beat} >= 0, array_append({octants()}, NULL), array(NULL))"
+    search = derive(search, _parent=f"explode({first_cells})")
+    tighter = f"min(least(_best, {witness})) {over(same_point)}"
+    needed = f"_cell IS NULL OR _to_box <= {to_beat} + {CHORD_MARGIN}"
+    for level in cells.levels:
+        inside = derive(lookup(search, level, ["_parent"], "left"), _to_box=TO_BOX)
+        inside = inside.where("_cell IS NOT NULL OR _parent IS NULL").where(needed)
+        inside = inside.selectExpr(*points.columns, "_cell", "_to_box", f"{tighter} AS _best")
+        search = inside.where(needed).selectExpr(*points.columns, "_best", "_cell AS _parent")
+
+    by_position = derive(cells.sites.rows, _parent=position)
+    sites = Sized(cells.sites.rows.unionByName(by_position), 2 * cells.sites.n_bytes)
+    search = derive(search, _parent="coalesce(_parent, _best.site)", _bound="_best.chord")
+    return lookup(search, sites, ["_parent"])

@@ -37,13 +37,15 @@ class SiteCells:
     sites: Sized
 
 
-def group_into_cells(sites: DataFrame, site_id: str, per_position: int) -> SiteCells:
+def group_into_cells(
+    sites: DataFrame, site_id: str, per_position: int, leaf_sites: int = LEAF_SITES
+) -> SiteCells:
     """Build the cells, keeping of sites at one position only as many as asked, by lowest id."""
     position = ["lat", "if(abs(lat) < 90, lon, 0)"]
     kept = sized(derive(top_k_per_group(sites, position, [site_id], per_position), **unit_vector()))
     levels, crowded = [], True
     while crowded and len(levels) < MAX_DEPTH:
-        deeper, crowded = _next_levels(kept.rows, site_id, first_depth=len(levels) + 1)
+        deeper, crowded = _next_levels(kept.rows, site_id, len(levels) + 1, leaf_sites)
         levels += deeper
     geometry = ("lat", "lon", *AXES)
     in_cells = kept.select(
@@ -69,7 +71,9 @@ def octants() -> str:
     return array_of(cell_at(0, corner) for corner in product(("-1", "1"), repeat=len(AXES)))
 
 
-def _next_levels(sites: DataFrame, site_id: str, first_depth: int) -> tuple[list[Sized], bool]:
+def _next_levels(
+    sites: DataFrame, site_id: str, first_depth: int, leaf_sites: int
+) -> tuple[list[Sized], bool]:
     """The levels of one pass, up to the first without a crowded cell, and whether all have one."""
     depths = range(first_depth, first_depth + LEVELS_PER_PASS)
     enclosing = array_of(f"({depth}, {cell_at(depth)}, {cell_at(depth - 1)})" for depth in depths)
@@ -83,7 +87,7 @@ def _next_levels(sites: DataFrame, site_id: str, first_depth: int) -> tuple[list
     )
     cells, seen = checkpoint_and_measure(
         cells,
-        needed=f"greatest(max(if(_n_sites > {LEAF_SITES}, _depth + 1, 0)), {first_depth})",
+        needed=f"greatest(max(if(_n_sites > {leaf_sites}, _depth + 1, 0)), {first_depth})",
         n_cells=array_of(f"count(if(_depth = {depth}, 1, NULL))" for depth in depths),
     )
     cell_bytes = WORD_BYTES * (1 + len(cells.columns))

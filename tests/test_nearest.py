@@ -1,11 +1,14 @@
 """The nearest-site search, against comparing every point with every site."""
 
+import re
+
 import numpy as np
 import pytest
 
-from heliovine.operators.nearest import Tolerance, nearest_sites
+from heliovine import session
+from heliovine.operators.nearest import Tolerance, candidates, nearest_sites
 from heliovine.operators.site_cells import LEAF_SITES, group_into_cells
-from tests.helpers import distances_km, positions_table, rows_of
+from tests.helpers import distances_km, physical_plan, positions_table, rows_of
 
 
 def scatter(seed: int, n: int) -> list[tuple[float, float]]:
@@ -78,3 +81,23 @@ def test_no_sites_or_no_points_give_no_rows(spark):
 def test_a_tolerance_needs_a_single_neighbour(spark):
     with pytest.raises(ValueError, match="exactly 1"):
         search(spark, POINTS, SITES, k=2, tolerance=Tolerance(1.1, 1.0))
+
+
+def test_a_tolerance_spares_most_comparisons_in_a_dense_network(spark):
+    sides = positions_table(spark, POINTS, "point"), positions_table(spark, SITES, "site")
+    exact = candidates(*sides, ["point"], "site").count()
+    assert candidates(*sides, ["point"], "site", tolerance=Tolerance(1.1, 1.0)).count() < exact / 2
+
+
+def test_partitions_grow_with_the_points_however_few_the_sites_are(spark, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 1 << 16)
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "5000")
+    sites = positions_table(large, SITES[:3], "site")
+
+    def n_partitions(n_points: int) -> int:
+        points = large.range(n_points).selectExpr("id", "1D AS lat", "2D AS lon")
+        plan = physical_plan(nearest_sites(points, sites, ["id"], "site"))
+        return int(re.search(r"hashpartitioning\(_lot#\w+, (\d+)\)", plan)[1])
+
+    assert n_partitions(200_000) == pytest.approx(10 * n_partitions(20_000), rel=0.01)
