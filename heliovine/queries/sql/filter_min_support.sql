@@ -1,2 +1,3 @@
 -- uses: merge_reviews
-SELECT winery, count(*) AS number_tested FROM merge_reviews GROUP BY ALL HAVING count(*) > 20
+SELECT winery, count(*) AS number_tested
+FROM merge_reviews WHERE winery IS NOT NULL GROUP BY ALL HAVING count(*) > 20

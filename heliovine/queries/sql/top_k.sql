@@ -1,6 +1,7 @@
 -- uses: merge_reviews
 SELECT country, province, variety, winery, points, price
 FROM merge_reviews
-ORDER BY price DESC NULLS LAST, country, province NULLS FIRST, variety NULLS FIRST,
+WHERE price IS NOT NULL
+ORDER BY price DESC, country, province NULLS FIRST, variety NULLS FIRST,
          winery NULLS FIRST, points
 LIMIT 100

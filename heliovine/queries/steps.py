@@ -65,7 +65,7 @@ def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wineries that have more than 20 reviews."""
-    merged = Inputs(spark, data_dir).reviews("winery")
+    merged = Inputs(spark, data_dir).reviews("winery").where("winery IS NOT NULL")
     counts = grouping.group_stats(merged, ["winery"], [], "number_tested")
     return grouping.keep_supported(counts, "number_tested", MIN_SUPPORT)
 
@@ -97,7 +97,8 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hundred dearest wines."""
-    return ranking.top_k(Inputs(spark, data_dir).reviews(*WINE), ["price DESC", *WINE[:5]], 100)
+    priced = Inputs(spark, data_dir).reviews(*WINE).where("price IS NOT NULL")
+    return ranking.top_k(priced, ["price DESC", *WINE[:5]], 100)
 
 
 def semi_join_top_n(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from heliovine.plans import radiation_reports, rankings, sunshine
 from heliovine.queries.catalog import QUERIES
-from tests.helpers import rows_of
+from tests.helpers import review, rows_of, write_tables
 
 
 def stats_of(spark, *groups: tuple) -> rankings.ScoreStats:
@@ -62,3 +62,16 @@ def test_a_constant_side_has_no_correlation(spark):
 def test_rows_come_in_the_reports_order(spread_out, awkward_dir, name, column, descending):
     values = [row[column] for row in QUERIES[name](spread_out, awkward_dir).collect()]
     assert len(set(values)) > 1 and values == sorted(values, reverse=descending)
+
+
+def test_reviews_of_one_score_are_sorted_by_price_with_the_unpriced_last(spread_out, awkward_dir):
+    rows = QUERIES["sort_rows"](spread_out, awkward_dir).collect()
+    keys = [(-row.points, row.price is None, row.price) for row in rows]
+    assert len({key[1:] for key in keys}) > 2 and keys == sorted(keys)
+
+
+def test_no_unpriced_wine_is_among_the_dearest_and_no_winery_is_nameless(spark, tmp_path):
+    rows = [review(description=str(number)) for number in range(30)] + [review(price="9")]
+    data_dir = write_tables(tmp_path, reviews_base=rows)
+    assert [row.price for row in QUERIES["top_k"](spark, data_dir).collect()] == [9.0]
+    assert QUERIES["filter_min_support"](spark, data_dir).isEmpty()
