@@ -84,6 +84,21 @@ def lookup(
     return _salted_join(facts if unshuffled else checkpoint(facts), dimension.rows, on, how)
 
 
+def lookup_alike(facts: DataFrame, dimension: Sized, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` for narrow facts, many of which are equal, that never shuffles them.
+
+    Beyond a broadcast, each partition sends its distinct rows with their counts, and gets them
+    back.
+    """
+    if dimension.fits_broadcast:
+        return lookup(facts, dimension, on)
+    placed = facts.withColumn("_home", F.spark_partition_id())
+    joined = lookup(placed.groupBy(*placed.columns).count(), dimension, on)
+    returned = joined.repartition(shuffle_partitions(facts.sparkSession), "_home")
+    copies = returned.withColumn("count", F.expr("explode(sequence(1, count))"))
+    return copies.drop("_home", "count")
+
+
 def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a stored table lacks. Keys are unique on either side.
 

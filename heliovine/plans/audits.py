@@ -6,15 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from heliovine.functions.numbers import is_plain_number
-from heliovine.functions.text import empty_to_null, literal
-from heliovine.operators.columns import array_of, derive
+from heliovine.functions.text import digest, empty_to_null, literal
+from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import Sized
+from heliovine.operators.joins import Sized, lookup
 from heliovine.operators.ranking import sort
 from heliovine.plans.enrichment import attach_by_place
 from heliovine.plans.reviews import IDENTITY, slim, valid_rows
 from heliovine.schemas import REVIEW_COLUMNS
 
+# Texts at least this long are counted by their digest, which is cheaper to shuffle.
+DIGEST_BYTES = 32
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How complete and how varied each text column of some named tables is, one scan each."""
@@ -40,18 +43,21 @@ def source_overlap(base: DataFrame, extended: DataFrame) -> DataFrame:
     )
 
 
-def conflicts(reviews: DataFrame) -> DataFrame:
-    """Notes of one winery that exist in several versions, and the columns in which they differ."""
-    note = ("description", "winery")
-
-    def named_if_differing(name: str) -> str:
-        # Hashes give null a value too, and unlike texts they can be aggregated without a sort.
-        return f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)"
+def conflicts(valid: DataFrame) -> DataFrame:
+    """Notes of one winery that exist in several versions, and the columns in which they differ.
 
-    differing = ", ".join(named_if_differing(name) for name in REVIEW_COLUMNS if name not in note)
-    return summarise(
-        reviews.where("description IS NOT NULL"),
-        note,
+    The valid rows may repeat, and must come straight from files. They are compared by digests, and
+    read once more for the text of just the conflicts.
+    """
+    note = ("description", "winery")
+    noted = derive(valid.where("description IS NOT NULL"), note=digest(*note))
+    # Hashes give null a value too, and unlike texts they can be aggregated without a sort.
+    others = [name for name in REVIEW_COLUMNS if name not in note]
+    hashes = aliased(**{f"{name}_hash": f"xxhash64({name})" for name in others})
+    differing = ", ".join(f"if(min({n}_hash) < max({n}_hash), '{n}', NULL)" for n in others)
+    versions = summarise(
+        noted.selectExpr("note", "points", "price", *hashes).distinct(),
+        ["note"],
         n_versions="count(*)",
         min_points="min(points)",
         max_points="max(points)",
@@ -59,6 +65,8 @@ def conflicts(reviews: DataFrame) -> DataFrame:
         max_price="max(price)",
         differing=f"concat_ws(',', {differing})",
     ).where("n_versions > 1")
+    spelled = lookup(noted.select("note", *note), versions, ["note"], unshuffled=True)
+    return spelled.drop("note").distinct()
 
 
 def covered_countries(countries: DataFrame, station_lines: DataFrame) -> DataFrame:
@@ -135,10 +143,16 @@ def _count_per_country(reviews: DataFrame, covered: DataFrame) -> DataFrame:
 def _profile(table_name: str, table: DataFrame) -> DataFrame:
     columns = [name for name, kind in table.dtypes if kind == "string"]
     cells = derive(table.unpivot([], columns, "column_name", "value"), value=empty_to_null("value"))
-    values = summarise(cells, ["column_name", "value"], n="count(*)")
+    described = derive(
+        cells,
+        value=f"if(octet_length(value) >= {DIGEST_BYTES}, {digest('value')}, binary(value))",
+        length="length(value)",
+        is_number=is_plain_number("value"),
+    )
+    values = summarise(described, described.columns, n="count(*)")
     # One weightless row per column gives an empty table its rows too.
     placeholders = table.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode({array_of(map(literal, columns))})", "NULL", "0"
+        f"explode({array_of(map(literal, columns))})", "NULL", "NULL", "NULL", "0"
     )
     return summarise(
         derive(values.union(placeholders), source_table=literal(table_name)),
@@ -146,6 +160,6 @@ def _profile(table_name: str, table: DataFrame) -> DataFrame:
         n_rows="sum(n)",
         n_missing="sum(if(value IS NULL, n, 0))",
         n_distinct="count(value)",
-        n_numbers=f"sum(if({is_plain_number('value')}, n, 0))",
-        max_length="max(length(value))",
+        n_numbers="sum(if(is_number, n, 0))",
+        max_length="max(length)",
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovine.plans import audits, reviews
+from heliovine.plans import audits, origins, reviews
 from heliovine.queries.inputs import Inputs
 from heliovine.schemas import REVIEW_TABLES
 from heliovine.sources.tables import read_table
@@ -21,7 +21,12 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tasting notes that survive merging in versions whose other values disagree."""
-    return audits.conflicts(Inputs(spark, data_dir).reviews())
+    return audits.conflicts(Inputs(spark, data_dir).valid_rows())
+
+
+def recover_missing_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find an origin for reviews without a country, from the other reviews of their winery."""
+    return origins.recover(reviews.union_all(Inputs(spark, data_dir).raw_reviews()))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovine.jobs.study import Study
-from heliovine.operators.joins import Sized, lookup
+from heliovine.operators.joins import Sized, lookup, lookup_alike
 from heliovine.plans import enrichment, geocoding, regions, reviews, stations
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS, REVIEW_TABLES
 from heliovine.session import map_concurrently
@@ -70,8 +70,12 @@ class Inputs:
         """The named columns of the reviews that have a ``radiation_avg``, and that value."""
         rows = reviews.slim(regions.with_place(self.valid_rows()), ["place", *columns])
         radiation = self.place_stations().select("place", "radiation_avg")
-        matched = lookup(rows, radiation, ["place"], unshuffled=True)
-        return matched.drop("place").distinct().select("radiation_avg", *columns)
+        if radiation.fits_broadcast:
+            # Joining first replaces the place with a number, and so narrows the shuffle.
+            matched = lookup(rows, radiation, ["place"]).drop("place").distinct()
+        else:
+            matched = lookup_alike(rows.distinct().select("place", *columns), radiation, ["place"])
+        return matched.select("radiation_avg", *columns)
 
     def study(self, file_format: str = "parquet") -> Study:
         """A study of these tables that has not run yet, with a fresh output folder."""

@@ -1,21 +1,24 @@
 """Dropping repeats from a stream, however late and however many they are."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key. The state holds only the keys.
 
-    Spark's streaming deduplication sends every copy of a key to one task. So copies are first
-    dropped where they are read, which leaves of a flood only one row per Arrow batch.
+    Spark's streaming deduplication sends every copy of a key to one task, and a stream cannot
+    aggregate before it. So copies are first dropped where they are read, which leaves of a flood
+    only one row per Arrow batch. Nothing but the keys leaves the JVM for that.
     """
-    columns = list(key)
 
-    def without_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(columns).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        columns = pa.RecordBatch.from_struct_array(keys).to_pandas(integer_object_nulls=True)
+        return pa.array(~columns.duplicated())
 
-    return stream.mapInArrow(without_local_repeats, stream.schema).dropDuplicates(columns)
+    marked = stream.withColumn("_is_first", is_first_in_batch.asNondeterministic()(F.struct(*key)))
+    return marked.where("_is_first").drop("_is_first").dropDuplicates(list(key))
