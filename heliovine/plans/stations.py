@@ -8,7 +8,8 @@ from heliovine.functions.text import empty_to_null
 from heliovine.operators.columns import aliased, array_of, derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
-from heliovine.operators.ranking import latest_per_key
+from heliovine.operators.nearest import nearest_sites
+from heliovine.operators.ranking import latest_per_key, top_k_per_group
 from heliovine.schemas import MONTHS, STATION_FIELDS
 from heliovine.sources.scratch import checkpoint
 
@@ -62,6 +63,27 @@ def incoherent_lines(lines: DataFrame) -> DataFrame:
     return marked.selectExpr("line_id", "source_file", *aliased(**flags)).where(" OR ".join(flags))
 
 
+def cross_check(stations: DataFrame) -> DataFrame:
+    """Each usable station beside its nearest other one, and how far apart their months are."""
+    usable = checkpoint(derive(stations.where("usable"), months=array_of(MONTHS)))
+    own = usable.select("station_id", "lat", "lon", "months")
+    renamed = aliased(neighbour_id="station_id", neighbour_radiation="radiation_avg")
+    others = usable.selectExpr("lat", "lon", "months AS theirs", *renamed)
+    # A station is one of its own two nearest, unless two others share its position.
+    nearest = nearest_sites(own, others, ["station_id"], "neighbour_id", k=2)
+    strangers = nearest.where("station_id <> neighbour_id")
+    pairs = top_k_per_group(strangers, ["station_id"], ["nearness"], 1)
+    squares = " + ".join(f"pow(months[{i}] - theirs[{i}], 2)" for i in range(len(MONTHS)))
+    compared = pairs.selectExpr(
+        "station_id",
+        "neighbour_id",
+        "neighbour_radiation",
+        "distance_km",
+        f"sqrt(({squares}) / {len(MONTHS)}) AS month_rmse",
+    )
+    return usable.select("station_id", "radiation_avg").join(compared, "station_id", "left")
+
+
 def current_years(reports: DataFrame) -> DataFrame:
     """The latest report for each named station and year, with that year's mean radiation."""
     yearly = reports.dropna(subset=["country_code", "place"]).selectExpr(

@@ -1,13 +1,18 @@
 """Weather stations, and other ways of matching regions to them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovine.operators.nearest import Tolerance
 from heliovine.plans import enrichment, stations
 from heliovine.queries.inputs import Inputs
 from heliovine.schemas import LEVELS
+from heliovine.sources.scratch import checkpoint_and_measure
 from heliovine.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 NEAR_ENOUGH = Tolerance(factor=1.1, extra_km=1.0)
 
 
@@ -21,6 +26,16 @@ def station_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.incoherent_lines(read_table(spark, data_dir, "stations"))
 
 
+def station_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each station from its nearest neighbour, to show how reliable such a match is."""
+    compared, seen = checkpoint_and_measure(
+        stations.cross_check(Inputs(spark, data_dir).stations()),
+        error="avg(abs(radiation_avg - neighbour_radiation))",
+    )
+    log.info("mean absolute difference from the neighbour's radiation: %s", seen["error"])
+    return compared
+
+
 def nearest_stations_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each located region the median radiation of its three nearest stations."""
     inputs = Inputs(spark, data_dir)
