@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovine.jobs.stages import STAGES
+from heliovine.jobs.stages import STAGES, Tuning
 from heliovine.jobs.study import StaleInputError, Study
 from heliovine.queries.catalog import QUERIES
 from heliovine.session import build_session
@@ -50,7 +50,18 @@ def _parser() -> argparse.ArgumentParser:
 
     study = command("study", _study, reading, storing, writing)
     study.add_argument("--stage", choices=STAGES, help="run only this stage, even if it is done")
-    command("sql", _sql, reading, storing, showing).add_argument("statement")
+    study.add_argument(
+        "--record-per-line", action="store_true", help="read each review CSV file in parallel"
+    )
+    study.add_argument("--regions-per-batch", type=int, default=Tuning.regions_per_batch)
+    publish = command("publish", _publish, reading, storing, writing)
+    publish.add_argument("folder", help="where other tools will look")
+    publish.add_argument("--single-files", action="store_true", help="one file for each dataset")
+    sql = command("sql", _sql, reading, storing, showing)
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--view", action="append", default=[], metavar="NAME=PATH", help="a CSV file of your own"
+    )
     command("query", _query, reading, showing).add_argument("name", choices=QUERIES, metavar="name")
     command("list", _list)
     return parser
@@ -58,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _study(args: argparse.Namespace) -> None:
     """Run or resume the study."""
-    study = Study(_session(args), args.input, args.output, args.format)
+    tuning = Tuning(args.record_per_line, args.regions_per_batch)
+    study = Study(_session(args), args.input, args.output, args.format, tuning)
     if args.stage:
         study.run_stage(args.stage)
         return
@@ -66,9 +78,17 @@ def _study(args: argparse.Namespace) -> None:
         print(f"{step:<24}{n_rows:>16,}")
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the study's main datasets as CSV at fixed paths."""
+    study = Study(_session(args), args.input, args.output, args.format)
+    for publication in study.publish(args.folder, args.single_files).values():
+        print(f"{publication.folder.path} ({len(publication.superseded())} earlier ones kept)")
+
+
 def _sql(args: argparse.Namespace) -> None:
-    """Run SQL on the datasets that the study has stored."""
-    _deliver(Study(_session(args), args.input, args.output).sql(args.statement), args)
+    """Run SQL on the datasets that the study has stored, and on your own CSV files."""
+    study = Study(_session(args), args.input, args.output)
+    _deliver(study.sql(args.statement, _by_name(args.view)), args)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -83,8 +103,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    settings = (setting.partition("=") for setting in args.conf)
-    return build_session({key: value for key, _, value in settings})
+    return build_session(_by_name(args.conf))
+
+
+def _by_name(assignments: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in assignments)}
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

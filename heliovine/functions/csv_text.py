@@ -5,6 +5,8 @@ split with regular expressions. All repetitions are possessive: they neither bac
 stack, however long a field is.
 """
 
+from collections.abc import Iterable
+
 from heliovine.functions.text import literal
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -33,3 +35,14 @@ def field_value(field: str) -> str:
             THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
         ELSE {field}
     END"""
+
+
+def field_values(record: str) -> str:
+    """The texts that the fields of a record stand for."""
+    return f"transform({split_fields(record)}, field -> {field_value('field')})"
+
+
+def positions_in(header: str, names: Iterable[str]) -> str:
+    """Where each name is in an array of names, from 0; -1 if it is not there."""
+    wanted = ", ".join(map(literal, names))
+    return f"transform(array({wanted}), name -> int(array_position({header}, name)) - 1)"

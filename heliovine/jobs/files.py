@@ -6,31 +6,81 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.operators.grouping import summarise
 from heliovine.operators.ranking import number_rows
-from heliovine.plans import deliveries, reviews
+from heliovine.plans import deliveries, reviews, station_files
 from heliovine.schemas import EXTENDED_COLUMNS, LEVELS, REVIEW_COLUMNS
+from heliovine.sources.csv_lines import read_lines, sound_or_fail
 from heliovine.sources.datasets import Dataset
 from heliovine.sources.deliveries import read_deliveries
 from heliovine.sources.folders import Location
+from heliovine.sources.publications import Publication
 from heliovine.sources.scratch import cached
 
+FILE_COLUMNS = ("file_id", "file_name", "csv_text")
 EXPORT_ORDER = (*LEVELS, *(name for name in REVIEW_COLUMNS if name not in LEVELS))
 
 
-def scan_deliveries(files: DataFrame | str, output: Location) -> Dataset:
+def scan_deliveries(files: DataFrame | str, output: Location, spread: bool = False) -> Dataset:
     """Turn delivered CSV files, given as a table or a folder, into the dataset ``raw_reviews``.
 
-    Malformed records go to ``malformed_records``, with the id and the name of their file.
+    Malformed records go to ``malformed_records``, with the id and the name of their file. Use
+    ``spread`` if the files are too few to keep the cluster busy.
     """
     if isinstance(files, str):
         files = read_deliveries(output.spark, files)
     raw = Dataset(output / "raw_reviews")
-    with cached(deliveries.records(files.select("file_id", "file_name", "csv_text"))) as parsed:
+    with cached(deliveries.records(files.select(*FILE_COLUMNS), spread)) as parsed:
         Dataset(output / "malformed_records").replace(deliveries.malformed(parsed))
         raw.replace(deliveries.well_formed(parsed).select("file_id", *EXTENDED_COLUMNS))
     return raw
 
 
+def scan_lines(paths: Mapping[str, str], output: Location, strict: bool = False) -> Dataset:
+    """Read named review files of one record per line, each in parallel, into ``raw_reviews``.
+
+    Broken lines go to ``broken_lines`` with their file, or fail the job if it is ``strict``. A file
+    that lacks the header of the others under its path always does.
+    """
+    named = (
+        read_lines(output.spark, path).select(F.lit(name).alias("source_table"), "*")
+        for name, path in paths.items()
+    )
+    lines, raw = reduce(DataFrame.unionByName, named), Dataset(output / "raw_reviews")
+    quarantine, shown = Dataset(output / "broken_lines"), ["source_table", "file", "broken_line"]
+    if strict:
+        raw.replace(sound_or_fail(lines))
+        quarantine.replace(lines.select(shown).limit(0))
+        return raw
+    with cached(lines):
+        broken = lines.where("row_no IS NULL")
+        files = summarise(lines, ["file"], headed="bool_or(is_header)")
+        if headless := files.where("NOT headed").first():
+            raise ValueError(f"{headless.file} lacks the header of the files beside it")
+        # A file's first header is no broken line, but any further copy of it is.
+        headers = summarise(broken.where("is_header"), shown, n="count(*)").where("n > 1")
+        repeated = headers.selectExpr(*shown, "explode(sequence(2, n))").select(shown)
+        quarantine.replace(broken.where("NOT is_header").select(shown).union(repeated))
+        raw.replace(lines.where("row_no IS NOT NULL").drop("file", "broken_line", "is_header"))
+    return raw
+
+
+def load_station_files(files: DataFrame | str, output: Location) -> Publication:
+    """Turn published radiation files, given as a table or a folder, into numbered station lines.
+
+    They are published as ``stations.csv``, which makes ``output`` a data folder for the study.
+    Malformed records go to ``malformed_station_records``, with the id and the name of their file.
+    """
+    if isinstance(files, str):
+        files = read_deliveries(output.spark, files)
+    lines = Publication(output, "stations.csv")
+    with cached(station_files.records(files.select(*FILE_COLUMNS))) as parsed:
+        malformed = parsed.where("malformed").select("file_id", "file_name", "record")
+        Dataset(output / "malformed_station_records").replace(malformed)
+        lines.replace(station_files.number_lines(parsed))
+    return lines
+
+
 def quarantine_rejected(tables: Mapping[str, DataFrame], output: Location) -> Dataset:
     """Store the invalid rows of named raw tables, whole and with a reason, in ``quarantine``."""
     named = (
@@ -42,8 +92,8 @@ def quarantine_rejected(tables: Mapping[str, DataFrame], output: Location) -> Da
     return quarantine
 
 
-def export_sorted(merged: DataFrame, output: Location, single_file: bool = False) -> Dataset:
-    """Store distinct reviews as the CSV dataset ``review_export``, sorted and numbered.
+def export_sorted(merged: DataFrame, output: Location, single_file: bool = False) -> Publication:
+    """Publish distinct reviews as CSV in the folder ``review_export``, sorted and numbered.
 
     The files, taken in name order, hold the rows by ``id``. The same reviews always get the same
     ids. Only on request do they go through one task into a ``single_file``.
@@ -51,6 +101,6 @@ def export_sorted(merged: DataFrame, output: Location, single_file: bool = False
     numbered = number_rows(merged, "id", EXPORT_ORDER).select("id", *REVIEW_COLUMNS)
     if single_file:
         numbered = numbered.repartition(1).sortWithinPartitions("id")
-    export = Dataset(output / "review_export", "csv")
+    export = Publication(output, "review_export")
     export.replace(numbered, single_file=single_file)
     return export

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -18,16 +17,25 @@ from heliovine.plans import (
     stations,
 )
 from heliovine.schemas import REVIEW_TABLES
-from heliovine.session import map_concurrently
+from heliovine.session import fixed_file_splits, map_concurrently
 from heliovine.sources.datasets import Dataset
 from heliovine.sources.folders import Location
-from heliovine.sources.scratch import checkpoint
+from heliovine.sources.scratch import checkpoint, store
 from heliovine.sources.tables import read_table
 
 REPORT_NAMES = (*rankings.REPORTS, *radiation_reports.REPORTS)
 
-# A stop while geocoding loses at most one of this many batches of regions.
-GEOCODING_BATCHES = 3
+
+@dataclass(frozen=True)
+class Tuning:
+    """Choices that change how a study runs, but not its results.
+
+    ``record_per_line`` promises that no field of a review CSV file spans lines, so that many tasks
+    can read each file. A stop while geocoding loses at most ``regions_per_batch`` regions.
+    """
+
+    record_per_line: bool = False
+    regions_per_batch: int = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -41,11 +49,12 @@ class Workspace:
     input_dir: str
     output_dir: str
     file_format: str
+    tuning: Tuning = Tuning()
     sources: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self.input_dir, name)
+        return read_table(self.spark, self.input_dir, name, self.tuning.record_per_line)
 
     def dataset(self, name: str) -> Dataset:
         """A dataset in a folder of its own. Reports are meant for people and are always CSV."""
@@ -65,12 +74,16 @@ class Workspace:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step, with the datasets it makes, the input tables it reads and the stages it follows."""
+    """A step, with the datasets it makes, the input tables it reads and the stages it follows.
+
+    It does not need the stages that it is ``helped_by``, but waits for them if they are running.
+    """
 
     run: Callable[[Workspace], None]
     makes: tuple[str, ...]
     tables: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    helped_by: tuple[str, ...] = ()
 
 
 def merge_reviews(space: Workspace) -> None:
@@ -81,8 +94,11 @@ def merge_reviews(space: Workspace) -> None:
 
 
 def number_regions(space: Workspace) -> None:
-    """Store the numbered regions. Repeats add no region, so this need not wait for the merge."""
-    valid = reviews.valid_rows([space.table(name) for name in REVIEW_TABLES])
+    """Store the numbered regions. The raw tables are read only if they are not merged yet."""
+    if space.dataset("reviews").stems_from(space.sources):
+        valid = space.read("reviews")
+    else:
+        valid = reviews.valid_rows([space.table(name) for name in REVIEW_TABLES])
     space.store("regions", regions.region_dimension(valid))
 
 
@@ -98,16 +114,21 @@ def combine_stations(space: Workspace) -> None:
 
 def geocode_regions(space: Workspace) -> None:
     """Store every region's coordinates, in batches of ids that a resumed run keeps."""
-    stored_regions = space.dataset("regions")
-    n_regions = stored_regions.facts()["n_rows"]
+    n_regions, size = space.dataset("regions").facts()["n_rows"], space.tuning.regions_per_batch
+    firsts = range(1, max(n_regions, 1) + 1, size)
     places = cache(lambda: sized(space.read("places").select("place", "lat", "lon")))
 
-    def batch(first: int, end: int) -> DataFrame:
-        in_batch = stored_regions.read().where(f"id_region >= {first} AND id_region < {end}")
+    @cache
+    def all_regions() -> DataFrame:
+        # A batch can skip the other ids in Parquet, but would have to parse all of a CSV table.
+        worth_a_copy = len(firsts) > 1 and space.file_format == "csv"
+        return store(space.read("regions")) if worth_a_copy else space.read("regions")
+
+    def batch(first: int) -> DataFrame:
+        in_batch = all_regions().where(f"id_region BETWEEN {first} AND {first + size - 1}")
         return geocoding.geocode(in_batch, places())
 
-    borders = [1 + n_regions * step // GEOCODING_BATCHES for step in range(GEOCODING_BATCHES + 1)]
-    batches = {f"ids-{a}-to-{b - 1}": partial(batch, a, b) for a, b in pairwise(borders)}
+    batches = {f"ids-{first}-to-{first + size - 1}": partial(batch, first) for first in firsts}
     space.dataset("region_coordinates").replace_in_batches(batches, space.sources)
 
 
@@ -120,7 +141,8 @@ def match_stations(space: Workspace) -> None:
 def enrich_reviews(space: Workspace) -> None:
     """Store the numbered reviews with their region's id and radiation, ordered by id."""
     inputs = map(space.read, ("reviews", "regions", "region_coordinates", "region_radiation"))
-    space.store("enriched_reviews", enrichment.enrich(*inputs))
+    with fixed_file_splits(space.spark):
+        space.store("enriched_reviews", enrichment.enrich(*inputs))
 
 
 def deliver_rankings(space: Workspace) -> None:
@@ -147,37 +169,27 @@ def deliver_radiation_reports(space: Workspace) -> None:
     map_concurrently(space.spark, deliver, radiation_reports.REPORTS)
 
 
-# The stages in order. Those of one wave do not depend on each other and run side by side.
-WAVES: tuple[dict[str, Stage], ...] = (
-    {
-        "merge_reviews": Stage(merge_reviews, ("reviews",), REVIEW_TABLES),
-        "region_dimension": Stage(number_regions, ("regions",), REVIEW_TABLES),
-        "found_places": Stage(read_geocoder_pages, ("places",), ("geocoder_pages",)),
-        "station_scan": Stage(combine_stations, ("stations",), ("stations",)),
-    },
-    {
-        "geocode_regions": Stage(
-            geocode_regions, ("region_coordinates",), after=("region_dimension", "found_places")
-        ),
-    },
-    {
-        "nearest_station": Stage(
-            match_stations, ("region_radiation",), after=("geocode_regions", "station_scan")
-        ),
-        "ranked_reports": Stage(deliver_rankings, (*rankings.REPORTS,), after=("merge_reviews",)),
-    },
-    {
-        "enrich_reviews": Stage(
-            enrich_reviews,
-            ("enriched_reviews",),
-            after=("merge_reviews", "region_dimension", "geocode_regions", "nearest_station"),
-        ),
-    },
-    {
-        "radiation_reports": Stage(
-            deliver_radiation_reports, (*radiation_reports.REPORTS,), after=("enrich_reviews",)
-        ),
-    },
-)
-
-STAGES = {name: stage for wave in WAVES for name, stage in wave.items()}
+# The stages, each after those that it builds on.
+STAGES = {
+    "merge_reviews": Stage(merge_reviews, ("reviews",), REVIEW_TABLES),
+    "region_dimension": Stage(
+        number_regions, ("regions",), REVIEW_TABLES, helped_by=("merge_reviews",)
+    ),
+    "found_places": Stage(read_geocoder_pages, ("places",), ("geocoder_pages",)),
+    "station_scan": Stage(combine_stations, ("stations",), ("stations",)),
+    "geocode_regions": Stage(
+        geocode_regions, ("region_coordinates",), after=("region_dimension", "found_places")
+    ),
+    "nearest_station": Stage(
+        match_stations, ("region_radiation",), after=("geocode_regions", "station_scan")
+    ),
+    "ranked_reports": Stage(deliver_rankings, (*rankings.REPORTS,), after=("merge_reviews",)),
+    "enrich_reviews": Stage(
+        enrich_reviews,
+        ("enriched_reviews",),
+        after=("merge_reviews", "region_dimension", "geocode_regions", "nearest_station"),
+    ),
+    "radiation_reports": Stage(
+        deliver_radiation_reports, (*radiation_reports.REPORTS,), after=("enrich_reviews",)
+    ),
+}

@@ -3,16 +3,21 @@
 import dataclasses
 import logging
 from collections.abc import Iterable, Mapping
-from functools import partial
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovine.jobs.stages import REPORT_NAMES, STAGES, WAVES, Workspace
+from heliovine.jobs.stages import REPORT_NAMES, STAGES, Tuning, Workspace
 from heliovine.session import map_concurrently
+from heliovine.sources.csv_files import read_csv
+from heliovine.sources.folders import Location
+from heliovine.sources.publications import Publication
 from heliovine.sources.tables import find_table
 
 log = logging.getLogger(__name__)
 
+PUBLISHED = ("reviews", "regions", "region_coordinates", "region_radiation", "enriched_reviews")
+
 
 class StaleInputError(RuntimeError):
     """A stage was asked to run before the stages it builds on were finished and up to date."""
@@ -27,17 +32,35 @@ class Study:
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str,
+        file_format: str = "parquet",
+        tuning: Tuning = Tuning(),
     ):
-        self.space = Workspace(spark, input_dir, output_dir, file_format)
+        self.space = Workspace(spark, input_dir, output_dir, file_format, tuning)
 
     def run(self, *goals: str) -> "Study":
-        """Run what is not done yet of the named stages and those before them; by default of all."""
-        wanted = _with_earlier_stages(goals or STAGES)
-        stamps = self._stamp_tables(wanted)
-        for wave in WAVES:
-            due = [name for name in wave if name in wanted and not self._is_done(name, stamps)]
-            map_concurrently(self.space.spark, partial(self._execute, stamps=stamps), due)
+        """Run what is not done yet of the named stages and those before them; by default of all.
+
+        Each stage starts as soon as those that it builds on have ended.
+        """
+        outcomes = {name: Future() for name in _with_earlier_stages(goals or STAGES)}
+        stamps = self._stamp_tables(outcomes)
+
+        def run_in_turn(name: str) -> None:
+            try:
+                for earlier in outcomes.keys() & {*STAGES[name].after, *STAGES[name].helped_by}:
+                    outcomes[earlier].result()
+                if not self._is_done(name, stamps):
+                    self._execute(name, stamps)
+            except BaseException as error:
+                outcomes[name].set_exception(error)
+                raise
+            outcomes[name].set_result(None)
+
+        map_concurrently(self.space.spark, run_in_turn, outcomes)
         return self
 
     def run_stage(self, name: str) -> "Study":
@@ -53,17 +76,41 @@ class Study:
         """Whether a stage's datasets are finished and stem from the present input tables."""
         return self._is_done(name, self._stamp_tables([name]))
 
+    def space_of(self, name: str) -> Workspace:
+        """The workspace in which a stage stores datasets as stemming from the present tables."""
+        return dataclasses.replace(self.space, sources=self._stamp_tables([name]))
+
     def read(self, name: str) -> DataFrame:
         """A stored dataset or report."""
         return self.space.read(name)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run SQL in which every stored dataset, such as ``reviews`` or ``regions``, is a view."""
+    def sql(self, statement: str, views: Mapping[str, str] | None = None) -> DataFrame:
+        """Run SQL in which every stored dataset, such as ``reviews`` or ``regions``, is a view.
+
+        ``views`` adds the caller's own headered CSV files by name, typed by all their values.
+        """
         for name in _datasets_of(STAGES):
             if name not in REPORT_NAMES and self.space.dataset(name).exists():
                 self.read(name).createOrReplaceTempView(name)
+        for name, path in (views or {}).items():
+            read_csv(self.space.spark, path, infer_types=True).createOrReplaceTempView(name)
         return self.space.spark.sql(statement)
 
+    def publish(self, folder: str, single_files: bool = False) -> dict[str, Publication]:
+        """Bring the five main datasets up to date, and publish each as CSV under its name.
+
+        All five are written before any takes the place of its earlier publication.
+        """
+        spark = self.run("enrich_reviews").space.spark
+        published = {name: Publication(Location(spark, folder), name) for name in PUBLISHED}
+
+        def draft(name: str) -> Location:
+            return published[name].draft(self.read(name), single_files)
+
+        for name, written in zip(published, map_concurrently(spark, draft, published)):
+            published[name].release(written)
+        return published
+
     def row_counts(self) -> dict[str, int]:
         """How many rows are left at each step from the raw files to the enriched reviews."""
         return {

@@ -4,7 +4,7 @@ An ``order`` is a list of SQL sort keys, such as ``["points DESC", "variety"]``.
 put nulls first, and text sorts by code point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
 # monotonically_increasing_id() is documented to hold the partition above its lowest 33 bits, and
 # the position within the partition in them.
 POSITION_BITS = 33
+PARTITION = f"int(shiftright(_slot, {POSITION_BITS}))"
+POSITION = f"_slot % {1 << POSITION_BITS}"
 
 
 def sort(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -31,16 +33,23 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
     are checkpointed with their positions, so a retried task cannot number them differently.
     """
     ordered = sort(rows, order) if order else rows
-    partition = f"int(shiftright(_slot, {POSITION_BITS}))"
-    placed, seen = checkpoint_and_measure(
-        ordered.withColumn("_slot", F.monotonically_increasing_id()), last=f"max({partition})"
-    )
-    last = seen["last"] or 0
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if last else {}
-    firsts = accumulate((sizes.get(index, 0) for index in range(last)), initial=start)
-    first = f"cast(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)[{partition}]"
-    position = f"_slot % {1 << POSITION_BITS}"
-    return placed.withColumn(name, F.expr(f"{first} + {position}")).drop("_slot")
+    placed, seen = checkpoint_and_measure(_with_slot(ordered), last=f"max({PARTITION})")
+    sizes = _partition_sizes(placed) if seen["last"] else []
+    return placed.withColumn(name, F.expr(_number(sizes, start))).drop("_slot")
+
+
+def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`number_rows` without an order, and without a copy, for rows straight from files.
+
+    A scan of no columns counts each partition. Should a later scan divide the files differently,
+    some partition would outgrow its count, which fails the job rather than repeat a number.
+    """
+    placed = _with_slot(rows)
+    sizes = _partition_sizes(placed)
+    fits = f"{POSITION} < {_of_partition(sizes or [0])}"
+    refusal = "raise_error('the files changed while being numbered')"
+    number = f"if({fits}, {_number(sizes, 1)}, {refusal})"
+    return placed.withColumn(name, F.expr(number)).drop("_slot")
 
 
 def top_k(rows: DataFrame, order: Sequence[str], k: int, name: str | None = None) -> DataFrame:
@@ -104,6 +113,23 @@ def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> st
     return f"OVER ({partitioning} {ordering} {frame})"
 
 
+def _with_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_slot", F.monotonically_increasing_id())
+
+
+def _partition_sizes(placed: DataFrame) -> list[int]:
+    sizes = dict(placed.groupBy(F.expr(PARTITION)).count().collect())
+    return [sizes.get(index, 0) for index in range(max(sizes, default=-1) + 1)]
+
+
+def _of_partition(values: Iterable[int]) -> str:
+    return f"get(cast(split('{','.join(map(str, values))}', ',') AS array<bigint>), {PARTITION})"
+
+
+def _number(sizes: Sequence[int], start: int) -> str:
+    return f"{_of_partition(accumulate(sizes, initial=start))} + {POSITION}"
+
+
 def _sort_key(key: str) -> Column:
     value = F.expr(key.removesuffix(" DESC"))
     return value.desc() if key.endswith(" DESC") else value

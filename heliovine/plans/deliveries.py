@@ -5,32 +5,26 @@ Each file brings its own header. Any other columns, such as ``file_id``, are pas
 
 from pyspark.sql import DataFrame
 
-from heliovine.functions.csv_text import field_value, split_fields, split_records
+from heliovine.functions.csv_text import field_value, positions_in
 from heliovine.functions.numbers import is_plain_number
-from heliovine.functions.text import literal
-from heliovine.operators.columns import array_of, derive
+from heliovine.operators.columns import derive
+from heliovine.operators.csv_records import split_files
 from heliovine.operators.grouping import summarise
 from heliovine.plans.reviews import rejection_reason
 from heliovine.schemas import EXTENDED_COLUMNS
 
-# One task has to find where a file's records end. Those of a larger file are then dealt out.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
 
-
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, spread: bool = False) -> DataFrame:
     """A row per ``record`` with its thirteen raw fields, bound by the names in its file's header.
 
-    A record is ``malformed`` if it has more or fewer fields than the header. A file without
-    records keeps one row, in which both are null.
+    See :func:`heliovine.operators.csv_records.split_files` for ``malformed`` and ``spread``.
     """
-    wanted = array_of(map(literal, EXTENDED_COLUMNS))
-    positions = f"transform({wanted}, name -> int(array_position(header, name)) - 1)"
-    split = _split(files, positions=positions)
+    split = split_files(files, spread, positions=positions_in("header", EXTENDED_COLUMNS))
     values = {
         name: field_value(f"get(fields, positions[{index}])")
         for index, name in enumerate(EXTENDED_COLUMNS)
     }
-    return derive(split, **values).drop("header", "positions", "fields")
+    return derive(split, **values).drop("line", "header", "positions", "fields")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -63,7 +57,7 @@ def ledger(judged: DataFrame) -> DataFrame:
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns, typed by all the values of its well-formed records."""
-    cells = _split(files).selectExpr(
+    cells = split_files(files).selectExpr(
         "file_id",
         "if(malformed, NULL, fields) AS fields",
         # For an inner explode, Spark would parse each file again to see if it has a header.
@@ -80,23 +74,3 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         inferred_type=inferred_type,
         n_values="count(value)",
     ).where("position IS NOT NULL")
-
-
-def _split(files: DataFrame, **per_file: str) -> DataFrame:
-    """A row per ``record``, with its ``fields`` and the names in its file's ``header``.
-
-    The ``per_file`` expressions may use the header, and are evaluated once for each file.
-    """
-
-    def exploded(some: DataFrame) -> DataFrame:
-        lines = derive(some, body=split_records("csv_text")).drop("csv_text")
-        names = f"transform({split_fields('get(body, 0)')}, field -> {field_value('field')})"
-        return derive(derive(lines, header=names), **per_file).selectExpr(
-            "* EXCEPT (body)", "posexplode_outer(slice(body, 2, size(body))) AS (line, record)"
-        )
-
-    ordinary = exploded(files.where(f"octet_length(csv_text) <= {LARGE_FILE_BYTES}"))
-    large = exploded(files.where(f"octet_length(csv_text) > {LARGE_FILE_BYTES}"))
-    rows = ordinary.unionByName(large.repartition("line")).drop("line")
-    split = derive(rows, fields=split_fields("record"))
-    return derive(split, malformed="array_size(fields) <> array_size(header)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup, sized
 from heliovine.operators.nearest import Tolerance, nearest_sites
-from heliovine.operators.ranking import number_rows
+from heliovine.operators.ranking import number_rows, number_stored_rows
 from heliovine.plans.regions import with_place
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS
 
@@ -93,10 +93,14 @@ def enrich(
     """Number all reviews, then keep those whose region has radiation. Rows come by ``id``.
 
     The reviews must be read straight from storage. The three region tables are joined first, so
-    that the reviews meet only one join. Numbering after it, in whatever order the rows then lie,
-    makes them ordered by id without a sort.
+    that the reviews meet only one join. If that is a broadcast, the reviews are numbered, joined
+    and handed on in one pass. Otherwise they are numbered after it, in whatever order they then
+    lie.
     """
-    by_region = attach_radiation(keep_located(regions, coordinates), radiation)
-    joined = lookup(stored_reviews, by_region, LEVELS, "left", unshuffled=True)
-    enriched = number_rows(joined, "id").where("id_region IS NOT NULL")
+    by_region = sized(attach_radiation(keep_located(regions, coordinates), radiation))
+    if by_region.fits_broadcast:
+        enriched = lookup(number_stored_rows(stored_reviews, "id"), by_region, LEVELS)
+    else:
+        joined = lookup(stored_reviews, by_region, LEVELS, "left", unshuffled=True)
+        enriched = number_rows(joined, "id").where("id_region IS NOT NULL")
     return enriched.select("id", "id_region", "radiation_avg", *REVIEW_COLUMNS)

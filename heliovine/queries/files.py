@@ -22,6 +22,12 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_schemas(read_table(spark, data_dir, "review_files"))
 
 
+def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the published radiation files, each by its own header, as numbered station lines."""
+    published = read_table(spark, data_dir, "station_files")
+    return files.load_station_files(published, scratch_folder(spark)).read()
+
+
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the review files leniently, dropping only repeats and rows without a country."""
     rows = reviews.union_all(Inputs(spark, data_dir).raw_reviews())

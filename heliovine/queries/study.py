@@ -14,6 +14,7 @@ from heliovine.plans.rankings import REPORTS as RANKED_REPORTS
 from heliovine.queries.inputs import Inputs
 from heliovine.schemas import MONTHS, REVIEW_TABLES
 from heliovine.sources.literals import small_table
+from heliovine.sources.tables import find_table
 
 # An overview shows the head of each report. The stored reports are whole.
 OVERVIEW_ROWS = 100
@@ -30,6 +31,19 @@ COUNTRY_OVERVIEW = """
     FROM reviewed JOIN mapped USING (country) LEFT JOIN enriched USING (country)
 """
 
+REPORTS_BY_YEAR = """
+    WITH reviewed AS (
+        SELECT country, count(*) AS n_reviews, avg(points) AS points_mean FROM reviews GROUP BY ALL
+    ), reported AS (
+        SELECT country_code, int(obs_year) AS obs_year, count(*) AS n_reports,
+               bigint(max(report_id)) AS last_report_id,
+               avg(m07) FILTER (WHERE m07 >= 0 AND m07 < double('infinity')) AS july_mean
+        FROM station_years GROUP BY ALL
+    )
+    SELECT country, obs_year, n_reviews, points_mean, n_reports, last_report_id, july_mean
+    FROM reviewed JOIN countries USING (country) JOIN reported USING (country_code)
+"""
+
 
 def merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the two review files, CSV to CSV, into distinct valid reviews and a region table."""
@@ -99,6 +113,21 @@ def sql_over_view(
     return Inputs(spark, data_dir).study().run("enrich_reviews").sql(statement)
 
 
+def sql_over_files(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = REPORTS_BY_YEAR,
+    views: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run SQL on CSV files beside the stored reviews; by default, yearly reports by country."""
+    inputs = Inputs(spark, data_dir)
+    if views is None:
+        names = ("countries", "station_years")
+        folder = inputs.as_csv(names).data_dir
+        views = {name: find_table(spark, folder, name).path for name in names}
+    return inputs.study().run("merge_reviews").sql(statement, views)
+
+
 def _stack(reports: Mapping[str, DataFrame]) -> DataFrame:
     named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

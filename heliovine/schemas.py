@@ -33,6 +33,18 @@ STATION_FIELDS = {
     **dict.fromkeys(MONTHS, "double"),
 }
 
+# What the published files call those fields, in the same order and with their misspelling.
+MONTH_NAMES = """
+    January February March April May June July August September October November December
+""".split()
+PUBLISHED_STATION_NAMES = (
+    "Country (ISO 3166-1)",
+    "Place",
+    "Lattitude",
+    "Longitude",
+    *(f"Radiation {month}" for month in MONTH_NAMES),
+)
+
 REVIEW_TABLES = ("reviews_base", "reviews_extended")
 
 TABLES = {
@@ -66,6 +78,7 @@ TABLES = {
         "reported_at": "timestamp",
         **dict.fromkeys(MONTHS, "double"),
     },
+    "station_files": {"file_id": "bigint", "file_name": "string", "csv_text": "string"},
     "countries": {"country": "string", "country_code": "string"},
 }
 

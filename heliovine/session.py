@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,14 +34,26 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's SQL settings for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps a copy of those that it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def fixed_file_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which every scan divides the same files alike, even if executors come and go."""
+    key = "spark.sql.files.minPartitionNum"
+    fixed = spark.conf.get(key, None) or str(spark.sparkContext.defaultParallelism)
+    return changed_settings(spark, {key: fixed})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

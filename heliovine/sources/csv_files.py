@@ -6,7 +6,7 @@ writer keeps files small enough for one task each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 DIALECT = {
     "header": True,
@@ -28,19 +28,24 @@ def read_csv(
     path: str | list[str],
     schema: StructType | str | None = None,
     infer_types: bool = False,
+    check_header: bool = False,
 ) -> DataFrame:
     """Read a file, or all files in and below a folder.
 
-    A ``schema`` binds columns by position. Without one, columns are named by the header, which
-    all files must share, and are text unless ``infer_types`` asks for an extra pass to type them.
+    A ``schema`` binds columns by position, and ``check_header`` refuses a file that names them
+    otherwise. Without one, columns are named by the header, which all files must share, and are
+    text unless ``infer_types`` asks for an extra pass to find the numeric ones.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True)
     if schema is not None:
-        return reader.csv(path, schema=schema)
+        return reader.csv(path, schema=schema, enforceSchema=not check_header)
     found = reader.csv(path, inferSchema=infer_types).schema
     # Spark checks each file's header against the schema, which must then be unnamed where it is.
     as_written = [
-        StructField("", field.dataType) if field.name == UNNAMED_FIRST_COLUMN else field
+        StructField(
+            "" if field.name == UNNAMED_FIRST_COLUMN else field.name,
+            field.dataType if isinstance(field.dataType, NumericType) else StringType(),
+        )
         for field in found
     ]
     return reader.csv(path, StructType(as_written), enforceSchema=False).toDF(*found.names)

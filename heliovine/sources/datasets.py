@@ -9,7 +9,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -22,6 +22,7 @@ from heliovine.sources.folders import Location
 
 FILE_FORMATS = ("parquet", "csv")
 MARKER = "_FINISHED.json"
+CLAIMS = "_claims"
 SUBFOLDER_NAME = re.compile(r"([0-9]{6,})-([\w.-]+)")
 
 
@@ -39,6 +40,7 @@ class Write:
     number: int
     label: str
     folder: Location
+    known_finished: bool = field(default=False, compare=False)
 
     @cached_property
     def facts(self) -> dict:
@@ -48,6 +50,20 @@ class Write:
     def finish(self, facts: dict) -> None:
         """Make the subfolder count."""
         (self.folder / MARKER).create_text(json.dumps(facts))
+        self.known_finished = True
+
+
+@dataclass
+class Ledger:
+    """What a writer remembers: the newest write, and the labels of the finished ones before it."""
+
+    newest: Write | None
+    labels: set[str]
+
+    @property
+    def next_number(self) -> int:
+        """The number that the next write will claim."""
+        return self.newest.number + 1 if self.newest else 1
 
 
 class NumberedWrites:
@@ -58,10 +74,11 @@ class NumberedWrites:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.folder = folder
         self.file_format = file_format
+        self._remembered = Ledger(None, set())
 
     def exists(self) -> bool:
         """Whether any write was finished."""
-        return bool(self._finished())
+        return bool(self._ledger().labels)
 
     def _begun(self) -> list[Write]:
         """All writes, newest first."""
@@ -76,12 +93,34 @@ class NumberedWrites:
         writes = [Write(int(name[1]), name[2], self.folder / name[0]) for name in names]
         return sorted(writes, key=lambda write: write.number, reverse=True)
 
+    def _ledger(self) -> Ledger:
+        """The state of the folder, which a long stream cannot afford to list for each batch.
+
+        Every write claims its number first. So as long as the next number is unclaimed and the
+        newest write is finished, nobody else has changed anything.
+        """
+        ledger = self._remembered
+        if ledger.newest and ledger.newest.known_finished and not self._claim(ledger).exists():
+            ledger.labels.add(ledger.newest.label)
+            return ledger
+        begun = self._begun()
+        finished = self._finished() if begun else []
+        if begun:
+            begun[0].known_finished = begun[0] in finished[:1]
+        self._remembered = Ledger(next(iter(begun), None), {write.label for write in finished})
+        return self._remembered
+
+    def _claim(self, ledger: Ledger) -> Location:
+        return self.folder / CLAIMS / str(ledger.next_number)
+
     def _begin(self, label: str) -> Write:
-        number = 1 + max((write.number for write in self._begun()), default=0)
-        name = f"{number:06d}-{label}"
+        ledger = self._ledger()
+        name = f"{ledger.next_number:06d}-{label}"
         if not SUBFOLDER_NAME.fullmatch(name):
             raise ValueError(f"use only letters, digits, '_', '.' and '-' in a label: {label!r}")
-        return Write(number, label, self.folder / name)
+        self._claim(ledger).touch()
+        ledger.newest = Write(ledger.next_number, label, self.folder / name)
+        return ledger.newest
 
     def _fill(self, write: Write, rows: DataFrame, single_file: bool = False) -> dict:
         """Write the rows, and return the facts that the marker needs."""
@@ -135,14 +174,15 @@ class Dataset(NumberedWrites):
         sources: Mapping[str, str] | None = None,
         single_file: bool = False,
         observation: Observation | None = None,
+        **noted: int,
     ) -> None:
         """Store ``rows`` in place of the current ones.
 
-        The marker records ``sources``, the state of whatever the rows were made from, and the
-        values of an ``observation`` that the caller attached to them.
+        The marker records ``sources``, the state of whatever the rows were made from, the values
+        of an ``observation`` that the caller attached to them, and any other ``noted`` figures.
         """
         write = self._begin("version")
-        facts = self._fill(write, rows, single_file)
+        facts = self._fill(write, rows, single_file) | noted
         write.finish({**facts, **(observation.get if observation else {}), "sources": sources})
 
     def replace_in_batches(
@@ -170,7 +210,7 @@ class NamedBatches(NumberedWrites):
 
     def has(self, batch: str) -> bool:
         """Whether a batch was applied."""
-        return any(write.label == batch for write in self._finished())
+        return batch in self._ledger().labels
 
 
 class BatchTable(NamedBatches):
@@ -214,12 +254,18 @@ class KeyedTable(NamedBatches):
         self.key = key
         self.precedence = precedence
         self.compact_after = compact_after
+        self._oldest_piece = 1
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Apply a batch that has at most one row per key, exactly once."""
         if not self.has(batch):
             self._add(batch, rows)
-        if len(self._pieces()) > self.compact_after:
+        if self._ledger().next_number - self._oldest_piece <= self.compact_after:
+            return
+        pieces = self._pieces()
+        self._oldest_piece = pieces[-1].number
+        if len(pieces) > self.compact_after:
+            self._oldest_piece = self._ledger().next_number
             self._add(self.COMPACTED, self.read())
 
     def read(self) -> DataFrame:

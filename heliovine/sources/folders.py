@@ -1,9 +1,15 @@
 """Paths on any file system that the cluster can reach, through Hadoop's client."""
 
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+FILE_STATUS = re.compile(
+    r"\{path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+)"
+)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -38,12 +44,17 @@ class Location:
         return system.getContentSummary(path).getLength()
 
     def stamp(self) -> str:
-        """A text that changes when files here are added, removed, resized or all written anew."""
+        """A digest of the path, length and time of change of every file here."""
         system, path = self._resolve()
-        content = system.getContentSummary(path)
-        files = system.listFiles(path, True)
-        changed = files.next().getModificationTime() if files.hasNext() else None
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+        iterators = self._java("org.apache.hadoop.util.functional.RemoteIterators")
+        statuses = iterators.toList(system.listFiles(path, True))
+        # Described in the JVM, as asking file by file would take several calls for each.
+        files = sorted(FILE_STATUS.findall(statuses.toString()))
+        if len(files) != statuses.size():
+            files = sorted(
+                (f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in statuses
+            )
+        return hashlib.sha256(repr(files).encode()).hexdigest()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -66,12 +77,21 @@ class Location:
         if not system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def touch(self) -> None:
+        """Create an empty file, unless something is there already."""
+        system, path = self._resolve()
+        system.createNewFile(path)
+
     def rename(self, name: str) -> None:
         """Give a file another name within its folder. Nothing may have that name yet."""
-        system, path = self._resolve()
-        target = self._java("org.apache.hadoop.fs.Path")(path.getParent(), name)
-        if system.exists(target) or not system.rename(path, target):
-            raise OSError(f"could not rename {self.path} to {name}")
+        self.move_to(Location(self.spark, self.path.rpartition("/")[0]) / name)
+
+    def move_to(self, target: "Location") -> None:
+        """Move a file or folder to a path on the same file system at which nothing is yet."""
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def create_temporary_folder(self) -> None:
         """Create a folder that must not exist yet, and that goes when the application ends."""

@@ -5,47 +5,56 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from heliovine.operators.columns import named
-from heliovine.session import setting
+from heliovine.session import changed_settings
 from heliovine.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _first_use = threading.Lock()
+_run_folders: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which also takes Spark's checkpoints.
+    """The folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    Only a session on a single machine falls back to a temporary folder when none is named.
+    Only a session on a single machine falls back to its temporary folder when none is named.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return folder or tempfile.gettempdir()
+
+
+def run_folder(spark: SparkSession) -> Location:
+    """The application's own folder within the shared one, which also takes its checkpoints.
+
+    It is made on first use and removed when the application ends.
     """
     context = spark.sparkContext
     with _first_use:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="heliovine-")
-        if not in_use:
-            context.setCheckpointDir(folder)
-    return folder
+        if context not in _run_folders:
+            folder = Location(spark, shared_folder(spark)) / f"heliovine-{uuid.uuid4().hex}"
+            folder.create_temporary_folder()
+            context.setCheckpointDir(folder.path)
+            _run_folders[context] = folder.path
+    return Location(spark, _run_folders[context])
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder within the shared one. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"heliovine-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
-    return folder
+    """A new path within the application's own folder."""
+    return run_folder(spark) / uuid.uuid4().hex
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, keeping partitions and their order."""
-    shared_folder(rows.sparkSession)
+    run_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -56,8 +65,8 @@ def store(rows: DataFrame) -> DataFrame:
     shuffle files behind it are freed at once, so a chain of such steps needs disk for one of them.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+    path = scratch_folder(spark).path
+    with changed_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovine.operators.columns import derive
-from heliovine.operators.ranking import number_rows
-from heliovine.schemas import STATION_FIELDS, TABLES, ddl
+from heliovine.plans import station_files
+from heliovine.schemas import REVIEW_TABLES, STATION_FIELDS, TABLES, ddl
 from heliovine.sources.csv_files import UNNAMED_FIRST_COLUMN, read_csv, write_csv
+from heliovine.sources.csv_lines import read_lines, sound_or_fail
+from heliovine.sources.deliveries import read_deliveries
 from heliovine.sources.folders import Location
 
 
@@ -23,36 +25,44 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Location:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, record_per_line: bool = False
+) -> DataFrame:
+    """Read one input table.
+
+    ``record_per_line`` promises that no field of a review CSV file spans lines. Many tasks then
+    read each file, instead of one, and a line that breaks the promise fails the job.
+    """
     path = find_table(spark, data_dir, name).path
     if path.endswith(".parquet"):
         return spark.read.schema(ddl(TABLES[name])).parquet(path)
     if name == "stations":
         return read_station_files(spark, path)
+    if record_per_line and name in REVIEW_TABLES:
+        return sound_or_fail(read_lines(spark, path)).select(*TABLES[name])
     return _bind_by_name(read_csv(spark, path), TABLES[name])
 
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read per-country station files, binding columns by position.
+    """Read per-country station files, which are either all numbered or all unnumbered.
 
-    Files as published hold country code, place, latitude, longitude and twelve months, however
-    named; their lines are numbered here, by file name and position. Files that
-    :func:`export_as_csv` wrote start with ``line_id`` and ``source_file``, and keep them.
+    Files that this library wrote start with ``line_id`` and ``source_file``, and keep them. Other
+    files are each bound by their own header, and their lines are numbered here. If a header has
+    sixteen columns but not the published names, they are country code, place, latitude, longitude
+    and twelve months. Any other file, or a malformed record, fails the job with the file's name.
     """
     header = spark.read.text(path, recursiveFileLookup=True).first()
     if header is None or header.value.startswith("line_id,"):
-        return read_csv(spark, path, ddl(TABLES["stations"]))
-    as_named = read_csv(spark, path).schema
-    lines = derive(
-        read_csv(spark, path, as_named).toDF(*STATION_FIELDS),
-        source_file="_metadata.file_name",
-        source_path="_metadata.file_path",
-        # A file is read by one task from start to end, so this id rises along its lines.
-        position="monotonically_increasing_id()",
-    )
-    numbered = number_rows(lines, "line_id", ["source_path", "position"])
-    return _bind_by_name(numbered, TABLES["stations"])
+        return read_csv(spark, path, ddl(TABLES["stations"]), check_header=True)
+    positions = f"""CASE
+        WHEN header IS NULL OR array_contains(header, 'Lattitude')
+            THEN {station_files.BY_PUBLISHED_NAMES}
+        WHEN size(header) = {len(STATION_FIELDS)} THEN sequence(0, size(header) - 1)
+        ELSE raise_error('the header of ' || file_name || ' does not fit the other station files')
+    END"""
+    parsed = station_files.records(read_deliveries(spark, path), positions)
+    refusal = "if(malformed, raise_error('malformed record in ' || file_name), malformed)"
+    return station_files.number_lines(derive(parsed, malformed=refusal))
 
 
 def export_as_csv(spark: SparkSession, data_dir: str, name: str, target_dir: str) -> None:
@@ -66,8 +76,12 @@ def export_as_csv(spark: SparkSession, data_dir: str, name: str, target_dir: str
 
 
 def _bind_by_name(text: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Pick and type the declared columns. Only the line number may be unnamed or absent."""
+    """Pick and type the declared columns. Only the line number may be unnamed or absent.
+
+    Lines without one are numbered in reading order, from 0 and with gaps between tasks.
+    """
     if "row_no" in fields and "row_no" not in text.columns:
         is_numbered = UNNAMED_FIRST_COLUMN in text.columns
-        text = text.withColumn("row_no", F.expr(UNNAMED_FIRST_COLUMN if is_numbered else "NULL"))
+        number = UNNAMED_FIRST_COLUMN if is_numbered else "monotonically_increasing_id()"
+        text = derive(text, row_no=number)
     return text.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in fields.items()])

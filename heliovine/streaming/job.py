@@ -1,13 +1,11 @@
 """What all streaming jobs share: saved progress, state on disk and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliovine.session import partitions_for
+from heliovine.session import changed_settings, partitions_for
 from heliovine.sources.folders import Location
 from heliovine.sources.streams import replay_table
 from heliovine.sources.tables import find_table
@@ -66,7 +64,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process)
         )
-        with _settings(spark, settings):
+        with changed_settings(spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
@@ -86,19 +84,3 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.save(batch, rows)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream keeps a copy of those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -18,7 +18,8 @@ import pyarrow.parquet as pq
 from heliovine.functions.sphere import EARTH_RADIUS_KM
 from heliovine.queries import sql
 from heliovine.schemas import MONTHS, TABLES, ddl
-from heliovine.sources.datasets import Dataset, Write
+from heliovine.sources.datasets import Write
+from heliovine.sources.folders import Location
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -87,9 +88,9 @@ def physical_plan(frame) -> str:
     return printed.getvalue()
 
 
-def csv_records(dataset: Dataset) -> Iterator[dict]:
-    """The records of a CSV dataset as another program reads them: file by file, in name order."""
-    for path in sorted(Path(dataset.current().folder.path).glob("*.csv")):
+def csv_records(folder: Location) -> Iterator[dict]:
+    """The records of a CSV folder as another program reads them: file by file, in name order."""
+    for path in sorted(Path(folder.path).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             yield from csv.DictReader(file)
 

@@ -31,3 +31,12 @@ def test_one_stage_can_be_run_and_then_queried(awkward_dir, tmp_path, capsys):
     main(["study", *folders, "--stage", "station_scan"])
     main(["sql", *folders, "SELECT max(lat) AS northernmost FROM stations WHERE usable"])
     assert "|90.0 " in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_file_of_ones_own_is_a_typed_view(tmp_path, capsys):
+    (tmp_path / "cellar.csv").write_text("wine,bottles\nred,9\nwhite,10\n")
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    view = f"cellar={tmp_path}/cellar.csv"
+    main(["sql", *folders, "--view", view, "SELECT max(bottles) FROM cellar"])
+    assert "|10 " in capsys.readouterr().out

@@ -1,12 +1,14 @@
 """Stored datasets under repeats and stops."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from heliovine.sources.datasets import BatchTable, Dataset, KeyedTable, NothingStoredError
+from heliovine.sources.folders import Location
 from tests.helpers import Stopped, assert_same_rows, rows_of, stopping_before_marker
 
 
@@ -94,3 +96,17 @@ def test_an_upsert_prefers_precedence_then_the_later_batch(spark, folder, compac
     expected = [("a", 5, "kept"), ("b", 2, "newer"), (None, 1, "later"), ("c", 1, "new")]
     assert_same_rows(rows_of(table.read()), expected)
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= compact_after
+
+
+def test_a_writer_lists_earlier_batches_only_after_someone_else_has_written(spark, folder):
+    table, keyed = BatchTable(folder / "plain"), KeyedTable(folder / "keyed", ["id"])
+    table.append("a", spark.range(1))
+    keyed.upsert("a", spark.range(1))
+    with patch.object(Location, "glob", side_effect=AssertionError):
+        for batch in "bab":
+            table.append(batch, spark.range(1, 2))
+            keyed.upsert(batch, spark.range(1, 2))
+    BatchTable(table.folder).append("c", spark.range(2, 3))
+    for batch in "cd":
+        table.append(batch, spark.range(3, 4))
+    assert (ids(table.read()), ids(keyed.read())) == ([0, 1, 2, 3], [0, 1])

@@ -8,12 +8,14 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from heliovine.jobs.files import scan_deliveries
+from heliovine.jobs.files import load_station_files, scan_deliveries
 from heliovine.plans import deliveries
+from heliovine.queries import files as queries
 from heliovine.queries.files import csv_scan, infer_file_schemas
 from heliovine.queries.streams import stream_review_files
-from heliovine.schemas import EXTENDED_COLUMNS
+from heliovine.schemas import EXTENDED_COLUMNS, PUBLISHED_STATION_NAMES
 from heliovine.sources.datasets import Dataset
+from heliovine.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of, table
 
 NUMBER = re.compile(r" *([+-]?[0-9]+)(\.[0-9]+)? *")
@@ -24,9 +26,9 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def parsed_files(data_dir: str):
+def parsed_files(data_dir: str, name: str = "review_files"):
     """Each file's id, header, well-formed records and number of malformed ones."""
-    for file in pq.read_table(f"{data_dir}/review_files.parquet").to_pylist():
+    for file in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist():
         text = file["csv_text"].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
         header, *records = list(filter(None, csv.reader(io.StringIO(text, newline="")))) or [[]]
         good = [record for record in records if len(record) == len(header)]
@@ -91,7 +93,34 @@ def test_huge_fields_are_read_whole_and_broken_files_harm_no_other(spark, folder
 
 def test_the_records_of_a_large_file_are_spread_over_tasks(spread_out):
     text = "country,description\n" + "".join(f"{n},{'x' * 999}\n" for n in range(5000))
-    parsed = deliveries.records(table(spread_out, "review_files", [{"csv_text": text}]))
+    parsed = deliveries.records(
+        table(spread_out, "review_files", [{"csv_text": text}]), spread=True
+    )
     countries, tasks = zip(*rows_of(parsed.selectExpr("int(country)", "spark_partition_id()")))
     assert sorted(countries) == list(range(5000))
     assert max(Counter(tasks).values()) < 1000
+
+
+def test_station_lines_are_bound_by_header_and_numbered_by_file_name(spark, sample_dir):
+    stored = pq.read_table(f"{sample_dir}/station_files.parquet").to_pydict()
+    names, expected = dict(zip(stored["file_id"], stored["file_name"])), []
+    files = sorted(parsed_files(sample_dir, "station_files"), key=lambda f: (names[f[0]], f[0]))
+    for file_id, header, records, _ in files:
+        for record in records:
+            texts = [
+                dict(zip(header, record)).get(name) or None for name in PUBLISHED_STATION_NAMES
+            ]
+            numbers = [float(text) if NUMBER.fullmatch(text or "") else None for text in texts[2:]]
+            expected.append((len(expected) + 1, names[file_id], *texts[:2], *numbers))
+    assert_same_rows(rows_of(queries.load_station_files(spark, sample_dir)), expected)
+
+
+def test_a_loaded_folder_of_station_files_is_an_input_table(spark, folder, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("Lattitude,Place\n4.5,Mast\n1,2,3\n")
+    for _ in range(2):
+        load_station_files(str(tmp_path / "in"), folder)
+    lines = read_table(spark, folder.path, "stations")
+    assert rows_of(lines.select("line_id", "place", "lat", "lon")) == [(1, "Mast", 4.5, None)]
+    set_aside = Dataset(folder / "malformed_station_records").read()
+    assert rows_of(set_aside.select("file_name", "record")) == [("a.csv", "1,2,3")]

@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from heliovine.jobs.files import export_sorted, quarantine_rejected
 from heliovine.queries.inputs import Inputs
 from heliovine.queries.steps import surrogate_id
+from heliovine.sources.csv_files import read_csv
+from heliovine.sources.publications import Publication
 from tests.helpers import assert_same_rows, csv_records, restated, review, rows_of, table
 
 
@@ -15,8 +19,8 @@ def test_files_in_name_order_hold_the_rows_by_id(spread_out, awkward_dir, folder
     export = export_sorted(Inputs(spread_out, awkward_dir).reviews(), folder, single_file)
     expected = restated("sorted_review_export", awkward_dir).fetchall()
     assert_same_rows(rows_of(export.read()), expected)
-    assert [int(row["id"]) for row in csv_records(export)] == list(range(1, len(expected) + 1))
-    n_files = len(list(Path(export.current().folder.path).glob("*.csv")))
+    assert [int(row["id"]) for row in csv_records(export.folder)] == sorted(r[0] for r in expected)
+    n_files = len(list(Path(export.folder.path).glob("*.csv")))
     assert (n_files == 1) == single_file
 
 
@@ -37,3 +41,23 @@ def test_the_quarantine_keeps_every_raw_column_unchanged(spark, folder):
             ("newer", "points_not_positive", "Aria", "0.9", "Kept"),
         ],
     )
+
+
+def test_a_folder_exported_twice_reads_back_once(spark, awkward_dir, folder):
+    merged = Inputs(spark, awkward_dir).reviews()
+    export_sorted(merged.where("points > 90"), folder)
+    export = export_sorted(merged, folder)
+    assert read_csv(spark, export.folder.path).count() == merged.count()
+    (earlier,) = export.superseded()
+    assert read_csv(spark, earlier.path).count() == merged.where("points > 90").count()
+
+
+def test_a_failed_publication_leaves_the_earlier_one_and_a_foreign_folder_is_refused(spark, folder):
+    publication = Publication(folder, "numbers")
+    publication.replace(spark.range(1))
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        publication.replace(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
+    assert rows_of(publication.read()) == [(0,)]
+    Path(folder.path, "mine").mkdir()
+    with pytest.raises(FileExistsError):
+        Publication(folder, "mine").replace(spark.range(1))

@@ -5,7 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
+from heliovine.plans.enrichment import enrich
 from heliovine.queries.catalog import QUERIES
+from heliovine.queries.inputs import Inputs
+from heliovine.streaming.feed import MergeReviews
 from tests.helpers import physical_plan
 
 
@@ -51,3 +54,35 @@ def test_copies_of_a_review_are_dropped_before_the_shuffle(spark, awkward_dir):
 
 def test_nothing_is_broadcast_beyond_the_limit(spread_out, awkward_dir):
     assert "Broadcast" not in all_plans(spread_out, "radiation_by_country", awkward_dir)
+
+
+def test_delivered_text_is_scanned_once(spark, awkward_dir):
+    plan = all_plans(spark, "infer_file_schemas", awkward_dir)
+    assert len(re.findall("ReadSchema: .*csv_text", plan)) == 1
+
+
+def test_only_the_notes_that_conflict_are_shuffled(spark, awkward_dir):
+    shuffled = re.findall(
+        r"\) Exchange\nInput (.*)", all_plans(spark, "conflicting_reviews", awkward_dir)
+    )
+    assert ["n_versions" in columns for columns in shuffled if "description" in columns] == [True]
+
+
+def test_a_report_shuffles_the_reviews_once_even_without_a_broadcast(spread_out, awkward_dir):
+    plans = all_plans(spread_out, "radiation_by_points", awkward_dir)
+    assert len(re.findall(r"\) Exchange\nInput .*text_digest", plans)) == 1
+
+
+def test_stored_reviews_are_enriched_without_a_copy_or_a_shuffle(spark, awkward_dir):
+    study = Inputs(spark, awkward_dir).study().run("merge_reviews", "nearest_station")
+    inputs = map(study.read, ("reviews", "regions", "region_coordinates", "region_radiation"))
+    plan = physical_plan(enrich(*inputs))
+    assert re.search("ReadSchema: .*description", plan) and ") Exchange" not in plan
+
+
+def test_a_stream_sends_no_note_to_python(spark, awkward_dir, folder):
+    plan = physical_plan(
+        MergeReviews(folder).transform(Inputs(spark, awkward_dir).table("review_feed"))
+    )
+    (arguments,) = re.findall(r"\) \w*(?:Python|Arrow|Pandas)\w*\nInput .*\nArguments: (.*)", plan)
+    assert "text_digest" in arguments and "description" not in arguments

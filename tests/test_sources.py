@@ -1,13 +1,16 @@
 """CSV files, input tables and the shared scratch folder."""
 
 import random
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
-from heliovine.schemas import REVIEW_COLUMNS
+from heliovine.schemas import PUBLISHED_STATION_NAMES, REVIEW_COLUMNS, TABLES
 from heliovine.sources.csv_files import read_csv, write_csv
 from heliovine.sources.scratch import scratch_folder, shared_folder
 from heliovine.sources.streams import replay_table
@@ -78,16 +81,13 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, awkward_dir, t
 
 
 def fake_session(master: str, settings: dict) -> SimpleNamespace:
-    chosen = []
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append, chosen=chosen
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_uses_the_folder_it_names_and_never_a_local_one():
     named = fake_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert [shared_folder(named)] == named.sparkContext.chosen == ["hdfs:///shared"]
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(fake_session("yarn", {}))
     assert Path(shared_folder(fake_session("local[2]", {}))).is_dir()
@@ -97,3 +97,42 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_one(spark):
     paths = {scratch_folder(spark).path for _ in range(2)}
     assert len(paths) == 2
     assert all(path.startswith(shared_folder(spark)) for path in paths)
+
+
+def test_checkpoints_and_scratch_tables_go_when_the_application_ends(tmp_path):
+    script = f"""
+from heliovine.session import build_session
+from heliovine.sources.scratch import checkpoint, store
+spark = build_session({{"spark.master": "local[1]", "spark.checkpoint.dir": "{tmp_path}"}})
+kept = checkpoint(spark.range(3))
+assert store(kept).count() == 3
+"""
+    (tmp_path / "precious.txt").write_text("keep")
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, capture_output=True)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["precious.txt"]
+
+
+def test_lines_without_a_number_get_one(spark, tmp_path):
+    (tmp_path / "reviews_base.csv").write_text(f"{','.join(REVIEW_COLUMNS)}\n" * 4)
+    lines = read_table(spark, str(tmp_path), "reviews_base")
+    assert rows_of(lines.select("row_no")) == [(0,), (1,), (2,)]
+
+
+def test_each_published_station_file_is_bound_by_its_own_header(spark, tmp_path):
+    fields = list(zip(PUBLISHED_STATION_NAMES, ["AA", "X", *map(str, range(14))]))
+    (tmp_path / "stations.csv").mkdir()
+    for name, order in {"a.csv": fields, "b.csv": fields[::-1]}.items():
+        (tmp_path / "stations.csv" / name).write_text("\n".join(map(",".join, zip(*order))))
+    lines = read_table(spark, str(tmp_path), "stations").drop("line_id", "source_file")
+    assert rows_of(lines) == [("AA", "X", *range(14))] * 2
+
+
+@pytest.mark.parametrize("n_numbered", [1, 50])
+def test_numbered_station_files_beside_published_ones_are_refused(spark, tmp_path, n_numbered):
+    record, folder = "AA,X" + ",1.5" * 14, tmp_path / "stations.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(",".join(TABLES["stations"]) + f"\n1,a.csv,{record}" * n_numbered)
+    (folder / "b.csv").write_text(f"{','.join(PUBLISHED_STATION_NAMES)}\n{record}")
+    with pytest.raises((PySparkException, Py4JJavaError), match="[ab].csv"):
+        read_table(spark, str(tmp_path), "stations").collect()

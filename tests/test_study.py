@@ -1,15 +1,19 @@
 """The study as a stored job: what it writes, and how it restarts."""
 
+import os
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from heliovine.jobs.stages import REPORT_NAMES, STAGES
+from heliovine.jobs import stages
+from heliovine.jobs.stages import REPORT_NAMES, STAGES, Tuning
 from heliovine.jobs.study import StaleInputError, Study
 from heliovine.plans.rankings import REPORTS as RANKED_REPORTS
-from heliovine.schemas import LEVELS
+from heliovine.schemas import LEVELS, REVIEW_TABLES
+from heliovine.sources.folders import Location
 from tests.helpers import (
     Stopped,
     arrow_table,
@@ -27,6 +31,10 @@ def finished(spark, awkward_dir, tmp_path_factory) -> Study:
     return Study(spark, awkward_dir, str(tmp_path_factory.mktemp("study")), "csv").run()
 
 
+def stored_records(study: Study, name: str):
+    return csv_records(study.space.dataset(name).current().folder)
+
+
 def markers(study: Study) -> set[Path]:
     return set(Path(study.space.output_dir).rglob("_FINISHED.json"))
 
@@ -50,7 +58,7 @@ def test_region_ids_agree_across_datasets(finished):
 
 
 def test_enriched_reviews_are_stored_by_id_and_numbered_before_any_is_dropped(finished):
-    ids = [int(row["id"]) for row in csv_records(finished.space.dataset("enriched_reviews"))]
+    ids = [int(row["id"]) for row in stored_records(finished, "enriched_reviews")]
     assert ids == sorted(set(ids))
     assert 1 <= ids[0] and len(ids) < ids[-1] <= finished.read("reviews").count()
 
@@ -60,7 +68,7 @@ def test_each_report_is_delivered_whole_and_in_its_order(finished, awkward_dir,
     expected = restated(name, awkward_dir)
     assert_same_rows(rows_of(finished.read(name).select(*expected.columns)), expected.fetchall())
     counter = "row_number" if name in RANKED_REPORTS else "position"
-    stored_order = [int(row[counter]) for row in csv_records(finished.space.dataset(name))]
+    stored_order = [int(row[counter]) for row in stored_records(finished, name)]
     assert stored_order == sorted(stored_order)
 
 
@@ -70,7 +78,8 @@ def test_stored_datasets_are_views_for_sql(finished):
 
 
 def test_a_run_stopped_twice_resumes_and_keeps_what_was_finished(spark, finished, tmp_path):
-    study = Study(spark, finished.space.input_dir, str(tmp_path), "csv")
+    in_three = Tuning(regions_per_batch=finished.row_counts()["regions"] // 3 + 1)
+    study = Study(spark, finished.space.input_dir, str(tmp_path), "csv", in_three)
     for moment in ("region_coordinates/.*/000002", "reports/variety_profile"):
         with stopping_before_marker(moment), pytest.raises(Stopped):
             study.run()
@@ -107,3 +116,31 @@ def test_a_stage_reports_the_rows_it_read_and_stored(finished, caplog):
 def test_an_unknown_stage_is_refused(finished):
     with pytest.raises(ValueError, match="the stages are merge_reviews"):
         finished.run("bottling")
+
+
+@pytest.mark.parametrize("edited", "abc")
+def test_an_edit_that_keeps_the_size_of_any_one_file_changes_the_stamp(spark, tmp_path, edited):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text("points\n87\n")
+        os.utime(tmp_path / f"{name}.csv", (1, 1))
+    table = Location(spark, str(tmp_path))
+    before = table.stamp()
+    (tmp_path / f"{edited}.csv").read_text()
+    assert table.stamp() == before
+    (tmp_path / f"{edited}.csv").write_text("points\n99\n")
+    assert table.stamp() != before
+
+
+def test_raw_reviews_are_read_once_for_reviews_and_regions(spark, finished, tmp_path):
+    study = Study(spark, finished.space.input_dir, str(tmp_path))
+    with patch.object(stages, "read_table", wraps=stages.read_table) as reading:
+        study.run("merge_reviews", "region_dimension")
+    assert tuple(call.args[2] for call in reading.call_args_list) == REVIEW_TABLES
+    assert_same_rows(rows_of(study.read("regions")), rows_of(finished.read("regions")))
+
+
+def test_published_paths_hold_only_the_current_rows(finished, tmp_path):
+    finished.publish(str(tmp_path))
+    for name, publication in finished.publish(str(tmp_path), single_files=True).items():
+        assert [path.name for path in (tmp_path / name).rglob("*.csv")] == [f"{name}.csv"]
+        assert_same_rows(rows_of(publication.read()), rows_of(finished.read(name)))
