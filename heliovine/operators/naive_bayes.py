@@ -15,9 +15,9 @@ from heliovine.operators.joins import Sized, lookup, sized
 PRIOR_ROWS = 20
 
 # An exception needs this many rows, this ratio to the overall rate, and this log-likelihood ratio.
-MIN_ROWS = 3
+MIN_ROWS = 2
 MIN_LIFT = 1.25
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 7.0
 
 
 def classify(rows: DataFrame, training: DataFrame, classes: Sized, key: str) -> DataFrame:
