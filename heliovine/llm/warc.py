@@ -137,11 +137,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``refers_to`` is the ``page_id`` of the response that a revisit stands for. A record that is in
     the archives several times gives as many rows.
+
+    A first pass sets the segments and revisits aside. All other records go straight from their file
+    to the result, without being stored or shuffled.
     """
-    records = store(read_records(spark, path))
-    whole = records.where("origin_id IS NULL").select(*HEAD, "block", "problem")
-    joined = store(reassemble(records.where("origin_id IS NOT NULL")))
-    return _resolve_revisits(whole.unionByName(joined))
+    records = read_records(spark, path)
+    stands_alone = F.expr("origin_id IS NULL AND record_type IS DISTINCT FROM 'revisit'")
+    aside = store(records.where(~stands_alone))
+    joined = store(reassemble(aside.where("origin_id IS NOT NULL")))
+    whole = records.where(stands_alone).select(joined.columns).union(joined)
+    revisits = _resolve_revisits(aside.where("origin_id IS NULL").select(HEAD), whole)
+    return _decode(whole).unionByName(revisits, allowMissingColumns=True).drop("is_http")
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
@@ -178,9 +184,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
     ).select("head.*", "block", "problem")
 
 
-def _resolve_revisits(records: DataFrame) -> DataFrame:
-    is_revisit = F.expr("record_type <=> 'revisit'")
-    revisits, others = records.where(is_revisit).select(HEAD), records.where(~is_revisit)
+def _resolve_revisits(revisits: DataFrame, others: DataFrame) -> DataFrame:
+    """Give each revisit the content of the record among the ``others`` that it refers to."""
     wanted = revisits.selectExpr("refers_to_record AS record_id").dropna().distinct()
     targets = _decode(lookup(others, wanted, ["record_id"], "left_semi", unshuffled=True))
     originals = (
@@ -189,8 +194,7 @@ def _resolve_revisits(records: DataFrame) -> DataFrame:
         .select("refers_to_record", "one.*")
     )
     resolved = lookup(revisits, originals, ["refers_to_record"], "left", unshuffled=True)
-    resolved = derive(resolved, problem="if(payload_bytes IS NULL, 'no original to revisit', NULL)")
-    return _decode(others).unionByName(resolved, allowMissingColumns=True).drop("is_http")
+    return derive(resolved, problem="if(payload_bytes IS NULL, 'no original to revisit', NULL)")
 
 
 def _decode(records: DataFrame) -> DataFrame:
