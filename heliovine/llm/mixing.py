@@ -11,7 +11,7 @@ back to the documents, so their texts are never sorted.
 
 A null source is a source like any other. A null or negative token count is zero; such a document
 goes with its block, and a source without any tokens gets no weight and no rows. Rows that are equal
-in source, key and token count are taken or left together. The result does not depend on
+in source and key, null or not, are taken or left together. The result does not depend on
 partitioning.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from heliovine.llm.rows import disclose, enclose, text_or_empty
 from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import Sized, lookup, sized
+from heliovine.operators.joins import Sized, join_null_safe, lookup, sized
 from heliovine.operators.ranking import over, running_totals
 from heliovine.sources.scratch import store
 
@@ -90,13 +90,12 @@ def mix_sources(
         sources.selectExpr(
             "source",
             f"ceil(n_documents / {goal.block_documents}) AS n_blocks",
-            "quota / n_tokens AS epochs",
             "quota DIV n_tokens AS last_epoch",
             "quota % n_tokens AS remainder",
         )
     )
-    stops = plan.rows.join(_stopping_points(counted, plan, goal.seed), _same_source(), "left")
-    placed = _place(lookup(rows.drop("tokens"), stops.drop("stopped"), ["source"]), goal.seed)
+    stops = join_null_safe(plan.rows, _stops(counted, plan, goal.seed), ["source"], "left")
+    placed = _place(lookup(rows.drop("tokens"), stops, ["source"]), goal.seed)
     n_epochs = "last_epoch + if(struct(draw, ticket) <= stop, 1, 0)"
     taken = derive(placed, n_epochs=n_epochs).where("n_epochs > 0")
     taken = taken.selectExpr("*", "explode(sequence(0, int(n_epochs) - 1)) AS epoch")
@@ -148,10 +147,6 @@ def _weigh(totals: DataFrame, goal: MixingGoal) -> tuple[float, DataFrame]:
     return exponent, derive(weighted, quota=f"bigint(round(weight * {budget}L))")
 
 
-def _same_source() -> Column:
-    return F.expr("source <=> stopped")
-
-
 def _draw(epoch: str, seed: int) -> str:
     """A block's place in an epoch's order, as a long."""
     return f"xxhash64({seed}L, source, block, bigint({epoch}))"
@@ -162,8 +157,8 @@ def _place(rows: DataFrame, seed: int) -> DataFrame:
     return derive(derive(rows, block="pmod(ticket, n_blocks)"), draw=_draw("last_epoch", seed))
 
 
-def _stopping_points(counted: DataFrame, plan: Sized, seed: int) -> DataFrame:
-    """For each source, as ``stopped``: the draw and ticket of the last document that it takes."""
+def _stops(counted: DataFrame, plan: Sized, seed: int) -> DataFrame:
+    """For each source, the draw and ticket of the last document that it takes."""
     placed = _place(lookup(counted, plan, ["source"], unshuffled=True), seed)
     blocks = summarise(placed, ["source", "remainder", "draw"], tokens="sum(tokens)")
     blocks = running_totals(store(blocks), ["source"], "draw", ["tokens"])
@@ -175,4 +170,4 @@ def _stopping_points(counted: DataFrame, plan: Sized, seed: int) -> DataFrame:
     inside = derive(inside, middle=f"sum(tokens) {over(['source'], ['ticket'])} - tokens / 2")
     # A null ticket sorts first, so it stops before the block if not even one document fits.
     stop = "struct(min(draw) AS draw, max(if(middle <= room, ticket, NULL)) AS ticket)"
-    return summarise(inside, ["source"], stop=stop).withColumnRenamed("source", "stopped")
+    return summarise(inside, ["source"], stop=stop)

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ka lo mi ne su ra té ño bü vi do pa".split()
 FUNCTION_WORDS = "the of and to in is".split()
@@ -56,7 +58,8 @@ def odd_documents() -> list[tuple]:
 
 def frame(spark, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in three partitions, with extra columns whose names invite a clash."""
-    table = spark.createDataFrame(rows, schema).coalesce(3)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = spark.createDataFrame(_arrow_table(rows, fields)).coalesce(3)
     return table.select("*", *[F.lit(name).alias(name) for name in CLASHING_NAMES])
 
 
@@ -88,8 +91,7 @@ def write_corpus(folder, documents=(), labels=(), pages=(), embeddings=()) -> st
         "embeddings": (embeddings, dict(vec_id=long, embedding=pa.list_(pa.float32()))),
     }
     for name, (rows, fields) in tables.items():
-        table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(rows, pa.schema(fields)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -109,3 +111,7 @@ def smallest_ids(ids: Sequence, groups: Sequence[int]) -> list:
     for value, group in sorted(pair for pair in zip(ids, groups) if pair[0] is not None):
         smallest.setdefault(group, value)
     return [smallest.get(group) for group in groups]
+
+
+def _arrow_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
