@@ -1,6 +1,6 @@
 """The stages of the study. Each reads input tables or stored datasets, and replaces its own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, partial
 
@@ -21,7 +21,7 @@ from heliovine.session import fixed_file_splits, map_concurrently
 from heliovine.sources.datasets import Dataset
 from heliovine.sources.folders import Location
 from heliovine.sources.scratch import checkpoint, store
-from heliovine.sources.tables import read_table
+from heliovine.sources.tables import find_table, read_table
 
 REPORT_NAMES = (*rankings.REPORTS, *radiation_reports.REPORTS)
 
@@ -56,6 +56,11 @@ class Workspace:
         """An input table."""
         return read_table(self.spark, self.input_dir, name, self.tuning.record_per_line)
 
+    def any_is_csv(self, tables: Iterable[str]) -> bool:
+        """Whether reading some columns of these input tables means parsing all of their text."""
+        paths = (find_table(self.spark, self.input_dir, name).path for name in tables)
+        return any(path.endswith(".csv") for path in paths)
+
     def dataset(self, name: str) -> Dataset:
         """A dataset in a folder of its own. Reports are meant for people and are always CSV."""
         output = Location(self.spark, self.output_dir)
@@ -76,7 +81,8 @@ class Workspace:
 class Stage:
     """A step, with the datasets it makes, the input tables it reads and the stages it follows.
 
-    It does not need the stages that it is ``helped_by``, but waits for them if they are running.
+    It does not need the stages that it is ``helped_by``, but waits for them if that spares it from
+    parsing its tables a second time.
     """
 
     run: Callable[[Workspace], None]
@@ -94,8 +100,8 @@ def merge_reviews(space: Workspace) -> None:
 
 
 def number_regions(space: Workspace) -> None:
-    """Store the numbered regions. The raw tables are read only if they are not merged yet."""
-    if space.dataset("reviews").stems_from(space.sources):
+    """Store the numbered regions. Raw CSV files are parsed only if they are not merged yet."""
+    if space.any_is_csv(REVIEW_TABLES) and space.dataset("reviews").stems_from(space.sources):
         valid = space.read("reviews")
     else:
         valid = reviews.valid_rows([space.table(name) for name in REVIEW_TABLES])

@@ -50,8 +50,10 @@ class Study:
         stamps = self._stamp_tables(outcomes)
 
         def run_in_turn(name: str) -> None:
+            stage = STAGES[name]
             try:
-                for earlier in outcomes.keys() & {*STAGES[name].after, *STAGES[name].helped_by}:
+                helpers = stage.helped_by if self.space.any_is_csv(stage.tables) else ()
+                for earlier in outcomes.keys() & {*stage.after, *helpers}:
                     outcomes[earlier].result()
                 if not self._is_done(name, stamps):
                     self._execute(name, stamps)

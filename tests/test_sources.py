@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from heliovine.schemas import PUBLISHED_STATION_NAMES, REVIEW_COLUMNS, TABLES
 from heliovine.sources.csv_files import read_csv, write_csv
-from heliovine.sources.scratch import scratch_folder, shared_folder
+from heliovine.sources.scratch import run_folder, scratch_folder, shared_folder
 from heliovine.sources.streams import replay_table
 from heliovine.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of
@@ -93,10 +93,10 @@ def test_a_cluster_uses_the_folder_it_names_and_never_a_local_one():
     assert Path(shared_folder(fake_session("local[2]", {}))).is_dir()
 
 
-def test_scratch_folders_are_new_and_lie_in_the_shared_one(spark):
+def test_scratch_folders_are_new_and_lie_in_the_applications_own(spark):
     paths = {scratch_folder(spark).path for _ in range(2)}
     assert len(paths) == 2
-    assert all(path.startswith(shared_folder(spark)) for path in paths)
+    assert all(path.startswith(run_folder(spark).path) for path in paths)
 
 
 def test_checkpoints_and_scratch_tables_go_when_the_application_ends(tmp_path):
@@ -105,7 +105,8 @@ from heliovine.session import build_session
 from heliovine.sources.scratch import checkpoint, store
 spark = build_session({{"spark.master": "local[1]", "spark.checkpoint.dir": "{tmp_path}"}})
 kept = checkpoint(spark.range(3))
-assert store(kept).count() == 3
+paths = [*store(kept).inputFiles(), spark.sparkContext.getCheckpointDir()]
+assert len(paths) > 1 and all("{tmp_path}/" in path for path in paths)
 """
     (tmp_path / "precious.txt").write_text("keep")
     root = Path(__file__).parents[1]

@@ -12,6 +12,7 @@ from heliovine.jobs import stages
 from heliovine.jobs.stages import REPORT_NAMES, STAGES, Tuning
 from heliovine.jobs.study import StaleInputError, Study
 from heliovine.plans.rankings import REPORTS as RANKED_REPORTS
+from heliovine.queries.inputs import Inputs
 from heliovine.schemas import LEVELS, REVIEW_TABLES
 from heliovine.sources.folders import Location
 from tests.helpers import (
@@ -131,8 +132,8 @@ def test_an_edit_that_keeps_the_size_of_any_one_file_changes_the_stamp(spark, tm
     assert table.stamp() != before
 
 
-def test_raw_reviews_are_read_once_for_reviews_and_regions(spark, finished, tmp_path):
-    study = Study(spark, finished.space.input_dir, str(tmp_path))
+def test_raw_files_are_parsed_once_for_reviews_and_regions(spark, finished):
+    study = Inputs(spark, finished.space.input_dir).as_csv(REVIEW_TABLES).study()
     with patch.object(stages, "read_table", wraps=stages.read_table) as reading:
         study.run("merge_reviews", "region_dimension")
     assert tuple(call.args[2] for call in reading.call_args_list) == REVIEW_TABLES
