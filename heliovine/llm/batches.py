@@ -9,6 +9,27 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python in small batches, unless it has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, which is where executors have least
+    room.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def then_release(batches: Iterable) -> Iterator:
+    """A task's batches. After the last, its worker gives back the memory that it has freed."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -90,7 +111,7 @@ def whole_groups(
         return np.cumsum(run_starts(*[rows[key].to_numpy() for key in keys])) - 1
 
     unfinished = []
-    for batch in filter(len, batches):
+    for batch in filter(len, then_release(batches)):
         rows = pa.concat_batches([*unfinished, batch])
         groups = numbered(rows)
         last = int(np.searchsorted(groups, groups[-1]))

@@ -27,12 +27,13 @@ from heliovine.llm.batches import (
     ranges,
     slices_by_weight,
     text_slices,
+    then_release,
 )
 from heliovine.llm.bpe_merges import Merges
 from heliovine.llm.bpe_words import character_kinds, word_offsets
 from heliovine.llm.rows import text_or_empty
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes that a tokenizer file spells as themselves. The others become U+0100 and up, in order.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,7 +84,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in then_release(batches):
                 for part in text_slices(texts, SLICE_BYTES):
                     yield self.encode_batch(texts[part])
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovine.llm.batches import list_array, text_slices
+from heliovine.llm.batches import list_array, text_slices, then_release
 from heliovine.llm.rows import disclose, enclose, text_or_empty
 from heliovine.llm.text_features import FEATURES, text_features
 from heliovine.operators.columns import derive
@@ -31,7 +31,7 @@ from heliovine.sources.scratch import checkpoint
 MAX_TRAINING_ROWS = 20_000
 MIN_QUALITY = 0.5
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 RIDGE = 1.0
 NEWTON_STEPS = 50
 
@@ -149,7 +149,7 @@ def filter_quality(
 
 
 def _measure(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    for texts in batches:
+    for texts in then_release(batches):
         for part in text_slices(texts, SLICE_BYTES):
             yield text_features(texts[part])
 

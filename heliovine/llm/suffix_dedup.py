@@ -31,6 +31,7 @@ from heliovine.llm.batches import (
     ranges,
     run_starts,
     text_slices,
+    then_release,
     whole_groups,
 )
 from heliovine.llm.deep_shallow import KEY_BYTES, suffix_ranks
@@ -97,7 +98,7 @@ def without_spans(text: Column | str, spans: Column | str, whole_characters: boo
 
     @F.arrow_udf("binary")
     def kept_bytes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, removed in batches:
+        for texts, removed in then_release(batches):
             for part in text_slices(texts, SLICE_BYTES):
                 kept = map(cut, texts[part].to_pylist(), removed[part].to_pylist())
                 yield pa.array(kept, pa.binary())
@@ -197,7 +198,7 @@ def _spans(stretches: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
 
 
 def _segmented(batches: Batches, window: int):
-    for batch in batches:
+    for batch in then_release(batches):
         for part in text_slices(batch["bytes"], SLICE_BYTES):
             yield batch[part], find_segments(*bytes_of(batch["bytes"][part]), window)
 

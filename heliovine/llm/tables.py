@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliovine.llm.batches import prefer_small_batches
 from heliovine.llm.bpe import BytePairCodec
 from heliovine.sources.folders import Location
 
@@ -12,7 +13,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``documents``, ``labels``, ``pages`` or ``embeddings``, with all it has."""
+    """The Parquet table ``documents``, ``labels``, ``pages`` or ``embeddings``, with all it has.
+
+    Every ready-made job starts here, so this also makes the session prefer small Arrow batches.
+    """
+    prefer_small_batches(spark)
     return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
 
 
