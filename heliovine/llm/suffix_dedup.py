@@ -37,12 +37,16 @@ from heliovine.llm.batches import (
 from heliovine.llm.deep_shallow import KEY_BYTES, suffix_ranks
 from heliovine.llm.minimizers import find_segments, ordinals
 from heliovine.llm.rows import attach, disclose, enclose, utf8
+from heliovine.operators.columns import derive
 from heliovine.operators.joins import lookup, sized
 from heliovine.sources.scratch import store
 
 WINDOW_BYTES = 100
 MAX_BUCKET_SEGMENTS = 1024
 
+# The segments of a crowded bucket are cut to this many windows, for as long as it stays crowded.
+NARROWING_STEPS = (16, 4, 1)
+
 SLICE_BYTES = 4 << 20
 LAST_ID = 2**63 - 1
 
@@ -66,8 +70,8 @@ def find_repeats(
 ) -> DataFrame:
     """Append ``spans``: the maximal byte ranges ``[start, end)`` that repeated windows cover.
 
-    A bucket with more than ``max_bucket_segments`` different segments is dealt out window by
-    window. That bounds a task's memory and never changes the result.
+    A bucket with more than ``max_bucket_segments`` different segments is split by longer anchors.
+    That bounds a task's memory and never changes the result.
     """
     if window < KEY_BYTES:
         raise ValueError(f"the window must have at least {KEY_BYTES} bytes")
@@ -151,13 +155,9 @@ def _first_occurrences(stretches: DataFrame, window: int, max_bucket_segments: i
         f"{DOCUMENT_SCHEMA}, start long, anchor long, anchor_offset long, bytes binary",
     )
     segments = store(_earliest_of_equal(segments))
-    crowded = sized(segments.groupBy("anchor").count().where(f"count > {max_bucket_segments}"))
-    if crowded.n_bytes:
-        marked = lookup(segments, crowded, ["anchor"], "left", unshuffled=True)
-        windows = _single_windows(marked.where("count IS NOT NULL"), window)
-        segments = marked.where("count IS NULL").drop("count").unionByName(windows)
     return (
-        segments.repartition("anchor")
+        _split_crowded_buckets(segments, window, max_bucket_segments)
+        .repartition("anchor")
         .sortWithinPartitions("anchor", *DOCUMENT, "start")
         .mapInArrow(partial(_sort_buckets, window), RUNS_SCHEMA)
     )
@@ -170,14 +170,37 @@ def _earliest_of_equal(segments: DataFrame) -> DataFrame:
     return segments.groupBy(*content).agg(earliest).select("place.*", *content)
 
 
-def _single_windows(segments: DataFrame, window: int) -> DataFrame:
-    """Make each window a segment that is its own anchor."""
-    shifts = segments.selectExpr("*", f"explode(sequence(0, length(bytes) - {window})) AS shift")
-    windows = shifts.selectExpr(
-        *DOCUMENT, "start + shift AS start", f"substring(bytes, shift + 1, {window}) AS bytes"
+def _split_crowded_buckets(segments: DataFrame, window: int, max_segments: int) -> DataFrame:
+    """Give the segments of crowded buckets ever longer anchors, at last one whole window each."""
+    settled = segments.limit(0)
+    for n_windows in NARROWING_STEPS:
+        crowded = sized(segments.groupBy("anchor").count().where(f"count > {max_segments}"))
+        if not crowded.n_bytes:
+            break
+        marked = lookup(segments, crowded, ["anchor"], "left", unshuffled=True)
+        settled = settled.unionByName(marked.where("count IS NULL").drop("count"))
+        pieces = _narrow(marked.where("count IS NOT NULL"), window, n_windows)
+        segments = store(_earliest_of_equal(pieces))
+    return settled.unionByName(segments)
+
+
+def _narrow(segments: DataFrame, window: int, n_windows: int) -> DataFrame:
+    """Cut segments into bands of ``n_windows`` distances from the anchor.
+
+    All windows of a band contain the same bytes around the anchor, and those are its new anchor.
+    The band and these bytes depend on a window alone, so equal windows still meet.
+    """
+    nearest = f"anchor_offset - (length(bytes) - {window})"
+    bands = f"explode(sequence(({nearest}) DIV {n_windows}, anchor_offset DIV {n_windows}))"
+    shifts = derive(derive(segments, band=bands), high=f"anchor_offset - band * {n_windows}")
+    shared = f"substring(bytes, high + 1, {window - n_windows + 1})"
+    return derive(shifts, low=f"greatest(high - {n_windows - 1}, 0)").selectExpr(
+        *DOCUMENT,
+        "start + low AS start",
+        f"xxhash64(anchor, band, {shared}) AS anchor",
+        "anchor_offset - low AS anchor_offset",
+        f"substring(bytes, low + 1, high - low + {window}) AS bytes",
     )
-    anchored = windows.selectExpr("*", "xxhash64(bytes) AS anchor", "0L AS anchor_offset")
-    return _earliest_of_equal(anchored)
 
 
 def _spans(stretches: DataFrame, firsts: DataFrame, window: int) -> DataFrame:

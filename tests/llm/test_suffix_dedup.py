@@ -77,13 +77,15 @@ def test_odd_documents(either_way):
 
 
 def test_crowded_buckets_are_split_without_changing_the_result(spark):
-    assert_equals_plain(spark, odd_documents(), 100, max_bucket_segments=1)
+    quoting = [(9000 + i, f"{prose(i, 3)} {prose(2, 60)} {prose(i % 40, 9)}") for i in range(300)]
+    assert_equals_plain(spark, odd_documents() + quoting, 100, max_bucket_segments=1)
 
 
-def test_texts_of_two_letters_in_which_spans_overlap_and_touch(spark):
+@pytest.mark.parametrize("max_bucket_segments", [1, 1000])
+def test_texts_of_two_letters_in_which_spans_overlap_and_touch(spark, max_bucket_segments):
     draw = random.Random(0)
     rows = [(index, "".join(draw.choices("ab", k=draw.randrange(90)))) for index in range(60)]
-    assert_equals_plain(spark, rows, 13)
+    assert_equals_plain(spark, rows, 13, max_bucket_segments=max_bucket_segments)
 
 
 def test_removal_keeps_texts_valid_and_drops_only_emptied_documents(spark):
