@@ -16,7 +16,7 @@ under one id are ordered by their hash.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,9 @@ MAX_BUCKET_SEGMENTS = 1024
 # The segments of a crowded bucket are cut to this many windows, for as long as it stays crowded.
 NARROWING_STEPS = (16, 4, 1)
 
+# Segments overlap, and so are the largest shuffle. It runs in waves, by anchor, to need less disk.
+N_WAVES = 2
+
 SLICE_BYTES = 4 << 20
 LAST_ID = 2**63 - 1
 
@@ -56,6 +59,7 @@ FLAGS_PER_MASK = 32
 DOCUMENT = ["id", "text_hash"]
 DOCUMENT_SCHEMA = "id long, text_hash long"
 RUNS_SCHEMA = f"{DOCUMENT_SCHEMA}, start long, n_windows long"
+SEGMENTS_SCHEMA = f"{DOCUMENT_SCHEMA}, start long, anchor long, anchor_offset long, bytes binary"
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -150,11 +154,11 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _first_occurrences(stretches: DataFrame, window: int, max_bucket_segments: int) -> DataFrame:
     """The runs of windows in the stretches that are the earliest with their bytes."""
-    segments = stretches.mapInArrow(
-        partial(_cut_segments, window),
-        f"{DOCUMENT_SCHEMA}, start long, anchor long, anchor_offset long, bytes binary",
+    waves = (
+        stretches.mapInArrow(partial(_cut_segments, window, wave), SEGMENTS_SCHEMA)
+        for wave in range(N_WAVES)
     )
-    segments = store(_earliest_of_equal(segments))
+    segments = reduce(DataFrame.union, (store(_earliest_of_equal(wave)) for wave in waves))
     return (
         _split_crowded_buckets(segments, window, max_bucket_segments)
         .repartition("anchor")
@@ -259,9 +263,10 @@ def _cut_stretches(window: int, batches: Batches) -> Batches:
         yield _rows(texts, runs.text, start=runs.start, n_windows=n_windows, bytes=content)
 
 
-def _cut_segments(window: int, batches: Batches) -> Batches:
+def _cut_segments(window: int, wave: int, batches: Batches) -> Batches:
     per_batch = max(SLICE_BYTES // window, 1)
     for stretches, segments in _segmented(batches, window):
+        segments = segments.only(segments.anchor % N_WAVES == wave)
         for first in range(0, len(segments.text), per_batch):
             some = segments.only(slice(first, first + per_batch))
             size = some.n_windows + window - 1
