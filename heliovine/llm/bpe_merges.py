@@ -7,17 +7,19 @@ words at once, and only the words that fail are merged step by step.
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 
-from heliovine.llm.batches import offsets_of, owners_of
+from heliovine.llm.batches import offsets_of, owners_of, ranges, run_starts
 
 NEVER = 2**31 - 1
 TOKEN_BITS = 32
 
+# Merging in lockstep takes up to one step per byte, so longer words are merged one by one.
+LOCKSTEP_BYTES = 32
+
 
 class _Table:
     """A hash table from integers to integers that answers a whole array at a time."""
@@ -35,7 +37,7 @@ class Merges:
 
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
         self.byte_tokens = [ids[bytes([value])] for value in range(256)]
-        self.products = [ids[left + right] for left, right in merges]
+        self.products = np.array([ids[left + right] for left, right in merges], np.int64)
         lefts, rights = (np.array([ids[pair[i]] for pair in merges], np.int64) for i in (0, 1))
         ranks = np.arange(len(merges))
         self.rank_of_pair = dict(zip((lefts << TOKEN_BITS | rights).tolist(), ranks.tolist()))
@@ -60,16 +62,18 @@ class Merges:
         word, tokens = self.propose(data, offsets)
         pairs = np.flatnonzero(word[:-1] == word[1:])
         holds = self.stay_apart(tokens[pairs], tokens[pairs + 1], np.full(len(pairs), NEVER))
-        failed = np.unique(word[pairs[~holds]])
-
-        raw, bounds = data.tobytes(), zip(offsets[failed].tolist(), offsets[failed + 1].tolist())
-        exact = [self.merge_exactly(raw[start:end]) for start, end in bounds]
-        verified = ~np.isin(word, failed)
-        lengths = np.fromiter(map(len, exact), np.int64)
-        word = np.concatenate([word[verified], failed[owners_of(lengths)]])
-        tokens = np.concatenate([tokens[verified], np.fromiter(chain(*exact), np.int64)])
-        n_tokens = np.bincount(word, minlength=len(offsets) - 1)
-        return tokens[np.argsort(word, kind="stable")], offsets_of(n_tokens)
+        failed, lengths = np.zeros(len(offsets) - 1, bool), np.diff(offsets)
+        failed[word[pairs[~holds]]] = True
+
+        parts = [(word[~failed[word]], tokens[~failed[word]])]
+        short = np.flatnonzero(failed & (lengths <= LOCKSTEP_BYTES))
+        letters = data[ranges(offsets[short], lengths[short])]
+        parts += self.merge_in_lockstep(np.repeat(short, lengths[short]), letters)
+        for long in np.flatnonzero(failed & (lengths > LOCKSTEP_BYTES)):
+            merged = self.merge_alone(data[offsets[long] : offsets[long + 1]].tobytes())
+            parts.append((np.full(len(merged), long), merged))
+        word, tokens = map(np.concatenate, zip(*parts))
+        return tokens[np.argsort(word, kind="stable")], offsets_of(np.bincount(word))
 
     def propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest matches, in order, as the number of their word and their token.
@@ -118,8 +122,33 @@ class Merges:
             pair = pair[going]
         return apart
 
-    def merge_exactly(self, word: bytes) -> list[int]:
-        """Merge the pair with the lowest rank, leftmost first, for as long as there is one."""
+    def merge_in_lockstep(
+        self, word: np.ndarray, letters: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge many words exactly: in each step, every word's leftmost pair of the lowest rank.
+
+        Takes each byte with its word's number, and yields tokens likewise as words are finished.
+        """
+        tokens = np.array(self.byte_tokens)[letters]
+        ranks, changed = np.empty(len(tokens), np.int64), np.arange(len(tokens))
+        while len(tokens):
+            firsts = np.flatnonzero(run_starts(word))
+            following = tokens.take(changed + 1, mode="clip")
+            ranks[changed] = self.ranks[tokens[changed] << TOKEN_BITS | following]
+            ranks[firsts - 1] = NEVER
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), firsts)
+            rank, place = np.divmod(lowest, 1 << 32)
+            stays = np.repeat(rank != NEVER, np.diff(firsts, append=len(word)))
+            yield word[~stays], tokens[~stays]
+
+            rank, place = rank[rank != NEVER], place[rank != NEVER]
+            tokens[place], stays[place + 1] = self.products[rank], False
+            place = np.cumsum(stays)[place] - 1
+            changed = np.concatenate([place - 1, place])
+            word, tokens, ranks = word[stays], tokens[stays], ranks[stays]
+
+    def merge_alone(self, word: bytes) -> list[int]:
+        """Merge one word exactly. A heap keeps this quick however long the word is."""
         rank_of, n = self.rank_of_pair.get, len(word)
         tokens = [*(self.byte_tokens[value] for value in word), NEVER]
         after, before = list(range(1, n + 2)), list(range(-1, n))
@@ -131,7 +160,7 @@ class Merges:
             if ranks[place] != rank:
                 continue
             gone = after[place]
-            tokens[place], tokens[gone], ranks[gone] = self.products[rank], NEVER, NEVER
+            tokens[place], tokens[gone], ranks[gone] = int(self.products[rank]), NEVER, NEVER
             after[place], before[after[gone]] = after[gone], place
             for left in (before[place], place) if place else (place,):
                 pair = tokens[left] << TOKEN_BITS | tokens[after[left]]

@@ -91,11 +91,17 @@ def test_the_check_accepts_exactly_the_pairs_that_merging_leaves_alone(seed):
     words = [bytes(word) for n in range(1, 9) for word in product(b"ab", repeat=n)]
     encoded, _ = model.encode(*bytes_of(pa.array(words)))
     assert encoded.tolist() == [ids[t] for word in words for t in plain_merging(word, merges)]
+    assert encoded.tolist() == [token for word in words for token in model.merge_alone(word)]
 
 
 def test_only_words_with_a_wrong_guess_are_merged(codec, monkeypatch):
-    merged, merge = [], codec.merges.merge_exactly
-    monkeypatch.setattr(Merges, "merge_exactly", lambda _, word: merged.append(word) or merge(word))
+    merged, merge = [], codec.merges.merge_in_lockstep
+
+    def recording(_, word, letters):
+        merged.append(letters.tobytes())
+        return merge(word, letters)
+
+    monkeypatch.setattr(Merges, "merge_in_lockstep", recording)
     codec.encode_batch(pa.array(["the sunshine ripens grapes in vineyards"]))
     # The longest match of this word is " ripe", but merging never arrives there.
     assert merged == [b" ripens"]
