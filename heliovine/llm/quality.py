@@ -7,12 +7,15 @@ each level shrinks is estimated from how much paths and hosts really differ, by
 moments over all documents. So a sparse site gets the corpus's prior, a large one its own, and a
 doubtful document is decided by its neighbours. No document counts toward its own prior.
 
+A text that the classifier finds toxic is rejected, however well it is written and wherever it is.
+
 A text that is null or has no words has quality 0 and says nothing about its site. A null host or
 path is a site like any other. Every row is scored, and repeated rows each count toward their site.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +23,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.llm.batches import list_array, text_slices, then_release
+from heliovine.llm.markers import learn_markers, marker_features
 from heliovine.llm.rows import disclose, enclose, text_or_empty
 from heliovine.llm.text_features import FEATURES, text_features
+from heliovine.llm.words import Words, split_words
 from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import lookup
 from heliovine.operators.ranking import top_k
-from heliovine.sources.scratch import checkpoint
+from heliovine.sources.scratch import checkpoint, store
 
 MAX_TRAINING_ROWS = 20_000
 MIN_QUALITY = 0.5
 
+# Losing a harmless text is taken to be four times as bad as keeping a toxic one.
+MAX_TOXICITY = 0.8
+
 SLICE_BYTES = 1 << 20
 RIDGE = 1.0
 NEWTON_STEPS = 50
@@ -42,6 +50,20 @@ STRENGTH_RANGE = (2.0, 1e9)
 PRIOR_MARGIN = 0.01
 
 
+@dataclass(frozen=True)
+class Toxicity:
+    """The log odds that a text is toxic, linear in the features of its ``markers``."""
+
+    markers: pa.Array
+    weights: tuple[float, ...]
+    offset: float
+
+    def chance(self, words: Words, n_texts: int) -> np.ndarray:
+        """The probability for each text, which is 0 for one without a marker."""
+        features = marker_features(words, n_texts, self.markers)
+        return features[:, 0] * _chance(features @ self.weights + self.offset)
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """A linear log-likelihood ratio over ``FEATURES``, and the log odds that it was trained at."""
@@ -49,17 +71,24 @@ class QualityClassifier:
     weights: tuple[float, ...]
     offset: float
     training_log_odds: float
+    toxicity: Toxicity | None = None
+
+    def assess(self, text: Column | str) -> Column:
+        """A struct of a text's ``toxicity`` and its ``evidence`` of being good.
 
-    def evidence(self, text: Column | str) -> Column:
-        """How much a text speaks for being good, in nats. Null for a text without words."""
+        The evidence is in nats, and null for a text without words.
+        """
 
-        @F.arrow_udf("double")
-        def text_evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for features in _measure(batches):
-                yield pa.array(features @ self.weights + self.offset, from_pandas=True)
+        @F.arrow_udf("struct<evidence: double, toxicity: double>")
+        def assessment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts, words in _split(batches):
+                evidence, n = text_features(texts, words) @ self.weights + self.offset, len(texts)
+                toxicity = self.toxicity.chance(words, n) if self.toxicity else np.zeros(n)
+                fields = [pa.array(evidence, from_pandas=True), toxicity]
+                yield pa.StructArray.from_arrays(fields, ["evidence", "toxicity"])
 
         # Marked so that Catalyst does not copy it into a filter and read every text twice.
-        return text_evidence.asNondeterministic()(text_or_empty(text))
+        return assessment.asNondeterministic()(text_or_empty(text))
 
 
 def fit_classifier(
@@ -68,31 +97,32 @@ def fit_classifier(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
+    toxic_column: str | None = "toxic",
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> QualityClassifier:
-    """Fit a logistic regression on at most ``max_training_rows`` labelled ids, chosen by hash.
+    """Fit logistic regressions on at most ``max_training_rows`` labelled ids, chosen by hash.
 
-    Labels are 1 for good and 0 for bad. Other labels and null ids are ignored, and an id with
-    several labels gets their mean. Without examples of both kinds, no text is evidence for anything
-    and every text that has words is kept.
-    """
-
-    @F.arrow_udf("array<double>")
-    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in _measure(batches):
-            yield list_array(features.ravel(), np.arange(len(features) + 1) * len(FEATURES))
+    Labels are 1 for good and 0 for bad. Other labels and null ids are ignored, an id with several
+    labels gets their mean, and one with several texts the first in order. Without examples of both
+    kinds, no text is evidence for anything and every text that has words is kept.
 
+    Abuse can be fluent prose, so it is learnt apart, from the 1s and 0s of ``toxic_column``. If the
+    labels lack that column or one of its two values, no text is toxic.
+    """
+    toxic = F.col(toxic_column) if toxic_column in labels.columns else F.lit(None)
     given = labels.select(
-        F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("y")
+        F.col(id_column).alias("id"),
+        *(
+            F.when(label.cast("double").isin(0, 1), label.cast("double")).alias(name)
+            for name, label in {"good": F.col(label_column), "toxic": toxic}.items()
+        ),
     )
-    known = summarise(given.where("id IS NOT NULL AND y IN (0, 1)"), ["id"], y="avg(y)")
+    usable = given.where("id IS NOT NULL AND coalesce(good, toxic) IS NOT NULL")
+    known = summarise(usable, ["id"], good="avg(good)", toxic="avg(toxic)")
     sample = F.broadcast(top_k(known, ["xxhash64(id)", "id"], max_training_rows))
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    examples = texts.join(sample, "id").select("id", "y", measured("text").alias("x"))
-    rows = sorted(summarise(examples, ["id", "y"], x="min(x)").collect())
-    features = np.array([row.x for row in rows]).reshape(-1, len(FEATURES))
-    has_words = ~np.isnan(features[:, 0])
-    return _fit_logistic(features[has_words], np.array([row.y for row in rows])[has_words])
+    examples = store(summarise(texts.join(sample, "id"), known.columns, text="min(text)"))
+    return replace(_fit_quality(examples), toxicity=_fit_toxicity(examples))
 
 
 def site_of_url(url: Column | str) -> tuple[Column, Column]:
@@ -109,13 +139,16 @@ def score_quality(
     path: Column,
     text_column: str = "text",
     min_quality: float = MIN_QUALITY,
+    max_toxicity: float = MAX_TOXICITY,
 ) -> DataFrame:
     """Append ``quality``, the posterior probability of being good, and ``keep`` if it suffices.
 
-    ``text_quality`` is what the classifier alone says, and ``host_prior`` and ``path_prior`` are
-    what the site does. The texts are read twice and shuffled only if there are very many sites.
+    A text whose ``toxicity`` is above ``max_toxicity`` is not kept either. ``text_quality`` is what
+    the classifier alone says, and ``host_prior`` and ``path_prior`` are what the site does. The
+    texts are read twice and shuffled only if there are very many sites.
     """
-    rows = enclose(documents, host=host, path=path, evidence=classifier.evidence(text_column))
+    rows = enclose(documents, host=host, path=path, found=classifier.assess(text_column))
+    rows = rows.select("row", "host", "path", "found.*")
     rows = derive(rows, own=_logistic(f"evidence + {classifier.training_log_odds}D"))
     sums = {"n": "count(own)", "total": "sum(own)", "squares": "sum(own * own)"}
     paths = checkpoint(summarise(rows, ["host", "path"], **sums).where("n > 0"))
@@ -128,9 +161,10 @@ def score_quality(
         placed,
         "host_prior",
         "path_prior",
+        "toxicity",
         text_quality=F.coalesce("own", F.lit(0.0)),
         quality=quality,
-        keep=quality >= min_quality,
+        keep=(quality >= min_quality) & (F.col("toxicity") <= max_toxicity),
     )
 
 
@@ -141,32 +175,79 @@ def filter_quality(
     path: Column,
     text_column: str = "text",
     min_quality: float = MIN_QUALITY,
+    max_toxicity: float = MAX_TOXICITY,
 ) -> DataFrame:
     """The documents that :func:`score_quality` keeps, unchanged."""
     rows = enclose(documents, host=host, path=path, text=F.col(text_column))
-    scored = score_quality(rows, classifier, F.col("host"), F.col("path"), "text", min_quality)
+    site = F.col("host"), F.col("path")
+    scored = score_quality(rows, classifier, *site, "text", min_quality, max_toxicity)
     return disclose(scored.where("keep"))
 
 
-def _measure(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+def _split(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, Words]]:
     for texts in then_release(batches):
         for part in text_slices(texts, SLICE_BYTES):
-            yield text_features(texts[part])
+            yield texts[part], split_words(texts[part])
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> QualityClassifier:
+def _training_data(
+    examples: DataFrame, label: str, measure: Callable[[pa.Array, Words], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The measures and labels of the examples that have words, in a reproducible order."""
+
+    @F.arrow_udf("array<double>")
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for features in starmap(measure, _split(batches)):
+            yield list_array(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
+
+    labelled = examples.where(F.col(label).isNotNull() & F.col("text").rlike(r"\S"))
+    rows = sorted(labelled.select(measured("text"), label).collect())
+    return np.array([x for x, _ in rows]), np.array([y for _, y in rows], float)
+
+
+def _fit_quality(examples: DataFrame) -> QualityClassifier:
+    features, labels = _training_data(examples, "good", text_features)
     if len(set(labels)) < 2:
         return QualityClassifier((0.0,) * len(FEATURES), 0.0, float(-np.log(PRIOR_MARGIN)))
+    weights, offset = _fit_logistic(features, labels)
+    log_odds = float(np.log(labels.sum() / (1 - labels).sum()))
+    return QualityClassifier(weights, offset - log_odds, log_odds)
+
+
+def _fit_toxicity(examples: DataFrame) -> Toxicity | None:
+    # Copies count once, or every rare word of a much copied toxic text would be a marker.
+    labelled = examples.where("toxic IS NOT NULL")
+    distinct = store(summarise(labelled, ["text"], toxic="avg(toxic) > 0.5"))
+    markers = learn_markers(distinct)
+    if not len(markers.terms):
+        return None
+
+    def either_way(texts: pa.Array, words: Words) -> np.ndarray:
+        lexicons = markers.without_toxic, markers.without_other
+        return np.hstack([marker_features(words, len(texts), terms) for terms in lexicons])
+
+    features, labels = _training_data(distinct, "toxic", either_way)
+    if len(set(labels)) < 2:
+        return None
+    unaided = np.where(labels[:, None] == 1, *np.hsplit(features, 2))
+    return Toxicity(markers.terms, *_fit_logistic(unaided, labels))
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """The weights and offset of a ridge logistic regression, by Newton's method."""
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
     design = np.column_stack([(features - centre) / spread, np.ones(len(labels))])
     fitted = np.zeros(design.shape[1])
     for _ in range(NEWTON_STEPS):
-        chance = (1 + np.tanh(design @ fitted / 2)) / 2
+        chance = _chance(design @ fitted)
         curvature = (design.T * chance * (1 - chance)) @ design + RIDGE * np.eye(len(fitted))
         fitted += np.linalg.solve(curvature, design.T @ (labels - chance) - RIDGE * fitted)
-    weights, log_odds = fitted[:-1] / spread, float(np.log(labels.sum() / (1 - labels).sum()))
-    offset = float(fitted[-1] - weights @ centre) - log_odds
-    return QualityClassifier(tuple(weights.tolist()), offset, log_odds)
+    weights = fitted[:-1] / spread
+    return tuple(weights.tolist()), float(fitted[-1] - weights @ centre)
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _site_priors(paths: DataFrame) -> DataFrame:

@@ -99,11 +99,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, with its source as the host and its language as the path."""
+    """Each document's quality and toxicity, with its source as host and its language as path."""
     documents = read_corpus_table(spark, data_dir, "documents")
     classifier = fit_classifier(documents, read_corpus_table(spark, data_dir, "labels"))
     scored = score_quality(documents, classifier, F.col("source"), F.col("lang"))
-    return scored.select("doc_id", "keep", "quality", "text_quality", "host_prior", "path_prior")
+    return scored.select(
+        "doc_id", "keep", "quality", "text_quality", "host_prior", "path_prior", "toxicity"
+    )
 
 
 def spot_signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

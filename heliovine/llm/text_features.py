@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from heliovine.llm.batches import bytes_of, list_lengths, owners_of, run_starts
-from heliovine.llm.words import split_words
+from heliovine.llm.words import Words
 
 # Kinds of ASCII characters whose share of a text is measured.
 CHARACTER_KINDS = {
@@ -30,12 +30,11 @@ FEATURES = (
 )
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
+def text_features(texts: pa.Array, words: Words) -> np.ndarray:
     """One row of ``FEATURES`` per text, or of NaN for a text without words."""
     n = len(texts)
     data, offsets = bytes_of(texts)
     n_bytes = np.diff(offsets)
-    words = split_words(texts)
     n_words = np.bincount(words.text, minlength=n)
 
     kind_of_byte = np.zeros(256, np.uint8)

@@ -29,8 +29,9 @@ QUERIES = [
 
 def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_dir):
     rows = read_rows(sample_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
-    labels = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
-    good = [row for row in rows if labels.get(row[0]) == 1 and len(row[1]) > 4000]
+    labels = read_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
+    good = [row for row in rows if (row[0], 1, 0) in labels and len(row[1]) > 4000]
+    toxic = {doc_id for doc_id, _, is_toxic in labels if is_toxic}
     # Planted for the test: a copy, a near copy, a quotation, junk, and rows without a text.
     passage, backwards = good[1][1][500:1000], " ".join(reversed(good[2][1].split(" ")))
     texts = [
@@ -48,6 +49,7 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, sample_dir):
 
     assert {row.doc_id - 10**6 for row in judged if row.doc_id >= 10**6} == {0, 1, 2}
     assert {row[0] for row in good} <= {row.doc_id for row in judged}
+    assert len(toxic & {row.doc_id for row in judged}) < len(toxic) / 4
     assert [row.doc_id - 10**6 for row in distinct if row.doc_id >= 10**6] == [2]
     assert max(bag(distinct, "text").values()) == 1
     (quoting,) = [row.text for row in cut if row.doc_id >= 10**6]

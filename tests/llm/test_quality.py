@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from heliovine.llm.quality import (
 )
 from heliovine.llm.tables import read_corpus_table
 from heliovine.llm.text_features import FEATURES, text_features
-from tests.llm.corpora import assert_extras_untouched, bag, frame, odd_documents
+from heliovine.llm.words import split_words
+from tests.llm.corpora import assert_extras_untouched, bag, frame, odd_documents, prose
 
 # Lower case speaks for a text, capitals against it, and an even mix says nothing.
 BY_CAPITALS = QualityClassifier(tuple(-16.0 * (name == "capitals") for name in FEATURES), 8.0, 0.0)
@@ -31,7 +33,8 @@ def scored_pages(spark, rows):
 
 
 def test_features_are_measured_within_each_text():
-    features = text_features(pa.array(["go", "Go go 42!\nGo go 42!", " \n", "42!"]))
+    texts = pa.array(["go", "Go go 42!\nGo go 42!", " \n", "42!"])
+    features = text_features(texts, split_words(texts))
     shares = dict(capitals=2 / 19, digits=4 / 19, exclamations=2 / 19, line_breaks=1 / 19)
     repeats = dict(stuttered_words=2 / 6, repeated_word_pairs=2 / 6, repeated_lines=9 / 19)
     lengths = dict(word_length=math.log1p(19 / 6), brevity=6**-0.5)
@@ -42,13 +45,44 @@ def test_features_are_measured_within_each_text():
 
 def test_held_out_documents_are_judged_rightly(spark, sample_dir):
     documents, labels = (read_corpus_table(spark, sample_dir, t) for t in ("documents", "labels"))
-    classifier = fit_classifier(documents, labels.where("doc_id % 3 > 0"))
+    classifier = fit_classifier(documents, labels.where("doc_id % 3 > 0"), toxic_column=None)
     scored = score_quality(documents, classifier, F.col("source"), F.col("lang"))
     held_out = labels.where("doc_id % 3 = 0").join(scored.select("doc_id", "keep"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] >= 0.98 and kept[0] <= 0.1
 
 
+def test_held_out_toxic_documents_go_and_harmless_ones_stay(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    documents, labels = (read_corpus_table(spark, larger, t) for t in ("documents", "labels"))
+    classifier = fit_classifier(documents, labels.where("doc_id % 3 > 0"))
+    scored = score_quality(documents, classifier, F.col("source"), F.col("lang"))
+    held_out = labels.where("doc_id % 3 = 0").join(scored.select("doc_id", "keep"), "doc_id")
+    shares = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")))
+    kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
+    assert kept[1, 0] >= 0.98 and kept[1, 1] <= 0.1 and kept[0, 0] <= 0.1
+
+
+def test_insults_are_learnt_with_their_other_forms_but_not_from_copies(spark):
+    # The insults are made up for the test.
+    def abusive(seed, form):
+        return f"{prose(seed, 30)} Grobnak{form}! {prose(-seed, 30)} grobnak{form},"
+
+    copied = f"{abusive(1, 's')} quince quince quince"
+    toxic = [abusive(seed, "aeiou"[seed % 5]) for seed in range(2, 40)] + [copied] * 30
+    texts = [*toxic, *(prose(seed, 60) for seed in range(100, 400)), None, " ", "\u00e9" * 99]
+    labels = [(i, 1, int(i < len(toxic))) for i in range(len(texts))] + [(0, None, 7)]
+    classifier = fit_classifier(
+        frame(spark, list(enumerate(texts))),
+        frame(spark, labels, "doc_id long, quality int, toxic int"),
+    )
+    harmless = [*odd_documents(), (1001, f"{prose(500, 60)} quince quince quince")]
+    new = frame(spark, [*harmless, (1002, abusive(501, "ish"))]).withColumn("toxicity", F.lit(9))
+    kept = filter_quality(new, classifier, F.lit("host"), F.lit("path")).collect()
+    assert bag(kept, "doc_id", "text") == Counter(r for r in harmless if (r[1] or "").strip())
+    assert {row.toxicity for row in kept} == {9}
+
+
 def test_a_doubtful_text_is_decided_by_its_path_or_else_its_host(either_way):
     rows = [(f"http://www.good.example/{i % 6}/page", GOOD) for i in range(120)]
     rows += [(f"http://spam.example/{i % 6}/page", BAD) for i in range(120)]
