@@ -34,7 +34,7 @@ from heliovine.llm.warc_format import (
 )
 from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import lookup
+from heliovine.operators.joins import lookup, sized
 from heliovine.sources.folders import Location
 from heliovine.sources.scratch import store
 
@@ -45,6 +45,9 @@ SLICE_BYTES = 4 << 20
 # text writer puts that byte back as the line separator, and so writes standard archives.
 MEMBER_BYTES = (16 << 20) - 1
 
+# A row of Spark holds less than 2 GiB, and the fields need room beside the block.
+MAX_RECORD_BYTES = (2 << 30) - (16 << 20)
+
 RECORD_SCHEMA = pa.schema(
     {
         "archive": pa.string(),
@@ -64,6 +67,7 @@ RECORD_SCHEMA = pa.schema(
 )
 HEAD = RECORD_SCHEMA.names[: RECORD_SCHEMA.get_field_index("origin_id")]
 CONTENT = ["payload", "payload_bytes", "payload_digest"]
+FIELDS_AND_COPIES = {"head": f"min(struct({', '.join(HEAD)}))", "copies": "count(*)"}
 
 
 @dataclass(frozen=True)
@@ -132,11 +136,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_parse_files, from_arrow_schema(RECORD_SCHEMA))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per whole record, with its ``payload``, ``payload_bytes`` and ``payload_digest``.
 
     ``refers_to`` is the ``page_id`` of the response that a revisit stands for. A record that is in
-    the archives several times gives as many rows.
+    the archives several times gives as many rows. Segments that add up to more than
+    ``max_record_bytes``, by default what a row can hold, give a row with a ``problem``;
+    :func:`read_records` still returns each of them.
 
     A first pass sets the segments and revisits aside. All other records go straight from their file
     to the result, without being stored or shuffled.
@@ -144,44 +152,58 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = read_records(spark, path)
     stands_alone = F.expr("origin_id IS NULL AND record_type IS DISTINCT FROM 'revisit'")
     aside = store(records.where(~stands_alone))
-    joined = store(reassemble(aside.where("origin_id IS NOT NULL")))
+    joined = store(reassemble(aside.where("origin_id IS NOT NULL"), max_record_bytes))
     whole = records.where(stands_alone).select(joined.columns).union(joined)
     revisits = _resolve_revisits(aside.where("origin_id IS NULL").select(HEAD), whole)
     return _decode(whole).unionByName(revisits, allowMissingColumns=True).drop("is_http")
 
 
-def reassemble(segments: DataFrame) -> DataFrame:
-    """Join the segments of each origin into one block, under the fields of the first.
+def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Join the stored segments of each origin into one block, under the fields of the first.
 
-    Repeats of a segment are merged before they meet, so a group is no larger than its record.
+    An origin is verified from the numbers, lengths and digests of its segments before any of its
+    bytes move. Only sound origins are gathered, and without their repeats. So a group holds at most
+    ``max_record_bytes``, however many segments claim its origin.
     """
-    distinct = summarise(
-        segments,
-        ["origin_id", "segment", "total_length", "block"],
-        head=f"min(struct({', '.join(HEAD)}))",
-        copies="count(*)",
-    )
+    damaged = sized(_damaged_origins(segments, max_record_bytes))
+    sound = lookup(segments, damaged.select("origin_id"), ["origin_id"], "anti", unshuffled=True)
+    distinct = summarise(sound, ["origin_id", "segment", "block"], **FIELDS_AND_COPIES)
     origins = summarise(
         distinct,
         ["origin_id"],
-        parts="sort_array(collect_list(struct(segment, total_length, head, copies, block)))",
+        parts="sort_array(collect_list(struct(segment, head, copies, block)))",
     )
-    problem = """CASE
-        WHEN size(array_distinct(parts.segment)) < size(parts) THEN 'segments contradict each other'
-        WHEN parts.segment <> sequence(1L, size(parts)) THEN 'a segment is missing'
-        WHEN declared IS NULL THEN 'the last segment is missing'
-        WHEN declared <> length(block) THEN 'segments do not add up to their total length'
-    END"""
-    joined = derive(
-        origins,
-        block="binary(concat_ws('', cast(parts.block AS array<string>)))",
-        declared="element_at(parts, -1).total_length",
+    joined = origins.selectExpr(
+        "parts[0].head AS head",
+        "parts[0].copies AS copies",
+        "binary(concat_ws('', cast(parts.block AS array<string>))) AS block",
+        "string(NULL) AS problem",
+    )
+    reported = derive(damaged.rows, block="X''").select(joined.columns)
+    repeated = derive(joined.union(reported), copy="explode(sequence(1, copies))")
+    return repeated.select("head.*", "block", "problem")
+
+
+def _damaged_origins(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The origins that have a ``problem``, with the ``head`` and ``copies`` of their first part."""
+    measured = derive(segments, n_bytes="length(block)", digest="unhex(sha2(block, 256))")
+    version = ["origin_id", "segment", "total_length", "n_bytes", "digest"]
+    declared = "max_by(total_length, segment)"
+    origins = summarise(
+        summarise(measured, version, **FIELDS_AND_COPIES),
+        ["origin_id"],
+        opening="min(struct(segment IS DISTINCT FROM 1, segment, head, copies))",
+        problem=f"""CASE
+            WHEN count(DISTINCT segment) < count(segment) THEN 'segments contradict each other'
+            WHEN count_if(segment >= 1) < count(*) OR max(segment) > count(*)
+                THEN 'a segment is missing'
+            WHEN {declared} IS NULL THEN 'the last segment is missing'
+            WHEN {declared} <> sum(n_bytes) THEN 'segments do not add up to their total length'
+            WHEN sum(n_bytes) > {max_record_bytes} THEN 'record is too large to be joined'
+        END""",
     )
-    return joined.selectExpr(
-        "explode(array_repeat(parts[0].head, int(parts[0].copies))) AS head",
-        "block",
-        f"{problem} AS problem",
-    ).select("head.*", "block", "problem")
+    damaged = origins.where("problem IS NOT NULL")
+    return damaged.select("origin_id", "opening.head", "opening.copies", "problem")
 
 
 def _resolve_revisits(revisits: DataFrame, others: DataFrame) -> DataFrame:

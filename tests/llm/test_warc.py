@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliovine.llm import queries
-from heliovine.llm.warc import ArchiveLayout, read_archives, write_archives
+from heliovine.llm.warc import (
+    ArchiveLayout,
+    read_archives,
+    read_records,
+    reassemble,
+    write_archives,
+)
 from heliovine.llm.warc_format import (
     Malformed,
     format_record,
@@ -116,6 +122,24 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     )
 
 
+def test_flooded_and_oversized_origins_are_reported_but_never_gathered(either_way, tmp_path):
+    # These records are made up, and all but the first are corrupted or too large on purpose.
+    good, flooded, unnumbered, from_zero = (segments(name, b"ab" * 60) for name in "abcd")
+    flood = [(flooded[1][0], b"%040d" % number) for number in range(3000)]
+    unnumbered[1][0]["WARC-Segment-Number"], from_zero[1][0]["WARC-Segment-Number"] = "two", 0
+    records = [*good * 2, *flooded, *flood, *unnumbered, *from_zero, *segments("e", b"x" * 1000)]
+    (tmp_path / "one.warc").write_bytes(b"".join(format_record(*record) for record in records))
+
+    joined = reassemble(read_records(either_way, str(tmp_path)), max_record_bytes=1000)
+    assert bag(joined, "record_id", "block", "problem") == {
+        ("a", b"".join(piece for _, piece in good), None): 2,
+        ("b", b"", "segments contradict each other"): 1,
+        ("c", b"", "a segment is missing"): 1,
+        ("d", b"", "a segment is missing"): 1,
+        ("e", b"", "record is too large to be joined"): 1,
+    }
+
+
 def test_the_query_on_generated_pages(spark, sample_dir):
     expected, first = Counter(), {}
     for page_id, html in sorted(read_rows(sample_dir, "pages", "page_id", "html")):
