@@ -1,5 +1,6 @@
 """Where the corpus and the tokenizer are found."""
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -18,10 +19,27 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     Every ready-made job starts here, so this also makes the session prefer small Arrow batches.
     """
     prefer_small_batches(spark)
-    return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    return spark.read.parquet(_table(spark, data_dir, name).path)
+
+
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest that changes whenever any file of a table does."""
+    return _table(spark, data_dir, name).stamp()
 
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The byte-level tokenizer in a local folder, by default the one that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.from_file(Path(folder, TOKENIZER_FILE))
+    return BytePairCodec.from_file(_tokenizer_file(tokenizer_dir))
+
+
+def tokenizer_stamp(tokenizer_dir: str | None = None) -> str:
+    """A digest of the file that :func:`load_codec` reads."""
+    return hashlib.sha256(_tokenizer_file(tokenizer_dir).read_bytes()).hexdigest()
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
+
+
+def _tokenizer_file(tokenizer_dir: str | None) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

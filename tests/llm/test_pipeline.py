@@ -1,14 +1,16 @@
 """The pipeline stage by stage, and every query on empty tables."""
 
 import inspect
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from heliovine.llm import queries
-from heliovine.llm.tables import load_codec, read_corpus_table
+from heliovine.llm.tables import TOKENIZER_FILE, load_codec, read_corpus_table
 from heliovine.sources.scratch import store
 from tests.llm.corpora import (
     assert_extras_untouched,
@@ -18,6 +20,7 @@ from tests.llm.corpora import (
     read_rows,
     write_corpus,
 )
+from tests.helpers import Stopped, stopping_before_marker
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 QUERIES = [
@@ -73,6 +76,30 @@ def test_a_run_over_odd_documents(spark, tmp_path):
     assert encoded.count() > 0 and encoded.where(F.size("token_ids") == 0).count() == 0
 
 
+def test_a_stopped_run_resumes_and_redoes_only_what_is_outdated(spark, tmp_path, monkeypatch):
+    rows = [(i, text, "en", "web", None) for i, text in odd_documents()]
+    data_dir, output_dir = write_corpus(tmp_path, documents=rows), str(tmp_path / "output")
+
+    def versions_and_sizes():
+        outputs = corpus_pipeline.run_to_folder(spark, data_dir, output_dir).values()
+        sizes = [output.facts()["n_rows"] for output in outputs]
+        assert sizes == [output.read().count() for output in outputs]
+        return [output.current().number for output in outputs], sizes
+
+    with pytest.raises(Stopped), stopping_before_marker("source_mixing"):
+        versions_and_sizes()
+    versions, sizes = versions_and_sizes()
+    assert versions == [1, 1, 1, 2, 1] and len(rows) > sizes[0] > sizes[1] >= sizes[4] > 0
+
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_bytes()
+    (tmp_path / TOKENIZER_FILE).write_bytes(tokenizer + b"\n")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert versions_and_sizes() == ([1, 1, 1, 2, 2], sizes)
+
+    write_corpus(tmp_path)
+    assert versions_and_sizes() == ([2, 2, 2, 3, 3], [0] * 5)
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     folder = write_corpus(tmp_path)
