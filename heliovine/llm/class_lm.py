@@ -11,7 +11,9 @@ frequencies. So every text has a finite score, and the probabilities of all next
 one.
 
 The counts are a table of any size. Tasks carry its most frequent rows and look up the other words
-by a join, which therefore has no frequent key.
+by a join, which therefore has no frequent key. A task takes such a word for its ending at first.
+Where the join finds that it is a unit of its own, the bigrams around it are put right. So the model
+and its scores do not depend on how many words are carried.
 
 A null text is empty, and an empty text is just the end token. Every row is counted and scored, also
 a repeated one. A model that has learnt from nothing knows no token, and still scores.
@@ -28,13 +30,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliovine.llm.batches import bytes_of, list_array, offsets_of, text_slices
-from heliovine.llm.exchange import BIGRAMS_SCHEMA, MAX_UNITS, Clustering, cluster, count_bigrams
+from heliovine.llm.batches import (
+    bytes_of,
+    list_array,
+    list_lengths,
+    offsets_of,
+    owners_of,
+    run_starts,
+    text_slices,
+    then_release,
+)
+from heliovine.llm.exchange import (
+    BIGRAMS_SCHEMA,
+    Clustering,
+    cluster,
+    count_bigrams,
+    replace_bigrams,
+)
 from heliovine.llm.rows import text_or_empty
 from heliovine.llm.words import Words, split_words
 from heliovine.operators.columns import aliased
 from heliovine.operators.grouping import summarise
-from heliovine.operators.ranking import top_k
+from heliovine.operators.ranking import number_rows, top_k
 from heliovine.sources.scratch import store
 
 N_CLASSES = 64
@@ -52,6 +69,14 @@ SLICE_BYTES = 8 << 20
 # Units are the end token, then the endings, then the words that move alone.
 FIRST_WORD_UNIT = 1 + N_ENDINGS
 
+# A text's words that tasks do not carry, with the units that a task gave them and their neighbours.
+OTHERS = "word: binary, position: int, before: int, ending: int, after: int"
+
+# Those of them that turn out to be units of their own, in the text's order.
+OWN_UNITS = """sort_array(
+    collect_list(struct(position, before, ending, after, unit)) FILTER (WHERE unit IS NOT NULL)
+)"""
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -63,7 +88,7 @@ class Lexicon(NamedTuple):
     n_alone: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count, which is 0 if it is not here."""
+        """The unit and the count of each word. One that is not here gets its ending and 0."""
         rank = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         units = np.where(rank < self.n_alone, FIRST_WORD_UNIT + rank, _ending_units(words))
         return units, np.append(self.counts, 0)[rank]
@@ -71,7 +96,11 @@ class Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """A fitted model. ``word_counts`` is a table of ``word``, as UTF-8, and its count ``n``."""
+    """A fitted model.
+
+    ``word_counts`` is a table of ``word``, as UTF-8, its count ``n``, and its ``unit``, which is
+    null if the word moves with its ending.
+    """
 
     word_counts: DataFrame
     lexicon: Lexicon
@@ -93,7 +122,11 @@ class ClassLanguageModel:
             F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")
         )
         scorer = _Scorer(
-            self.lexicon, self.clustering.classes, self._step_scores(), self.unseen_weights, n_texts
+            self.lexicon,
+            self.clustering.classes,
+            self._step_scores(),
+            self.unseen_weights[: FIRST_WORD_UNIT + self.lexicon.n_alone],
+            n_texts,
         )
         schema = f"id {texts.schema['id'].dataType.simpleString()}, {_Scorer.SCHEMA}"
         begun = texts.mapInArrow(scorer.score_batches, schema)
@@ -106,6 +139,11 @@ class ClassLanguageModel:
             more_known="count(*)",
             more_base="sum(log10(n + 1))",
             more_score="sum(log10(n / unseen_weight))",
+            own_units=OWN_UNITS,
+        )
+        corrections = corrections.mapInArrow(
+            partial(_correct_scores, scorer.classes, scorer.step_scores),
+            "row long, more_known long, more_base double, more_score double",
         )
         n_outcomes = n_tokens + self.n_distinct_words + (n_texts > 0) + 1
         score = "score + coalesce(more_score, 0)"
@@ -138,7 +176,10 @@ def fit_language_model(
     exchange_steps: int = EXCHANGE_STEPS,
     carried_words: int = CARRIED_WORDS,
 ) -> ClassLanguageModel:
-    """Learn word counts, classes and transitions from all the texts, in two passes over them."""
+    """Learn word counts, classes and transitions from all the texts.
+
+    That takes two passes over them, and a third if tasks do not carry all the frequent words.
+    """
     texts = documents.select(text_or_empty(text_column).alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, ending long, n long")
     counts = store(summarise(counted, ["word"], ending="min(ending)", n="sum(n)"))
@@ -147,19 +188,36 @@ def fit_language_model(
     top = top_k(short, ["n DESC", "word"], carried_words).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     frequencies = top["n"].to_numpy()
-    n_alone = min(int((frequencies >= MIN_COUNT_TO_MOVE_ALONE).sum()), MAX_UNITS - FIRST_WORD_UNIT)
+    n_alone = int((frequencies >= MIN_COUNT_TO_MOVE_ALONE).sum())
     lexicon = Lexicon(top["word"].combine_chunks(), frequencies, n_alone)
 
-    endings = summarise(counts, ["ending"], n_words="count(*)", n_once="count_if(n = 1)").collect()
-    unseen_weights = (np.arange(MAX_UNITS) < FIRST_WORD_UNIT).astype(np.int64)
+    # The carried words come first and in the lexicon's order, so both give them the same units.
+    is_frequent = f"n >= {MIN_COUNT_TO_MOVE_ALONE}"
+    order = [f"length(word) > {CARRIED_WORD_BYTES}", "n DESC", "word"]
+    words = counts.select("word", "n")
+    frequent = number_rows(words.where(is_frequent), "unit", order, FIRST_WORD_UNIT)
+    words = frequent.unionByName(words.where(f"NOT {is_frequent}"), allowMissingColumns=True)
+
+    endings = summarise(
+        counts,
+        ["ending"],
+        n_words="count(*)",
+        n_once="count_if(n = 1)",
+        n_frequent=f"count_if({is_frequent})",
+    ).collect()
+    n_units = FIRST_WORD_UNIT + sum(row.n_frequent for row in endings)
+    unseen_weights = np.zeros(n_units, np.int64)
+    unseen_weights[:FIRST_WORD_UNIT] = 1
     for row in endings:
         unseen_weights[row.ending] += row.n_once
 
-    bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon), BIGRAMS_SCHEMA)
+    bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon, n_units), BIGRAMS_SCHEMA)
+    if n_units > FIRST_WORD_UNIT + n_alone:
+        bigrams = bigrams.union(_bigram_corrections(texts, words, lexicon, n_units))
     return ClassLanguageModel(
-        counts.select("word", "n"),
+        words,
         lexicon,
-        cluster(bigrams, n_classes, exchange_steps),
+        cluster(bigrams, n_units, n_classes, exchange_steps),
         unseen_weights,
         sum(row.n_words for row in endings),
     )
@@ -169,8 +227,8 @@ def fit_language_model(
 class _Scorer:
     """Scores texts as if the words that the lexicon lacks were unseen, and lists those words."""
 
-    SCHEMA = """n_tokens long, n_known long, base double, score double,
-        others array<struct<word: binary, unseen_weight: long>>"""
+    SCHEMA = f"""n_tokens long, n_known long, base double, score double,
+        others array<struct<{OTHERS}, unseen_weight: long>>"""
 
     lexicon: Lexicon
     classes: np.ndarray
@@ -190,27 +248,24 @@ class _Scorer:
         units, counts = self.lexicon.look_up(words.distinct)
         weights = np.where(counts > 0, counts, self.unseen_weights[units])
         n_tokens = np.bincount(words.text, minlength=n) + 1
-        classes = self.classes[_sequence(words, units, n)]
+        sequence = _sequence(words, units, n)
+        classes = self.classes[sequence]
         steps = self.step_scores[classes[:-1], classes[1:]]
         end = np.log10(self.n_training_texts + 1)
 
-        is_other = (counts == 0)[words.index]
-        other, n_others = words.index[is_other], np.bincount(words.text[is_other], minlength=n)
-        others = pa.StructArray.from_arrays(
-            [words.distinct.take(other), weights[other]], ["word", "unseen_weight"]
-        )
+        others = _others(words, counts, sequence, n, unseen_weight=weights)
         emissions = per_text(np.log10(weights)) + end
         return {
             "n_tokens": n_tokens,
-            "n_known": n_tokens - n_others - (self.n_training_texts == 0),
+            "n_known": n_tokens - list_lengths(others) - (self.n_training_texts == 0),
             "base": per_text(np.log10(counts + 1)) + end,
             "score": np.add.reduceat(steps, offsets_of(n_tokens)[:-1]) + emissions,
-            "others": list_array(others, offsets_of(n_others)),
+            "others": others,
         }
 
 
 def _split(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
+    for batch in then_release(batches):
         for part in text_slices(batch["text"], SLICE_BYTES):
             yield batch[part], split_words(batch["text"][part])
 
@@ -230,14 +285,81 @@ def _sequence(words: Words, units: np.ndarray, n_texts: int) -> np.ndarray:
     return sequence
 
 
+def _others(
+    words: Words, counts: np.ndarray, sequence: np.ndarray, n_texts: int, **of_distinct: np.ndarray
+) -> pa.Array:
+    """Each text's list of ``OTHERS``, with any further fields given by distinct word."""
+    running = np.flatnonzero((counts == 0)[words.index])
+    other, text = words.index[running], words.text[running]
+    position = (running + text + 1).astype(np.int32)
+    fields = {
+        "word": words.distinct.take(other),
+        "position": position,
+        "before": sequence[position - 1],
+        "ending": sequence[position],
+        "after": sequence[position + 1],
+        **{name: values[other] for name, values in of_distinct.items()},
+    }
+    n_others = np.bincount(text, minlength=n_texts)
+    return list_array(pa.record_batch(fields).to_struct_array(), offsets_of(n_others))
+
+
 def _count_words(batches: Batches) -> Batches:
     for _, words in _split(batches):
         ending, n = _ending_units(words.distinct), np.bincount(words.index)
         yield pa.record_batch({"word": words.distinct, "ending": ending, "n": n})
 
 
-def _count_bigrams(lexicon: Lexicon, batches: Batches) -> Batches:
-    return count_bigrams(
+def _count_bigrams(lexicon: Lexicon, n_units: int, batches: Batches) -> Batches:
+    sequences = (
         _sequence(words, lexicon.look_up(words.distinct)[0], len(rows))
         for rows, words in _split(batches)
     )
+    return then_release(count_bigrams(sequences, n_units))
+
+
+def _list_others(lexicon: Lexicon, batches: Batches) -> Batches:
+    for rows, words in _split(batches):
+        units, counts = lexicon.look_up(words.distinct)
+        sequence = _sequence(words, units, len(rows))
+        yield pa.record_batch({"others": _others(words, counts, sequence, len(rows))})
+
+
+def _bigram_corrections(
+    texts: DataFrame, word_counts: DataFrame, lexicon: Lexicon, n_units: int
+) -> DataFrame:
+    """Counts that move the bigrams of frequent words that are not carried to their own units."""
+    listed = texts.mapInArrow(partial(_list_others, lexicon), f"others array<struct<{OTHERS}>>")
+    listed = store(listed.withColumn("row", F.monotonically_increasing_id()))
+    not_carried = word_counts.where(f"unit >= {FIRST_WORD_UNIT + lexicon.n_alone}")
+    found = listed.selectExpr("row", "inline(others)").join(not_carried, "word")
+    by_text = summarise(found, ["row"], own_units=OWN_UNITS)
+    return by_text.mapInArrow(partial(_correct_bigrams, n_units), BIGRAMS_SCHEMA)
+
+
+def _changed_bigrams(own_units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the bigrams around ``OWN_UNITS``: their texts, their assumed and their true units."""
+    text = owners_of(list_lengths(own_units))
+    position, before, ending, after, unit = (f.to_numpy() for f in own_units.flatten().flatten())
+
+    # In a run of such words, each has the bigram that leads to it, and the last also the next.
+    is_first = run_starts(text, position - np.arange(len(text)))
+    is_last = np.roll(is_first, -1)
+    previous = np.where(is_first, before, np.roll(unit, 1))
+    assumed = np.hstack([[before, ending], [ending[is_last], after[is_last]]])
+    true = np.hstack([[previous, unit], [unit[is_last], after[is_last]]])
+    return np.append(text, text[is_last]), assumed, true
+
+
+def _correct_bigrams(n_units: int, batches: Batches) -> Batches:
+    for rows in then_release(batches):
+        _, assumed, true = _changed_bigrams(rows["own_units"])
+        yield from replace_bigrams(assumed, true, n_units)
+
+
+def _correct_scores(classes: np.ndarray, step_scores: np.ndarray, batches: Batches) -> Batches:
+    for rows in batches:
+        text, assumed, true = _changed_bigrams(rows["own_units"])
+        changes = step_scores[tuple(classes[true])] - step_scores[tuple(classes[assumed])]
+        score = rows["more_score"].to_numpy() + np.bincount(text, changes, len(rows))
+        yield rows.drop_columns(["more_score", "own_units"]).append_column("more_score", score)

@@ -5,6 +5,9 @@ Each row of the table holds a block of units with the counts of all their neighb
 tasks find for every unit the class that would most raise the likelihood of the class bigram model.
 As in Uszkoreit and Brants (2008), only a share of those moves is made, since each assumes that the
 others are not. A step that lowers the likelihood is taken again with half as many.
+
+The number of blocks grows with the units. Tasks get the current class of every unit, which is one
+byte each for up to 255 classes.
 """
 
 import math
@@ -16,24 +19,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heliovine.llm.batches import binary_array, bytes_of, offsets_of, run_starts
+from heliovine.llm.batches import run_starts
 from heliovine.operators.columns import derive
 from heliovine.session import shuffle_partitions
 from heliovine.sources.scratch import store
 
-UNIT_BITS = 15
-MAX_UNITS = 1 << UNIT_BITS
-N_BLOCKS = 512
-BLOCK_UNITS = MAX_UNITS // N_BLOCKS
+UNIT_BITS = 31
+UNIT_MASK = (1 << UNIT_BITS) - 1
+MIN_BLOCKS = 512
+BLOCK_UNITS = 1024
 
 TOKENS_PER_COUNT = 1 << 21
 SHARE_MOVED = 0.75
 MAX_RETRIES = 4
 MIN_GAIN_PER_TOKEN = 1e-4
 
-# A key is a unit, then one bit for whether the neighbour comes before it, then the neighbour. Keys
-# are packed as int32 and their counts as int64.
-BIGRAMS_SCHEMA = "block int, keys binary, counts binary"
+# A key is a unit, then one bit for whether the neighbour comes before it, then the neighbour. The
+# differences between a row's keys, and their counts, are packed as compressed int64.
+BIGRAMS_SCHEMA = "block long, n_keys long, keys binary, counts binary"
+CODEC = "zstd"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,32 +54,42 @@ class Clustering(NamedTuple):
         return float(_n_log_n(self.transitions).sum() - 2 * _n_log_n(self.transitions.sum(0)).sum())
 
 
-def count_bigrams(sequences: Iterable[np.ndarray]) -> Batches:
+def count_bigrams(sequences: Iterable[np.ndarray], n_units: int) -> Batches:
     """Count the neighbours in a task's sequences of units, as rows of ``BIGRAMS_SCHEMA``."""
     waiting, n_waiting = [], 0
     for units in sequences:
-        waiting.append((units[:-1] << (UNIT_BITS + 1) | units[1:]).astype(np.int32))
+        waiting.append(_keys(units[:-1], units[1:]))
         n_waiting += len(units)
         if n_waiting >= TOKENS_PER_COUNT:
-            yield from _pack_blocks(np.concatenate(waiting))
+            yield from _pack_blocks(np.concatenate(waiting), n_units)
             waiting, n_waiting = [], 0
     if waiting:
-        yield from _pack_blocks(np.concatenate(waiting))
+        yield from _pack_blocks(np.concatenate(waiting), n_units)
+
+
+def replace_bigrams(old: np.ndarray, new: np.ndarray, n_units: int) -> Batches:
+    """Rows that take back counted bigrams and count others. Both are first and second units."""
+    yield from _pack_blocks(_keys(*old), n_units, sign=-1)
+    yield from _pack_blocks(_keys(*new), n_units)
 
 
-def cluster(counted: DataFrame, n_classes: int, max_steps: int) -> Clustering:
+def cluster(counted: DataFrame, n_units: int, n_classes: int, max_steps: int) -> Clustering:
     """Cluster the units of all tasks' counts into classes 1 to ``n_classes``.
 
     Stops after ``max_steps``, or once a step gains next to nothing. Any clustering gives a proper
     model, and further steps only a better one.
     """
-    table = store(_add_up(counted))
+    if n_units > UNIT_MASK:
+        raise ValueError(f"{n_units} units cannot be numbered in {UNIT_BITS} bits")
+    table = store(_add_up(counted, _n_blocks(n_units)))
     random = np.random.default_rng(0)
-    current = _evaluate(table, np.append(0, random.integers(n_classes, size=MAX_UNITS - 1) + 1))
+    classes = np.zeros(n_units, np.min_scalar_type(n_classes))
+    classes[1:] = random.integers(n_classes, size=n_units - 1) + 1
+    current = _evaluate(table, classes, n_classes + 1)
     for _ in range(max_steps):
-        moves = table.mapInArrow(partial(_best_moves, current), "unit long, target long").toArrow()
-        moves = moves.sort_by("unit").take(random.permutation(len(moves)))
-        before, current = current, _make_moves(table, current, moves)
+        best = _best_classes(table, current)
+        movers = random.permutation(np.flatnonzero(best != current.classes))
+        before, current = current, _make_moves(table, current, movers, best)
         gain = current.log_likelihood - before.log_likelihood
         if gain <= MIN_GAIN_PER_TOKEN * current.transitions.sum():
             break
@@ -94,59 +108,100 @@ def exchange_gains(
     A unit is now in class ``own``. ``after`` and ``before`` count its other neighbours by class,
     and ``loops`` how often it follows itself.
     """
-    units, classes = np.arange(len(own)), np.arange(len(transitions))
-    without = np.tile(transitions.astype(float), (len(own), 1, 1))
-    without[units, own, :] -= after
-    without[units, :, own] -= before
-    without[units, own, own] -= loops
-    base = _n_log_n(without)
-    rows = _n_log_n(without + after[:, None, :]) - base
-    columns = _n_log_n(without + before[:, :, None]) - base
-    diagonal = (slice(None), classes, classes)
-    rows[diagonal] = _n_log_n(without[diagonal] + after + before + loops[:, None]) - base[diagonal]
-    columns[diagonal] = 0
+    is_own = np.arange(len(transitions)) == own[:, None]
+    rows = _row_gains(transitions, is_own, after, before)
+    columns = _row_gains(transitions.T, is_own, before, after)
+    within = after + before + loops[:, None]
+    diagonal = _growth(np.diag(transitions) - within * is_own, within)
     weight = (after.sum(axis=1) + loops)[:, None]
-    sizes = transitions.sum(axis=1) - weight * (classes == own[:, None])
-    return rows.sum(axis=2) + columns.sum(axis=1) - 2 * (_n_log_n(sizes + weight) - _n_log_n(sizes))
+    sizes = transitions.sum(axis=1) - weight * is_own
+    return rows + columns + diagonal - 2 * _growth(sizes, weight)
+
+
+def _row_gains(
+    transitions: np.ndarray, is_own: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """By unit and class, what the unit adds in that class's row, but for the diagonal.
+
+    Outside the unit's own row and column, a cell's gain depends only on the count that is added.
+    So it is worked out once for all the units that have this count.
+    """
+    own, elsewhere = is_own.argmax(axis=1), after * ~is_own
+    gains = _growth(transitions.T[own] - before, after[is_own][:, None])
+
+    unit, other = np.nonzero(elsewhere)
+    cases = elsewhere[unit, other].astype(np.int64) * len(transitions) + other
+    cases, index = np.unique(cases, return_inverse=True)
+    count, column = np.divmod(cases, len(transitions))
+    growth = _growth(transitions[:, column], count)
+    growth[column, np.arange(len(cases))] = 0
+    firsts = np.flatnonzero(run_starts(unit))
+    gains[unit[firsts]] += np.add.reduceat(growth.take(index, axis=1), firsts, axis=1).T
+
+    gains[is_own] = _growth(transitions[own] - elsewhere, elsewhere).sum(axis=1)
+    return gains
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _pack(blocks: np.ndarray, sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-    offsets = offsets_of(sizes)
-    packed = {"keys": binary_array(keys, 4 * offsets), "counts": binary_array(counts, 8 * offsets)}
-    return pa.record_batch({"block": pa.array(blocks, pa.int32()), **packed})
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _n_blocks(n_units: int) -> int:
+    return max(MIN_BLOCKS, math.ceil(n_units / BLOCK_UNITS))
+
+
+def _keys(units: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    return units.astype(np.int64) << (UNIT_BITS + 1) | neighbours
 
 
-def _unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return bytes_of(rows["keys"])[0].view(np.int32), bytes_of(rows["counts"])[0].view(np.int64)
+def _pack(block: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    return {
+        "block": block,
+        "n_keys": len(keys),
+        "keys": pa.compress(np.diff(keys, prepend=0).tobytes(), CODEC, asbytes=True),
+        "counts": pa.compress(counts.tobytes(), CODEC, asbytes=True),
+    }
 
 
-def _pack_blocks(bigrams: np.ndarray) -> Batches:
+def _unpack(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row in rows.to_pylist():
+        differences, counts = (
+            np.frombuffer(pa.decompress(row[name], 8 * row["n_keys"], CODEC), np.int64)
+            for name in ("keys", "counts")
+        )
+        yield row["block"], np.cumsum(differences), counts
+
+
+def _pack_blocks(bigrams: np.ndarray, n_units: int, sign: int = 1) -> Batches:
     forward, counts = np.unique(bigrams, return_counts=True)
-    backward = (forward % MAX_UNITS) << (UNIT_BITS + 1) | MAX_UNITS | forward >> (UNIT_BITS + 1)
+    backward = _keys(forward & UNIT_MASK, forward >> (UNIT_BITS + 1)) | 1 << UNIT_BITS
+    n_blocks = _n_blocks(n_units)
     for keys in (forward, backward):
-        block = ((keys >> (UNIT_BITS + 1)) % N_BLOCKS).astype(np.int16)
-        order, sizes = np.argsort(block, kind="stable"), np.bincount(block)
-        yield _pack(np.flatnonzero(sizes), sizes[sizes > 0], keys[order], counts[order])
+        block = ((keys >> (UNIT_BITS + 1)) % n_blocks).astype(np.min_scalar_type(n_blocks))
+        order = np.argsort(block, kind="stable")
+        parts = np.split(order, np.flatnonzero(run_starts(block[order])))[1:]
+        if rows := [_pack(int(block[part[0]]), keys[part], sign * counts[part]) for part in parts]:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
-def _add_up(counted: DataFrame) -> DataFrame:
+def _add_up(counted: DataFrame, n_blocks: int) -> DataFrame:
     """One row per block. A session with more partitions than blocks first adds up in lanes."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.int32), np.empty(0, np.int64)
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for rows in batches:
-            block = rows["block"].to_numpy()[:1]
-            keys, counts = map(np.concatenate, zip((keys, counts), _unpack(rows)))
-            order = np.argsort(keys)
+            blocks, more_keys, more_counts = zip(*_unpack(rows))
+            keys, counts = map(np.concatenate, ([keys, *more_keys], [counts, *more_counts]))
+            order = np.argsort(keys, kind="stable")
             firsts = np.flatnonzero(run_starts(keys[order]))
             keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-        yield _pack(block, np.array([len(keys)]), keys, counts)
+        yield pa.RecordBatch.from_pylist([_pack(blocks[0], keys[counts != 0], counts[counts != 0])])
 
-    n_lanes = math.ceil(shuffle_partitions(counted.sparkSession) / N_BLOCKS)
+    n_lanes = math.ceil(shuffle_partitions(counted.sparkSession) / n_blocks)
     if n_lanes > 1:
         lanes = derive(counted, lane=f"pmod(xxhash64(keys, counts), {n_lanes})")
         counted = lanes.groupBy("block", "lane").applyInArrow(add, BIGRAMS_SCHEMA)
@@ -154,31 +209,31 @@ def _add_up(counted: DataFrame) -> DataFrame:
 
 
 def _contexts(batches: Batches, classes: np.ndarray, n_classes: int):
-    """For each block: its units that occur, their neighbours by class, and their loops."""
+    """Each block with its units that occur, their neighbours by class, and their loops."""
+    n_blocks = _n_blocks(len(classes))
     for batch in batches:
-        for index, block in enumerate(batch["block"].to_pylist()):
-            keys, counts = _unpack(batch[index : index + 1])
-            unit, neighbour = keys >> (UNIT_BITS + 1), keys & (MAX_UNITS - 1)
-            line = unit // N_BLOCKS * 2 + (keys >> UNIT_BITS & 1)
-            column = np.where(unit == neighbour, n_classes, classes[neighbour])
+        for block, keys, counts in _unpack(batch):
+            unit, neighbour = keys >> (UNIT_BITS + 1), keys & UNIT_MASK
+            line = unit // n_blocks * 2 + (keys >> UNIT_BITS & 1)
+            column = np.where(unit == neighbour, np.int64(n_classes), classes[neighbour])
             cell = line * (n_classes + 1) + column
-            sums = np.bincount(cell, counts, BLOCK_UNITS * 2 * (n_classes + 1))
-            sums = sums.reshape(BLOCK_UNITS, 2, n_classes + 1)
+            shape = len(classes[block::n_blocks]), 2, n_classes + 1
+            sums = np.bincount(cell, counts, math.prod(shape)).reshape(shape)
             seen = np.flatnonzero(sums.any(axis=(1, 2)))
-            yield seen * N_BLOCKS + block, sums[seen, 0, :-1], sums[seen, 1, :-1], sums[seen, 0, -1]
+            units = seen * n_blocks + block
+            yield block, units, sums[seen, 0, :-1], sums[seen, 1, :-1], sums[seen, 0, -1]
 
 
 def _count_transitions(classes: np.ndarray, n_classes: int, batches: Batches) -> Batches:
     transitions = np.zeros((n_classes, n_classes))
-    for units, after, _, loops in _contexts(batches, classes, n_classes):
+    for _, units, after, _, loops in _contexts(batches, classes, n_classes):
         np.add.at(transitions, classes[units], after)
         np.add.at(transitions, (classes[units], classes[units]), loops)
     cells = np.flatnonzero(transitions)
     yield pa.record_batch({"cell": cells, "n": transitions.ravel()[cells].astype(np.int64)})
 
 
-def _evaluate(table: DataFrame, classes: np.ndarray, n_classes: int | None = None) -> Clustering:
-    n_classes = n_classes or int(classes.max()) + 1
+def _evaluate(table: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
     parts = table.mapInArrow(partial(_count_transitions, classes, n_classes), "cell long, n long")
     cells, counts = parts.groupBy("cell").sum("n").toArrow().columns
     transitions = np.zeros(n_classes**2, np.int64)
@@ -186,20 +241,33 @@ def _evaluate(table: DataFrame, classes: np.ndarray, n_classes: int | None = Non
     return Clustering(classes, transitions.reshape(n_classes, n_classes))
 
 
-def _best_moves(current: Clustering, batches: Batches) -> Batches:
-    for units, *neighbours in _contexts(batches, current.classes, len(current.transitions)):
-        own = current.classes[units]
-        best = exchange_gains(current.transitions, own, *neighbours)[:, 1:].argmax(axis=1) + 1
-        moves = (best != own) & (units != 0)
-        yield pa.record_batch({"unit": units[moves], "target": best[moves]})
+def _best_of_blocks(current: Clustering, batches: Batches) -> Batches:
+    classes, transitions = current
+    n_blocks = _n_blocks(len(classes))
+    for block, units, *neighbours in _contexts(batches, classes, len(transitions)):
+        gains = exchange_gains(transitions, classes[units], *neighbours)
+        best = classes[block::n_blocks].copy()
+        best[units // n_blocks] = np.where(units == 0, 0, gains[:, 1:].argmax(axis=1) + 1)
+        yield pa.record_batch({"block": [block], "best": [best.tobytes()]})
+
+
+def _best_classes(table: DataFrame, current: Clustering) -> np.ndarray:
+    """The class that is best for each unit if no other one moves."""
+    found = table.mapInArrow(partial(_best_of_blocks, current), "block long, best binary")
+    best, n_blocks = current.classes.copy(), _n_blocks(len(current.classes))
+    for row in found.toArrow().to_pylist():
+        best[row["block"] :: n_blocks] = np.frombuffer(row["best"], best.dtype)
+    return best
 
 
-def _make_moves(table: DataFrame, current: Clustering, moves: pa.Table) -> Clustering:
+def _make_moves(
+    table: DataFrame, current: Clustering, movers: np.ndarray, best: np.ndarray
+) -> Clustering:
     """Make as many of the first moves as raise the likelihood."""
-    n_moves = math.ceil(SHARE_MOVED * len(moves))
+    n_moves = math.ceil(SHARE_MOVED * len(movers))
     for halvings in range(min(MAX_RETRIES, n_moves.bit_length())):
-        classes, made = current.classes.copy(), moves[: n_moves >> halvings]
-        classes[made["unit"].to_numpy()] = made["target"].to_numpy()
+        classes, made = current.classes.copy(), movers[: n_moves >> halvings]
+        classes[made] = best[made]
         moved = _evaluate(table, classes, len(current.transitions))
         if moved.log_likelihood > current.log_likelihood:
             return moved

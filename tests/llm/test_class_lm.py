@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from heliovine.llm import queries
-from heliovine.llm.class_lm import fit_language_model
+from heliovine.llm.class_lm import CARRIED_WORD_BYTES, MIN_COUNT_TO_MOVE_ALONE, fit_language_model
 from heliovine.llm.exchange import Clustering, exchange_gains
 from tests.llm.corpora import frame, odd_documents, prose, read_rows
 
@@ -33,6 +33,10 @@ def clustering_of(sequence, classes, n_classes):
     return Clustering(classes, transitions)
 
 
+def own_units(model):
+    return {row.word: row.unit for row in model.word_counts.where("unit IS NOT NULL").collect()}
+
+
 def test_gains_are_the_changes_of_the_likelihood():
     random = np.random.default_rng(0)
     sequence, classes = np.r_[0, random.integers(9, size=400), 0], random.integers(4, size=9)
@@ -57,6 +61,28 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert sum(map(len, found)) == len(set().union(*found))
 
 
+def test_every_frequent_word_is_a_unit_however_many_and_long_they_are(spark):
+    words = [*(f"w{i}" for i in range(70_000)), "x" * (CARRIED_WORD_BYTES + 1)]
+    rows = [(i, " ".join(words) + " rare" * (i > 0)) for i in range(MIN_COUNT_TO_MOVE_ALONE)]
+    model = fit_language_model(frame(spark, rows), "text", 5, 1, carried_words=66_000)
+    assert len(model.clustering.classes) > len(words)
+    unit = own_units(model)
+    assert set(unit) == {word.encode() for word in words} and len(set(unit.values())) == len(words)
+
+    unit |= {END: 0, b"rare": model.lexicon.look_up(pa.array([b"rare"]))[0][0]}
+    sequence = np.array([0, *(unit[token] for _, text in rows for token in tokens_of(text))])
+    expected = clustering_of(sequence, model.clustering.classes, 6)
+    assert (expected.transitions == model.clustering.transitions).all()
+
+
+def test_the_model_does_not_depend_on_how_many_words_are_carried(spread_out):
+    documents = frame(spread_out, [(i, prose(i, 80)) for i in range(200)])
+    few, many = (fit_language_model(documents, "text", 5, 2, n) for n in (3, 10_000))
+    assert (few.clustering.classes == many.clustering.classes).all()
+    scores = [sorted(model.score(documents).collect()) for model in (few, many)]
+    np.testing.assert_allclose(*scores, rtol=1e-9)
+
+
 @pytest.mark.parametrize("carried_words", [3, 10_000])
 def test_scores_follow_from_the_counts_wherever_words_are_looked_up(spark, carried_words):
     training = odd_documents()[::2]
@@ -65,6 +91,7 @@ def test_scores_follow_from_the_counts_wherever_words_are_looked_up(spark, carri
     counts = Counter(token for _, text in training for token in tokens_of(text))
     words = list({token for _, text in rows for token in tokens_of(text)})
     unit = dict(zip(words, model.lexicon.look_up(pa.array(words))[0])) | {END: 0}
+    unit |= own_units(model)
     sequence = np.array([0, *(unit[token] for _, text in training for token in tokens_of(text))])
     classes, transitions = clustering_of(sequence, model.clustering.classes, 6)
     assert (transitions == model.clustering.transitions).all()
