@@ -5,10 +5,10 @@ an anchor with the chain of content words that follows it, and a fingerprint is
 them. Two fingerprints can only be alike if their lengths are, so they are partitioned by length,
 and the Jaccard index is only worked out for the pairs that no bound has ruled out.
 
-Words are lower-cased runs of letters and digits. A null text is empty. In a text without any spot,
-every word is an anchor, and a text without words is its own single signature. So no fingerprint is
-empty, and equal texts have likeness 1. Every row gets a result, also a repeated one. A null id
-links its group but cannot name it.
+Words are lower-cased runs of letters and digits. A null text is empty. In a text with too few spots
+to stand for it, every word is an anchor, and a text without words is its own single signature. So
+no fingerprint is empty, and equal texts have likeness 1. Every row gets a result, also a repeated
+one. A null id links its group but cannot name it.
 """
 
 import math
@@ -29,6 +29,10 @@ from heliovine.sources.scratch import store
 
 MIN_LIKENESS = 0.8
 
+# Prose has a spot every few words. With more words than this for each distinct spot, the spots are
+# strays that say nothing about the rest of the text.
+MAX_WORDS_PER_SPOT = 20
+
 # Bounds are loosened by this much, so that rounding cannot prune a pair at the threshold.
 ROUNDING_MARGIN = 1e-9
 
@@ -68,7 +72,11 @@ def spot_signatures(text: Column | str, spots: Spots = Spots()) -> Column:
         found = _let(F.filter(words, lambda word: ~word.isin(*spots.anchors)), of_content)
         everywhere = F.transform(words, lambda word, i: signature(word, words, i + 1))
         otherwise = F.when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(whole)))
-        return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(otherwise))
+        needed = F.greatest(F.size(words) / MAX_WORDS_PER_SPOT, F.lit(1))
+        return _let(
+            F.array_distinct(found),
+            lambda some: F.when(F.size(some) >= needed, some).otherwise(otherwise),
+        )
 
     whole = text_or_empty(text)
     lowered = F.collate(F.lower(F.collate(whole, "UNICODE")), "UTF8_BINARY")

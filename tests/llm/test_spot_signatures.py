@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from heliovine.llm.spot_signatures import (
+    MAX_WORDS_PER_SPOT,
     Spots,
     are_alike,
     length_partition,
@@ -35,7 +36,8 @@ def plain_signatures(text, spots=Spots()):
         elif following:
             found.add((word, *following[chain]))
     everywhere = {(w, *words[i + 1 : i + 1 + chain.stop][chain]) for i, w in enumerate(words)}
-    return found or everywhere or {text or ""}
+    is_sparse = len(words) > MAX_WORDS_PER_SPOT * len(found)
+    return (everywhere if is_sparse else found) or {text or ""}
 
 
 def jaccard(one, other):
@@ -60,6 +62,15 @@ def test_a_menu_does_not_change_a_fingerprint(spark):
     assert spark.range(1).select(same).first()[0]
 
 
+@pytest.mark.parametrize("repeats", [1, 15])
+def test_a_stray_spot_does_not_stand_for_a_long_text(spark, repeats):
+    # Made up for the test: two lists of links that share only their footer.
+    footer = " the shop cart login help" * repeats
+    texts = [" ".join(f"{kind}{i}" for i in range(120)) + footer for kind in ("shoe", "wine")]
+    prints = [spot_signatures(F.lit(text)) for text in texts]
+    assert spark.range(1).select(likeness(*prints)).first()[0] < 0.1
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_lengths_that_can_match_are_at_most_one_partition_apart(spark, threshold):
     longest = F.floor(F.col("id") / threshold + 1e-9)
