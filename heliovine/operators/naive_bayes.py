@@ -2,14 +2,27 @@
 
 A class has the overall rate for every token, except where its rows show clearly that the rate is
 higher. Only those exceptions have a weight. So the model is a table that grows with what there is
-to learn: a common word, or a class seen once, adds nothing to it. Scoring is a join and a sum.
+to learn: a common word, or a class seen once, adds nothing to it.
+
+With more training rows, each token has a weight in more classes. So the scores of rows by classes
+never form a table: a task adds them up for a few rows at a time, and keeps only each row's winner.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from heliovine.operators.columns import derive
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import Sized, lookup, sized
+from heliovine.operators.joins import Sized, join_null_safe, lookup, sized
+
+# Task code travels with its job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A class's rates are shrunk as if it had this many further rows like those of all classes.
 PRIOR_ROWS = 20
@@ -19,6 +32,12 @@ MIN_ROWS = 2
 MIN_LIFT = 1.25
 MIN_EVIDENCE = 7.0
 
+# A task holds this many scores at once, or those of one row if there are more classes.
+SCORES_AT_ONCE = 1 << 15
+
+# Weights that are too many to broadcast go to buckets of about this many rows, as each needs them.
+ROWS_PER_BUCKET = 100_000
+
 
 def classify(rows: DataFrame, training: DataFrame, classes: Sized, key: str) -> DataFrame:
     """The likeliest class, as ``prediction``, for each ``key`` of rows with an array of ``tokens``.
@@ -34,18 +53,69 @@ def classify(rows: DataFrame, training: DataFrame, classes: Sized, key: str) ->
     if default is None:
         return rows.selectExpr(key, "bigint(NULL) AS prediction")
 
-    # Rows that are partitioned by key can add up their weights without a further shuffle.
-    tokens = rows.repartition(key).selectExpr(key, "explode(array_distinct(tokens)) AS token")
-    matches = lookup(tokens, weights.select("token", "label", "weight"), ["token"])
-    scores = lookup(summarise(matches, [key, "label"], evidence="sum(weight)"), priors, ["label"])
-    to_beat = f"({default.prior}L, {default.precedence}L)"
-    winners = summarise(
-        scores.where(f"(prior + evidence, -label) > {to_beat}"),
-        [key],
-        label="max_by(label, struct(prior + evidence, -label))",
-    )
-    prediction = f"coalesce(label, {-default.precedence}L) AS prediction"
-    return rows.select(key).join(winners, key, "left").selectExpr(key, prediction)
+    model = sized(lookup(weights.rows.drop("extra_rate"), priors, ["label"], unshuffled=True))
+    rows = rows.selectExpr(key, "array_distinct(tokens) AS tokens")
+    return _predict(rows, model, (-default.precedence, default.prior), key)
+
+
+class _Scorer:
+    """Weights arranged by token. ``default`` is the label and prior that win without evidence."""
+
+    def __init__(self, model: pa.Table, default: tuple[int, int]):
+        self.vocabulary = model["token"].unique()
+        tokens = self._numbers(model["token"])
+        by_token = np.argsort(tokens)
+        labels = np.append(model["label"].to_numpy(), default[0])
+        self.labels, first, columns = np.unique(labels, return_index=True, return_inverse=True)
+        self.priors = np.append(model["prior"].to_numpy(), default[1])[first]
+        self.columns, self.weights = columns[by_token], model["weight"].to_numpy()[by_token]
+        self.n_weights = np.bincount(tokens, minlength=len(self.vocabulary) + 1)
+        self.ends = np.cumsum(self.n_weights)
+
+    def predict(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace each row's ``tokens`` with its ``prediction``."""
+        tokens = self._numbers(rows["tokens"].flatten())
+        lengths = rows["tokens"].value_lengths().fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        width, winners = len(self.labels), np.empty(len(rows), np.int64)
+        step = max(1, SCORES_AT_ONCE // width)
+        for start in range(0, len(rows), step):
+            end = min(start + step, len(rows))
+            own = slice(*np.searchsorted(owners, (start, end)))
+            n = self.n_weights[tokens[own]]
+            matches = np.repeat(self.ends[tokens[own]] - np.cumsum(n), n) + np.arange(n.sum())
+            cells = np.repeat((owners[own] - start) * width, n) + self.columns[matches]
+            scores = np.tile(self.priors, end - start)
+            np.add.at(scores, cells, self.weights[matches])
+            winners[start:end] = self.labels[scores.reshape(-1, width).argmax(axis=1)]
+        return rows.drop_columns("tokens").append_column("prediction", pa.array(winners))
+
+    def _numbers(self, tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Each token's place in the vocabulary. Unknown tokens share the place after the last."""
+        return pc.index_in(tokens, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+
+
+def _predict(rows: DataFrame, model: Sized, default: tuple[int, int], key: str) -> DataFrame:
+    """Score rows where they lie if the model can be broadcast, and otherwise bucket by bucket."""
+    schema = rows.selectExpr(key, "bigint(NULL) AS prediction").schema
+    if model.fits_broadcast:
+        shared = rows.sparkSession.sparkContext.broadcast(model.rows.toArrow())
+
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(_Scorer(shared.value, default).predict, batches)
+
+        return rows.mapInArrow(of_partition, schema)
+
+    def of_bucket(members: pa.Table, weights: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(map(_Scorer(weights, default).predict, members.to_batches()))
+
+    bucket = f"pmod(xxhash64({key}), {rows.count() // ROWS_PER_BUCKET + 1})"
+    wanted = rows.selectExpr(f"{bucket} AS _bucket", "explode(tokens) AS token").distinct()
+    supplied = join_null_safe(wanted, model.rows, ["token"])
+    members = derive(rows, _bucket=bucket)
+    schema = members.selectExpr(key, "_bucket", "bigint(NULL) AS prediction").schema
+    buckets = members.groupBy("_bucket").cogroup(supplied.groupBy("_bucket"))
+    return buckets.applyInArrow(of_bucket, schema).drop("_bucket")
 
 
 def _weights(training: DataFrame, classes: Sized) -> DataFrame:

@@ -88,6 +88,32 @@ def physical_plan(frame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark) -> Iterator[list[str]]:
+    """The plans of all that is checkpointed or written as Parquet within a block."""
+    plans, frame = [], spark.range(0)
+    checkpoint, parquet = type(frame).checkpoint, type(frame.write).parquet
+
+    def checkpointing(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    def writing(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return parquet(writer, *arguments, **options)
+
+    with (
+        patch.object(type(frame), "checkpoint", checkpointing),
+        patch.object(type(frame.write), "parquet", writing),
+    ):
+        yield plans
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many shuffles in these plans carry a column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plans)))
+
+
 def csv_records(folder: Location) -> Iterator[dict]:
     """The records of a CSV folder as another program reads them: file by file, in name order."""
     for path in sorted(Path(folder.path).glob("*.csv")):
