@@ -12,6 +12,7 @@ from heliovine.operators.ranking import latest_per_key, number_rows, sort
 from heliovine.plans import enrichment, geocoding, regions, reviews
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS
 from heliovine.sources.datasets import BatchTable
+from heliovine.sources.scratch import store
 
 FIRST_RUN = "_first_run"
 
@@ -39,8 +40,8 @@ class Refresh:
         if not self.numbered.has(FIRST_RUN):
             self.numbered.append(FIRST_RUN, _first_ids(self.study.space))
         if not self.numbered.has(self.name):
-            arrived = reviews.slim(reviews.valid_rows(self.raw_reviews), REVIEW_COLUMNS).distinct()
-            new = missing_from(arrived, self.numbered.read(), reviews.IDENTITY)
+            arrived = [store(table.select(*REVIEW_COLUMNS)) for table in self.raw_reviews]
+            new = reviews.merge_files(arrived, known=self.numbered.read())
             self.numbered.append(self.name, number_rows(new, "id", start=self.numbered.count() + 1))
 
         updates: dict[str, Callable[[Workspace], None]] = {
@@ -75,10 +76,10 @@ class Refresh:
         space.store("places", latest_per_key(hits, ["place"], geocoding.PAGE_PRECEDENCE))
 
     def _update_enriched(self, space: Workspace) -> None:
-        by_region = enrichment.attach_radiation(
-            space.read("regions"), space.read("region_radiation")
-        )
-        enriched = lookup(self.numbered.read(), by_region, LEVELS, unshuffled=True)
+        all_regions = space.read("regions")
+        served = enrichment.attach_radiation(all_regions, space.read("region_radiation"))
+        by_region, key = regions.keyed_for_lookup(served, all_regions)
+        enriched = lookup(regions.with_hash(self.numbered.read()), by_region, key, unshuffled=True)
         shown = enriched.select("id", "id_region", "radiation_avg", *REVIEW_COLUMNS)
         space.store("enriched_reviews", sort(shown, ["id"]))
 
@@ -89,6 +90,8 @@ def _first_ids(space: Workspace) -> DataFrame:
     all_ids = space.spark.range(1, space.dataset("reviews").facts()["n_rows"] + 1)
     open_ids = all_ids.join(enriched, "id", "left_anti")
     served = space.read("region_radiation").select(*LEVELS)
-    waiting = lookup(space.read("reviews"), served, LEVELS, "left_anti", unshuffled=True)
+    by_region, key = regions.keyed_for_lookup(served, space.read("regions"))
+    hashed = regions.with_hash(space.read("reviews"))
+    waiting = lookup(hashed, by_region, key, "left_anti", unshuffled=True).select(*REVIEW_COLUMNS)
     paired = number_rows(open_ids, "turn").join(number_rows(waiting, "turn"), "turn").drop("turn")
-    return reviews.slim(enriched.unionByName(paired), ["id", *REVIEW_COLUMNS])
+    return enriched.unionByName(paired)

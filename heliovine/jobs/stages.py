@@ -43,6 +43,7 @@ class Workspace:
     """Where a stage finds its inputs and stores its datasets.
 
     ``sources`` describes the state of the input tables and is recorded with all that is stored.
+    ``table_dirs`` names the data folder of each table that does not lie in ``input_dir``.
     """
 
     spark: SparkSession
@@ -51,14 +52,19 @@ class Workspace:
     file_format: str
     tuning: Tuning = Tuning()
     sources: Mapping[str, str] = field(default_factory=dict)
+    table_dirs: Mapping[str, str] = field(default_factory=dict)
+
+    def dir_of(self, name: str) -> str:
+        """The data folder that holds an input table."""
+        return self.table_dirs.get(name, self.input_dir)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self.input_dir, name, self.tuning.record_per_line)
+        return read_table(self.spark, self.dir_of(name), name, self.tuning.record_per_line)
 
     def any_is_csv(self, tables: Iterable[str]) -> bool:
         """Whether reading some columns of these input tables means parsing all of their text."""
-        paths = (find_table(self.spark, self.input_dir, name).path for name in tables)
+        paths = (find_table(self.spark, self.dir_of(name), name).path for name in tables)
         return any(path.endswith(".csv") for path in paths)
 
     def dataset(self, name: str) -> Dataset:
@@ -94,9 +100,13 @@ class Stage:
 
 def merge_reviews(space: Workspace) -> None:
     """Store the distinct valid reviews, noting how many raw rows they came from."""
-    tally = Observation()
-    merged = reviews.merge_counting_input([space.table(name) for name in REVIEW_TABLES], tally)
-    space.store("reviews", merged, tally)
+    tables = [space.table(name) for name in REVIEW_TABLES]
+    if space.any_is_csv(REVIEW_TABLES):
+        tally = Observation()
+        space.store("reviews", reviews.merge_counting_input(tables, tally), tally)
+    else:
+        n_raw = sum(table.count() for table in tables)
+        space.dataset("reviews").replace(reviews.merge_files(tables), space.sources, raw_rows=n_raw)
 
 
 def number_regions(space: Workspace) -> None:

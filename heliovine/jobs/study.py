@@ -29,6 +29,8 @@ class Study:
     Every dataset records the state of the input tables that it stems from. A stage is done if all
     its datasets are finished and stem from the tables as they are now. So a run after a stop, or
     after a table has changed, redoes just what is needed, and ids agree across all datasets.
+
+    ``table_dirs`` names another data folder for any table, so none has to be copied to the others.
     """
 
     def __init__(
@@ -38,8 +40,11 @@ class Study:
         output_dir: str,
         file_format: str = "parquet",
         tuning: Tuning = Tuning(),
+        table_dirs: Mapping[str, str] | None = None,
     ):
-        self.space = Workspace(spark, input_dir, output_dir, file_format, tuning)
+        self.space = Workspace(
+            spark, input_dir, output_dir, file_format, tuning, table_dirs=table_dirs or {}
+        )
 
     def run(self, *goals: str) -> "Study":
         """Run what is not done yet of the named stages and those before them; by default of all.
@@ -130,8 +135,8 @@ class Study:
         return self.space.dataset(name).facts()
 
     def _stamp_tables(self, stages: Iterable[str]) -> dict[str, str]:
-        spark, input_dir = self.space.spark, self.space.input_dir
-        return {name: find_table(spark, input_dir, name).stamp() for name in _tables_behind(stages)}
+        spark, tables = self.space.spark, _tables_behind(stages)
+        return {name: find_table(spark, self.space.dir_of(name), name).stamp() for name in tables}
 
     def _is_done(self, name: str, stamps: Mapping[str, str]) -> bool:
         sources = {table: stamps[table] for table in _tables_behind([name])}

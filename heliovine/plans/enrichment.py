@@ -8,7 +8,7 @@ from heliovine.operators.grouping import summarise
 from heliovine.operators.joins import Sized, lookup, sized
 from heliovine.operators.nearest import Tolerance, nearest_sites
 from heliovine.operators.ranking import number_rows, number_stored_rows
-from heliovine.plans.regions import with_place
+from heliovine.plans.regions import keyed_for_lookup, with_hash, with_place
 from heliovine.schemas import LEVELS, REVIEW_COLUMNS
 
 MATCH_COLUMNS = ("station_id", "distance_km", "radiation_avg")
@@ -97,10 +97,11 @@ def enrich(
     and handed on in one pass. Otherwise they are numbered after it, in whatever order they then
     lie.
     """
-    by_region = sized(attach_radiation(keep_located(regions, coordinates), radiation))
+    served = attach_radiation(keep_located(regions, coordinates), radiation)
+    by_region, key = keyed_for_lookup(served, regions)
     if by_region.fits_broadcast:
-        enriched = lookup(number_stored_rows(stored_reviews, "id"), by_region, LEVELS)
+        enriched = lookup(with_hash(number_stored_rows(stored_reviews, "id")), by_region, key)
     else:
-        joined = lookup(stored_reviews, by_region, LEVELS, "left", unshuffled=True)
+        joined = lookup(stored_reviews, by_region, key, "left", unshuffled=True)
         enriched = number_rows(joined, "id").where("id_region IS NOT NULL")
     return enriched.select("id", "id_region", "radiation_avg", *REVIEW_COLUMNS)

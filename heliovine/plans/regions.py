@@ -6,11 +6,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovine.functions.keys import tuple_hash
 from heliovine.functions.numbers import round_decimal
 from heliovine.functions.places import region_label, region_search_text
 from heliovine.operators.columns import derive, named
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import lookup
+from heliovine.operators.joins import Sized, lookup, sized
 from heliovine.operators.ranking import number_rows
 from heliovine.schemas import LEVELS
 from heliovine.sources.scratch import checkpoint
@@ -41,6 +42,26 @@ def with_label(rows: DataFrame) -> DataFrame:
     return derive(rows, region_key=region_label())
 
 
+def with_hash(rows: DataFrame) -> DataFrame:
+    """Add ``region_hash``, a row's levels in eight bytes."""
+    return derive(rows, region_hash=tuple_hash(LEVELS))
+
+
+def keyed_for_lookup(by_region: DataFrame, regions: DataFrame) -> tuple[Sized, tuple[str, ...]]:
+    """A table with one row per region, and the key on which rows :func:`with_hash` join it.
+
+    Names are most of such a table. If only they keep it from being broadcast, the hash takes their
+    place, provided that it tells apart all the ``regions`` that those rows can have.
+    """
+    by_name = sized(by_region)
+    if not by_name.fits_broadcast:
+        by_hash = sized(with_hash(by_name.rows).drop(*LEVELS))
+        clashes = summarise(with_hash(regions), ["region_hash"], n="count(*)").where("n > 1")
+        if by_hash.fits_broadcast and clashes.isEmpty():
+            return by_hash, ("region_hash",)
+    return by_name, LEVELS
+
+
 def review_counts(reviews: DataFrame) -> DataFrame:
     """Each region with its ``n_reviews``."""
     return summarise(reviews, LEVELS, n_reviews="count(*)")

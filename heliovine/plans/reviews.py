@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 
 from heliovine.functions.numbers import parse_double, parse_int
 from heliovine.functions.text import digest, empty_to_null, vintage
+from heliovine.operators.addresses import ADDRESS, at_addresses, first_addresses, with_address
 from heliovine.operators.columns import aliased, derive, named
 from heliovine.operators.ranking import top_k_per_group
 from heliovine.schemas import REVIEW_COLUMNS
@@ -85,6 +86,20 @@ def merge_counting_input(sources: Sequence[DataFrame], observation: Observation)
     return keep_valid(counted).drop("count")
 
 
+def merge_files(files: Sequence[DataFrame], known: DataFrame | None = None) -> DataFrame:
+    """Like :func:`merge` for raw tables straight from different Parquet files, less ``known`` ones.
+
+    Only identities are shuffled. The text is read a second time instead.
+    """
+    rows = valid_rows([with_address(table) for table in files], ADDRESS)
+    identities = slim(rows, ADDRESS)
+    if known is not None:
+        # A known review has a null address, which comes before those of all its copies.
+        identities = identities.unionByName(slim(known, []), allowMissingColumns=True)
+    new = first_addresses(identities, IDENTITY).dropna(subset=ADDRESS)
+    return at_addresses(rows, new)
+
+
 def rejected(raw: DataFrame) -> DataFrame:
     """The raw rows that are not valid, unchanged, each with its ``reason``."""
     return derive(raw, reason=rejection_reason()).where("reason IS NOT NULL")

@@ -1,17 +1,26 @@
 """A refreshed study, against one run over everything."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliovine.jobs.refresh import Refresh
 from heliovine.jobs.stages import REPORT_NAMES
 from heliovine.jobs.study import Study
+from heliovine.operators.joins import BROADCAST_LIMIT_SETTING
+from heliovine.plans import regions as region_plans
+from heliovine.plans import reviews
+from heliovine.plans.enrichment import enrich
+from heliovine.queries.inputs import Inputs
 from heliovine.schemas import LEVELS
 from tests import awkward
 from tests.helpers import (
     Stopped,
     assert_same_rows,
+    physical_plan,
+    recorded_plans,
     restated,
     rows_of,
+    shuffles_of,
     stopping_before_marker,
     table,
     write_tables,
@@ -50,3 +59,46 @@ def test_arrivals_reach_every_dataset_once_and_no_id_changes(spark, tmp_path):
     for name in REPORT_NAMES:
         report = restated(name, whole_dir)
         assert_same_rows(rows_of(study.read(name).select(*report.columns)), report.fetchall())
+
+
+def test_notes_are_not_shuffled_to_find_repeated_reviews(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    study = Study(spark, awkward_dir, str(tmp_path))
+    with recorded_plans(spark) as plans:
+        study.run("merge_reviews")
+    assert plans and shuffles_of("description", plans) == 0
+
+    feed = inputs.table("review_feed")
+    with recorded_plans(spark) as plans:
+        new = reviews.merge_files([feed], known=study.read("reviews"))
+    assert shuffles_of("description", [*plans, physical_plan(new)]) == 0
+    expected = reviews.merge([feed]).subtract(inputs.reviews())
+    assert_same_rows(rows_of(new), rows_of(expected))
+
+
+def test_merging_by_address_keeps_one_copy_of_each_review(either_way, sample_dir):
+    merged = reviews.merge_files(Inputs(either_way, sample_dir).raw_reviews())
+    assert_same_rows(rows_of(merged), restated("merge_reviews", sample_dir).fetchall())
+
+
+def test_a_table_may_lie_in_another_folder(spark, awkward_dir, empty_dir, tmp_path):
+    study = Study(spark, empty_dir, str(tmp_path), table_dirs={"stations": awkward_dir})
+    expected = restated("station_scan", awkward_dir).fetchall()
+    assert study.run("station_scan").read("stations").count() == len(expected) > 0
+    assert not Study(spark, empty_dir, str(tmp_path)).is_done("station_scan")
+
+
+def test_regions_too_wide_to_broadcast_join_by_an_unambiguous_hash(spark, sample_dir, monkeypatch):
+    session = spark.newSession()
+    study = Inputs(session, sample_dir).study().run("enrich_reviews")
+    inputs = list(map(study.read, ("reviews", "regions", "region_coordinates", "region_radiation")))
+    expected = rows_of(study.read("enriched_reviews").drop("id"))
+    session.conf.set(BROADCAST_LIMIT_SETTING, 40 * study.read("region_radiation").count())
+
+    enriched = enrich(*inputs)
+    assert shuffles_of("description", [physical_plan(enriched)]) == 0
+    assert_same_rows(rows_of(enriched.drop("id")), expected)
+
+    clashing = {"region_hash": F.length("country")}
+    monkeypatch.setattr(region_plans, "with_hash", lambda rows: rows.withColumns(clashing))
+    assert_same_rows(rows_of(enrich(*inputs).drop("id")), expected)
