@@ -25,6 +25,9 @@ MARKER = "_FINISHED.json"
 CLAIMS = "_claims"
 SUBFOLDER_NAME = re.compile(r"([0-9]{6,})-([\w.-]+)")
 
+# Datasets are mostly prose and every version is kept, so they are packed more tightly than usual.
+PARQUET_CODEC = "zstd"
+
 
 class NothingStoredError(FileNotFoundError):
     """A dataset was read before any write to it was finished."""
@@ -129,7 +132,8 @@ class NumberedWrites:
         if self.file_format == "csv":
             write_csv(counted, write.folder.path, single_file)
         else:
-            (counted.coalesce(1) if single_file else counted).write.parquet(write.folder.path)
+            writer = (counted.coalesce(1) if single_file else counted).write
+            writer.parquet(write.folder.path, compression=PARQUET_CODEC)
         return {**tally.get, "format": self.file_format, "schema": rows.schema.jsonValue()}
 
     def _load(self, writes: Sequence[Write]) -> DataFrame:

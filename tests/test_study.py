@@ -145,3 +145,13 @@ def test_published_paths_hold_only_the_current_rows(finished, tmp_path):
     for name, publication in finished.publish(str(tmp_path), single_files=True).items():
         assert [path.name for path in (tmp_path / name).rglob("*.csv")] == [f"{name}.csv"]
         assert_same_rows(rows_of(publication.read()), rows_of(finished.read(name)))
+
+
+def test_the_stored_reviews_take_a_fraction_of_the_published_ones(spark, sample_dir, tmp_path):
+    def n_bytes(folder: Location) -> int:
+        return sum(path.stat().st_size for path in Path(folder.path).glob("part-*"))
+
+    study = Study(spark, sample_dir, str(tmp_path / "study"))
+    published = study.publish(str(tmp_path / "public"))["reviews"]
+    stored = study.space.dataset("reviews").current()
+    assert 0 < n_bytes(stored.folder) < 0.25 * n_bytes(published.folder)
