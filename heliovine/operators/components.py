@@ -3,13 +3,17 @@
 In each pass every node merges into whichever of itself and its neighbours hashes lowest, and the
 edges are renamed. The graph shrinks by a constant factor per pass whatever its shape, so even a
 long chain takes only logarithmically many passes, each cheaper than the one before.
+
+The graph is stored as files between passes. A checkpoint would hand on Spark's estimate of its
+size, which the two joins of a pass raise to the third power. After a dozen passes that number has
+millions of digits, and multiplying it takes longer than all the work on the rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import Sized, lookup, sized
+from heliovine.operators.joins import Sized, lookup, sized, stored_and_sized
 
 
 def connected_components(edges: DataFrame) -> Sized:
@@ -17,13 +21,13 @@ def connected_components(edges: DataFrame) -> Sized:
 
     Nodes are numbers, and a component's id is one of its nodes.
     """
-    graph = sized(edges.select("a", "b"))
+    graph = stored_and_sized(edges.select("a", "b"))
     merges = []
     while not merges or graph.n_bytes:
         merges.append(_merge_targets(graph.rows, seed=len(merges)))
         renamed = _rename(_rename(graph.rows, "a", merges[-1]), "b", merges[-1])
         between = renamed.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        graph = sized(between.distinct())
+        graph = stored_and_sized(between.distinct())
 
     # Going backwards, each pass is joined only once, with a table smaller than its own.
     final = merges.pop()

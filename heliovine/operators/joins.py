@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliovine.session import shuffle_partitions
-from heliovine.sources.scratch import checkpoint, checkpoint_and_measure
+from heliovine.sources.scratch import checkpoint, checkpoint_and_measure, store
 
 BROADCAST_LIMIT_SETTING = "spark.heliovine.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -50,6 +50,13 @@ def sized(rows: DataFrame) -> Sized:
     return Sized(stored, seen["n_bytes"])
 
 
+def stored_and_sized(rows: DataFrame) -> Sized:
+    """Like :func:`sized`, but into Parquet files, whose true size Spark knows when it plans."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.expr(f"{total_bytes(rows)} AS n_bytes")))
+    return Sized(stored, observation.get["n_bytes"])
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Connected components and chain clusters, against flooding the full table of links."""
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from heliovine.operators import components
 from heliovine.operators.components import connected_components
 from heliovine.operators.proximity import chain_clusters
 from heliovine.queries.places import growing_areas
@@ -41,6 +43,15 @@ def test_a_long_chain_a_star_and_a_loop_are_three_components(spark):
     assert groups_of(rows_of(connected_components(edges).rows)) == expected
 
 
+def test_the_size_estimate_does_not_compound_from_pass_to_pass(spark):
+    chain = spark.range(100).selectExpr("id AS a", "id + 1 AS b")
+    with patch.object(components, "_merge_targets", wraps=components._merge_targets) as merging:
+        connected_components(chain)
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in merging.call_args_list]
+    assert len(plans) > 3
+    assert all(plan.stats().sizeInBytes() < 1_000_000 for plan in plans)
+
+
 def test_clusters_are_exact_across_the_date_line_and_the_pole(either_way):
     draw = np.random.default_rng(3)
     date_line = draw.uniform((-40.4, 179.5), (-39.6, 180.5), (300, 2))
