@@ -23,7 +23,7 @@ from heliovine.llm.rows import text_or_empty
 from heliovine.operators.columns import derive
 from heliovine.operators.components import connected_components
 from heliovine.operators.grouping import summarise
-from heliovine.operators.joins import Sized, lookup, total_bytes
+from heliovine.operators.joins import has_hot_key, lookup, sized, stored_and_sized
 from heliovine.operators.ranking import over
 from heliovine.sources.scratch import store
 
@@ -114,7 +114,7 @@ def near_duplicate_groups(
     The groups are exactly those that comparing all pairs would give. Equal fingerprints are
     compared once. Within a list of the inverted index, everyone is first compared with its shortest
     member, which joins up a large group of near copies in linear work. After that, only members of
-    different groups are compared.
+    different groups are compared. Only the fingerprints of such candidates are ever joined.
     """
     if not ROUNDING_MARGIN < min_likeness <= 1:
         raise ValueError("the likeness must be above 0 and at most 1")
@@ -122,19 +122,18 @@ def near_duplicate_groups(
         F.col(id_column).alias("id"), spot_signatures(text_column, spots).alias("signatures")
     )
     digest = "named_struct('a', xxhash64(signatures), 'b', xxhash64(n, signatures))"
-    prints = store(derive(derive(prints, n="size(signatures)"), digest=digest))
-    nodes = summarise(prints, ["digest", "n", "signatures"], id="min(id)")
-    nodes = store(derive(nodes, node="monotonically_increasing_id()"))
-    sets = nodes.select("node", "signatures")
-    sets = Sized(sets, sets.selectExpr(total_bytes(sets)).first()[0])
+    prints = derive(prints, n="size(signatures)")
+    prints = store(derive(prints, digest=digest, node="monotonically_increasing_id()"))
+    nodes = store(summarise(prints, ["digest"], node="min(node)", id="min(id)"))
+    sets = _without_copies(prints.select("node", "n", "signatures"), nodes)
 
-    entries = store(_index_entries(nodes, min_likeness))
+    entries = store(_index_entries(sets, min_likeness))
     links = store(_verify(_pairs_with_leaders(entries, min_likeness), sets, min_likeness))
     grouped = lookup(entries, connected_components(links), ["node"], "left", unshuffled=True)
     grouped = store(derive(grouped, component="coalesce(component, node)"))
     more = _verify(_pairs_across_groups(grouped, min_likeness), sets, min_likeness)
 
-    groups = smallest_reachable(nodes.select("node", "digest", "id"), links.unionByName(more))
+    groups = smallest_reachable(nodes, links.unionByName(more))
     labelled = lookup(prints, groups.select("digest", "component_id"), ["digest"], unshuffled=True)
     return labelled.selectExpr(f"id AS `{id_column}`", "n AS n_signatures", "component_id")
 
@@ -144,6 +143,27 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _without_copies(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The stored fingerprints that stand for all those equal to them, cheap to read again."""
+    copies = sized(sets.select("node").join(nodes, "node", "left_anti"))
+    kept = lookup(sets, copies, ["node"], "left_anti", unshuffled=True)
+    return kept if copies.fits_broadcast else store(kept)
+
+
+def _with_frequency(members: DataFrame) -> DataFrame:
+    """Add how often each row's signature occurs, in one shuffle.
+
+    A table of all counts would grow with the corpus and need a second shuffle to be joined. So only
+    the few signatures that could overload a task are counted that way.
+    """
+    is_hot = has_hot_key(members, ["signature"])
+    hot, usual = members.where(is_hot), members.where(~is_hot)
+    counts = summarise(hot, ["signature"], frequency="count(*)")
+    return derive(usual, frequency=f"count(*) {over(['signature'])}").unionByName(
+        lookup(hot, counts, ["signature"], unshuffled=True)
+    )
+
+
 def _index_entries(nodes: DataFrame, min_likeness: float) -> DataFrame:
     """The rarest signatures of each fingerprint, listed by signature and length partition.
 
@@ -154,9 +174,8 @@ def _index_entries(nodes: DataFrame, min_likeness: float) -> DataFrame:
     """
     loose = min_likeness - ROUNDING_MARGIN
     members = nodes.selectExpr("node", "n", "explode(signatures) AS signature")
-    shared = summarise(members, ["signature"], frequency="count(*)").where("frequency > 1")
     ranked = derive(
-        lookup(members, shared, ["signature"], unshuffled=True),
+        _with_frequency(members).where("frequency > 1"),
         rest=f"row_number() {over(['node'], ['frequency DESC', 'signature'])}",
     ).withColumn("own", length_partition(F.col("n"), min_likeness))
     rarest = ranked.where(f"rest >= {loose}D * n")
@@ -189,7 +208,10 @@ def _promising(met: DataFrame, min_likeness: float) -> DataFrame:
     return met.where(enough).where(ordered).selectExpr("short.node AS a", "node AS b").distinct()
 
 
-def _verify(pairs: DataFrame, sets: Sized, min_likeness: float) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, min_likeness: float) -> DataFrame:
+    pairs = store(pairs)
+    paired = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+    needed = stored_and_sized(lookup(sets, paired, ["node"], "left_semi", unshuffled=True))
     for side in "ab":
-        pairs = lookup(pairs, sets.select(f"node AS {side}", f"signatures AS of_{side}"), [side])
+        pairs = lookup(pairs, needed.select(f"node AS {side}", f"signatures AS of_{side}"), [side])
     return pairs.where(are_alike("of_a", "of_b", min_likeness)).select("a", "b")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,14 +120,19 @@ def missing_from(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
     return join_null_safe(batch, known, on, "left_anti")
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    spread = min(shuffle_partitions(facts.sparkSession), MAX_SPREAD)
-    salts = spread * SALTS_PER_PARTITION
-
+def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A condition that holds for each key that could overload a task, and perhaps a few others."""
     # The sketch misses no key above half an even share, and names at most 2 * spread keys.
-    key = F.xxhash64(*on)
-    hot_keys = facts.select(key.alias("key")).freqItems(["key"], 0.5 / spread).first()[0]
-    is_hot = key.isin(hot_keys)
+    key, support = F.xxhash64(*on), 0.5 / _spread(facts)
+    return key.isin(facts.select(key.alias("key")).freqItems(["key"], support).first()[0])
+
+
+def _spread(facts: DataFrame) -> int:
+    return min(shuffle_partitions(facts.sparkSession), MAX_SPREAD)
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    salts, is_hot = _spread(facts) * SALTS_PER_PARTITION, has_hot_key(facts, on)
 
     # Salting by position spreads even identical rows.
     own_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)

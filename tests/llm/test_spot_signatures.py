@@ -15,6 +15,8 @@ from heliovine.llm.spot_signatures import (
     near_duplicate_groups,
     spot_signatures,
 )
+from heliovine.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.helpers import recorded_plans, shuffles_of
 from tests.llm.corpora import (
     bag,
     edited,
@@ -88,3 +90,14 @@ def test_groups_are_those_of_comparing_all_pairs(spark, spread_out, threshold):
     found = near_duplicate_groups(documents, min_likeness=threshold)
     expected = zip(ids, map(len, sets), smallest_ids(ids, groups))
     assert bag(found, "doc_id", "n_signatures", "component_id") == Counter(expected)
+
+
+def test_fingerprints_without_a_candidate_are_never_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 20_000)
+    texts = [" ".join(f"the w{i}x{j}" for j in range(60)) for i in range(200)]
+    rows = list(enumerate([*texts, texts[3], f"{texts[5]} more"]))
+    with recorded_plans(session) as plans:
+        found = near_duplicate_groups(frame(session, rows))
+    assert [shuffles_of(name, plans) for name in ("signatures", "of_a", "of_b")] == [0, 0, 0]
+    assert bag(found, "doc_id", "component_id") == Counter(enumerate([*range(200), 3, 5]))
